@@ -1,0 +1,96 @@
+"""Letting the ``rest`` source and SQL function read a recording instead of the network.
+
+A data source runs inside tasks and cannot join. So Spark first writes the recording sorted by
+request, and a task then answers each request by reading one small row group of that table.
+"""
+
+from __future__ import annotations
+
+import os
+from bisect import bisect_left
+from collections import Counter
+from functools import lru_cache, reduce
+from operator import or_
+
+import pyarrow.fs
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from restframe.protocol.client import Transport
+from restframe.protocol.messages import Answer, Request
+from restframe.protocol.settings import Connection, Policy
+from restframe.sources.keys import key_of, request_key
+from restframe.storage import scratch_path
+
+_ROW_GROUP_BYTES = 256 * 1024
+
+
+def index_recording(responses: DataFrame, *url_prefixes: str, path: str | None = None) -> str:
+    """Write the exchanges, or those under ``url_prefixes``, for the ``recording`` option."""
+    path = path or scratch_path(responses.sparkSession, "recording")
+    if url_prefixes:
+        responses = responses.where(reduce(or_, map(F.col("url").startswith, url_prefixes)))
+    key = F.concat_ws("-", F.hex(request_key("url")), "attempt").alias("key")
+    answer = ("status", "connect_ms", "read_ms", "response_headers", "body")
+    ordered = responses.select(key, "response_id", *answer).orderBy("key", "response_id")
+    ordered.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path)
+    return path
+
+
+def open_file_system(location: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """Return the file system and path that a task uses for a location as Spark writes it."""
+    if ":/" not in location:
+        location = os.path.abspath(location)
+    return pyarrow.fs.FileSystem.from_uri(location.replace("s3a://", "s3://", 1))
+
+
+class Playback(Transport):
+    """A transport that answers from ``index_recording``'s table. ``sent`` counts a chain's requests."""
+
+    def __init__(self, location: str) -> None:
+        self._files, folder = open_file_system(location)
+        listed = self._files.get_file_info(pyarrow.fs.FileSelector(folder))
+        self._paths = sorted(file.path for file in listed if file.extension == "parquet")
+        self._open = lru_cache(maxsize=64)(self._open)
+        self._row_group = lru_cache(maxsize=64)(self._row_group)
+        self.sent: Counter[str] = Counter()
+
+    def begin_chain(self) -> None:
+        """Count attempts afresh."""
+        self.sent.clear()
+
+    def send(self, url: str, request: Request, policy: Policy, connection: Connection) -> Answer:
+        """Return the request's next recorded attempt."""
+        key = key_of(url, request).hex().upper()
+        self.sent[key] += 1
+        row = self._find(f"{key}-{self.sent[key]}")
+        if row is None:
+            return Answer()
+        headers = dict(row["response_headers"] or ())
+        times = row["connect_ms"], row["read_ms"]
+        return Answer(row["status"], *times, headers.get("location"), headers, row["body"] or b"")
+
+    def close(self) -> None:
+        """Let go of the open files."""
+        self._open.cache_clear()
+        self._row_group.cache_clear()
+
+    def _find(self, key: str) -> dict | None:
+        file = bisect_left(self._paths, key, key=lambda path: max(self._open(path)[1], default=""))
+        if file == len(self._paths):
+            return None
+        path = self._paths[file]
+        rows, keys = self._row_group(path, bisect_left(self._open(path)[1], key))
+        row = bisect_left(keys, key)
+        return rows.slice(row, 1).to_pylist()[0] if keys[row] == key else None
+
+    def _open(self, path: str) -> tuple[pq.ParquetFile, list[str]]:
+        """Open a file and list the last key of each of its row groups."""
+        file = pq.ParquetFile(path, filesystem=self._files)
+        groups = map(file.metadata.row_group, range(file.num_row_groups))
+        return file, [group.column(0).statistics.max for group in groups]
+
+    def _row_group(self, path: str, number: int) -> tuple[pyarrow.Table, list[str]]:
+        rows = self._open(path)[0].read_row_group(number, use_threads=False)
+        return rows, rows["key"].to_pylist()
