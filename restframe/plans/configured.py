@@ -73,7 +73,6 @@ def scans_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("*").alias("attempts"),
         F.count_if(F.col("outcome") == "page").alias("pages"),
         F.max("end").alias("outcome"),
-        F.max(F.when(F.isnotnull("end"), F.col("problem"))).alias("problem"),
     )
 
 

@@ -64,7 +64,8 @@ def walk(
         small = (skew_join(rows, large, "listing", "anti") for rows in (answers, walkers))
         others = (skew_join(rows, large, "listing", "semi") for rows in (answers, walkers))
         trail = _walk_whole(*small, sent).unionByName(_walk_in_blocks(*others, sent, block_size))
-    return trail.where("outcome NOT IN ('redirect', 'paused')").drop("entry", "position")
+    attempts = trail.where("outcome NOT IN ('redirect', 'paused')").drop("entry", "position")
+    return attempts.withColumn("answer_id", F.expr("if(outcome = 'unanswered', NULL, answer_id)"))
 
 
 def _large_listings(answers: DataFrame, walkers: DataFrame, block_size: int) -> DataFrame:
