@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from importlib import import_module
 from typing import NamedTuple
 
 import numpy as np
 
+from restframe.storage import read_file
+
 
 class Box(NamedTuple):
     """An object that covers the pixels ``x0 <= x < x1`` and ``y0 <= y < y1``."""
@@ -48,6 +51,35 @@ class PrimaryColours:
                 yield Box(self.labels[number - 1], size / ((x1 - x0) * (y1 - y0)), x0, y0, x1, y1)
 
 
+class OnnxDetector:
+    """Runs a pretrained detection network, such as an SSD, from an ONNX file on shared storage.
+
+    The network takes a batch of 8-bit RGB images. Its ``outputs`` are the boxes, as top, left,
+    bottom and right from 0 to 1, their class numbers, which index ``labels``, and their scores.
+    """
+
+    def __init__(
+        self,
+        path: str,
+        labels: Sequence[str] | Mapping[int, str],
+        outputs: Sequence[str] = ("detection_boxes", "detection_classes", "detection_scores"),
+    ) -> None:
+        onnxruntime = import_module("onnxruntime")
+        options = onnxruntime.SessionOptions()
+        # Spark already runs one task per core.
+        options.intra_op_num_threads = 1
+        self._network = onnxruntime.InferenceSession(read_file(path), options)
+        self._labels, self._outputs = labels, list(outputs)
+
+    def __call__(self, pixels: np.ndarray) -> Iterator[Box]:
+        batch = {self._network.get_inputs()[0].name: np.ascontiguousarray(pixels[np.newaxis])}
+        boxes, classes, scores = (output[0] for output in self._network.run(self._outputs, batch))
+        corners = np.rint(boxes.clip(0, 1) * np.tile(pixels.shape[:2], 2)).astype(int).tolist()
+        for (y0, x0, y1, x1), number, score in zip(corners, classes.tolist(), scores.tolist()):
+            if x0 < x1 and y0 < y1:
+                yield Box(self._labels[int(number)], score, x0, y0, x1, y1)
+
+
 def regions(classes: np.ndarray) -> list[tuple[int, ...]]:
     """Find the edge-connected regions of each class above 0: class, pixel count and covering box.
 

@@ -1,4 +1,4 @@
-"""Strict JSON as Spark variants: parsing, paths, tokens and typed values, all inside the JVM.
+"""Strict JSON through Spark variants: documents, tokens and typed values, all inside the JVM.
 
 ``from_json`` and ``get_json_object`` accept damaged documents and turn numbers into strings. API
 data needs the opposite: a cut-off page must not pass for a whole one, and a mistyped field must
@@ -7,100 +7,130 @@ become null without spoiling its neighbours.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from itertools import groupby
+from itertools import takewhile
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from restframe.functions.text import ColumnOrName, as_column, to_date, to_time
 from restframe.protocol.tokens import LENGTH_SUFFIX, MISSING, STEP_PATTERN, parse_path
 
-# Spark's parser stops after the first value and ignores what follows. Parsing ``[text, mark]``
-# and finding the mark in second place proves that the text was one value from start to end.
+# Spark's parser stops after the first value and ignores what follows. So a text is parsed as
+# ``[text, mark]``: finding the mark in second place proves that it was one value from start to end.
 _END_MARK = "end-5c1d7e0a9b3f4e62"
+_ROOT = "$[0]"
+# Booleans are the cheapest element type: other elements become null without being copied.
+_ANY_ARRAY = "array<boolean>"
+_JSON_TYPES = """map('STR', 'string', 'BOO', 'boolean', 'VOI', 'null', 'ARR', 'array', 'OBJ', 'object',
+                     'BIG', 'number', 'DEC', 'number', 'DOU', 'number')"""
+
+
+def as_type(data_type: T.DataType | str) -> T.DataType:
+    """Return a type or schema, given either it or its DDL."""
+    return T.DataType.fromDDL(data_type) if isinstance(data_type, str) else data_type
 
 
 def parse_json(text: ColumnOrName) -> Column:
-    """Parse text into a variant; null unless all of it is one strict JSON value."""
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    whole = wrapped.isNotNull() & (F.try_variant_get(wrapped, "$[1]", "string") == _END_MARK)
-    return F.when(whole, F.try_variant_get(wrapped, "$[0]", "variant"))
+    """Parse text into a document for ``json_at``; null unless all of it is one JSON value."""
+    return _if_whole(_parse_marked(text))
 
 
-def json_at(document: ColumnOrName, path: str, data_type: str = "variant") -> Column:
-    """Return the part of a parsed document at ``path``, or null if there is none."""
-    steps, wants_length = parse_path(path)
-    if wants_length:
-        raise ValueError(f"{path!r} names a length, not a part of the document")
-    return _descend(as_column(document), steps, data_type)
+def json_at(document: ColumnOrName, path: str = "$", data_type: str = "variant") -> Column:
+    """Cast the part of a document at ``path``; null if there is none or it can't be cast."""
+    steps = _steps(path)
+    plain = list(takewhile(lambda step: not _counts_from_end(step), steps))
+    rest = steps[len(plain) :]
+    # Spark's paths can't count from the end, so from there on the way is spelt out as a type.
+    for step in reversed(rest):
+        in_array = isinstance(step, int)
+        data_type = f"array<{data_type}>" if in_array else f"struct<{_quoted(step)}:{data_type}>"
+    value = F.try_variant_get(document, _ROOT + "".join(map(_step_text, plain)), data_type)
+    for step in rest:
+        in_array = isinstance(step, int)
+        value = F.try_element_at(value, F.lit(step + (step >= 0))) if in_array else value[step]
+    return value
+
 
+def element_text(document: ColumnOrName, path: str, index: ColumnOrName) -> Column:
+    """Return one element of the array at ``path`` as JSON text."""
+    element = F.format_string("%s[%s]", _forward_path(document, path, _ROOT), index)
+    return F.to_json(F.try_variant_get(document, element, "variant"))
 
-def array_length(value: ColumnOrName, path: str = "$") -> Column:
+
+def array_length(document: ColumnOrName, path: str) -> Column:
     """Return the length of the array at ``path``; null for anything else."""
-    # Booleans are the cheapest element type: other elements become null without being copied.
-    return F.array_size(json_at(value, path, "array<boolean>"))
+    return F.array_size(json_at(document, path, _ANY_ARRAY))
 
 
-def is_object(value: ColumnOrName, path: str = "$") -> Column:
-    """Tell whether there is an object at ``path``."""
-    return json_at(value, path, "struct<_:boolean>").isNotNull()
+def json_value(document: ColumnOrName, path: str, data_type: T.DataType | str) -> Column:
+    """Read the part at ``path`` as ``data_type``; whatever has another JSON type is null."""
+    data_type = as_type(data_type)
+    return from_loose(json_at(document, path, loose_type(data_type)), data_type)
 
 
-def json_type(value: ColumnOrName) -> Column:
-    """Name a variant's JSON type: string, number, boolean, null, array or object."""
-    value = as_column(value)
-    names = F.expr("map('STRING', 'string', 'BOOLEAN', 'boolean', 'VOID', 'null')")
-    scalar = F.coalesce(F.try_element_at(names, F.schema_of_variant(value)), F.lit("number"))
-    return (
-        F.when(is_object(value), "object")
-        .when(array_length(value).isNotNull(), "array")
-        .when(value.isNotNull(), scalar)
-    )
-
-
-def json_value(value: ColumnOrName, data_type: T.DataType | str) -> Column:
-    """Read a variant as ``data_type``; a value, field or element of another JSON type is null."""
-    value = as_column(value)
-    if isinstance(data_type, str):
-        data_type = T.DataType.fromDDL(data_type)
+def loose_type(data_type: T.DataType) -> str:
+    """Return the type to cast JSON to, so that ``from_loose`` can still tell what its types were.
+
+    One cast of a whole page is far cheaper than cutting out each record and field as a variant.
+    Only JSON strings can be cast to binary, so that type needs no check afterwards.
+    """
+    match data_type:
+        case T.StringType() | T.DateType() | T.TimestampNTZType() | T.TimestampType():
+            return "binary"
+        case T.NumericType() | T.BooleanType() | T.VariantType():
+            return "variant"
+        case T.ArrayType():
+            return f"array<{loose_type(data_type.elementType)}>"
+        case T.MapType(keyType=T.StringType()):
+            return f"map<string,{loose_type(data_type.valueType)}>"
+        case T.StructType():
+            fields = (f"{_quoted(field.name)}:{loose_type(field.dataType)}" for field in data_type)
+            return f"struct<{','.join(fields)}>"
+    raise ValueError(f"JSON has no values of type {data_type.simpleString()}")
+
+
+def from_loose(value: ColumnOrName, data_type: T.DataType) -> Column:
+    """Finish reading a value that was cast to ``loose_type(data_type)``."""
+    value, name = as_column(value), data_type.simpleString()
     match data_type:
-        case T.VariantType():
-            return value
-        case T.StringType():
-            return _cast_if(value, "STRING", "string")
+        case T.StringType() | T.ArrayType(elementType=T.StringType()) | T.VariantType():
+            return value.cast(name)
         case T.BooleanType():
-            return _cast_if(value, "BOOLEAN", "boolean")
+            return _cast_if(value, "BOOLEAN", name)
         case T.IntegralType():
-            return _cast_if(value, "BIGINT", data_type.simpleString())
+            return _cast_if(value, "BIGINT", name)
         case T.FractionalType():
-            is_number = F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)")
-            return F.when(is_number, _cast(value, data_type.simpleString()))
+            return F.when(json_type(value) == "number", F.try_variant_get(value, "$", name))
         case T.DateType():
-            return to_date(_cast(value, "string"))
+            return to_date(value.cast("string"))
         case T.TimestampNTZType() | T.TimestampType():
-            return to_time(_cast(value, "string"), data_type.simpleString())
-        case T.ArrayType(elementType=element_type):
-            elements = _cast(value, "array<variant>")
-            return F.transform(elements, lambda element: json_value(element, element_type))
-        case T.MapType(keyType=T.StringType(), valueType=value_type):
-            members = _cast(value, "map<string,variant>")
-            return F.transform_values(members, lambda _, member: json_value(member, value_type))
-        case T.StructType():
-            return F.when(is_object(value), F.struct(*json_fields(value, data_type)))
-    raise ValueError(f"JSON has no values of type {data_type.simpleString()}")
+            return to_time(value.cast("string"), name)
+        case T.ArrayType():
+            return F.transform(value, lambda element: from_loose(element, data_type.elementType))
+        case T.MapType():
+            return F.transform_values(value, lambda _, item: from_loose(item, data_type.valueType))
+    return F.when(F.isnotnull(value), F.struct(*loose_fields(value, data_type)))
+
 
+def loose_fields(record: ColumnOrName, schema: T.StructType) -> list[Column]:
+    """Finish reading a record that was cast to ``loose_type(schema)``, as one column per field."""
+    record = as_column(record)
+    return [from_loose(record[field.name], field.dataType).alias(field.name) for field in schema]
 
-def json_fields(value: ColumnOrName, schema: T.StructType | str) -> list[Column]:
-    """Read the members of a variant object as one typed column per field of ``schema``."""
-    value = as_column(value)
-    if isinstance(schema, str):
-        schema = T.DataType.fromDDL(schema)
-    return [
-        json_value(_descend(value, [field.name]), field.dataType).alias(field.name)
-        for field in schema
-    ]
+
+def json_type(variant: ColumnOrName) -> Column:
+    """Name a variant's JSON type: string, number, boolean, null, array or object."""
+    return F.try_element_at(F.expr(_JSON_TYPES), F.substring(F.schema_of_variant(variant), 1, 3))
+
+
+def with_children(rows: DataFrame, variant: str) -> DataFrame:
+    """Repeat each row for every member or element of a variant, or once if it has none.
+
+    Adds its ``_index``, its ``_name`` if it is a member, and the ``_child`` itself.
+    """
+    children = rows.sparkSession.tvf.variant_explode_outer(F.col(variant).outer())
+    return rows.lateralJoin(children).toDF(*rows.columns, "_index", "_name", "_child")
 
 
 def json_token(text: ColumnOrName, path: str | Column) -> Column:
@@ -114,83 +144,88 @@ def json_token(text: ColumnOrName, path: str | Column) -> Column:
 
 def try_json_token(text: ColumnOrName, path: str | Column) -> Column:
     """Like ``json_token``, but SQL null where there is no value."""
-    text = as_column(text)
-    document = parse_json(text)
     if isinstance(path, Column):
-        return _token_at_column_path(text, document, path)
-    steps, wants_length = parse_path(path)
-    if wants_length:
+        # Spark shares no subexpressions inside a fold, so a lambda's argument holds the one parse.
+        parsed = F.array(_parse_marked(text))
+        return F.transform(parsed, lambda marked: _token_by_row(text, _if_whole(marked), path))[0]
+    document = parse_json(text)
+    if parse_path(path)[1]:
         return array_length(document, path.removesuffix(LENGTH_SUFFIX)).cast("string")
+    return _as_token(json_at(document, path), text, _forward_path(document, path, "$"))
 
-    template, indexes = "$", []
-    for depth, step in enumerate(steps):
-        if _counts_from_end(step):
-            template += "[%s]"
-            indexes.append(array_length(_descend(document, steps[:depth])) + step)
-        else:
-            template += _path_step(step).replace("%", "%%")
-    return _as_text(_descend(document, steps), text, F.format_string(template, *indexes))
-
-
-def _token_at_column_path(text: Column, document: Column, path: Column) -> Column:
-    def place(value: Column, forward_path: Column) -> Column:
-        return F.struct(value.alias("value"), forward_path.alias("path"))
-
-    def take(at: Column, step: Column) -> Column:
-        name = F.regexp_replace(step, r"\A\.|\A\['|'\]\z", "")
-        member = F.try_element_at(_cast(at.value, "map<string,variant>"), name)
-        index = F.btrim(step, F.lit("[]")).try_cast("int")
-        index = F.when(index < 0, index + array_length(at.value)).otherwise(index)
-        element = F.get(_cast(at.value, "array<variant>"), index)
-        return F.when(step.rlike(r"\A(\.|\[')"), place(member, F.concat(at.path, step))).otherwise(
-            place(element, F.format_string("%s[%s]", at.path, index))
-        )
-
-    def finish(at: Column) -> Column:
-        length = array_length(at.value).cast("string")
-        token = _as_text(at.value, text, at.path)
+
+def _token_by_row(text: ColumnOrName, document: Column, path: Column) -> Column:
+    def take(steps: Column, step: Column) -> Column:
+        index = _length(document, F.concat(F.lit(_ROOT), steps)) + F.btrim(step, F.lit("[]"))
+        return F.concat(steps, F.when(step.startswith("[-"), _index_step(index)).otherwise(step))
+
+    def finish(steps: Column) -> Column:
+        place = F.concat(F.lit(_ROOT), steps)
+        value = F.try_variant_get(document, place, "variant")
+        token = _as_token(value, text, F.concat(F.lit("$"), steps))
+        length = _length(document, place).cast("string")
         return F.when(path.endswith(LENGTH_SUFFIX), length).otherwise(token)
 
-    steps = F.regexp_extract_all(path, F.lit(STEP_PATTERN), 0)
-    return F.aggregate(steps, place(document, F.lit("$")), take, finish)
+    return F.aggregate(F.regexp_extract_all(path, F.lit(STEP_PATTERN), 0), F.lit(""), take, finish)
 
 
-def _as_text(value: Column, text: Column, forward_path: Column) -> Column:
+def _as_token(value: Column, text: ColumnOrName, path: Column) -> Column:
     # A variant sorts members and turns 8.0 into 8, so such values are cut from the text instead.
     is_plain = F.schema_of_variant(value).rlike("^(STRING|BIGINT|BOOLEAN|VOID)")
-    return F.when(is_plain, _cast(value, "string")).when(
-        value.isNotNull(), F.call_function("get_json_object", text, forward_path)
-    )
+    as_written = F.when(F.isnotnull(value), F.call_function("get_json_object", text, path))
+    return F.when(is_plain, F.try_variant_get(value, "$", "string")).otherwise(as_written)
+
+
+def _steps(path: str) -> tuple[str | int, ...]:
+    steps, wants_length = parse_path(path)
+    if wants_length:
+        raise ValueError(f"{path!r} names a length, not a part of the document")
+    return steps
 
 
 def _counts_from_end(step: str | int) -> bool:
     return isinstance(step, int) and step < 0
 
 
-def _descend(value: Column, steps: Sequence[str | int], data_type: str = "variant") -> Column:
-    """Take each run of steps as one variant path; only indexes from the end need an array."""
-    pending = "$"
-    for from_end, run in groupby(steps, key=_counts_from_end):
-        if not from_end:
-            pending += "".join(_path_step(step) for step in run)
-            continue
-        for index in run:
-            elements = F.try_variant_get(value, pending, "array<variant>")
-            value, pending = F.try_element_at(elements, F.lit(index)), "$"
-    if pending == "$" and data_type == "variant":
-        return value
-    return F.try_variant_get(value, pending, data_type)
+def _step_text(step: str | int) -> str:
+    return f"[{step}]" if isinstance(step, int) else f"['{step}']"
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _forward_path(document: ColumnOrName, path: str, root: str) -> Column:
+    """Write a path with all its indexes counted from the start, as Spark's functions need it."""
+    parts, so_far = [F.lit(root)], "$"
+    for step in _steps(path):
+        if _counts_from_end(step):
+            parts.append(_index_step(array_length(document, so_far) + step))
+        else:
+            parts.append(F.lit(_step_text(step)))
+        so_far += _step_text(step)
+    return F.concat(*parts)
+
+
+def _index_step(index: Column) -> Column:
+    """Write ``[index]``; a negative one becomes an index that no array has."""
+    return F.concat(F.lit("["), F.pmod(index.cast("int"), 2**31 - 1), F.lit("]"))
+
+
+def _length(document: Column, forward_path: Column) -> Column:
+    return F.array_size(F.try_variant_get(document, forward_path, _ANY_ARRAY))
 
 
-def _path_step(step: str | int) -> str:
-    if isinstance(step, int):
-        return f"[{step}]"
-    return f'["{step}"]' if "'" in step else f"['{step}']"
+def _parse_marked(text: ColumnOrName) -> Column:
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
 
 
-def _cast(value: Column, data_type: str) -> Column:
-    return F.try_variant_get(value, "$", data_type)
+def _if_whole(marked: Column) -> Column:
+    # Naming the parse twice in the condition is what makes Spark compute it only once.
+    whole = F.isnotnull(marked) & (F.try_variant_get(marked, "$[1]", "string") == _END_MARK)
+    return F.when(whole, marked)
 
 
 def _cast_if(value: Column, variant_type: str, data_type: str) -> Column:
-    return F.when(F.schema_of_variant(value) == variant_type, _cast(value, data_type))
+    fits = F.schema_of_variant(value) == variant_type
+    return F.when(fits, F.try_variant_get(value, "$", data_type))

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import re
 import string
+from functools import lru_cache
 from html import unescape
 from html.entities import html5
 
@@ -33,6 +34,7 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(rf"({_ATTRIBUTE_NAME})(?:{_EQUALS}({_VALUE}))?")
 _ENTITY = re.compile(r"&(?:#0*([0-9]+);?|#[xX]0*([0-9a-fA-F]+);?|([a-zA-Z0-9]+[;=]?))")
 _SPACES = re.compile(rf"[{_SPACE}]{{2,}}|[\t\n\f\r]")
+_REPLACEMENT = "\N{REPLACEMENT CHARACTER}"
 _ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
@@ -42,7 +44,7 @@ class Markup:
     def __init__(self, html: str) -> None:
         parts = _MARKUP.split(html.replace("\r\n", "\n").replace("\r", "\n"))
         stride, group = _MARKUP.groups + 1, _MARKUP.groupindex
-        self.names = [_lower(name or "") for name in parts[group["name"] :: stride]]
+        self.names = list(map(_lower, parts[group["name"] :: stride]))
         self._attributes = parts[group["attributes"] :: stride]
         self._sources = parts[group["source"] :: stride]
         self._texts_after = parts[stride::stride]
@@ -50,7 +52,7 @@ class Markup:
     def attributes(self, tag: int) -> dict[str, str]:
         """Return a tag's decoded attributes; of a repeated one, the first."""
         found = {}
-        for name, value in _ATTRIBUTE.findall(self._attributes[tag].replace("\0", "�")):
+        for name, value in _ATTRIBUTE.findall(self._attributes[tag].replace("\0", _REPLACEMENT)):
             value = value[1:-1] if value.startswith(('"', "'")) else value
             found.setdefault(_lower(name), _ENTITY.sub(_decode_in_attribute, value))
         return found
@@ -66,8 +68,9 @@ class Markup:
         return _SPACES.sub(" ", text).strip(" ")
 
 
-def _lower(name: str) -> str:
-    return name.lower() if name.isascii() else name.translate(_ASCII_LOWER)
+@lru_cache(maxsize=4096)
+def _lower(name: str | None) -> str:
+    return (name or "").translate(_ASCII_LOWER)
 
 
 def _decode(entity: re.Match) -> str:
@@ -75,7 +78,7 @@ def _decode(entity: re.Match) -> str:
     if name:
         return html5.get(name) or unescape(entity[0])
     if len(decimal or hexadecimal) > 7:
-        return "�"
+        return _REPLACEMENT
     number = int(decimal) if decimal else int(hexadecimal, 16)
     # The standard keeps the control characters that unescape drops.
     return unescape(f"&#{number};") or chr(number)

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from restframe.functions.arrow import map_values
 from restframe.functions.http import REQUEST_PARTS, entry_names, entry_texts, with_entry
-from restframe.functions.json import is_object, parse_json
+from restframe.functions.json import json_at, parse_json
 from restframe.functions.text import full_match, non_empty, to_integer
 from restframe.protocol import config
 from restframe.protocol.messages import ENCODINGS, MAPS
@@ -24,6 +24,7 @@ from restframe.protocol.tokens import PATH_PATTERN
 from restframe.sources.api import Api, Keep
 
 _SQL_TYPES = {str: "STRING", int: "BIGINT", bool: "BOOLEAN", dict: "MAP<STRING, STRING>"}
+_GIVEN = [f"{name}: variant" for name in config.FIELDS]
 
 
 def parse_configs(configs: DataFrame, column: str = "conf") -> DataFrame:
@@ -33,28 +34,29 @@ def parse_configs(configs: DataFrame, column: str = "conf") -> DataFrame:
     configured ``num_partitions``, and ``problem``. That is null for a usable row, and else the first
     of ``no_url``, ``bad_json``, ``bad_type``, ``bad_budget``, ``bad_filter`` and ``bad_cursor``.
     """
-    fields = ", ".join(f"{_field_value(name)} AS {name}" for name in config.FIELDS)
+    given = json_at(parse_json(column), "$", f"struct<{', '.join(_GIVEN)}>")
+    fields = [f"{_field_value(name)} AS _{name}" for name in config.FIELDS]
     well_typed = " AND ".join(map(_field_check, config.FIELDS))
-    own_prefix = "if(startswith(v, k || '='), substr(v, length(k) + 2), v)"
+    without_name = "if(startswith(v, k || '='), substr(v, length(k) + 2), v)"
     settings = {
-        "endpoint": F.col("_fields.endpoint"),
-        "method": F.col("_fields.requestMethod"),
-        "params": F.col("_fields.params"),
-        "headers": F.col("_fields.headers"),
-        "form": F.col("_fields.data"),
-        "cookies": F.expr(f"transform_values(_fields.cookies, (k, v) -> {own_prefix})"),
+        "endpoint": F.col("_endpoint"),
+        "method": F.col("_requestMethod"),
+        "params": F.col("_params"),
+        "headers": F.col("_headers"),
+        "form": F.col("_data"),
+        "cookies": F.expr(f"transform_values(_cookies, (k, v) -> {without_name})"),
         "paging": _paging(),
         "policy": _policy(),
         "connection": _connection(),
-        "num_partitions": F.col("_fields.numPartitions"),
+        "num_partitions": F.col("_numPartitions"),
     }
-    parsed = (
-        configs.withColumn("_document", parse_json(column))
-        .withColumns({"_fields": F.expr(f"struct({fields})"), "_well_typed": F.expr(well_typed)})
+    return (
+        configs.withColumn("_given", given)
+        .selectExpr("*", *fields, f"{well_typed} AS _well_typed")
         .withColumns(settings)
         .withColumn("problem", _problem())
+        .drop(column, "_given", "_well_typed", *(f"_{name}" for name in config.FIELDS))
     )
-    return parsed.drop(column, "_document", "_fields", "_well_typed")
 
 
 def run_scans(
@@ -110,14 +112,10 @@ def report_outcomes(api: Api, scans: DataFrame, key: str) -> DataFrame:
     return ran.unionByName(unusable, allowMissingColumns=True).fillna(0, counts)
 
 
-def _member(name: str, sql_type: str = "VARIANT") -> str:
-    return f"try_variant_get(_document, '$.{name}', '{sql_type}')"
-
-
 def _field_value(name: str) -> str:
     """Return SQL for a field as written or defaulted; nulls count as absent, also in maps."""
     kind, default = config.FIELDS[name]
-    value = _member(name, _SQL_TYPES[kind])
+    value = f"try_cast(_given.{name} AS {_SQL_TYPES[kind]})"
     if kind is dict:
         return f"coalesce(map_filter({value}, (k, v) -> v IS NOT NULL), map())"
     return value if default is None else f"coalesce({value}, {default!r})"
@@ -126,19 +124,19 @@ def _field_value(name: str) -> str:
 def _field_check(name: str) -> str:
     """Return SQL that tells whether a field is absent, null or of its type."""
     kind, _ = config.FIELDS[name]
-    found = f"coalesce(schema_of_variant({_member(name)}), 'VOID')"
+    given = f"_given.{name}"
     if kind is dict:
-        values = f"map_values({_member(name, 'MAP<STRING, VARIANT>')})"
-        fits = f"forall({values}, v -> coalesce(schema_of_variant(v), 'VOID') IN ('VOID', 'STRING'))"
+        values = f"map_values(try_cast({given} AS MAP<STRING, VARIANT>))"
+        fits = f"forall({values}, v -> schema_of_variant(v) IN ('VOID', 'STRING'))"
     else:
-        fits = f"{found} = '{_SQL_TYPES[kind]}'"
+        fits = f"schema_of_variant({given}) = '{_SQL_TYPES[kind]}'"
     if kind is int:
-        fits += f" AND {_member(name, 'BIGINT')} >= 0"
-    return f"({found} = 'VOID' OR ({fits}) IS TRUE)"
+        fits += f" AND try_cast({given} AS BIGINT) >= 0"
+    return f"({given} IS NULL OR is_variant_null({given}) OR ({fits}) IS TRUE)"
 
 
 def _entry(field: str, name: str, default: str | None = None) -> Column:
-    entry = f"try_element_at(_fields.{field}, '{name}')"
+    entry = f"try_element_at(_{field}, '{name}')"
     return F.expr(entry if default is None else f"coalesce({entry}, '{default}')")
 
 
@@ -169,29 +167,29 @@ def _paging() -> Column:
         cursor_in=_translate(_entry("paginatorAttr", "reqLocation"), config.PLACES),
         cursor_name=_entry("paginatorAttr", "attrName"),
     )
-    return F.when(F.size("_fields.paginator") > 0, rule)
+    return F.when(F.size("_paginator") > 0, rule)
 
 
 def _policy() -> Column:
     return F.expr(
         f"""struct(
-            _fields.numValues AS max_requests,
+            _numValues AS max_requests,
             int(NULL) AS max_tries,
-            _fields.waitMili AS pause_ms,
-            _fields.waitMili AS retry_wait_ms,
-            _fields.maxRedirects AS max_redirects,
-            _fields.connectTimeoutMili AS connect_timeout_ms,
-            _fields.readTimeoutMili AS read_timeout_ms,
-            if(lower(_fields.compress) IN {ENCODINGS}, lower(_fields.compress), 'none') AS compress,
-            _fields.autoDecompress AS decompress
+            _waitMili AS pause_ms,
+            _waitMili AS retry_wait_ms,
+            _maxRedirects AS max_redirects,
+            _connectTimeoutMili AS connect_timeout_ms,
+            _readTimeoutMili AS read_timeout_ms,
+            if(lower(_compress) IN {ENCODINGS}, lower(_compress), 'none') AS compress,
+            _autoDecompress AS decompress
         )"""
     )
 
 
 def _connection() -> Column:
     return _struct(
-        proxy=F.expr("'http://' || _fields.proxyHost || ':' || nullif(_fields.proxyPort, 0)"),
-        verify_tls=F.col("_fields.verifySslCerts"),
+        proxy=F.expr("'http://' || _proxyHost || ':' || nullif(_proxyPort, 0)"),
+        verify_tls=F.col("_verifySslCerts"),
         **{name: _entry("sslContext", key) for key, name in config.TLS_TEXTS.items()},
         **{
             name: F.split(_entry("sslContext", key), config.LIST_SEPARATOR)
@@ -211,7 +209,7 @@ def _problem() -> Column:
     cursor_parts = ("advance", "step", "template", "cursor_in", "cursor_name")
     return (
         F.when(~non_empty("url"), "no_url")
-        .when(~is_object("_document"), "bad_json")
+        .when(F.isnull("_given"), "bad_json")
         .when(~F.col("_well_typed"), "bad_type")
         .when(F.expr("num_partitions NOT BETWEEN 1 AND policy.max_requests"), "bad_budget")
         .when(F.isnull("paging"), None)

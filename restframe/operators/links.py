@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from restframe.operators.skew import skew_join
-from restframe.storage import Pile, checkpoint
+from restframe.storage import checkpoint
+
+_LEVELS_PER_PLAN = 16
 
 
 def explore(
@@ -24,14 +26,20 @@ def explore(
     their ``depth``.
     """
     keys = seeds.columns
-    visited = Pile(seeds.sparkSession)
-    frontier = checkpoint(seeds.distinct())
-    for depth in count():
-        level = visited.add(visit(frontier).withColumn("depth", F.lit(depth)))
-        named = onward(level, depth).select(*keys).distinct()
-        frontier = checkpoint(skew_join(named, visited.read().select(*keys), keys, "anti"))
-        if frontier.isEmpty():
-            return visited.read()
+    visited = level = checkpoint(visit(seeds.distinct()).withColumn("depth", F.lit(0)))
+    for depth in count(1):
+        named = onward(level, depth - 1).select(*keys)
+        if named.isEmpty():
+            return visited
+        # One aggregation both removes the repeats and leaves out what has been visited.
+        marked = named.withColumn("_new", F.lit(True)).unionByName(
+            visited.select(*keys, F.lit(False).alias("_new"))
+        )
+        frontier = marked.groupBy(*keys).agg(F.bool_and("_new").alias("_new")).where("_new")
+        level = checkpoint(visit(frontier.select(*keys)).withColumn("depth", F.lit(depth)))
+        visited = visited.unionByName(level)
+        if depth % _LEVELS_PER_PLAN == 0:
+            visited = checkpoint(visited.hint("rebalance"))
 
 
 def follow_links(starts: DataFrame, links: DataFrame) -> DataFrame:

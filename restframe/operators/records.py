@@ -11,11 +11,14 @@ from pyspark.sql import types as T
 
 from restframe.functions.json import (
     array_length,
-    is_object,
+    as_type,
+    element_text,
     json_at,
-    json_fields,
     json_type,
+    loose_fields,
+    loose_type,
     parse_json,
+    with_children,
 )
 from restframe.functions.text import to_date, to_integer, to_number, to_time
 from restframe.operators.skew import skew_join
@@ -48,14 +51,6 @@ def is_readable(text: Column | str = "value", path: str = "$.data") -> Column:
     return record_count(text, path).isNotNull()
 
 
-def raw_records(pages: DataFrame, path: str = "$.data", column: str = "value") -> DataFrame:
-    """Replace each page by the elements of its array at ``path``: ``position`` and variant ``record``."""
-    others = [name for name in pages.columns if name != column]
-    elements = json_at("_document", path, "array<variant>")
-    parsed = pages.withColumn("_document", parse_json(column))
-    return parsed.select(*others, F.posexplode(elements).alias("position", "record"))
-
-
 def records(
     pages: DataFrame, schema: Schema, path: str = "$.data", column: str = "value"
 ) -> DataFrame:
@@ -64,8 +59,9 @@ def records(
     Pages without an array at ``path`` give no row. A field that is absent or of another JSON type
     is null, and spoils neither its record nor its page.
     """
-    exploded = raw_records(pages, path, column)
-    return exploded.select(*exploded.columns[:-1], *json_fields("record", schema))
+    schema = as_type(schema)
+    exploded = _elements(pages, path, column, loose_type(schema))
+    return exploded.select("*", *loose_fields("_record", schema)).drop("_record")
 
 
 def checked_records(
@@ -80,32 +76,35 @@ def checked_records(
     An unreadable page gives one row at position -1: ``empty_body``, ``not_json`` or
     ``no_data_array``. A record is ``not_object``, or fails the first of ``checks`` that isn't true.
     """
-    others = [name for name in pages.columns if name != column]
+    schema = as_type(schema)
+    loose = loose_type(schema)
     page_reason = (
-        F.when(F.col("_records").isNotNull(), None)
+        F.when(F.isnotnull("_records"), None)
         .when(F.coalesce(column, F.lit("")) == "", "empty_body")
-        .when(F.col("_document").isNull(), "not_json")
+        .when(F.isnull("_document"), "not_json")
         .otherwise("no_data_array")
     )
-    places = F.coalesce("_records", F.expr("array(CAST(NULL AS VARIANT))"))
-    exploded = (
+    places = f"posexplode(coalesce(_records, array(CAST(NULL AS {loose})))) AS (position, _record)"
+    typed = (
         pages.withColumn("_document", parse_json(column))
-        .withColumn("_records", json_at("_document", path, "array<variant>"))
-        .withColumns({"_reason": page_reason, "_page": F.when(F.isnull("_records"), F.col(column))})
-        .select(*others, "_reason", "_page", F.posexplode(places).alias("position", "_record"))
+        .withColumn("_records", json_at("_document", path, f"array<{loose}>"))
+        .withColumn("_reason", page_reason)
+        .withColumnRenamed(column, "_page")
+        .selectExpr("*", places)
+        .select("*", *loose_fields("_record", schema))
     )
-    typed = exploded.select("*", *json_fields("_record", schema))
 
-    whole_page = F.col("_reason").isNotNull()
-    reason = F.when(whole_page, F.col("_reason")).when(~is_object("_record"), "not_object")
+    whole_page = F.isnotnull("_reason")
+    reason = F.when(whole_page, F.col("_reason")).when(F.isnull("_record"), "not_object")
     for check in checks:
         reason = reason.when(~check.condition.eqNullSafe(True), check.reason)
-    content = F.when(whole_page, F.col("_page")).when(F.isnotnull("reason"), F.to_json("_record"))
-    return (
-        typed.withColumn("reason", reason)
-        .withColumns({"position": F.when(whole_page, -1).otherwise(F.col("position")), "content": content})
-        .drop("_reason", "_page", "_record")
-    )
+    record_text = F.when(F.isnotnull("reason"), element_text("_document", path, "position"))
+    rejected = {
+        "position": F.when(whole_page, -1).otherwise(F.col("position")),
+        "content": F.when(whole_page, F.col("_page")).otherwise(record_text),
+    }
+    checked = typed.withColumn("reason", reason).withColumns(rejected)
+    return checked.drop("_document", "_records", "_reason", "_page", "_record")
 
 
 def flatten_records(pages: DataFrame, path: str = "$.data", column: str = "value") -> DataFrame:
@@ -114,34 +113,24 @@ def flatten_records(pages: DataFrame, path: str = "$.data", column: str = "value
     Returns ``position``, the leaf's ``path`` and ``json_type``, and its ``text_value`` or
     ``number_value``. Each pass opens a few levels; only what lies deeper takes a further one.
     """
-    nodes = raw_records(pages, path, column).withColumnRenamed("record", "_node")
+    nodes = _elements(pages, path, column, "variant").withColumnRenamed("_record", "_node")
     place = [*nodes.columns[:-1], "path"]
     nodes = nodes.withColumn("path", F.lit("$"))
-    children = F.expr(
-        """coalesce(
-            transform(map_entries(try_cast(_node AS MAP<STRING, VARIANT>)),
-                      member -> struct('.' || member.key AS step, member.value AS node)),
-            transform(try_cast(_node AS ARRAY<VARIANT>),
-                      (element, n) -> struct('[' || n || ']' AS step, element AS node))
-        )"""
-    )
     one_level_down = {
-        "path": F.concat_ws("", "path", "_child.step"),
-        "_node": F.coalesce("_child.node", "_node"),
+        "path": F.expr("path || coalesce('.' || _name, '[' || _index || ']', '')"),
+        "_node": F.coalesce("_child", "_node"),
     }
+    is_branch = "json_type IN ('array', 'object') AND length(to_json(_node)) > 2"
     values = {
         "text_value": F.expr("if(json_type IN ('string', 'boolean'), string(_node), NULL)"),
         "number_value": F.expr("if(json_type = 'number', double(_node), NULL)"),
-        "_node": F.expr(
-            "if(json_type IN ('array', 'object') AND length(to_json(_node)) > 2, _node, NULL)"
-        ),
+        "_node": F.expr(f"if({is_branch}, _node, NULL)"),
     }
     found = Pile(pages.sparkSession)
     while True:
         for _ in range(_LEVELS_PER_PASS):
-            nodes = nodes.withColumn("_child", F.explode_outer(children)).withColumns(one_level_down)
-        described = nodes.withColumn("json_type", json_type("_node")).withColumns(values)
-        level = found.add(described.select(*place, "json_type", *values))
+            nodes = with_children(nodes, "_node").withColumns(one_level_down).select(*place, "_node")
+        level = found.add(nodes.withColumn("json_type", json_type("_node")).withColumns(values))
         nodes = level.where("_node IS NOT NULL").select(*place, "_node")
         if nodes.isEmpty():
             return found.read().where("_node IS NULL").drop("_node")
@@ -153,23 +142,21 @@ def field_drift(pages: DataFrame, source: str, day: str, path: str = "$.data") -
     ``share`` is of the source's object records. A type ``is_new`` if it came later than the first
     of those, and a field is ``conflicting`` if it has several types apart from null.
     """
-    # Each object also gives one row without a field, so one aggregation counts the objects too.
-    members = F.expr(
-        "array_append(map_entries(try_cast(record AS MAP<STRING, VARIANT>)), NULL)"
+    found = _elements(pages.select(source, day, "value"), path, "value", "map<string,variant>")
+    # An object without members gives a row without a field, so that it too is counted.
+    members = found.where("_record IS NOT NULL").select(
+        source, day, F.posexplode_outer("_record").alias("index", "field", "member")
     )
     counts = checkpoint(
-        raw_records(pages.select(source, day, "value"), path)
-        .select(source, day, F.inline(members).alias("field", "member"))
-        .select(source, day, "field", json_type("member").alias("json_type"))
-        .groupBy(source, "field", "json_type")
-        .agg(
+        members.groupBy(source, "field", json_type("member").alias("json_type")).agg(
             F.count("*").alias("n_records"),
+            F.expr("count_if(coalesce(index, 0) = 0) AS n_first"),
             F.min(day).alias("first_seen"),
             F.max(day).alias("last_seen"),
         )
     )
-    totals = counts.where("field IS NULL").select(
-        source, F.col("n_records").alias("n_objects"), F.col("first_seen").alias("first_day")
+    totals = counts.groupBy(source).agg(
+        F.sum("n_first").alias("n_objects"), F.min("first_seen").alias("first_day")
     )
     n_types = F.count_if(F.col("json_type") != "null").over(Window.partitionBy(source, "field"))
     return skew_join(counts.where("field IS NOT NULL"), totals, source).select(
@@ -189,9 +176,11 @@ def json_lines(files: DataFrame, schema: Schema, column: str = "value") -> DataF
     """Replace each text by its non-empty lines: ``line_no`` from 1, the ``line`` and its fields."""
     others = [name for name in files.columns if name != column]
     lines = files.select(*others, F.posexplode(F.split(column, "\n")).alias("_index", "line"))
-    parsed = lines.where("line != ''").withColumn("_record", parse_json("line"))
+    schema = as_type(schema)
+    record = json_at(parse_json("line"), "$", loose_type(schema))
+    parsed = lines.where("line != ''").withColumn("_record", record)
     line_no = (F.col("_index") + 1).alias("line_no")
-    return parsed.select(*others, line_no, "line", *json_fields("_record", schema))
+    return parsed.select(*others, line_no, "line", *loose_fields("_record", schema))
 
 
 def csv_lines(files: DataFrame, schema: Schema, column: str = "value") -> DataFrame:
@@ -201,8 +190,7 @@ def csv_lines(files: DataFrame, schema: Schema, column: str = "value") -> DataFr
     field count, and the fields of ``schema``. Spark's CSV reader takes files, and ``from_csv`` one
     record of known layout, so neither reads a column of whole documents.
     """
-    if isinstance(schema, str):
-        schema = T.DataType.fromDDL(schema)
+    schema = as_type(schema)
     others = [name for name in files.columns if name != column]
     text = F.regexp_replace(column, "\\A\ufeff", "")
     lines = F.array_remove(F.regexp_extract_all(text, F.lit(_CSV_RECORD), 1), "")
@@ -223,6 +211,13 @@ def csv_lines(files: DataFrame, schema: Schema, column: str = "value") -> DataFr
     return rows.select(*others, "line_no", "line", fits, *fields)
 
 
+def _elements(pages: DataFrame, path: str, column: str, element_type: str) -> DataFrame:
+    """Replace each page by the ``position`` and ``_record`` of its array's elements."""
+    elements = F.posexplode(json_at("_document", path, f"array<{element_type}>"))
+    parsed = pages.withColumn("_document", parse_json(column)).drop(column)
+    return parsed.select("*", elements.alias("position", "_record")).drop("_document")
+
+
 def _csv_fields(line: Column) -> Column:
     def unquote(field: Column) -> Column:
         parts = rf"(?s)\A{_CSV_QUOTED}(.*)"

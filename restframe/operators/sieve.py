@@ -1,0 +1,36 @@
+"""Thinning out the large side of a join before it is shuffled."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# The filter has at most this many rows of two longs, whatever the data, so it can be broadcast.
+_WORDS = 2**21
+
+
+def sift(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
+    """Drop most rows whose ``column`` isn't in the one-column table ``wanted``, without a shuffle.
+
+    This is a Bloom filter: it never drops a match, and a join after it makes the result exact. Up
+    to ten million wanted values it lets about 1% of the other rows through, and then gradually more.
+    """
+    if _can_be_broadcast(rows):
+        return rows
+    word, bits = _place(wanted.columns[0])
+    words = wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    word, bits = _place(column)
+    return rows.join(F.broadcast(words), F.expr(f"{word} = _word AND {bits} & ~_bits = 0"), "semi")
+
+
+def _can_be_broadcast(rows: DataFrame) -> bool:
+    """Tell whether Spark deems ``rows`` so small that a join wouldn't shuffle them anyway."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+
+
+def _place(column: str) -> tuple[str, str]:
+    """Return SQL for a value's word, and for its three bits in that word."""
+    hashed = f"xxhash64(`{column}`)"
+    bits = (f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in (40, 46, 52))
+    return f"pmod({hashed}, {_WORDS})", f"({' | '.join(bits)})"

@@ -13,6 +13,8 @@ from restframe.storage import checkpoint
 
 SLICE = "_slice"
 
+_STRETCH = 64
+
 
 def skew_join(
     left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -113,11 +115,15 @@ def carry_along(
     return scanned.select(*sliced.columns, *columns)
 
 
-def explode_range(rows: DataFrame, name: str, first: int, last: ColumnOrName) -> DataFrame:
-    """Repeat each row for every number from ``first`` to its ``last``, spreading long ranges."""
-    stride = 10_000
-    last = as_column(last)
-    starts = F.explode(F.sequence(F.lit(first).cast("long"), last, F.lit(stride)))
-    stretches = rows.where(last >= first).withColumn(name, starts).hint("rebalance")
-    stop = F.least(F.col(name) + stride - 1, last)
-    return stretches.withColumn(name, F.explode(F.sequence(name, stop)))
+def explode_range(
+    rows: DataFrame, name: str, first: int, last: str, partitions: int | None = None
+) -> DataFrame:
+    """Repeat each row for every number from ``first`` to its ``last``, in ``partitions`` tasks.
+
+    Ranges are cut into stretches that are dealt out to the tasks, so a long one is shared.
+    """
+    starts = F.expr(f"explode(sequence({first}L, `{last}`, {_STRETCH}))")
+    numbers = F.expr(f"explode(sequence(`{name}`, least(`{name}` + {_STRETCH - 1}, `{last}`)))")
+    stretches = rows.where(F.col(last) >= first).withColumn(name, starts)
+    partitions = partitions or rows.sparkSession.sparkContext.defaultParallelism
+    return stretches.repartition(partitions).withColumn(name, numbers)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from restframe.functions.json import json_at, json_value, parse_json
+from restframe.functions.json import array_length, json_value, parse_json
 from restframe.operators.changes import Entity
 from restframe.operators.records import is_readable
 from restframe.operators.requests import with_cursor
@@ -181,19 +181,18 @@ def _kept_pages(
     landed: DataFrame, envelope: Envelope, schema: T.StructType | None = None
 ) -> DataFrame:
     """Parse each page once, keep one copy, and mark the readable ones that were ``expected``."""
-    element = schema or T.BooleanType()
     parts = {
-        "records": json_value(json_at("document", envelope.records), T.ArrayType(element)),
-        "total_pages": json_value(json_at("document", envelope.total_pages), T.LongType()),
-        "total_records": json_value(json_at("document", envelope.total_records), T.LongType()),
+        "n_records": array_length("document", envelope.records),
+        "total_pages": json_value("document", envelope.total_pages, T.LongType()),
+        "total_records": json_value("document", envelope.total_records, T.LongType()),
     }
-    if schema is None:
-        parts["records"] = json_at("document", envelope.records, "array<boolean>")
+    if schema:
+        parts["records"] = json_value("document", envelope.records, T.ArrayType(schema))
     parsed = (
         landed.withColumn("document", parse_json("value"))
         .withColumns(parts)
-        .withColumns({"readable": F.isnotnull("records"), "n_records": F.array_size("records")})
-        .select(*PAGE, *_PREFERENCE, "n_records", *parts)
+        .withColumn("readable", F.isnotnull("n_records"))
+        .select(*PAGE, *_PREFERENCE, *parts)
     )
     kept = stage(greatest_per_key(parsed, PAGE, _PREFERENCE))
     announced = kept.where("page_index = 0 AND readable").selectExpr(

@@ -1,9 +1,10 @@
-"""Learning an object detector from hand-drawn boxes, by counting pixels.
+"""Learning an object detector from hand-drawn boxes, in one pass over the pixels.
 
-Colours are rounded to 4,096 cells. Spark counts how often each cell occurs at all, and how often
-inside the boxes of each label. A cell that lies mostly in one label's boxes belongs to that label,
-and connected pixels of one label are an object. Counting needs a single pass, isn't thrown by
-some wrong or missing boxes, and gives a model of fixed size however many images there are.
+Colours fall into 4,096 cells. Spark counts how often each cell occurs at all, and how often inside
+the boxes of each label. A cell that lies mostly in one label's boxes is an example of that label,
+and any other of the background; this vote outweighs wrong and missing boxes. A Gaussian naive Bayes
+model of the examples then classifies every colour, also unseen ones, and connected pixels of one
+label are an object.
 """
 
 from __future__ import annotations
@@ -23,40 +24,48 @@ from restframe.operators.skew import skew_join
 from restframe.storage import checkpoint
 
 _LEVELS = 16
-_CELLS = _LEVELS**3
 _LEAST_SHARE = 0.5
+# Added to each variance, so that a label seen in a single colour still covers similar ones.
+_SMOOTHING = 0.5
 # A region whose box has under half the area of all but this share of the drawn boxes is a speck.
 _SMALL_BOX_QUANTILE = 0.05
 
 
 @dataclass(frozen=True, eq=False)
 class ColourModel:
-    """A learned detector. ``classes`` gives each colour cell its label's number from 1, or 0."""
+    """A learned detector: each colour cell's class, 0 being the background, and its certainty."""
 
     classes: np.ndarray
-    labels: list[str]
-    scores: list[float]
-    min_areas: list[float]
+    certainties: np.ndarray
+    labels: list[str | None]
+    min_areas: list[float | None]
 
     def __call__(self, pixels: np.ndarray) -> Iterator[Box]:
-        for number, size, x0, y0, x1, y1 in regions(self.classes[_cells(pixels)]):
-            area, index = (x1 - x0) * (y1 - y0), number - 1
-            if area >= self.min_areas[index]:
-                solidity = min(1.0, 2 * size / area)
-                yield Box(self.labels[index], self.scores[index] * solidity, x0, y0, x1, y1)
+        cells = _cells(pixels)
+        for number, _, x0, y0, x1, y1 in regions(self.classes[cells]):
+            if (x1 - x0) * (y1 - y0) >= self.min_areas[number]:
+                inside = cells[y0:y1, x0:x1]
+                score = self.certainties[inside[self.classes[inside] == number]].mean()
+                yield Box(self.labels[number], float(score), x0, y0, x1, y1)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> ColourModel:
-        """Read a model that ``train_detector`` saved. It has at most one row per colour cell."""
-        saved = spark.read.parquet(path).orderBy("label").collect()
-        classes = np.zeros(_CELLS, np.int16)
-        for number, row in enumerate(saved, start=1):
-            classes[row.cells] = number
-        return cls(classes, *([row[name] for row in saved] for name in ("label", "score", "min_area")))
+        """Read what ``train_detector`` saved: one row per class, so at most one per colour cell."""
+        rows = {row.label: row for row in spark.read.parquet(path).collect()}
+        labels = [None, *sorted(label for label in rows if label is not None)]
+        colours = np.indices([_LEVELS] * 3).reshape(3, -1).T
+        densities = np.full((len(labels), len(colours)), np.finfo(float).tiny)
+        for density, row in zip(densities, map(rows.get, labels)):
+            if row:
+                distance = ((colours - row.means) ** 2 / row.variances).sum(axis=1)
+                density += row.pixels * np.exp(-distance / 2) / np.sqrt(np.prod(row.variances))
+        min_areas = [None, *(rows[label].min_area for label in labels[1:])]
+        certainties = densities.max(axis=0) / densities.sum(axis=0)
+        return cls(densities.argmax(axis=0).astype(np.int16), certainties, labels, min_areas)
 
 
 def train_detector(images: DataFrame, boxes: DataFrame, key: str, path: str) -> None:
-    """Learn a ``ColourModel`` from the decodable ``images`` and their boxes, and save it at ``path``."""
+    """Learn a ``ColourModel`` from the decodable ``images`` and their boxes, and save it."""
     images = images.select(key, "content")
     drawn = sound_boxes(boxes).select(key, "label", *CORNERS).distinct()
     # A row without a label stands for the whole image.
@@ -64,21 +73,31 @@ def train_detector(images: DataFrame, boxes: DataFrame, key: str, path: str) ->
     colours = map_values(_histogram, "array<struct<cell:int, pixels:bigint>>", "content", *CORNERS)
     counted = checkpoint(patches.select("label", colours.alias("colours")))
 
-    counts = counted.select("label", F.inline("colours")).groupBy("cell", "label").sum("pixels")
-    pixels, labelled = F.col("`sum(pixels)`"), F.isnotnull("label")
-    share = F.least(F.max(F.when(labelled, pixels)) / F.max(F.when(~labelled, pixels)), F.lit(1.0))
-    cells = counts.groupBy("cell").agg(
-        F.max_by("label", F.when(labelled, F.struct(pixels, "label"))).alias("label"),
-        share.alias("share"),
+    examples = (
+        counted.select("label", F.inline("colours"))
+        .groupBy("cell", "label")
+        .agg(F.sum("pixels").alias("pixels"))
+        .groupBy("cell")
+        .agg(
+            F.expr("max(if(label IS NULL, pixels, NULL)) AS pixels"),
+            F.expr("max(if(label IS NULL, NULL, struct(pixels, label))) AS best"),
+        )
+        .withColumn("label", F.expr(f"if(best.pixels >= {_LEAST_SHARE} * pixels, best.label, NULL)"))
     )
-    by_label = (
-        cells.where(F.col("share") >= _LEAST_SHARE)
-        .groupBy("label")
-        .agg(F.collect_list("cell").alias("cells"), F.round(F.avg("share"), 6).alias("score"))
+    channels = [F.expr(f"cell DIV {_LEVELS**place} % {_LEVELS}") for place in (2, 1, 0)]
+    weight = F.col("pixels")
+    means = [F.sum(weight * value) / F.sum(weight) for value in channels]
+    squares = [F.sum(weight * value * value) / F.sum(weight) for value in channels]
+    variances = [square - mean * mean + _SMOOTHING for square, mean in zip(squares, means)]
+    classes = examples.groupBy("label").agg(
+        F.sum(weight).alias("pixels"),
+        F.array(*means).alias("means"),
+        F.array(*variances).alias("variances"),
     )
+
     area = F.expr("aggregate(colours.pixels, 0L, (total, pixels) -> total + pixels)")
     small = (F.percentile_approx(area, _SMALL_BOX_QUANTILE) / 2).alias("min_area")
-    by_label.join(counted.groupBy("label").agg(small), "label").write.parquet(path)
+    classes.join(counted.groupBy("label").agg(small), "label", "left").write.parquet(path)
 
 
 def _cells(pixels: np.ndarray) -> np.ndarray:

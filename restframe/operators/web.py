@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from restframe.functions import html
-from restframe.functions.json import is_object, json_at, json_fields, parse_json
+from restframe.functions.json import as_type, json_at, loose_fields, loose_type, parse_json
 from restframe.functions.text import full_match
 from restframe.functions.urls import url_host
 from restframe.operators.links import follow_links
@@ -45,12 +45,14 @@ def embedded_json(
 
     others = [name for name in pages.columns if name != "html"]
     scripts = _explode(pages, F.filter(html.elements("html", ["script"]), holds_data), "script_index")
-    items = F.coalesce(json_at("_document", "$", "array<variant>"), F.array("_document"))
+    schema = as_type(schema)
+    one, many = (json_at("_document", "$", loose_type(t)) for t in (schema, T.ArrayType(schema)))
+    items = F.posexplode(F.coalesce(many, F.array(one))).alias("item_index", "_item")
     return (
         scripts.withColumn("_document", parse_json("text"))
-        .select(*others, "script_index", F.posexplode(items).alias("item_index", "_item"))
-        .where(is_object("_item"))
-        .select(*others, "script_index", "item_index", *json_fields("_item", schema))
+        .select(*others, "script_index", items)
+        .where("_item IS NOT NULL")
+        .select(*others, "script_index", "item_index", *loose_fields("_item", schema))
     )
 
 

@@ -6,7 +6,9 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from restframe.functions.http import request_url
 from restframe.operators.records import records
+from restframe.operators.sieve import sift
 from restframe.plans.catalogue import TITLE
 from restframe.plans.tables import load, start_requests
 from restframe.sources.options import option_texts
@@ -76,7 +78,9 @@ def all_numbered_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cursor_pages_from_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow every opaque-cursor chain with the table function ``rest_pages`` in a lateral join."""
-    recording = index_recording(load(spark, data_dir, "responses"))
+    chains = start_requests(spark, data_dir, "cursor")
+    urls = chains.select(request_url("url", "endpoint").alias("url"))
+    recording = index_recording(sift(load(spark, data_dir, "responses"), "url", urls))
     options = option_texts({"recording": recording, **_OPAQUE_CURSOR})
     return register(spark).sql(
         """
@@ -90,7 +94,7 @@ def cursor_pages_from_sql(spark: SparkSession, data_dir: str) -> DataFrame:
         )) AS page
         """,
         {"names": list(options), "texts": list(options.values())},
-        chains=start_requests(spark, data_dir, "cursor"),
+        chains=chains,
     )
 
 

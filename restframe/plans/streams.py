@@ -16,6 +16,7 @@ from restframe.sources.api import PERSISTENT
 from restframe.storage import output_path
 from restframe.streaming import feeds
 from restframe.streaming.chains import ChainIngestion
+from restframe.streaming.repeats import drop_repeats
 from restframe.streaming.sinks import appending, catch_up
 
 _HOUR = timedelta(hours=1)
@@ -41,7 +42,7 @@ def distinct_events(spark: SparkSession, data_dir: str, out: str | None = None)
     out = out or output_path(spark, "events")
     deliveries = load_stream(spark, data_dir, "feed_pages").select("delivery_id", "value")
     checked = EVENT.checked_records(deliveries)
-    events = EVENT.valid_records(deliveries).selectExpr(*_EVENT_COLUMNS).dropDuplicates()
+    events = drop_repeats(EVENT.valid_records(deliveries).selectExpr(*_EVENT_COLUMNS))
     rejected = checked.where("reason IS NOT NULL").drop(*EVENT.schema.names)
     return catch_up(appending(events, f"{out}/events"), appending(rejected, f"{out}/quarantine"))
 

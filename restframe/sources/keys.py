@@ -1,53 +1,58 @@
-"""The digest by which a request is found in a recording, as a column and inside a task.
+"""The digest by which a request is found in a recording, as SQL and inside a task.
 
 Every text is written after its length, so no content can make two different requests look alike.
+The functions that return SQL take their arguments as SQL too.
 """
 
 from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from restframe.functions.text import ColumnOrName
 from restframe.protocol.messages import MAPS, Request
 
-_DIGEST_BYTES = 16
+_DIGEST_DIGITS = 32
+_ORDERING_CHARS = 200
 
 
 def entry_text(place: str, name: str, value: str) -> str:
-    """Return SQL for the text that stands for one map entry, given SQL for its three parts."""
+    """Return SQL for the text that stands for one map entry; it is null for a null value."""
     return f"concat({place}, ':', length({name}), ':', {name}, length({value}), ':', {value})"
 
 
-def request_entries() -> Column:
-    """List the entries that the four map columns send, in one fixed order."""
-    texts = ", ".join(
-        f"coalesce(transform(map_entries({name}), "
-        f"e -> {entry_text(repr(name), 'e.key', 'e.value')}), array())"
-        for name in MAPS
-    )
-    return F.expr(f"sort_array(array_compact(concat({texts})))")
+def request_key(url: str, without_entry: str = "NULL") -> str:
+    """Return SQL that digests ``url``, the column ``method`` and all that the four maps send."""
+    texts = f"concat({', '.join(map(_entry_texts, MAPS))})"
+    entries = f"sort_array(array_remove({texts}, coalesce({without_entry}, '')))"
+    return digest(f"concat_ws('\\n', length(method), method, length({url}), {url}, {entries})")
 
 
-def request_key(url: ColumnOrName, entries: ColumnOrName | None = None) -> Column:
-    """Digest the ``method`` column, a URL and ``entries``, by default all that the row sends."""
-    entries = request_entries() if entries is None else entries
-    return digest(F.concat_ws("\n", F.length("method"), "method", F.length(url), url, entries))
+def digest(text: str) -> str:
+    """Return SQL that hashes text to 128 bits; 64 would collide among billions of requests."""
+    return f"unhex(left(sha2({text}, 256), {_DIGEST_DIGITS}))"
 
 
-def digest(text: Column) -> Column:
-    """Hash text to 128 bits; 64 would collide in a recording of billions of requests."""
-    return F.unhex(F.substring(F.sha2(text, 256), 1, 2 * _DIGEST_BYTES))
+def sort_key(url: str) -> str:
+    """Return SQL for a text that identifies a request, and sorts a listing's pages side by side."""
+    params = f"concat_ws(' ', sort_array({_entry_texts('params')}))"
+    return f"hex({digest(url)}) || left({params}, {_ORDERING_CHARS}) || hex({request_key(url)})"
 
 
-def key_of(url: str, request: Request) -> bytes:
-    """Compute ``request_key`` for one request that is sent to ``url``."""
+def sort_key_of(url: str, request: Request) -> str:
+    """Compute ``sort_key`` for one request that is sent to ``url``."""
     entries = sorted(
         f"{place}:{len(name)}:{name}{len(value)}:{value}"
         for place in MAPS
         for name, value in getattr(request, place).items()
     )
-    parts = [str(len(request.method)), request.method, str(len(url)), url, *entries]
-    return hashlib.sha256("\n".join(parts).encode()).digest()[:_DIGEST_BYTES]
+    params = " ".join(entry for entry in entries if entry.startswith("params"))
+    whole = "\n".join([str(len(request.method)), request.method, str(len(url)), url, *entries])
+    return _hex_digest(url) + params[:_ORDERING_CHARS] + _hex_digest(whole)
+
+
+def _entry_texts(name: str) -> str:
+    text = entry_text(f"'{name}'", "e.key", "e.value")
+    return f"coalesce(transform(map_entries({name}), e -> {text}), array())"
+
+
+def _hex_digest(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()[:_DIGEST_DIGITS].upper()

@@ -12,7 +12,8 @@ from restframe.protocol.config import read_config
 from restframe.protocol.messages import MAPS, Request
 from restframe.protocol.settings import ON_ERROR, Paging, require_choice
 from restframe.protocol.tokens import parse_integer
-from restframe.sources.playback import Playback, open_file_system
+from restframe.sources.playback import Playback
+from restframe.storage import read_file
 
 EARLY_ENDS = ("gave_up", "unanswered", "bad_cursor")
 
@@ -136,7 +137,8 @@ class ReadOptions:
     def parse(cls, options: Mapping[str, str]) -> ReadOptions:
         """Read options, whose names ignore case; they win over those in ``configFile``."""
         given = {name.lower(): text for name, text in options.items() if text is not None}
-        scan = _read_config_file(given["configfile"]) if "configfile" in given else Scan(Request(None))
+        file = given.get("configfile")
+        scan = read_config(read_file(file).decode()) if file else Scan(Request(None))
         paging = scan.paging
         if changes := _fields(given, _PAGING):
             paging = replace(paging, **changes) if paging else Paging(**changes)
@@ -191,9 +193,3 @@ def _fields(given: Mapping[str, str], known: Mapping[str, tuple]) -> dict:
             except ValueError:
                 raise ValueError(f"the option {option} has a value of the wrong form") from None
     return fields
-
-
-def _read_config_file(location: str) -> Scan:
-    file_system, path = open_file_system(location)
-    with file_system.open_input_stream(path) as file:
-        return read_config(file.read().decode())

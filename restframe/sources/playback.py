@@ -6,7 +6,6 @@ request, and a task then answers each request by reading one small row group of
 
 from __future__ import annotations
 
-import os
 from bisect import bisect_left
 from collections import Counter
 from functools import lru_cache, reduce
@@ -20,8 +19,8 @@ from pyspark.sql import functions as F
 from restframe.protocol.client import Transport
 from restframe.protocol.messages import Answer, Request
 from restframe.protocol.settings import Connection, Policy
-from restframe.sources.keys import key_of, request_key
-from restframe.storage import scratch_path
+from restframe.sources.keys import sort_key, sort_key_of
+from restframe.storage import open_file_system, scratch_path
 
 _ROW_GROUP_BYTES = 256 * 1024
 
@@ -31,20 +30,13 @@ def index_recording(responses: DataFrame, *url_prefixes: str, path: str | None =
     path = path or scratch_path(responses.sparkSession, "recording")
     if url_prefixes:
         responses = responses.where(reduce(or_, map(F.col("url").startswith, url_prefixes)))
-    key = F.concat_ws("-", F.hex(request_key("url")), "attempt").alias("key")
+    key = F.expr(f"{sort_key('url')} || '-' || attempt AS key")
     answer = ("status", "connect_ms", "read_ms", "response_headers", "body")
     ordered = responses.select(key, "response_id", *answer).orderBy("key", "response_id")
     ordered.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path)
     return path
 
 
-def open_file_system(location: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    """Return the file system and path that a task uses for a location as Spark writes it."""
-    if ":/" not in location:
-        location = os.path.abspath(location)
-    return pyarrow.fs.FileSystem.from_uri(location.replace("s3a://", "s3://", 1))
-
-
 class Playback(Transport):
     """A transport that answers from ``index_recording``'s table. ``sent`` counts a chain's requests."""
 
@@ -62,7 +54,7 @@ class Playback(Transport):
 
     def send(self, url: str, request: Request, policy: Policy, connection: Connection) -> Answer:
         """Return the request's next recorded attempt."""
-        key = key_of(url, request).hex().upper()
+        key = sort_key_of(url, request)
         self.sent[key] += 1
         row = self._find(f"{key}-{self.sent[key]}")
         if row is None:

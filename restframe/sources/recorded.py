@@ -6,15 +6,14 @@ four request maps, ``attempt``, ``sent_at``, ``connect_ms``, ``read_ms``, ``stat
 that request and ``attempt`` n; of several, the lowest ``response_id``. Recorded times and pauses are
 counted, not waited for.
 
-Joining once per page would take as many passes as the longest chain has pages. But all requests of
-a chain are equal apart from the cursor. So one join finds every answer that a chain could meet,
-which is called its *listing*, and all of them are unpacked and parsed in parallel.
-``restframe.sources.walk`` then puts those answers in order without touching their bodies.
+Single requests are answered by aggregation (``settle``). For chains, one join finds all their
+answers (``listings``), which are unpacked and parsed in parallel, and then put in order without
+their bodies (``walk``).
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -29,10 +28,9 @@ from restframe.functions.http import (
     response_header,
 )
 from restframe.functions.json import try_json_token
-from restframe.operators.links import explore
+from restframe.operators.sieve import sift
 from restframe.operators.skew import skew_join
-from restframe.protocol.messages import MAPS, REDIRECT_STATUSES
-from restframe.protocol.settings import Connection, Paging, Policy
+from restframe.protocol.settings import Connection, Policy
 from restframe.sources.api import (
     ATTEMPT_SCHEMA,
     FETCH_COLUMNS,
@@ -42,22 +40,19 @@ from restframe.sources.api import (
     Keep,
     refuse_clashes,
     set_rows_aside,
-    settings_column,
 )
-from restframe.sources.keys import digest, entry_text, request_entries, request_key
+from restframe.sources.keys import request_key
+from restframe.sources.listings import describe_chains, find_answers
 from restframe.sources.settle import LOOKUP, settle
 from restframe.sources.walk import walk
 from restframe.storage import checkpoint, stage
 
-_LISTING = ("listing", "url", "endpoint", "cursor_in", "cursor_name", "token_path", "decompress")
-_NEVER_RECORDED = {"attempts": 1, "outcome": "unanswered"}
-
 
 @dataclass(frozen=True, eq=False)
 class RecordedApi(Api):
     """An API whose answers are the rows of ``responses``.
 
-    No task orders more than about ``block_size`` answers of one listing at a time.
+    No task holds more than about ``block_size`` answers of one listing at a time.
     """
 
     responses: DataFrame
@@ -76,17 +71,15 @@ class RecordedApi(Api):
         *,
         keep: Keep | Sequence[str] = ("value",),
     ) -> DataFrame:
-        """Find the attempt that settles each request by aggregation, then join in its body."""
+        """Find the attempt that settles each request, and only then join in its body."""
         if policy.max_redirects:
             return super().fetch(requests, policy, keep=keep)
         keep = Keep.of(keep)
-        keyed = self._keyed(requests, keep)
-        settled = settle(self.responses, policy, keyed.select(*LOOKUP).distinct())
-        # Staged, its size is known: few requests are broadcast, and then no body is shuffled.
-        resolved = stage(skew_join(keyed, settled, LOOKUP, "left").drop(*LOOKUP))
-        answered = self._with_bodies(resolved).unionByName(
-            resolved.where("response_id IS NULL"), allowMissingColumns=True
-        )
+        keyed = checkpoint(self._keyed(requests, keep))
+        nearby = sift(self.responses, "url", keyed.select("request_url"))
+        skipping = None if self.sent is None else keyed.select(*LOOKUP).distinct()
+        settled = settle(nearby, policy, skipping)
+        answered = _with_bodies(skew_join(keyed, settled, LOOKUP, "left"), nearby)
         return _fetched(answered, policy, keep, "_row.*")
 
     def fetcher(
@@ -96,14 +89,14 @@ class RecordedApi(Api):
         if policy.max_redirects or self.sent is not None:
             return super().fetcher(policy, keep=keep)
         keep = Keep.of(keep)
-        settled = self._with_bodies(settle(self.responses, policy))
-        known = stage(_fetched(settled, policy, keep, "request"))
+        answered = _with_bodies(settle(self.responses, policy), self.responses)
+        known = stage(_fetched(answered, policy, keep, "request"))
+        never_recorded = {"attempts": 1, "outcome": "unanswered"}
 
         def fetch(requests: DataFrame) -> DataFrame:
             keyed = self._keyed(requests, keep)
-            found = known.join(keyed, "request", "semi")
-            answered = keyed.join(found, "request", "left").na.fill(_NEVER_RECORDED)
-            return answered.select("_row.*", *FETCH_COLUMNS, *keep.columns)
+            found = keyed.join(sift(known, "request", keyed.select("request")), "request", "left")
+            return found.fillna(never_recorded).select("_row.*", *FETCH_COLUMNS, *keep.columns)
 
         return fetch
 
@@ -124,195 +117,57 @@ class RecordedApi(Api):
         if rule is not paging and redirects and rule.cursor_in == "endpoint":
             raise ValueError("expressions that page by endpoint can't be replayed with redirects")
 
-        chains = checkpoint(_describe_chains(requests, rule, policy, self.sent_key))
-        listings = chains.groupBy("pattern", *_LISTING).agg(F.max("max_redirects").alias("hops"))
-        answers = stage(_read_answers(self._answers_of(listings, rule, redirects), paging, keep))
+        chains = checkpoint(describe_chains(requests, rule, policy, self.sent_key))
+        exchanges = find_answers(self.responses, chains, rule, redirects)
+        answers = stage(_read_answers(exchanges, paging, keep))
         attempts = walk(answers, chains, self._sent_by(chains), self.block_size)
 
         log = skew_join(attempts, chains.select("walker", "_row"), "walker")
-        if keep.columns:
-            log = log.join(answers.select("answer_id", "kept"), "answer_id", "left")
-        kept = [F.col("kept")[name].alias(name) for name in keep.columns]
-        return log.select("_row.*", *ATTEMPT_SCHEMA.names, *kept)
+        if not keep.columns:
+            return log.selectExpr("_row.*", *ATTEMPT_SCHEMA.names)
+        log = log.join(answers.select("answer_id", "kept"), "answer_id", "left")
+        return log.selectExpr("_row.*", *ATTEMPT_SCHEMA.names, "kept.*")
 
     def _keyed(self, requests: DataFrame, keep: Keep) -> DataFrame:
         """Give each row the digest of its ``request``, and the number of attempts to ``skip``."""
         refuse_clashes(requests, [*FETCH_COLUMNS, *keep.columns])
         rows = set_rows_aside(requests).withColumn("request_url", request_url("url", "endpoint"))
-        skip = F.lit(0)
+        skip = "0"
         if self.sent is not None:
             sender = [self.sent_key, "request_url"]
-            counts = self.sent.groupBy(*sender).agg(F.sum("tries").cast("int").alias("skip"))
+            counts = self.sent.groupBy(*sender).agg(F.expr("int(sum(tries)) AS tries"))
             rows = rows.withColumn(self.sent_key, F.col("_row")[self.sent_key])
-            rows, skip = skew_join(rows, counts, sender, "left"), F.coalesce("skip", skip)
-        return rows.select("_row", request_key("request_url").alias("request"), skip.alias("skip"))
-
-    def _with_bodies(self, settled: DataFrame) -> DataFrame:
-        bodies = self.responses.select("response_id", "response_headers", "body")
-        return settled.join(bodies, "response_id")
-
-    def _answers_of(
-        self, listings: DataFrame, rule: Paging | Column | None, redirects: bool
-    ) -> DataFrame:
-        """Pair every listing with the recorded exchanges that its chains could meet."""
-        responses = self.responses.withColumnRenamed("url", "sent_url")
-        one_reading = rule is None or (isinstance(rule, Paging) and rule.cursor_in != "endpoint")
-        if one_reading and not redirects:
-            return _match(responses, listings, rule)
-        # Here an exchange takes part in the match several times, so its body is joined afterwards.
-        members = _match(responses, listings, rule).select(*_LISTING, "entry", "response_id")
-        if redirects:
-            members = members.unionByName(_redirect_targets(responses, listings, rule))
-        return stage(members).join(responses, "response_id")
+            rows, skip = skew_join(rows, counts, sender, "left"), "coalesce(tries, 0)"
+        key = request_key("request_url")
+        return rows.selectExpr("_row", "request_url", f"{key} AS request", f"{skip} AS skip")
 
     def _sent_by(self, chains: DataFrame) -> DataFrame | None:
         if self.sent is None:
             return None
         key = self.sent_key
         walkers = chains.select(F.col("_row")[key].alias(key), "walker", "cursor_in").distinct()
-        return skew_join(self.sent, walkers, key).select(
+        return skew_join(self.sent, walkers, key).selectExpr(
             "walker",
-            F.col("request_url").alias("sent_url"),
-            F.when(F.col("cursor_in") != "endpoint", F.col("cursor")).alias("entry"),
-            F.col("tries").alias("times"),
+            "request_url AS sent_url",
+            "if(cursor_in != 'endpoint', cursor, NULL) AS entry",
+            "tries AS times",
         )
 
 
-def _describe_chains(
-    requests: DataFrame, rule: Paging | Column | None, policy: Policy | Column, key: str | None
-) -> DataFrame:
-    """Give each row its ``listing``, and the ``walker`` that it shares with all equal chains."""
-
-    def setting(settings, name: str, data_type: str) -> Column:
-        value = settings[name] if isinstance(settings, Column) else getattr(settings, name, None)
-        return F.lit(value).cast(data_type)
-
-    cursor_by_place = " ".join(f"WHEN '{m}' THEN try_element_at({m}, cursor_name)" for m in MAPS)
-    described = (
-        set_rows_aside(
-            requests,
-            paging=settings_column(rule),
-            policy=settings_column(policy),
-            cursor_in=setting(rule, "cursor_in", "string"),
-            cursor_name=setting(rule, "cursor_name", "string"),
-            token_path=setting(rule, "token_path", "string"),
-            decompress=setting(policy, "decompress", "boolean"),
-            max_redirects=setting(policy, "max_redirects", "long"),
-            history=F.col(key) if key else F.lit(0),
-        )
-        .withColumns(
-            {
-                "cursor": F.expr(f"CASE cursor_in WHEN 'endpoint' THEN endpoint {cursor_by_place} END"),
-                "cursor_name": F.expr("if(cursor_in = 'endpoint', NULL, cursor_name)"),
-                "endpoint": F.expr("if(cursor_in = 'endpoint', '', endpoint)"),
-                "anchor": F.when(F.expr("cursor_in = 'endpoint'"), F.col("url")).otherwise(
-                    request_url("url", "endpoint")
-                ),
-                "entries": request_entries(),
-            }
-        )
-        .withColumn("pattern", _pattern("cursor_in", "cursor_name", "cursor"))
-    )
-    return described.withColumn("listing", _identify("pattern", *_LISTING[1:])).select(
-        "_row",
-        _identify("listing", "cursor", "paging", "policy", "history").alias("walker"),
-        "pattern",
-        *_LISTING,
-        "max_redirects",
-        "cursor",
-        "paging",
-        "policy",
-    )
-
-
-def _identify(*columns: str) -> Column:
-    return digest(F.to_json(F.struct(*columns)))
-
-
-def _pattern(place: str, name: str, value: str) -> Column:
-    """Digest a request to the URL ``anchor``, without the entry that holds the cursor."""
-    cursor_entry = entry_text(place, name, value)
-    return request_key("anchor", F.expr(f"array_remove(entries, coalesce({cursor_entry}, ''))"))
-
-
-def _readings(rule: Paging | Column | None) -> Column:
-    """List the ways to read a recorded request as a fixed part plus a cursor."""
-    nothing = "string(NULL)"
-
-    def reading(place=nothing, name=nothing, entry=nothing, anchor="sent_url") -> str:
-        return f"struct({place} AS place, {name} AS name, {entry} AS entry, {anchor} AS anchor)"
-
-    without_cursor = f"array({reading()})"
-    base_url = reading("'endpoint'", anchor="substring_index(sent_url, '/', n)")
-    in_endpoint = f"transform(split(sent_url, '/'), (part, n) -> {base_url})"
-    if rule is None:
-        return F.expr(without_cursor)
-    if isinstance(rule, Column):
-        in_maps = ", ".join(
-            f"coalesce(transform(filter(map_entries({name}), e -> e.value IS NOT NULL), "
-            f"e -> {reading(repr(name), 'e.key', 'e.value')}), array())"
-            for name in MAPS
-        )
-        return F.expr(f"concat({without_cursor}, {in_endpoint}, {in_maps})")
-    if rule.cursor_in == "endpoint":
-        return F.expr(in_endpoint)
-    name = F.lit(rule.cursor_name).cast("string")
-    return F.array(
-        F.struct(
-            F.lit(rule.cursor_in).alias("place"),
-            name.alias("name"),
-            F.try_element_at(rule.cursor_in, name).alias("entry"),
-            F.col("sent_url").alias("anchor"),
-        )
-    )
-
-
-def _match(responses: DataFrame, listings: DataFrame, rule: Paging | Column | None) -> DataFrame:
-    readings = (
-        responses.withColumn("entries", request_entries())
-        .select("*", F.inline(_readings(rule)))
-        .withColumn("pattern", _pattern("place", "name", "entry"))
-    )
-    return skew_join(readings, listings, "pattern").where(
-        "place <=> cursor_in AND name <=> cursor_name OR place IS NULL AND cursor_in != 'endpoint'"
-    )
-
-
-def _redirect_targets(
-    responses: DataFrame, listings: DataFrame, rule: Paging | Column | None
-) -> DataFrame:
-    """Find the exchanges that a listing's redirects lead to, within its greatest redirect limit."""
-    location = F.when(F.col("status").isin(*REDIRECT_STATUSES), response_header("location"))
-    moved_to = F.when(location.isNotNull(), request_key(location))
-    redirecting = responses.where(F.col("status").isin(*REDIRECT_STATUSES))
-    locations = redirecting.select(location.alias("sent_url")).distinct()
-    targets = checkpoint(
-        skew_join(responses, locations, "sent_url", "semi").select(
-            request_key("sent_url").alias("request"), "response_id", moved_to.alias("moved_to")
-        )
-    )
-    first = _match(redirecting, listings.where("hops > 0"), rule).select(
-        "listing", "entry", "hops", moved_to.alias("request")
-    )
-    levels = explore(
-        first,
-        visit=lambda requests: skew_join(requests, targets, "request"),
-        onward=lambda found, depth: found.where(f"moved_to IS NOT NULL AND hops > {depth + 1}")
-        .drop("request")
-        .withColumnRenamed("moved_to", "request"),
-    )
-    reached = levels.select("listing", "entry", "response_id")
-    return skew_join(reached, listings.select(*_LISTING), "listing")
+def _with_bodies(settled: DataFrame, responses: DataFrame) -> DataFrame:
+    bodies = responses.select("response_id", "response_headers", "body")
+    return settled.join(bodies, "response_id", "left")
 
 
 def _with_content(answers: DataFrame, decompress: Column, reading: Sequence[str]) -> DataFrame:
-    """Turn the recorded ``body`` of each page into the parts in ``reading``, and mark it ``broken``."""
+    """Turn each page's recorded ``body`` into the parts in ``reading``, or mark it ``broken``."""
+    is_page = is_success()
     encoding = F.when(decompress, response_header("content-encoding"))
-    recorded = F.when(is_success(), F.col("body"))
+    recorded = F.when(is_page, F.col("body"))
     readers = {"value": body_text, "body": body_bytes}
     parts = [name for name in readers if name in reading] or ["body"]
-    content = {name: F.when(is_success(), readers[name](recorded, encoding)) for name in parts}
-    broken = is_success().eqNullSafe(True) & F.col(parts[0]).isNull()
+    content = {name: F.when(is_page, readers[name](recorded, encoding)) for name in parts}
+    broken = F.when(is_page, F.isnull(parts[0])).otherwise(False)
     return answers.withColumns(content).withColumn("broken", broken)
 
 
@@ -333,33 +188,28 @@ def _fetched(answered: DataFrame, policy: Policy, keep: Keep, *others: str) -> D
     )
 
 
-def _read_answers(matched: DataFrame, paging: AnyPaging, keep: Keep) -> DataFrame:
+def _read_answers(exchanges: DataFrame, paging: AnyPaging, keep: Keep) -> DataFrame:
     """Unpack every answer, read its token, and reduce it to what the caller keeps."""
     reading = keep.reading if paging is None else (*keep.reading, "value")
-    answers = _with_content(matched, F.col("decompress"), reading)
+    answers = _with_content(exchanges, F.col("decompress"), reading)
     if isinstance(paging, ExpressionPaging):
         as_sent = {**request_parts(answers), "cursor": F.col("entry")}
         if paging.cursor_in == "endpoint":
             as_sent["cursor"] = as_sent["endpoint"] = F.expr("substr(sent_url, length(url) + 2)")
         answers, token = answers.withColumns(as_sent), paging.token()
     elif paging is None:
-        token = F.lit(None).cast("string")
+        token = F.expr("string(NULL)")
     else:
         by_row = isinstance(paging, Column)
         token = try_json_token("value", F.col("token_path") if by_row else paging.token_path)
-    return answers.select(
-        F.monotonically_increasing_id().alias("answer_id"),
-        "listing",
-        "sent_url",
-        "entry",
-        "attempt",
-        "response_id",
-        "sent_at",
-        "status",
-        "connect_ms",
-        "read_ms",
-        response_header("location").alias("location"),
-        "broken",
-        token.alias("token"),
-        *([F.struct(*keep.aliased()).alias("kept")] if keep.columns else []),
+
+    made = {"token": token}
+    if keep.columns:
+        made["kept"] = F.struct(*keep.aliased())
+    return answers.withColumns(made).selectExpr(
+        "monotonically_increasing_id() AS answer_id",
+        *("listing", "n_chains", "sent_url", "entry", "attempt", "response_id", "sent_at"),
+        *("status", "connect_ms", "read_ms", "broken"),
+        "try_element_at(response_headers, 'location') AS location",
+        *made,
     )

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from restframe.functions.http import is_success
 from restframe.operators.skew import skew_join
 from restframe.protocol.settings import Policy
 from restframe.sources.keys import request_key
@@ -13,6 +12,7 @@ from restframe.sources.keys import request_key
 LOOKUP = ["request", "skip"]
 
 _NO_LIMIT = 2**31 - 1
+_FAILED = "status NOT BETWEEN 200 AND 299"
 
 
 def settle(responses: DataFrame, policy: Policy, lookups: DataFrame | None = None) -> DataFrame:
@@ -24,16 +24,12 @@ def settle(responses: DataFrame, policy: Policy, lookups: DataFrame | None = Non
     recorded gives no row. Two aggregations do the work, so a request may have any number of rows.
     """
     limit = min(filter(None, (policy.max_tries, policy.max_requests, _NO_LIMIT)))
-    repeated = ~is_success() & (F.col("attempt") < limit)
-    if policy.retry_statuses is not None:
-        repeated &= F.col("status").isin(*policy.retry_statuses)
-    repeated = repeated.eqNullSafe(True)
-
-    recorded = responses.select(
-        request_key("url").alias("request"),
+    repeated = f"({_FAILED} AND attempt < {limit} AND {_retriable(policy)}) IS TRUE"
+    recorded = responses.selectExpr(
+        f"{request_key('url')} AS request",
         "attempt",
         "response_id",
-        _status_in_time(policy).alias("status"),
+        f"if({_timed_out(policy)}, NULL, status) AS status",
     )
     if lookups is None:
         recorded = recorded.withColumn("skip", F.lit(0))
@@ -42,34 +38,36 @@ def settle(responses: DataFrame, policy: Policy, lookups: DataFrame | None = Non
         recorded = recorded.withColumn("attempt", F.expr("try_subtract(attempt, skip)"))
 
     # A repeated attempt announces the next one, so a gap in the recording gets a row too.
-    own = F.expr("struct(attempt, response_id AS own_id, bigint(NULL) AS previous_id)")
-    announced = F.expr(
-        "struct(attempt + 1 AS attempt, bigint(NULL) AS own_id, response_id AS previous_id)"
-    )
-    places = F.when(repeated, F.array(own, announced)).otherwise(F.array(own))
+    own = "struct(attempt, response_id AS own_id, bigint(NULL) AS previous_id)"
+    announced = "struct(attempt + 1 AS attempt, bigint(NULL) AS own_id, response_id AS previous_id)"
+    places = f"inline(if({repeated}, array({own}, {announced}), array({own})))"
     attempts = (
         recorded.where(f"attempt BETWEEN 1 AND {limit}")
-        .select(*LOOKUP, "status", F.inline(places))
+        .selectExpr(*LOOKUP, "status", places)
         .groupBy(*LOOKUP, "attempt")
         .agg(
-            F.min("own_id").alias("response_id"),
-            F.min_by("status", "own_id").alias("status"),
-            F.min_by("status", "previous_id").alias("previous_status"),
+            F.expr("min(own_id) AS response_id"),
+            F.expr("min_by(status, own_id) AS status"),
+            F.expr("min_by(status, previous_id) AS previous_status"),
         )
     )
-    final = F.when(~repeated, F.col("attempt"))
-    failed_status = F.when(~is_success(), F.col("status")).otherwise(F.col("previous_status"))
+    final = f"if({repeated}, NULL, attempt)"
     settled = attempts.groupBy(*LOOKUP).agg(
-        F.min("attempt").alias("first"),
-        F.min(final).alias("attempts"),
-        F.min_by("response_id", final).alias("response_id"),
-        F.min_by("status", final).alias("status"),
-        F.min_by(failed_status, final).alias("failed_status"),
+        F.expr("min(attempt) AS earliest"),
+        F.expr(f"min({final}) AS attempts"),
+        F.expr(f"min_by(response_id, {final}) AS response_id"),
+        F.expr(f"min_by(status, {final}) AS status"),
+        F.expr(f"min_by(if({_FAILED}, status, previous_status), {final}) AS failed_status"),
     )
-    return settled.where("first = 1").drop("first")
+    return settled.where("earliest = 1").drop("earliest")
+
+
+def _retriable(policy: Policy) -> str:
+    if policy.retry_statuses is None:
+        return "true"
+    return f"status IN ({', '.join(map(str, policy.retry_statuses)) or 'NULL'})"
 
 
-def _status_in_time(policy: Policy) -> Column:
+def _timed_out(policy: Policy) -> str:
     timeouts = {"connect_ms": policy.connect_timeout_ms, "read_ms": policy.read_timeout_ms}
-    late = " OR ".join(f"{time} > {limit}" for time, limit in timeouts.items() if limit)
-    return F.expr(f"if({late or 'false'}, NULL, status)")
+    return " OR ".join(f"{time} > {limit}" for time, limit in timeouts.items() if limit) or "false"

@@ -56,7 +56,8 @@ def walk(
     """
     prepare(answers.sparkSession)
     walkers = chains.select("listing", *_WALKER).distinct()
-    large = _large_listings(answers, walkers, block_size)
+    work = f"count(*) * greatest(max(n_chains) / {_WALKS_PER_TASK}, 1) AS work"
+    large = answers.groupBy("listing").agg(F.expr(work)).where(f"work > {block_size}")
     if large.isEmpty():
         trail = _walk_whole(answers, walkers, sent)
     else:
@@ -68,17 +69,6 @@ def walk(
     return attempts.withColumn("answer_id", F.expr("if(outcome = 'unanswered', NULL, answer_id)"))
 
 
-def _large_listings(answers: DataFrame, walkers: DataFrame, block_size: int) -> DataFrame:
-    """Find the listings with more answers than a task may hold, or more walking than it should do."""
-    members = answers.select("listing", F.lit(True).alias("is_answer")).unionByName(
-        walkers.select("listing", F.lit(False).alias("is_answer"))
-    )
-    n_answers, n_walkers = F.count_if("is_answer"), F.count_if(~F.col("is_answer"))
-    size = F.greatest(n_answers, F.lit(1)) * F.greatest(n_walkers / _WALKS_PER_TASK, F.lit(1))
-    sizes = members.groupBy("listing").agg(size.alias("size"))
-    return sizes.where(F.col("size") > block_size).select("listing")
-
-
 def _walk_whole(answers: DataFrame, walkers: DataFrame, sent: DataFrame | None) -> DataFrame:
     starts = _with_counts(_at_start(walkers, in_block=False), answers, sent, ["listing"])
     return _walk_groups(answers, starts, ["listing"])

@@ -13,6 +13,7 @@ import weakref
 from collections.abc import Callable
 from typing import NamedTuple
 
+import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 
 _scratch_folders = weakref.WeakKeyDictionary()
@@ -103,6 +104,22 @@ def write_file(spark: SparkSession, location: str, content: bytes) -> None:
         stream.close()
 
 
+def open_file_system(location: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """Return the file system and path by which a task reaches a location that Spark names."""
+    if ":/" not in location:
+        location = os.path.abspath(location)
+    elif location.startswith("file:"):
+        location = "/" + location.removeprefix("file:").lstrip("/")
+    return pyarrow.fs.FileSystem.from_uri(location.replace("s3a://", "s3://", 1))
+
+
+def read_file(location: str) -> bytes:
+    """Read one small file from inside a task."""
+    file_system, path = open_file_system(location)
+    with file_system.open_input_stream(path) as file:
+        return file.read()
+
+
 def _locate(spark: SparkSession, location: str):
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -16,7 +16,8 @@ from restframe.functions.text import epoch_micros, from_epoch_micros
 from restframe.operators.lookups import Lookup
 from restframe.operators.records import is_readable
 from restframe.operators.skew import greatest_per_key
-from restframe.storage import stage
+from restframe.storage import checkpoint
+from restframe.streaming.repeats import drop_repeats, thin_out
 from restframe.streaming.sinks import Sink, appending_batches, merging
 
 _PAGES_PER_WORD = 62
@@ -25,7 +26,7 @@ _PAGES_PER_WORD = 62
 def changed_pages(deliveries: DataFrame) -> DataFrame:
     """Pass each content of each page on once. The state holds its ``value_sha256``, not its text."""
     hashed = deliveries.withColumn("value_sha256", F.sha2("value", 256))
-    return hashed.dropDuplicates(["feed_id", "page_no", "value_sha256"])
+    return drop_repeats(hashed, ["feed_id", "page_no", "value_sha256"])
 
 
 def feed_progress(deliveries: DataFrame, folder: str, records_path: str = "$.data") -> Sink:
@@ -92,7 +93,7 @@ def window_counts(
     event comes more than ``disorder`` behind the latest one, saying so lets Spark drop old state.
     Without it no event is ever too late.
     """
-    timed = events.withColumn("_instant", F.timestamp_micros(epoch_micros(time)))
+    timed = thin_out(events).withColumn("_instant", F.timestamp_micros(epoch_micros(time)))
     if disorder is not None:
         timed = timed.withWatermark("_instant", f"{disorder.total_seconds() + 1} seconds")
     counts = (
@@ -122,5 +123,5 @@ def current_rows(
 
 def looked_up(rows: DataFrame, folder: str, lookup: Lookup, key: str) -> Sink:
     """Append each ``key``'s row once, with its answer. A batch asks once per distinct lookup."""
-    fresh = rows.where(lookup.has_key()).dropDuplicates([key])
-    return appending_batches(fresh, folder, lambda batch: lookup.enrich(stage(batch)))
+    fresh = drop_repeats(rows.where(lookup.has_key()), [key])
+    return appending_batches(fresh, folder, lambda batch: lookup.enrich(checkpoint(batch)))

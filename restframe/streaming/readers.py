@@ -18,8 +18,9 @@ from restframe.protocol.chain import Position
 from restframe.protocol.client import Exchange, Transport
 from restframe.protocol.tokens import parse_integer, parse_path, read_token
 from restframe.sources.options import ReadOptions, RequestFailed
-from restframe.sources.playback import Playback, open_file_system
+from restframe.sources.playback import Playback
 from restframe.sources.readers import PageReader, Share, numbered_page, split_evenly
+from restframe.storage import open_file_system, read_file
 
 
 class PageRangeStreamReader(PageReader, DataSourceStreamReader):
@@ -133,10 +134,8 @@ class ChainStreamReader(PageReader, DataSourceStreamReader):
         return max(0, sum(file.extension == "json" for file in files) - 1)
 
     def _read_note(self, leg: int) -> dict | None:
-        file_system, folder = open_file_system(self.options.progress_path)
         try:
-            with file_system.open_input_stream(f"{folder}/{leg}.json") as file:
-                return json.loads(file.read())
+            return json.loads(read_file(f"{self.options.progress_path}/{leg}.json"))
         except (FileNotFoundError, json.JSONDecodeError):
             return None
 
