@@ -22,6 +22,13 @@ _END_MARK = "end-5c1d7e0a9b3f4e62"
 _ROOT = "$[0]"
 # Booleans are the cheapest element type: other elements become null without being copied.
 _ANY_ARRAY = "array<boolean>"
+# JSON text can't hold a NUL, which therefore stands in for an escaped backslash meanwhile.
+_QUOTE_ALL_BUT_SURROGATES = (
+    (r"\\\\", "\0"),
+    (r'"|\\(?!uD[89A-F])', r"\\$0"),
+    ("\0", r"\\\\\\\\"),
+    (r"\A|\z", '"'),
+)
 _JSON_TYPES = """map('STR', 'string', 'BOO', 'boolean', 'VOI', 'null', 'ARR', 'array', 'OBJ', 'object',
                      'BIG', 'number', 'DEC', 'number', 'DOU', 'number')"""
 
@@ -172,8 +179,16 @@ def _token_by_row(text: ColumnOrName, document: Column, path: Column) -> Column:
 def _as_token(value: Column, text: ColumnOrName, path: Column) -> Column:
     # A variant sorts members and turns 8.0 into 8, so such values are cut from the text instead.
     is_plain = F.schema_of_variant(value).rlike("^(STRING|BIGINT|BOOLEAN|VOID)")
-    as_written = F.when(F.isnotnull(value), F.call_function("get_json_object", text, path))
-    return F.when(is_plain, F.try_variant_get(value, "$", "string")).otherwise(as_written)
+    compact = F.when(F.isnotnull(value), F.call_function("get_json_object", text, path))
+    plain = F.try_variant_get(value, "$", "string")
+    return F.when(is_plain, plain).otherwise(_join_surrogates(compact))
+
+
+def _join_surrogates(json_text: Column) -> Column:
+    """Undo Spark's escaping of emoji, by quoting all other escapes and reading a JSON string."""
+    for pattern, replacement in _QUOTE_ALL_BUT_SURROGATES:
+        json_text = F.regexp_replace(json_text, pattern, replacement)
+    return F.try_variant_get(F.parse_json(json_text), "$", "string")
 
 
 def _steps(path: str) -> tuple[str | int, ...]:

@@ -59,7 +59,6 @@ def describe_chains(
         "anchor": F.when(F.expr(_IN_ENDPOINT), rows.url).otherwise(request_url("url", "endpoint")),
         "entry": F.expr(_ENTRY),
         "cursor": F.expr(f"if({_IN_ENDPOINT}, endpoint, {_ENTRY})"),
-        "cursor_name": F.expr(f"if({_IN_ENDPOINT}, NULL, cursor_name)"),
         "endpoint": F.expr(f"if({_IN_ENDPOINT}, '', endpoint)"),
     }
     return (

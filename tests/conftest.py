@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from restframe import prepare
+from tests.bruteforce.basics import Data
+from tests.odd_tables import write_odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -31,3 +33,15 @@ def spark():
 @pytest.fixture(scope="session")
 def samples():
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample(samples):
+    return Data(samples / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("odd")
+    write_odd_tables(folder)
+    return Data(folder)

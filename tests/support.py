@@ -5,7 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import json
 import math
+import struct
+import zlib
 from collections import Counter
+from contextlib import contextmanager
+from itertools import cycle
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -14,6 +18,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from restframe.plans.tables import SCHEMAS
+from tests.bruteforce.images import SIGNATURE, predict
 
 BASE = "https://api.example"
 NOON = dt.datetime(2025, 3, 1, 12)
@@ -89,3 +94,41 @@ class Recording:
 
     def frame(self, spark):
         return spark.createDataFrame(arrow_table("responses", self.rows), SCHEMAS["responses"])
+
+
+@contextmanager
+def settings(spark, values):
+    """Change some of the session's settings for a while."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+def png_file(samples, filters=(0,), interlaced=False):
+    """Encode an array of rows, columns and channels, taking the line filters in turn."""
+
+    def chunk(kind, data):
+        return len(data).to_bytes(4) + kind + data + zlib.crc32(kind + data).to_bytes(4)
+
+    height, width, step = samples.shape
+    passes = [samples]
+    if interlaced:
+        grids = zip((0, 0, 4, 0, 2, 0, 1), (8, 8, 8, 4, 4, 2, 2), (0, 4, 0, 2, 0, 1, 0), (8, 8, 4, 4, 2, 2, 1))
+        passes = [samples[top::down, left::across] for top, down, left, across in grids]
+    data = bytearray()
+    for part in (part for part in passes if part.size):
+        rows = [bytes(step) + row.astype("uint8").tobytes() for row in [0 * part[0], *part]]
+        for kind, above, row in zip(cycle(filters), rows, rows[1:]):
+            data.append(kind)
+            for x in range(step, len(row)):
+                data.append((row[x] - predict(kind, row[x - step], above[x], above[x - step])) % 256)
+    colour = {1: 0, 2: 4, 3: 2, 4: 6}[step]
+    header = struct.pack(">IIBBBBB", width, height, 8, colour, 0, 0, interlaced)
+    packed = zlib.compress(data)
+    pixels = chunk(b"IDAT", packed[:9]) + chunk(b"IDAT", packed[9:])
+    return SIGNATURE + chunk(b"IHDR", header) + pixels + chunk(b"IEND", b"")

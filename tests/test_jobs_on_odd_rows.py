@@ -1,0 +1,13 @@
+"""Every ready-made job against its brute-force version, on hand-made awkward rows."""
+
+import pytest
+
+from tests.jobs import exact_jobs
+from tests.support import assert_rows
+
+
+@pytest.mark.parametrize(("job", "slow"), list(exact_jobs()))
+def test_job_equals_brute_force(spark, odd, job, slow):
+    expected = list(slow(odd))
+    assert expected
+    assert_rows(job(spark, odd.folder), expected)

@@ -2,18 +2,12 @@
 
 import pytest
 
-from tests.bruteforce.basics import Data
 from tests.jobs import exact_jobs
 from tests.support import assert_rows
 
 
-@pytest.fixture(scope="module")
-def data(samples):
-    return Data(samples / "sf0.01")
-
-
 @pytest.mark.parametrize(("job", "slow"), list(exact_jobs()))
-def test_job_equals_brute_force(spark, data, job, slow):
-    expected = list(slow(data))
+def test_job_equals_brute_force(spark, sample, job, slow):
+    expected = list(slow(sample))
     assert expected
-    assert_rows(job(spark, data.folder), expected)
+    assert_rows(job(spark, sample.folder), expected)
