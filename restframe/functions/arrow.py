@@ -29,17 +29,28 @@ def map_values(function: Callable, data_type: T.DataType | str, *columns: Column
     arrow_type = to_arrow_type(data_type)
 
     def apply(*arrays):
-        rows = zip(*(array.to_pylist() for array in arrays))
+        rows = zip(*map(values_of, arrays))
         return pa.array([None if row[0] is None else function(*row) for row in rows], arrow_type)
 
     apply.__name__ = getattr(function, "func", function).__name__
     return F.arrow_udf(apply, data_type).asNondeterministic()(*columns)
 
 
+def values_of(array: pa.Array) -> list:
+    """Like ``to_pylist``, but several times faster where NumPy can keep the values as they are."""
+    is_text = array.type in (pa.string(), pa.binary())
+    is_plain = pa.types.is_integer(array.type) or pa.types.is_boolean(array.type)
+    if array.null_count == len(array):
+        return [None] * len(array)
+    if is_text or (is_plain and not array.null_count):
+        return array.to_numpy(zero_copy_only=False).tolist()
+    return array.to_pylist()
+
+
 def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     """Go through Arrow batches row by row."""
     for batch in batches:
-        yield from zip(*(column.to_pylist() for column in batch.columns))
+        yield from zip(*map(values_of, batch.columns))
 
 
 def batches_of(

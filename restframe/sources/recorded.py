@@ -8,7 +8,7 @@ counted, not waited for.
 
 Single requests are answered by aggregation (``settle``). For chains, one join finds all their
 answers (``listings``), which are unpacked and parsed in parallel, and then put in order without
-their bodies (``walk``).
+their bodies (``blocks`` and ``walk``).
 """
 
 from __future__ import annotations
@@ -41,10 +41,10 @@ from restframe.sources.api import (
     refuse_clashes,
     set_rows_aside,
 )
+from restframe.sources.blocks import order_answers
 from restframe.sources.keys import request_key
 from restframe.sources.listings import describe_chains, find_answers
 from restframe.sources.settle import LOOKUP, settle
-from restframe.sources.walk import walk
 from restframe.storage import checkpoint, stage
 
 
@@ -56,7 +56,7 @@ class RecordedApi(Api):
     """
 
     responses: DataFrame
-    block_size: int = 500_000
+    block_size: int = 200_000
     sent: DataFrame | None = None
     sent_key: str | None = None
 
@@ -120,7 +120,7 @@ class RecordedApi(Api):
         chains = checkpoint(describe_chains(requests, rule, policy, self.sent_key))
         exchanges = find_answers(self.responses, chains, rule, redirects)
         answers = stage(_read_answers(exchanges, paging, keep))
-        attempts = walk(answers, chains, self._sent_by(chains), self.block_size)
+        attempts = order_answers(answers, chains, self._sent_by(chains), self.block_size)
 
         log = skew_join(attempts, chains.select("walker", "_row"), "walker")
         if not keep.columns:
@@ -146,12 +146,9 @@ class RecordedApi(Api):
             return None
         key = self.sent_key
         walkers = chains.select(F.col("_row")[key].alias(key), "walker", "cursor_in").distinct()
-        return skew_join(self.sent, walkers, key).selectExpr(
-            "walker",
-            "request_url AS sent_url",
-            "if(cursor_in != 'endpoint', cursor, NULL) AS entry",
-            "tries AS times",
-        )
+        request = "request_url AS sent_url", "if(cursor_in != 'endpoint', cursor, NULL) AS entry"
+        by_request = skew_join(self.sent, walkers, key).groupBy("walker", *map(F.expr, request))
+        return by_request.agg(F.sum("tries").alias("times"))
 
 
 def _with_bodies(settled: DataFrame, responses: DataFrame) -> DataFrame:

@@ -1,205 +1,120 @@
-"""Putting a listing's recorded answers in the order in which its chains meet them.
+"""Putting a bounded group of recorded answers in the order in which chains meet them.
 
 Which answer comes next depends on the one before and on how often a request has been sent, so this
-step is sequential within a chain. It sees only statuses and tokens, never a body. Listings are
-walked side by side in one shuffle. A listing too large for one task is cut into blocks of bounded
-size, and its chains are handed on from block to block.
+one step is sequential. It sees only statuses and tokens, never a body, and all groups are walked
+side by side in one shuffle. ``restframe.sources.blocks`` keeps the groups bounded.
 """
 
 from __future__ import annotations
 
-import json
-import math
-from collections import Counter
 from collections.abc import Iterable, Iterator
-from dataclasses import asdict
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from restframe.functions.arrow import batches_of
-from restframe.operators.skew import greatest_per_key, skew_join
+from restframe.functions.arrow import batches_of, values_of
 from restframe.protocol.chain import Attempt, Chain, Position
 from restframe.protocol.messages import Answer
 from restframe.protocol.settings import Paging, Policy
 from restframe.session import prepare
 from restframe.sources.api import ATTEMPT_SCHEMA, parse_settings
-from restframe.storage import Pile, checkpoint
-
-_REQUEST = ["sent_url", "entry"]
-_ANSWER = [*_REQUEST, "attempt", "answer_id", "broken", "token"]
-_REPLY = ["status", "connect_ms", "read_ms", "location"]
-_WALKER = ["walker", "url", "endpoint", "cursor", "paging", "policy"]
-_PROGRESS = ["position", "sent", "in_block"]
-_TRAIL_SCHEMA = T.StructType(
+
+REQUEST = ["sent_url", "entry"]
+ANSWER = [*REQUEST, *"attempt answer_id broken token status connect_ms read_ms location".split()]
+WALKER = ["walker", "url", "endpoint", "cursor", "paging", "policy"]
+
+_POSITION = (
     T.StructType()
-    .add("walker", "binary")
-    .add("answer_id", "long")
-    .add("entry", "string")
-    .add("position", "string")
-    .fields
-    + ATTEMPT_SCHEMA.fields
+    .add("cursor", "string")
+    .add("pages", "long")
+    .add("attempts", "long")
+    .add("clock_ms", "long")
+    .add("failed_statuses", T.ArrayType(T.IntegerType()))
+    .add("redirected_to", "string")
+    .add("redirects", "long")
+    .add("elapsed_ms", "long")
+)
+_PROGRESS = {
+    "position": _POSITION,
+    "page_before": "struct<cursor:string, token:string>",
+    "sent": "array<struct<sent_url:string, entry:string, times:bigint>>",
+    "in_block": "boolean",
+}
+_TRAIL = T.StructType(
+    [
+        T.StructField("walker", T.BinaryType()),
+        T.StructField("block", T.IntegerType()),
+        T.StructField("answer_id", T.LongType()),
+        T.StructField("entry", T.StringType()),
+        T.StructField("times", T.LongType()),
+        T.StructField("position", _POSITION),
+        *ATTEMPT_SCHEMA,
+    ]
 )
 _PAUSED = Attempt(*[None] * len(Attempt._fields))._replace(outcome="paused")
-_NOT_RECORDED = (None, False, None, Answer())
-_WALKS_PER_TASK = 16
+_NOT_RECORDED = (None, False, None)
 
 
-def walk(
-    answers: DataFrame, chains: DataFrame, sent: DataFrame | None, block_size: int
-) -> DataFrame:
-    """Return the attempts of each distinct ``walker`` in ``chains``, with their ``answer_id``.
+def walk(answers: DataFrame, starts: DataFrame, group: list[str]) -> DataFrame:
+    """Take each start through its ``group``'s answers; return one row per request that it sends.
 
-    ``sent`` tells how many ``times`` a walker has sent a request in earlier runs.
+    Beside the attempt log, a row has the ``answer_id``, and how many ``times`` its request has now
+    been sent. Redirects that are followed give rows too.
+
+    A start has the columns ``WALKER``. It may have a ``position`` to go on from, or the
+    ``page_before`` it, and the requests ``sent`` so far. If it is ``in_block``, the answer that it
+    lacks may be elsewhere, so it ends with a ``paused`` row that holds its position.
     """
     prepare(answers.sparkSession)
-    walkers = chains.select("listing", *_WALKER).distinct()
-    work = f"count(*) * greatest(max(n_chains) / {_WALKS_PER_TASK}, 1) AS work"
-    large = answers.groupBy("listing").agg(F.expr(work)).where(f"work > {block_size}")
-    if large.isEmpty():
-        trail = _walk_whole(answers, walkers, sent)
-    else:
-        large = checkpoint(large)
-        small = (skew_join(rows, large, "listing", "anti") for rows in (answers, walkers))
-        others = (skew_join(rows, large, "listing", "semi") for rows in (answers, walkers))
-        trail = _walk_whole(*small, sent).unionByName(_walk_in_blocks(*others, sent, block_size))
-    attempts = trail.where("outcome NOT IN ('redirect', 'paused')").drop("entry", "position")
-    return attempts.withColumn("answer_id", F.expr("if(outcome = 'unanswered', NULL, answer_id)"))
-
-
-def _walk_whole(answers: DataFrame, walkers: DataFrame, sent: DataFrame | None) -> DataFrame:
-    starts = _with_counts(_at_start(walkers, in_block=False), answers, sent, ["listing"])
-    return _walk_groups(answers, starts, ["listing"])
-
-
-def _walk_in_blocks(
-    answers: DataFrame, walkers: DataFrame, sent: DataFrame | None, block_size: int
-) -> DataFrame:
-    """Walk large listings block by block, pausing each chain where it leaves its block.
-
-    A chain's requests were recorded one after the other, so blocks cut by ``sent_at`` are mostly
-    entered once. Any other order costs more passes, but gives the same result.
-    """
-    spark = answers.sparkSession
-    distinct = checkpoint(
-        greatest_per_key(
-            answers.select("listing", "sent_at", "response_id", *_ANSWER, *_REPLY),
-            ["listing", *_REQUEST, "attempt"],
-            [F.bitwise_not("response_id")],
-        )
-    )
-    n_blocks = max(1, math.ceil(distinct.count() / block_size))
-    in_time_order = distinct.repartitionByRange(n_blocks, "listing", "sent_at", "response_id")
-    answers = checkpoint(in_time_order.withColumn("block", F.spark_partition_id()))
-    walkers = checkpoint(walkers)
-    # With fewer blocks than cores, the chains of a block are salted over several copies of it.
-    n_copies = max(1, spark.sparkContext.defaultParallelism // n_blocks)
-    salt = F.xxhash64("walker")
-    copy = F.when(F.col("block").isNotNull(), F.pmod(salt, n_copies)).otherwise(salt)
-
-    trail = Pile(spark)
-    group = ["listing", "block", "copy"]
-    # Starting outside all blocks, each chain pauses at once and so names its first request.
-    pending = _at_start(walkers, in_block=True).withColumn("block", F.lit(None).cast("int"))
-    while not pending.isEmpty():
-        pending = pending.withColumn("copy", copy)
-        entered = skew_join(answers, pending.select(*group).distinct(), ["listing", "block"])
-        starts = _with_counts(pending, answers, sent, ["listing", "block"])
-        leg = trail.add(_walk_groups(entered, starts, group))
-        leg = leg.withColumnRenamed("final_url", "sent_url")
-
-        paused = leg.where("outcome = 'paused'").select("walker", "position", *_REQUEST)
-        sendings = leg.where("outcome != 'paused'").select(
-            "walker", *_REQUEST, F.lit(1).alias("times")
-        )
-        if sent is not None:
-            sendings = sendings.unionByName(sent)
-        sent = checkpoint(_total_times(skew_join(sendings, paused, "walker", "semi")))
-        pending = checkpoint(_find_blocks(paused.join(walkers, "walker"), answers, sent))
-    return trail.read()
-
-
-def _at_start(walkers: DataFrame, in_block: bool) -> DataFrame:
-    return walkers.withColumns({"position": F.lit(None).cast("string"), "in_block": F.lit(in_block)})
-
-
-def _total_times(sent: DataFrame) -> DataFrame:
-    return sent.groupBy("walker", *_REQUEST).agg(F.sum("times").alias("times"))
-
-
-def _find_blocks(paused: DataFrame, answers: DataFrame, sent: DataFrame) -> DataFrame:
-    """Look up the block with each paused chain's next answer; without one, there is no answer."""
-    wanted = ["listing", *_REQUEST, "attempt"]
-    asking = skew_join(paused, sent, ["walker", *_REQUEST], "left").withColumn(
-        "attempt", (F.coalesce("times", F.lit(0)) + 1).cast("int")
-    )
-    located = skew_join(asking, answers.select(*wanted, "block"), wanted, "left")
-    in_block = F.col("block").isNotNull().alias("in_block")
-    return located.select("listing", *_WALKER, "position", "block", in_block)
-
-
-def _with_counts(
-    starts: DataFrame, answers: DataFrame, sent: DataFrame | None, group: list[str]
-) -> DataFrame:
-    """Give each chain its counts for the requests of its own group, which bounds their number."""
-    if sent is None:
-        no_counts = F.lit(None).cast("array<struct<sent_url:string,entry:string,times:bigint>>")
-        return starts.withColumn("sent", no_counts)
-    placed = skew_join(_total_times(sent), starts.select("walker", *group), "walker")
-    nearby = skew_join(placed, answers.select(*group, *_REQUEST), [*group, *_REQUEST], "semi")
-    counts = nearby.groupBy("walker").agg(F.collect_list(F.struct(*_REQUEST, "times")).alias("sent"))
-    return starts.join(counts, "walker", "left")
-
-
-def _walk_groups(answers: DataFrame, starts: DataFrame, group: list[str]) -> DataFrame:
-    """Bring each group's answers and chains together in one task, answers first."""
-    rows = answers.select(*group, "response_id", F.struct(*_ANSWER, *_REPLY).alias("answer"))
-    chains = starts.select(*group, F.struct(*_WALKER, *_PROGRESS).alias("start"))
+    optional = {"block": "int", **_PROGRESS}
+    absent = {name: F.lit(None).cast(optional[name]) for name in optional.keys() - starts.columns}
+    rows = answers.select(*group, "response_id", F.struct(*ANSWER).alias("answer"))
+    chains = starts.withColumns(absent).select(*group, F.struct(*WALKER, *optional).alias("start"))
     return (
         rows.unionByName(chains, allowMissingColumns=True)
         .repartition(*group)
         .sortWithinPartitions(*group, F.asc_nulls_last("response_id"))
         .select(F.struct(*group).alias("group"), "answer", "start")
-        .mapInArrow(_walk_partition, _TRAIL_SCHEMA)
+        .mapInArrow(lambda batches: batches_of(_walk_partition(batches), _TRAIL), _TRAIL)
     )
 
 
-def _walk_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return batches_of(_walk_rows(batches), _TRAIL_SCHEMA)
-
-
-def _walk_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+def _walk_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    """Go through sorted groups. Each has its answers first, the lowest ``response_id`` in front."""
     current, recorded = None, {}
     for batch in batches:
-        groups, answers, starts = (_tuples(column) for column in batch.columns)
-        for group, is_start in zip(groups, batch["start"].is_valid().to_pylist()):
+        groups, answers, starts = map(_tuples, batch.columns)
+        for group, is_start in zip(groups, values_of(batch["start"].is_valid())):
             if group != current:
                 current, recorded = group, {}
             if is_start:
-                yield from _walk_chain(recorded, *next(starts))
+                yield from _walk_chain(recorded, next(starts))
             else:
-                url, entry, attempt, answer_id, broken, token, *reply = next(answers)
-                recorded.setdefault((url, entry, attempt), (answer_id, broken, token, Answer(*reply)))
+                answer = next(answers)
+                recorded.setdefault(answer[:3], answer[3:])
 
 
 def _tuples(structs: pa.StructArray) -> Iterator[tuple]:
-    return zip(*(field.to_pylist() for field in structs.drop_null().flatten()))
+    return zip(*map(values_of, structs.drop_null().flatten()))
 
 
-def _walk_chain(
-    recorded: dict, walker, url, endpoint, cursor, paging, policy, position, sent, in_block
-) -> Iterator[tuple]:
-    at = Position(**json.loads(position)) if position else Position(cursor)
-    chain = Chain(url, endpoint, parse_settings(Paging, paging), parse_settings(Policy, policy), at)
-    times = Counter({(count["sent_url"], count["entry"]): count["times"] for count in sent or ()})
+def _walk_chain(recorded: dict[tuple, tuple], start: tuple) -> Iterator[tuple]:
+    walker, url, endpoint, cursor, paging, policy, block, position, before, sent, in_block = start
+    paging, policy = parse_settings(Paging, paging), parse_settings(Policy, policy)
+    if before and (following := paging.next_cursor(before["cursor"], before["token"])) is not None:
+        cursor = following
+    at = Position(**position) if position else Position(cursor)
+    chain = Chain(url, endpoint, paging, policy, at)
+    counts = {(count["sent_url"], count["entry"]): count["times"] for count in sent or ()}
     while not at.end:
-        target, entry = request = chain.target, chain.entry
-        times[request] += 1
-        found = recorded.get((target, entry, times[request]))
+        target, entry = chain.target, chain.entry
+        times = counts[target, entry] = counts.get((target, entry), 0) + 1
+        found = recorded.get((target, entry, times))
         if found is None and in_block:
-            yield walker, None, entry, json.dumps(asdict(at)), *_PAUSED._replace(final_url=target)
+            yield walker, block, None, entry, None, vars(at), *_PAUSED._replace(final_url=target)
             return
-        answer_id, broken, token, answer = found or _NOT_RECORDED
-        yield walker, answer_id, entry, None, *chain.receive(answer, broken, token)
+        answer_id, broken, token, *answer = found or _NOT_RECORDED
+        attempt = chain.receive(Answer(*answer), broken, token)
+        yield (walker, block, answer_id, entry, times, None) + attempt

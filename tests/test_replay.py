@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from restframe import ExpressionPaging, Keep, LiveApi, Paging, Policy, RecordedApi, json_token
 from restframe.plans.tables import SCHEMAS
+from restframe.sources import blocks
 from restframe.sources.api import PERSISTENT, choose_paging
 from restframe.sources.playback import Playback, index_recording
+from restframe.sources.walk import walk
 from tests.bruteforce import basics
 from tests.support import BASE, Recording, arrow_table, assert_rows, settings, write_table
 
@@ -96,22 +98,61 @@ def test_listings_cut_into_blocks_give_the_same_log(spark, tmp_path, place):
     assert_rows(log.select(*LOG), expected_log(tmp_path, recording, starts, place, policy))
 
 
-def test_a_long_chain_and_a_long_scroll_cross_their_blocks(spark):
-    recording = Recording()
-    for page in range(900):
-        recording.add("long", {"next": str(page + 1)}, params={"at": str(page)})
-        recording.add("scroll", {"next": "0", "page": page}, params={"at": "0"})
+def long_chains(place, troubles):
+    """Make a long chain and a long scroll with failures, and ``troubles`` that spoil guesses."""
+    rng, recording = random.Random(8), Recording()
+
+    def add(page, body=None, status=200, name="long", url=None, reply=None):
+        sent = {} if place == "endpoint" else {place: {"at": f"/{page}"}}
+        url = url or f"{name}/{page if place == 'endpoint' else ''}"
+        recording.add(url, body, status, reply, read_ms=rng.randint(0, 9), **sent)
+
+    for page in range(1500):
+        while rng.random() < 0.3:
+            add(page, status=500)
+        trouble = troubles.get(page)
+        if trouble == "loop":
+            add(page, {"next": f"/{page - 300}"})
+            add(page - 300, {"next": f"/{page}"})
+        elif trouble == "redirect":
+            add(page, status=307, reply={"location": f"{BASE}/moved"})
+        following = page + (250 if trouble == "jump" else 1)
+        add(page, {"next": f"/{following}"}, url="moved" if trouble == "redirect" else None)
+    for page in range(600):
+        add(0, {"next": "/0", "page": page}, rng.choice([200, 200, 429]), name="scroll")
     starts = [
-        {"chain_id": key, "url": BASE, "endpoint": endpoint, "params": {"at": "0"}}
-        for key, endpoint in enumerate(["long", "long", "scroll"])
+        {"chain_id": key, "url": f"{BASE}/{name}"}
+        | ({"endpoint": f"/{page}"} if place == "endpoint" else {place: {"at": f"/{page}"}})
+        for key, (name, page) in enumerate([("long", 0), ("long", 0), ("long", 700), ("scroll", 0)])
     ]
-    api = RecordedApi(recording.frame(spark), block_size=400)
-    pages = api.paginate(starts_frame(spark, starts), BY_TOKEN, PERSISTENT)
-    seen = F.coalesce(F.get_json_object("value", "$.page"), "cursor").cast("long")
-    assert_rows(
-        pages.select("chain_id", "page_index", seen),
-        [(key, page, page) for key in range(3) for page in range(900)],
-    )
+    return recording, starts
+
+
+@pytest.mark.parametrize(
+    ("place", "troubles", "limits"),
+    [
+        ("params", {600: "loop", 900: "redirect", 1000: "jump"}, {}),
+        ("endpoint", {200: "redirect", 1200: "redirect"}, {"max_pages": 1300}),
+        ("headers", {}, {"max_requests": 1000}),
+    ],
+)
+def test_guessing_ahead_changes_no_column_of_the_log(spark, place, troubles, limits):
+    recording, starts = long_chains(place, troubles)
+    policy = replace(PERSISTENT, max_redirects=1, pause_ms=3, **limits)
+    scan = starts_frame(spark, starts), replace(BY_TOKEN, cursor_in=place), policy
+    responses = recording.frame(spark)
+    one_by_one = live(responses).follow(*scan).collect()
+    assert len(one_by_one) > 3000
+    assert_rows(RecordedApi(responses, block_size=100).follow(*scan), one_by_one)
+
+
+def test_a_chain_over_many_blocks_takes_few_passes(spark, monkeypatch):
+    passes = []
+    monkeypatch.setattr(blocks, "walk", lambda *given: passes.append(1) or walk(*given))
+    recording, starts = long_chains("params", {})
+    api = RecordedApi(recording.frame(spark), block_size=50)
+    assert api.paginate(starts_frame(spark, starts[:1]), BY_TOKEN, PERSISTENT).count() == 1500
+    assert len(passes) <= 5
 
 
 @pytest.mark.parametrize(
