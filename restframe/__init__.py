@@ -12,7 +12,7 @@ from restframe.sources.api import Api, ExpressionPaging, Keep
 from restframe.sources.live import LiveApi
 from restframe.sources.recorded import RecordedApi
 from restframe.sources.rest import create_view, read_api, read_api_stream, register
-from restframe.storage import Table
+from restframe.table import Table
 
 __all__ = [
     "Api",

@@ -19,7 +19,7 @@ from restframe.operators.skew import (
     slice_groups,
     sum_before,
 )
-from restframe.storage import Table
+from restframe.table import Table
 
 # 2^14 registers give a standard error of about 0.8%.
 _SKETCH_PRECISION = 14

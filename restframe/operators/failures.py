@@ -11,7 +11,8 @@ from restframe.functions.http import request_url
 from restframe.operators.requests import build_requests
 from restframe.protocol.settings import ON_ERROR, Policy, require_choice
 from restframe.sources.api import Api
-from restframe.storage import Table, stage
+from restframe.storage import stage
+from restframe.table import Table
 
 
 def handle_failures(fetched: DataFrame, on_error: str = "fail") -> DataFrame:

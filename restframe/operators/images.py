@@ -17,7 +17,8 @@ from restframe.functions.arrow import map_values
 from restframe.functions.detectors import Box, Detector
 from restframe.functions.text import ColumnOrName
 from restframe.operators.skew import skew_join
-from restframe.storage import Table, checkpoint
+from restframe.storage import checkpoint
+from restframe.table import Table
 
 CORNERS = ["x0", "y0", "x1", "y1"]
 Decoder = Callable[[bytes], np.ndarray | None]

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from restframe.operators.changes import Entity
 from restframe.operators.configs import parse_configs, run_scans
 from restframe.sources.api import Api
-from restframe.storage import Table, stage
+from restframe.storage import stage
+from restframe.table import Table
 
 
 def screen_configs(configs: DataFrame, key: str, quarantine: Table) -> DataFrame:

@@ -21,7 +21,8 @@ from restframe.operators.requests import with_cursor
 from restframe.operators.skew import explode_range, greatest_per_key, skew_join
 from restframe.protocol.settings import Policy
 from restframe.sources.api import Api, Keep
-from restframe.storage import Table, stage
+from restframe.storage import stage
+from restframe.table import Table
 
 SNAPSHOT = ["chain_id", "run_date"]
 PAGE = [*SNAPSHOT, "page_index"]
@@ -38,8 +39,8 @@ class Envelope:
     page_param: str = "page"
 
 
-def compact(landed: DataFrame, path: str, envelope: Envelope = Envelope()) -> DataFrame:
-    """Write the kept copy of each page in folders by date, and return the folder's content.
+def compact(landed: DataFrame, table: Table, envelope: Envelope = Envelope()) -> DataFrame:
+    """Write the kept copy of each page in folders by date, and return the table's content.
 
     Only the dates present in ``landed`` are replaced. ``n_fetches`` counts the distinct copies.
     """
@@ -48,10 +49,8 @@ def compact(landed: DataFrame, path: str, envelope: Envelope = Envelope()) -> Da
     # Counted apart, since a distinct count beside the texts would shuffle those twice.
     fetches = landed.groupBy(*PAGE).agg(F.count_distinct("landing_id").alias("n_fetches"))
     columns = [*PAGE, "landing_id", "fetched_at", "readable", "n_fetches", "value"]
-    compacted = kept.join(fetches, PAGE).select(*columns)
-    writer = compacted.hint("rebalance", "run_date").write.partitionBy("run_date")
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
-    return landed.sparkSession.read.schema(compacted.schema).parquet(path).select(*columns)
+    table.replace_partitions(kept.join(fetches, PAGE), "run_date")
+    return table.read().select(*columns)
 
 
 def completeness(landed: DataFrame, entity: Entity, envelope: Envelope = Envelope()) -> DataFrame:

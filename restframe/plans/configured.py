@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from restframe.operators.configs import audit_requests, parse_configs, report_outcomes, run_scans
 from restframe.operators.ingestion import ingest, screen_configs
 from restframe.plans.catalogue import STORED_FIELDS, TITLE
-from restframe.plans.tables import load, recorded_api
+from restframe.plans.tables import load_spread, recorded_api
 from restframe.protocol.config import ADVANCES
-from restframe.storage import Table, checkpoint, output_path
+from restframe.storage import checkpoint, output_path
+from restframe.table import Table
 
 _PROXY = "substr(connection.proxy, length('http://') + 1)"
 
@@ -18,7 +19,7 @@ _PROXY = "substr(connection.proxy, length('http://') + 1)"
 def validate_configs(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Show each configuration's problem or the settings in force, and quarantine the unusable."""
     quarantine = Table(spark, out or output_path(spark, "rejected-configs"))
-    scans = screen_configs(load(spark, data_dir, "scan_configs"), "scan_id", quarantine)
+    scans = screen_configs(load_spread(spark, data_dir, "scan_configs"), "scan_id", quarantine)
     as_written = " ".join(f"WHEN '{advance}' THEN '{word}'" for word, advance in ADVANCES.items())
     settings = {
         "method": "method",
@@ -80,7 +81,7 @@ def ingest_titles(spark: SparkSession, data_dir: str, out: str | None = None) ->
     """Scan every API, land the raw pages, validate them and write one current row per title."""
     titles = ingest(
         recorded_api(spark, data_dir),
-        load(spark, data_dir, "scan_configs"),
+        load_spread(spark, data_dir, "scan_configs"),
         "scan_id",
         TITLE.only(*STORED_FIELDS, "deleted"),
         out or output_path(spark, "ingestion"),
@@ -90,4 +91,4 @@ def ingest_titles(spark: SparkSession, data_dir: str, out: str | None = None) ->
 
 
 def _scans(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_configs(load(spark, data_dir, "scan_configs"))
+    return parse_configs(load_spread(spark, data_dir, "scan_configs"))

@@ -16,7 +16,8 @@ from restframe.operators.training import ColourModel, train_detector
 from restframe.operators.web import shown_images
 from restframe.plans.tables import load, load_spread, recorded_api
 from restframe.sources.api import PERSISTENT, Keep
-from restframe.storage import Table, checkpoint, output_path
+from restframe.storage import checkpoint, output_path
+from restframe.table import Table
 
 LABELS = ("crate", "ball", "cone")
 MIN_SCORE = 0.5

@@ -15,7 +15,8 @@ from restframe.operators.records import field_drift, flatten_records, records
 from restframe.plans.catalogue import STORED_FIELDS, TITLE
 from restframe.plans.tables import load, load_spread, recorded_api, start_requests
 from restframe.sources.api import PERSISTENT
-from restframe.storage import Table, output_path, stage
+from restframe.storage import output_path, stage
+from restframe.table import Table
 
 _LATER_LANDED = ["landing_id", "position"]
 _TOKEN_PATHS = {
@@ -143,7 +144,8 @@ def backfill_pages(spark: SparkSession, data_dir: str, out: str | None = None) -
 
 def compact_landing(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Rewrite the landing zone with one copy of each page, in folders by date."""
-    return snapshots.compact(load(spark, data_dir, "landed_pages"), out or output_path(spark, "compacted"))
+    compacted = Table(spark, out or output_path(spark, "compacted"))
+    return snapshots.compact(load(spark, data_dir, "landed_pages"), compacted)
 
 
 def _distinct_pages(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:

@@ -24,7 +24,8 @@ from restframe.plans.tables import load, recorded_api, start_requests
 from restframe.protocol.settings import Paging
 from restframe.protocol.tokens import MISSING
 from restframe.sources.api import PERSISTENT, AnyPaging, ExpressionPaging, Keep, choose_paging
-from restframe.storage import Table, output_path
+from restframe.storage import output_path
+from restframe.table import Table
 
 LAST_SYNC = "2025-03-01T00:00:00Z"
 
@@ -95,9 +96,12 @@ def compound_cursor_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return _pages(spark, data_dir, "compound", rule).select("chain_id", "page_index", "cursor", "value")
 
 
-def retried_pages(spark: SparkSession, data_dir: str, max_tries: int = 4) -> DataFrame:
+def retried_pages(
+    spark: SparkSession, data_dir: str, max_tries: int = 4, retry_wait_ms: int = 1000
+) -> DataFrame:
     """Page with a bounded number of tries per request, and show what every page cost."""
-    requests, policy = start_requests(spark, data_dir, "numbered"), replace(PERSISTENT, max_tries=max_tries)
+    requests = start_requests(spark, data_dir, "numbered")
+    policy = replace(PERSISTENT, max_tries=max_tries, retry_wait_ms=retry_wait_ms)
     log = recorded_api(spark, data_dir).follow(requests, BY_PAGE_NUMBER, policy)
     return log.where("failed_statuses IS NOT NULL").selectExpr(
         "chain_id",

@@ -55,7 +55,9 @@ SCHEMAS = {
     "image_boxes": "box_id long, image_id long, label string, x0 int, y0 int, x1 int, y1 int",
 }
 
-_SPREAD_BELOW_BYTES_PER_CORE = 8 * 1024 * 1024
+# From this size per core on, a scan keeps all cores busy by itself.
+_SPLIT_BYTES = 8 * 1024 * 1024
+_LEAST_TASK_BYTES = 64 * 1024
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -64,10 +66,11 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def load_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table whose rows are costly to decode, on all cores even if it is too small to split."""
+    """Read a table whose rows are costly to decode, spread out even if it is too small to split."""
     table, cores = load(spark, data_dir, name), spark.sparkContext.defaultParallelism
     size = size_in_bytes(spark, f"{data_dir}/{name}.parquet")
-    return table.repartition(cores) if size < cores * _SPREAD_BELOW_BYTES_PER_CORE else table
+    tasks = min(cores, size // _LEAST_TASK_BYTES)
+    return table.repartition(tasks) if tasks > 1 and size < cores * _SPLIT_BYTES else table
 
 
 def load_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -82,5 +85,5 @@ def recorded_api(spark: SparkSession, data_dir: str) -> RecordedApi:
 
 def start_requests(spark: SparkSession, data_dir: str, *styles: str) -> DataFrame:
     """Return the first requests of the APIs that page in one of ``styles``, or of all."""
-    requests = load(spark, data_dir, "start_requests")
+    requests = load_spread(spark, data_dir, "start_requests")
     return requests.where(requests.style.isin(*styles)) if styles else requests

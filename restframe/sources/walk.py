@@ -7,6 +7,7 @@ side by side in one shuffle. ``restframe.sources.blocks`` keeps the groups bound
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -36,12 +37,7 @@ _POSITION = (
     .add("redirects", "long")
     .add("elapsed_ms", "long")
 )
-_PROGRESS = {
-    "position": _POSITION,
-    "page_before": "struct<cursor:string, token:string>",
-    "sent": "array<struct<sent_url:string, entry:string, times:bigint>>",
-    "in_block": "boolean",
-}
+_PROGRESS = ["block", "in_block", "position", "page_before", "sent"]
 _TRAIL = T.StructType(
     [
         T.StructField("walker", T.BinaryType()),
@@ -68,10 +64,10 @@ def walk(answers: DataFrame, starts: DataFrame, group: list[str]) -> DataFrame:
     lacks may be elsewhere, so it ends with a ``paused`` row that holds its position.
     """
     prepare(answers.sparkSession)
-    optional = {"block": "int", **_PROGRESS}
-    absent = {name: F.lit(None).cast(optional[name]) for name in optional.keys() - starts.columns}
     rows = answers.select(*group, "response_id", F.struct(*ANSWER).alias("answer"))
-    chains = starts.withColumns(absent).select(*group, F.struct(*WALKER, *optional).alias("start"))
+    # As JSON, a start costs the answer rows one null. Null arrays are slow to convert to Arrow.
+    described = F.to_json(F.struct(*(name for name in starts.columns if name in WALKER + _PROGRESS)))
+    chains = starts.select(*group, F.struct("walker", described).alias("start"))
     return (
         rows.unionByName(chains, allowMissingColumns=True)
         .repartition(*group)
@@ -90,7 +86,7 @@ def _walk_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
             if group != current:
                 current, recorded = group, {}
             if is_start:
-                yield from _walk_chain(recorded, next(starts))
+                yield from _walk_chain(recorded, *next(starts))
             else:
                 answer = next(answers)
                 recorded.setdefault(answer[:3], answer[3:])
@@ -100,14 +96,11 @@ def _tuples(structs: pa.StructArray) -> Iterator[tuple]:
     return zip(*map(values_of, structs.drop_null().flatten()))
 
 
-def _walk_chain(recorded: dict[tuple, tuple], start: tuple) -> Iterator[tuple]:
-    walker, url, endpoint, cursor, paging, policy, block, position, before, sent, in_block = start
-    paging, policy = parse_settings(Paging, paging), parse_settings(Policy, policy)
-    if before and (following := paging.next_cursor(before["cursor"], before["token"])) is not None:
-        cursor = following
-    at = Position(**position) if position else Position(cursor)
-    chain = Chain(url, endpoint, paging, policy, at)
-    counts = {(count["sent_url"], count["entry"]): count["times"] for count in sent or ()}
+def _walk_chain(recorded: dict[tuple, tuple], walker: bytes, described: str) -> Iterator[tuple]:
+    start = json.loads(described)
+    chain = _open_chain(start)
+    at, block, in_block = chain.at, start.get("block"), start.get("in_block")
+    counts = {(one["sent_url"], one.get("entry")): one["times"] for one in start.get("sent", ())}
     while not at.end:
         target, entry = chain.target, chain.entry
         times = counts[target, entry] = counts.get((target, entry), 0) + 1
@@ -118,3 +111,13 @@ def _walk_chain(recorded: dict[tuple, tuple], start: tuple) -> Iterator[tuple]:
         answer_id, broken, token, *answer = found or _NOT_RECORDED
         attempt = chain.receive(Answer(*answer), broken, token)
         yield (walker, block, answer_id, entry, times, None) + attempt
+
+
+def _open_chain(start: dict) -> Chain:
+    paging = parse_settings(Paging, start.get("paging"))
+    at = Position(**start["position"]) if "position" in start else Position(start.get("cursor"))
+    if "page_before" in start:
+        following = paging.next_cursor(*map(start["page_before"].get, ("cursor", "token")))
+        at.cursor = at.cursor if following is None else following
+    policy = parse_settings(Policy, start["policy"])
+    return Chain(start.get("url"), start["endpoint"], paging, policy, at)

@@ -1,4 +1,4 @@
-"""Intermediate results and job outputs on storage that outlives any executor.
+"""Intermediate results and files on storage that outlives any executor.
 
 Whatever has no path from the caller goes under ``spark.checkpoint.dir``.
 """
@@ -10,8 +10,6 @@ import re
 import tempfile
 import uuid
 import weakref
-from collections.abc import Callable
-from typing import NamedTuple
 
 import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
@@ -88,6 +86,12 @@ class Pile:
         return self._spark.read.schema(self._schema).parquet(self._path, recursiveFileLookup=True)
 
 
+def find_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """List the files and folders that match a glob pattern."""
+    file_system, path = _locate(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
+
+
 def size_in_bytes(spark: SparkSession, location: str) -> int:
     """Return the size of a file, or of all files in a folder."""
     file_system, path = _locate(spark, location)
@@ -123,94 +127,3 @@ def read_file(location: str) -> bytes:
 def _locate(spark: SparkSession, location: str):
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
-
-
-class _Commit(NamedTuple):
-    number: int
-    whole: bool
-    label: str
-    folder: str
-
-
-class Table:
-    """A Parquet table with one writer, changed only by commits that count whole or not at all.
-
-    Each commit is a new folder, visible once Spark has put ``_SUCCESS`` in it. Nothing is renamed
-    or deleted, so a job that stops midway leaves the previous content. A commit whose ``label``
-    has been committed before is skipped, which makes replayed micro-batches and reruns harmless.
-    """
-
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.spark = spark
-        self.path = path
-        self._schema = None
-
-    def append(self, rows: DataFrame, label: str = "") -> None:
-        """Add ``rows`` to the table."""
-        self._commit(rows, "more", label)
-
-    def replace(self, rows: DataFrame, label: str = "") -> None:
-        """Make ``rows``, which may be computed from this table, its whole content."""
-        self._commit(rows, "whole", label)
-
-    def merge(
-        self,
-        rows: DataFrame,
-        combine: Callable[[DataFrame], DataFrame],
-        label: str = "",
-        compact_after: int = 16,
-    ) -> None:
-        """Merge ``rows`` into a table whose content is ``combine(table.read())``.
-
-        ``combine`` must give the same result however its input is split up. Most merges then only
-        append their own rows; the table is rewritten once ``compact_after`` commits have piled up.
-        """
-        if len(self._current()) < compact_after:
-            self.append(combine(rows), label)
-        else:
-            self.replace(combine(rows.unionByName(self.read())), label)
-
-    def read(self, label: str | None = None) -> DataFrame:
-        """Return the table's content, or the rows of the commit with that ``label``."""
-        if label is None:
-            commits = self._current()
-        else:
-            commits = [commit for commit in self._commits() if commit.label == label]
-        if not commits:
-            raise FileNotFoundError(f"nothing has been committed to {self.path}")
-        reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
-        return reader.parquet(*(commit.folder for commit in commits))
-
-    def exists(self) -> bool:
-        """Tell whether anything has been committed."""
-        return bool(self._commits())
-
-    def has(self, label: str) -> bool:
-        """Tell whether a commit with that ``label`` has been made."""
-        return any(commit.label == label for commit in self._commits())
-
-    def version(self) -> int:
-        """Return the number of commits made so far."""
-        return len(self._commits())
-
-    def _commit(self, rows: DataFrame, kind: str, label: str) -> None:
-        if not re.fullmatch(r"[\w-]*", label):
-            raise ValueError(f"a commit label holds only letters, digits, _ and -: {label!r}")
-        commits = self._commits()
-        if not label or all(commit.label != label for commit in commits):
-            rows.write.parquet(f"{self.path}/{len(commits):08d}.{kind}.{label}.{uuid.uuid4().hex}")
-            self._schema = rows.schema
-
-    def _commits(self) -> list[_Commit]:
-        file_system, pattern = _locate(self.spark, f"{self.path}/*.*.*.*/_SUCCESS")
-        commits = []
-        for marker in file_system.globStatus(pattern) or ():
-            folder = marker.getPath().toString().rpartition("/")[0]
-            number, kind, label, _ = folder.rpartition("/")[2].split(".")
-            commits.append(_Commit(int(number), kind == "whole", label, folder))
-        return sorted(commits)
-
-    def _current(self) -> list[_Commit]:
-        commits = self._commits()
-        start = max((index for index, commit in enumerate(commits) if commit.whole), default=0)
-        return commits[start:]

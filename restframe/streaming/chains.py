@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from restframe.operators.requests import build_requests, with_cursor
 from restframe.protocol.settings import Paging, Policy
 from restframe.sources.api import Api, ExpressionPaging
-from restframe.storage import Table, stage
+from restframe.storage import stage
 from restframe.streaming.sinks import Sink, Transform, batch_label, checkpointed, no_rows
+from restframe.table import Table
 
 _LEG = ("page_index", "request_url", "cursor", "outcome", "next_cursor", "end", "value")
 

@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from restframe.storage import Table
+from restframe.table import Table
 
 Transform = Callable[[DataFrame], DataFrame]
 

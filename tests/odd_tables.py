@@ -111,7 +111,8 @@ def _other_apis(apis):
     for number, (body, reply) in enumerate([*bodies, (text, {"content-encoding": "GZIP"})]):
         add(apis.start("single", f"file{number}"), body, 204, reply)
     form = {"b": "~*+ é", "B": "", "a&": "="}
-    add(apis.start("single", "form", method="PUT", form=form, params=form), "x", method="PUT", form=form, params=form)
+    with_form = {"method": "PUT", "form": form, "params": form}
+    add(apis.start("single", "form", **with_form), "x", **with_form)
     add(apis.start("single", "lost"), status=None).add(f"{BASE}/lost/v2/titles", "second try")
     add(apis.start(None, "slow"), "late", connect_ms=5001, read_ms=3001)
     add(apis.start("Single", "slow-read"), "late", connect_ms=5000, read_ms=3001)

@@ -118,8 +118,9 @@ def png_file(samples, filters=(0,), interlaced=False):
     height, width, step = samples.shape
     passes = [samples]
     if interlaced:
-        grids = zip((0, 0, 4, 0, 2, 0, 1), (8, 8, 8, 4, 4, 2, 2), (0, 4, 0, 2, 0, 1, 0), (8, 8, 4, 4, 2, 2, 1))
-        passes = [samples[top::down, left::across] for top, down, left, across in grids]
+        passes = [samples[::8, ::8]]
+        for gap in (8, 4, 2):
+            passes += [samples[::gap, gap // 2 :: gap], samples[gap // 2 :: gap, :: gap // 2]]
     data = bytearray()
     for part in (part for part in passes if part.size):
         rows = [bytes(step) + row.astype("uint8").tobytes() for row in [0 * part[0], *part]]

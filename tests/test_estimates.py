@@ -38,13 +38,15 @@ def test_percentiles_of_a_host_that_spans_many_tasks(spark):
 @pytest.mark.parametrize("tables", ["sample", "odd"])
 def test_distinct_titles_are_close_to_the_exact_counts(spark, request, tables):
     data = request.getfixturevalue(tables)
-    estimated, exact = sorted(distinct_titles(spark, data.folder).collect()), sorted(exact_distinct_titles(data))
+    estimated = sorted(distinct_titles(spark, data.folder).collect())
+    exact = sorted(exact_distinct_titles(data))
     assert [row[:3] for row in estimated] == [row[:3] for row in exact]
     for estimate, truth in zip(estimated, exact):
         assert estimate[3:] == pytest.approx(truth[3:], rel=0.05, abs=2)
 
 
 def test_distinct_counts_far_beyond_the_sketch_size(spark):
-    rows = spark.range(600_000).selectExpr("'h' AS host", "id DIV 300000 AS day", "string(id % 400000) AS code")
+    columns = "'h' AS host", "id DIV 300000 AS day", "string(id % 400000) AS code"
+    rows = spark.range(600_000).selectExpr(*columns)
     first, second = sorted(distinct_growth(rows, "host", "day", "code").collect())
     assert first[3:] + second[3:] == pytest.approx((300_000, 300_000, 300_000, 400_000), rel=0.03)

@@ -260,7 +260,8 @@ def test_requests_that_only_look_alike_get_their_own_answers(spark):
 def test_rows_keep_their_columns_whatever_those_are_called(spark):
     responses = Recording().add("x", "hello", reply={"etag": "7"}).frame(spark)
     requests = spark.sql(f"SELECT '{BASE}' url, 'x' endpoint, 1 cursor, 2 attempt, 3 `a.b`, 4 policy")
-    keep = Keep({"size": F.length("body"), "tag": F.col("response_headers.etag")}, ["body", "response_headers"])
+    kept = {"size": F.length("body"), "tag": F.col("response_headers.etag")}
+    keep = Keep(kept, reading=["body", "response_headers"])
     for api in (RecordedApi(responses), live(responses)):
         assert_rows(
             api.fetch(requests, keep=keep), [(BASE, "x", 1, 2, 3, 4, 1, "page", 200, None, 5, "7")]

@@ -21,7 +21,7 @@ def test_files_without_their_success_mark_are_not_read(spark, tmp_path):
     table = Table(spark, str(tmp_path))
     table.append(spark.range(1))
     unmarked = spark.range(5).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-    unmarked.parquet(str(tmp_path / "00000001.more.stopped.0"))
+    unmarked.parquet(str(tmp_path / "00000002.more.stopped.0"))
     assert not table.has("stopped")
     assert_rows(table.read(), [(0,)])
 

@@ -76,12 +76,12 @@ def test_a_backfilled_page_is_added_once(spark, odd, tmp_path):
 
 
 def test_compacting_one_date_leaves_the_others(spark, odd, tmp_path):
-    out, day = str(tmp_path / "out"), dt.date(2025, 3, 3)
+    out, day = Table(spark, f"{tmp_path}/out"), dt.date(2025, 3, 3)
     landed = load(spark, odd.folder, "landed_pages")
     before = snapshots.compact(landed, out).collect()
     after = snapshots.compact(landed.where((landed.run_date == day) & (landed.page_index == 0)), out)
     assert_rows(after, [row for row in before if row.run_date != day or row.page_index == 0])
-    again = snapshots.compact(after, str(tmp_path / "again"))
+    again = snapshots.compact(after, Table(spark, f"{tmp_path}/again"))
     assert_rows(again.drop("n_fetches"), after.drop("n_fetches"))
 
 
