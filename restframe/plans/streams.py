@@ -41,9 +41,8 @@ def distinct_events(spark: SparkSession, data_dir: str, out: str | None = None)
     """Append each polled event once although polls overlap, and quarantine what is no event."""
     out = out or output_path(spark, "events")
     deliveries = load_stream(spark, data_dir, "feed_pages").select("delivery_id", "value")
-    checked = EVENT.checked_records(deliveries)
     events = drop_repeats(EVENT.valid_records(deliveries).selectExpr(*_EVENT_COLUMNS))
-    rejected = checked.where("reason IS NOT NULL").drop(*EVENT.schema.names)
+    rejected = EVENT.only().checked_records(deliveries).where("reason IS NOT NULL")
     return catch_up(appending(events, f"{out}/events"), appending(rejected, f"{out}/quarantine"))
 
 

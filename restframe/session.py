@@ -13,16 +13,26 @@ from pyspark.sql import SparkSession
 from restframe.storage import scratch_path, write_file
 
 _PACKAGE = Path(__file__).parent
+_DEFAULT_SETTINGS = {
+    # JSON allows a member name twice and most readers keep the last; Spark rejects the document.
+    "spark.sql.variant.allowDuplicateKeys": "true",
+    # What a stream has passed on grows with the data, so it must not be kept on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 _shipped_to = weakref.WeakSet()
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Make the package importable on executors and let JSON objects repeat a member name.
+    """Make the package importable on executors, and fill in the settings that it counts on.
 
-    JSON allows repeated names and most readers keep the last one, whereas Spark by default
-    rejects the whole document. Calling this again is harmless.
+    Settings that the session has chosen itself stay. Calling this again is harmless.
     """
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    for name, value in _DEFAULT_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
     context = spark.sparkContext
     if context not in _shipped_to and _PACKAGE.is_dir():
         archive = f"{scratch_path(spark, _PACKAGE.name)}.zip"
