@@ -9,6 +9,8 @@ ColumnOrName = Column | str
 
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = _DATE + r"T[0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?Z"
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+_MICROSECOND = "INTERVAL 1 MICROSECOND"
 
 
 def as_column(value: ColumnOrName) -> Column:
@@ -48,16 +50,12 @@ def to_time(text: ColumnOrName, data_type: str = "timestamp_ntz") -> Column:
 
 def epoch_micros(time: ColumnOrName) -> Column:
     """Return the microseconds from 1970 to a UTC ``TIMESTAMP_NTZ``, whatever the session's zone."""
-    return F.timestamp_diff("MICROSECOND", _epoch(), time)
+    return F.call_function("div", as_column(time) - F.expr(_EPOCH), F.expr(_MICROSECOND))
 
 
 def from_epoch_micros(micros: Column) -> Column:
     """Undo ``epoch_micros``."""
-    return _epoch() + F.expr("INTERVAL 1 MICROSECOND") * micros
-
-
-def _epoch() -> Column:
-    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+    return F.expr(_EPOCH) + F.expr(_MICROSECOND) * micros
 
 
 def _read(text: ColumnOrName, pattern: str, data_type: str) -> Column:

@@ -13,11 +13,11 @@ from tests.odd_tables import write_odd_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    # A zone far from UTC shows up any result that depends on the session's time zone.
+    # A half-hour offset with summer time shows up any result that depends on the session's zone.
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.session.timeZone", "Asia/Kathmandu")
+        .config("spark.sql.session.timeZone", "America/St_Johns")
         .config("spark.driver.memory", "4g")
         .config("spark.executorEnv.PYTHONPATH", str(Path(__file__).parent.parent))
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
