@@ -7,6 +7,7 @@ become null without spoiling its neighbours.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame
@@ -76,6 +77,14 @@ def json_value(document: ColumnOrName, path: str, data_type: T.DataType | str) -
     return from_loose(json_at(document, path, loose_type(data_type)), data_type)
 
 
+def read_json(text: ColumnOrName, path: str, data_type: T.DataType | str) -> Column:
+    """Like ``json_value``, but straight from text, of which nothing else is needed."""
+    data_type = as_type(data_type)
+    loose = loose_type(data_type)
+    part = _once(_parse_marked(text), lambda marked: json_at(_if_whole(marked), path, loose))
+    return _once(part, lambda value: from_loose(value, data_type))
+
+
 def loose_type(data_type: T.DataType) -> str:
     """Return the type to cast JSON to, so that ``from_loose`` can still tell what its types were.
 
@@ -152,9 +161,7 @@ def json_token(text: ColumnOrName, path: str | Column) -> Column:
 def try_json_token(text: ColumnOrName, path: str | Column) -> Column:
     """Like ``json_token``, but SQL null where there is no value."""
     if isinstance(path, Column):
-        # Spark shares no subexpressions inside a fold, so a lambda's argument holds the one parse.
-        parsed = F.array(_parse_marked(text))
-        return F.transform(parsed, lambda marked: _token_by_row(text, _if_whole(marked), path))[0]
+        return _once(_parse_marked(text), lambda marked: _token_by_row(text, _if_whole(marked), path))
     document = parse_json(text)
     if parse_path(path)[1]:
         return array_length(document, path.removesuffix(LENGTH_SUFFIX)).cast("string")
@@ -241,6 +248,11 @@ def _if_whole(marked: Column) -> Column:
     return F.when(whole, marked)
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Compute ``value`` once, also where Spark wouldn't share it: in branches and in lambdas."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _cast_if(value: Column, variant_type: str, data_type: str) -> Column:
     fits = F.schema_of_variant(value) == variant_type
     return F.when(fits, F.try_variant_get(value, "$", data_type))

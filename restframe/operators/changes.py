@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from restframe.functions.json import json_value, parse_json
+from restframe.functions.json import read_json
 from restframe.operators.records import Check, checked_records, records
 from restframe.operators.skew import (
     carry_along,
@@ -65,7 +65,7 @@ class Entity:
 
     def detail(self, text: Column | str = "value") -> Column:
         """Read a detail page's one record as a struct; null if it has none."""
-        return json_value(parse_json(text), self.path, self.schema)
+        return read_json(text, self.path, self.schema)
 
     def newest(self, rows: DataFrame, ties: Sequence[str], *aggregates: Column) -> DataFrame:
         """Keep each key's latest version; of equal ones, the greatest by ``ties``."""

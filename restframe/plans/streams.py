@@ -51,11 +51,12 @@ def hourly_event_counts(
 ) -> DataFrame:
     """Count the distinct events per hour and type; set aside copies over an hour from their poll.
 
-    If deliveries come ``in_order``, no punctual event is more than two hours behind another, and
-    older state is dropped.
+    If each run's deliveries come after those of the run before (``in_order``), no punctual event is
+    more than two hours behind another, and older state is dropped. The files of one run may be in
+    any order, since they are read as one batch.
     """
     out = out or output_path(spark, "hourly-counts")
-    events = EVENT.valid_records(load_stream(spark, data_dir, "feed_pages"))
+    events = EVENT.valid_records(load_stream(spark, data_dir, "feed_pages", in_one_batch=in_order))
     punctual = feeds.on_time("ts", _HOUR)
     counts = feeds.window_counts(
         events.where(punctual).selectExpr(*_EVENT_COLUMNS),

@@ -58,6 +58,7 @@ SCHEMAS = {
 # From this size per core on, a scan keeps all cores busy by itself.
 _SPLIT_BYTES = 8 * 1024 * 1024
 _LEAST_TASK_BYTES = 64 * 1024
+_BATCH_BYTES_PER_CORE = 512 * 1024 * 1024
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -73,9 +74,14 @@ def load_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return table.repartition(tasks) if tasks > 1 and size < cores * _SPLIT_BYTES else table
 
 
-def load_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table's files as a stream. The braces let it be one file as well as a folder."""
-    return prepare(spark).readStream.schema(SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
+def load_stream(spark: SparkSession, data_dir: str, name: str, in_one_batch: bool = False) -> DataFrame:
+    """Read a table's files as a stream, in batches that suit the cluster's size."""
+    reader = prepare(spark).readStream.schema(SCHEMAS[name])
+    if not in_one_batch:
+        cores = spark.sparkContext.defaultParallelism
+        reader = reader.option("maxBytesPerTrigger", cores * _BATCH_BYTES_PER_CORE)
+    # The braces make the path a pattern, which may name one file as well as a folder.
+    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
 def recorded_api(spark: SparkSession, data_dir: str) -> RecordedApi:

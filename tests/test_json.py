@@ -75,3 +75,13 @@ def test_a_value_of_another_type_is_null(spark, text, data_type, expected):
 def test_records_are_found_at_the_callers_path(spark):
     pages = spark.createDataFrame([(7, '{"runs": [[], [{"n": 1}, {"n": 2}]]}')], "id int, body string")
     assert_rows(records(pages, "n long", "$.runs[-1]", "body"), [(7, 0, 1), (7, 1, 2)])
+
+
+def test_members_may_have_any_name(spark):
+    names = ["", " ", " a", "a", "a ", "\ta", "a.b", "a]", 'a"', "a`", "a?", "*", "é🌙", "%s", "0", "a\nb"]
+    text = F.lit(json.dumps([{name: number for number, name in enumerate(names)}]))
+    paths = [f"$[{index}]['{name}']" for index in ("000", -1) for name in names]
+    expected = [str(number) for number in range(len(names))] * 2
+    assert_rows(spark.range(1).select(*(json_token(text, path) for path in paths)), [expected])
+    by_row = spark.createDataFrame(list(zip(paths, expected)), "path string, expected string")
+    assert_rows(by_row.where(json_token(text, by_row.path) != by_row.expected), [])
