@@ -1,7 +1,7 @@
 """Checking image collections, detecting objects in them, and measuring a detector.
 
-Images are rows with the bytes of a file in ``content``. They are decoded where they lie, and only
-measurements and boxes are shuffled.
+Images are rows with the bytes of a PNG file in ``content``; detection also takes what
+``read_photos`` gives. They are decoded where they lie, and only measurements and boxes are shuffled.
 """
 
 from __future__ import annotations
@@ -21,44 +21,48 @@ from restframe.storage import checkpoint
 from restframe.table import Table
 
 CORNERS = ["x0", "y0", "x1", "y1"]
-Decoder = Callable[[bytes], np.ndarray | None]
 
 _BOXES = "array<struct<label:string, score:double, x0:int, y0:int, x1:int, y1:int>>"
 _GRID_PIXELS = 32
 
 
 def find_boxes(
-    content: ColumnOrName,
-    load_detector: Callable[[], Detector],
-    min_score: float = 0.0,
-    decode: Decoder = png.decode,
+    content: ColumnOrName, load_detector: Callable[[], Detector], min_score: float = 0.0
 ) -> Column:
-    """List the boxes that a model finds in an image; null if ``decode`` can't read it.
+    """List the boxes that a model finds in an image; null if that can't be decoded.
 
     ``load_detector`` runs once per task, so a model needn't be picklable or cheap to load.
     """
     loaded: list[Detector] = []
 
-    def detect(file: bytes) -> list[Box] | None:
-        samples = decode(file)
+    def detect(image: bytes | dict) -> list[Box] | None:
+        samples = png.decode(image) if isinstance(image, bytes) else _samples_of(image)
         if samples is None:
             return None
         if not loaded:
             loaded.append(load_detector())
-        return [box for box in map(Box._make, loaded[0](png.to_rgb(samples))) if box.score >= min_score]
+        boxes = map(Box._make, loaded[0](png.to_rgb(samples)))
+        return [box for box in boxes if box.score >= min_score]
 
     return map_values(detect, _BOXES, content)
 
 
+def _samples_of(image: dict) -> np.ndarray | None:
+    """Read a struct of Spark's image source, which stores blue first."""
+    if image["height"] < 1:
+        return None
+    samples = np.frombuffer(image["data"], np.uint8).reshape(image["height"], image["width"], -1)
+    return samples[..., 2::-1]
+
+
 def detect_objects(
     images: DataFrame,
     load_detector: Callable[[], Detector],
     min_score: float = 0.0,
     undecodable: Table | None = None,
-    decode: Decoder = png.decode,
 ) -> DataFrame:
     """Replace each image's ``content`` by one row per box; list the unreadable in ``undecodable``."""
-    boxes = find_boxes("content", load_detector, min_score, decode)
+    boxes = find_boxes("content", load_detector, min_score)
     examined = images.withColumn("_boxes", boxes).drop("content")
     if undecodable:
         examined = checkpoint(examined)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,17 +11,19 @@ from pyspark.sql import functions as F
 _WORDS = 2**21
 
 
-def sift(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
-    """Drop most rows whose ``column`` isn't in the one-column table ``wanted``, without a shuffle.
+def sift(
+    rows: DataFrame, columns: Sequence[str], wanted: DataFrame, even_if_small: bool = False
+) -> DataFrame:
+    """Drop most rows whose ``columns`` aren't a row of ``wanted``, without a shuffle.
 
     This is a Bloom filter: it never drops a match, and a join after it makes the result exact. Up
     to ten million wanted values it lets about 1% of the other rows through, and then gradually more.
     """
-    if _can_be_broadcast(rows):
+    if not even_if_small and _can_be_broadcast(rows):
         return rows
-    word, bits = _place(wanted.columns[0])
+    word, bits = _place(wanted.columns)
     words = wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
-    word, bits = _place(column)
+    word, bits = _place(columns)
     return rows.join(F.broadcast(words), F.expr(f"{word} = _word AND {bits} & ~_bits = 0"), "semi")
 
 
@@ -29,8 +33,8 @@ def _can_be_broadcast(rows: DataFrame) -> bool:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
 
 
-def _place(column: str) -> tuple[str, str]:
+def _place(columns: Sequence[str]) -> tuple[str, str]:
     """Return SQL for a value's word, and for its three bits in that word."""
-    hashed = f"xxhash64(`{column}`)"
+    hashed = "xxhash64(`" + "`, `".join(columns) + "`)"
     bits = (f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in (40, 46, 52))
     return f"pmod({hashed}, {_WORDS})", f"({' | '.join(bits)})"

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -69,7 +70,7 @@ def train_detector(images: DataFrame, boxes: DataFrame, key: str, path: str) ->
     images = images.select(key, "content")
     drawn = sound_boxes(boxes).select(key, "label", *CORNERS).distinct()
     # A row without a label stands for the whole image.
-    patches = skew_join(drawn, images, key).unionByName(images, allowMissingColumns=True)
+    patches = skew_join(images, drawn.unionByName(images.select(key), allowMissingColumns=True), key)
     colours = map_values(_histogram, "array<struct<cell:int, pixels:bigint>>", "content", *CORNERS)
     counted = checkpoint(patches.select("label", colours.alias("colours")))
 
@@ -105,11 +106,18 @@ def _cells(pixels: np.ndarray) -> np.ndarray:
     return (red * _LEVELS + green) * _LEVELS + blue
 
 
-def _histogram(content: bytes, *corners: int | None) -> list[tuple[int, int]] | None:
+@lru_cache(maxsize=1)
+def _decode_cells(content: bytes) -> np.ndarray | None:
+    """Decode an image once for all its boxes, which the join puts side by side."""
     samples = png.decode(content)
-    if samples is None:
+    return None if samples is None else _cells(png.to_rgb(samples))
+
+
+def _histogram(content: bytes, *corners: int | None) -> list[tuple[int, int]] | None:
+    image = _decode_cells(content)
+    if image is None:
         return None
     x0, y0, x1, y1 = (None if corner is None else max(corner, 0) for corner in corners)
-    counts = np.bincount(_cells(png.to_rgb(samples[y0:y1, x0:x1])).ravel())
+    counts = np.bincount(image[y0:y1, x0:x1].ravel())
     cells = np.flatnonzero(counts)
     return list(zip(cells.tolist(), counts[cells].tolist()))

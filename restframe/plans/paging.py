@@ -23,7 +23,7 @@ from restframe.plans.catalogue import BY_CURSOR, BY_PAGE_NUMBER
 from restframe.plans.tables import load, recorded_api, start_requests
 from restframe.protocol.settings import Paging
 from restframe.protocol.tokens import MISSING
-from restframe.sources.api import PERSISTENT, AnyPaging, ExpressionPaging, Keep, choose_paging
+from restframe.sources.api import PERSISTENT, AnyPaging, ExpressionPaging, Keep, PagingChoice
 from restframe.storage import output_path
 from restframe.table import Table
 
@@ -151,4 +151,4 @@ def _pages(spark: SparkSession, data_dir: str, style: str, rule: AnyPaging, **op
 
 def _pages_by_style(spark: SparkSession, data_dir: str, rules: Mapping[str, Paging]) -> DataFrame:
     requests = start_requests(spark, data_dir, *rules)
-    return recorded_api(spark, data_dir).paginate(requests, choose_paging("style", rules), PERSISTENT)
+    return recorded_api(spark, data_dir).paginate(requests, PagingChoice("style", rules), PERSISTENT)

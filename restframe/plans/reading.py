@@ -12,7 +12,7 @@ from restframe.operators.sieve import sift
 from restframe.plans.catalogue import TITLE
 from restframe.plans.tables import load, start_requests
 from restframe.sources.options import option_texts
-from restframe.sources.playback import index_recording
+from restframe.sources.playback import in_recording_order, index_recording
 from restframe.sources.rest import create_view, read_api, read_api_stream, register
 from restframe.storage import output_path
 from restframe.streaming.sinks import appending, run_until_idle
@@ -79,13 +79,14 @@ def all_numbered_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def cursor_pages_from_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow every opaque-cursor chain with the table function ``rest_pages`` in a lateral join."""
     chains = start_requests(spark, data_dir, "cursor")
-    urls = chains.select(request_url("url", "endpoint").alias("url"))
-    recording = index_recording(sift(load(spark, data_dir, "responses"), "url", urls))
+    url = request_url("url", "endpoint")
+    responses = sift(load(spark, data_dir, "responses"), ["url"], chains.select(url.alias("url")))
+    recording = index_recording(responses)
     options = option_texts({"recording": recording, **_OPAQUE_CURSOR})
     return register(spark).sql(
         """
         SELECT chain_id, page.page_index, page.cursor, page.value
-        FROM (SELECT /*+ REBALANCE */ * FROM {chains}),
+        FROM {chains},
         LATERAL rest_pages(url, map_concat(
             map_from_arrays(:names, :texts),
             map('endpoint', endpoint, 'method', method,
@@ -94,7 +95,7 @@ def cursor_pages_from_sql(spark: SparkSession, data_dir: str) -> DataFrame:
         )) AS page
         """,
         {"names": list(options), "texts": list(options.values())},
-        chains=chains,
+        chains=in_recording_order(chains, url, "chain_id"),
     )
 
 

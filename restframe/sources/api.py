@@ -32,7 +32,7 @@ from __future__ import annotations
 import json
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass, fields
+from dataclasses import asdict, dataclass
 from functools import lru_cache, partial
 
 from pyspark.sql import Column, DataFrame
@@ -40,7 +40,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from restframe.functions.http import request_parts
-from restframe.functions.text import ColumnOrName, as_column, to_integer
+from restframe.functions.text import to_integer
 from restframe.protocol.settings import Connection, Paging, Policy
 
 ATTEMPT_SCHEMA = (
@@ -104,17 +104,21 @@ class ExpressionPaging:
         return Paging(test="found", cursor_in=self.cursor_in, cursor_name=self.cursor_name)
 
 
-AnyPaging = Paging | ExpressionPaging | Column | None
+@dataclass(frozen=True, eq=False)
+class PagingChoice:
+    """One of a few ``rules`` for each row, picked by its value in the column ``by``."""
+
+    by: str
+    rules: Mapping[str, Paging]
+
+    def pick(self, part: Callable[[Paging], Column]) -> Column:
+        """Return a part of each row's rule; null for a row without one, which isn't paged."""
+        options = (F.when(F.col(self.by) == name, part(rule)) for name, rule in self.rules.items())
+        return F.coalesce(*options)
 
 
-def choose_paging(by: ColumnOrName, rules: Mapping[str, Paging]) -> Column:
-    """Pick each row's rule by the value of a column, so that one job pages in several ways."""
-    schema = ", ".join(f"{f.name} {'long' if f.name == 'step' else 'string'}" for f in fields(Paging))
-    options = (
-        F.when(as_column(by) == name, F.from_json(settings_column(rule), schema))
-        for name, rule in rules.items()
-    )
-    return F.coalesce(*options)
+PlainPaging = Paging | PagingChoice | Column | None
+AnyPaging = PlainPaging | ExpressionPaging
 
 
 @dataclass(frozen=True, eq=False)
@@ -206,13 +210,22 @@ def set_rows_aside(requests: DataFrame, **others: Column) -> DataFrame:
     return requests.select(*(column.alias(name) for name, column in columns.items()))
 
 
-def settings_column(settings: Paging | Policy | Connection | Column | None) -> Column:
+def settings_column(settings: PlainPaging | Policy | Connection) -> Column:
     """Return settings as JSON text, the form in which they travel to tasks."""
+    if isinstance(settings, PagingChoice):
+        return settings.pick(settings_column)
     if isinstance(settings, Column):
         return F.to_json(settings, {"ignoreNullFields": "false"})
     return F.lit(settings and json.dumps(asdict(settings))).cast("string")
 
 
+def setting(settings: PlainPaging | Policy, name: str) -> Column:
+    """Return one field of each row's settings."""
+    if isinstance(settings, PagingChoice):
+        return settings.pick(lambda rule: setting(rule, name))
+    return settings[name] if isinstance(settings, Column) else F.lit(getattr(settings, name, None))
+
+
 @lru_cache(maxsize=4096)
 def parse_settings(kind: type, text: str | None):
     """Undo ``settings_column`` inside a task."""

@@ -12,6 +12,12 @@ def read_images(spark: SparkSession, folder: str, pattern: str = "*") -> DataFra
     return files.select(F.col("path").alias("origin"), "content")
 
 
+def read_photos(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+    """Like ``read_images``, but decoded by Spark, which also knows JPEG, GIF and BMP."""
+    files = spark.read.load(folder, "image", recursiveFileLookup=True, pathGlobFilter=pattern)
+    return files.select("image.origin", F.col("image").alias("content"))
+
+
 def read_html(spark: SparkSession, folder: str, pattern: str = "*.{html,htm}") -> DataFrame:
     """Read every page under ``folder`` as its ``url`` and its ``html``, which must be UTF-8."""
     html = F.make_valid_utf8(F.col("content").cast("string")).alias("html")

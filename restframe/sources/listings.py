@@ -16,8 +16,8 @@ from restframe.operators.links import explore
 from restframe.operators.sieve import sift
 from restframe.operators.skew import skew_join
 from restframe.protocol.messages import MAPS, REDIRECT_STATUSES
-from restframe.protocol.settings import Paging, Policy
-from restframe.sources.api import set_rows_aside, settings_column
+from restframe.protocol.settings import Policy
+from restframe.sources.api import PagingChoice, PlainPaging, set_rows_aside, setting, settings_column
 from restframe.sources.keys import digest, entry_text, request_key
 from restframe.storage import checkpoint
 
@@ -33,27 +33,19 @@ _MOVED_TO = f"if({_LOCATION} IS NULL, NULL, {request_key(_LOCATION)}) AS moved_t
 
 
 def describe_chains(
-    requests: DataFrame, rule: Paging | Column | None, policy: Policy | Column, key: str | None
+    requests: DataFrame, rule: PlainPaging, policy: Policy | Column, key: str | None
 ) -> DataFrame:
     """Give each row its ``listing``, and a ``walker`` that it shares with all equal chains.
 
     Chains that differ in the column ``key`` are never equal.
     """
-
-    def setting(settings: Paging | Policy | Column | None, name: str, data_type: str) -> Column:
-        value = settings[name] if isinstance(settings, Column) else getattr(settings, name, None)
-        return F.lit(value).cast(data_type)
-
     rows = set_rows_aside(
         requests,
         paging=settings_column(rule),
         policy=settings_column(policy),
-        cursor_in=setting(rule, "cursor_in", "string"),
-        cursor_name=setting(rule, "cursor_name", "string"),
-        token_path=setting(rule, "token_path", "string"),
-        decompress=setting(policy, "decompress", "boolean"),
-        max_redirects=setting(policy, "max_redirects", "long"),
         history=F.col(key) if key else F.lit(0),
+        **{name: setting(rule, name).cast("string") for name in (*_PLACE, "token_path")},
+        **{name: setting(policy, name) for name in ("decompress", "max_redirects")},
     )
     split = {
         "anchor": F.when(F.expr(_IN_ENDPOINT), rows.url).otherwise(request_url("url", "endpoint")),
@@ -71,7 +63,7 @@ def describe_chains(
 
 
 def find_answers(
-    responses: DataFrame, chains: DataFrame, rule: Paging | Column | None, redirects: bool
+    responses: DataFrame, chains: DataFrame, rule: PlainPaging, redirects: bool
 ) -> DataFrame:
     """Pair each listing with its exchanges, whose URL is now ``sent_url`` and cursor ``entry``."""
     responses = responses.withColumnRenamed("url", "sent_url")
@@ -89,7 +81,7 @@ def find_answers(
     members = checkpoint(matched.selectExpr(*place, "response_id", _MOVED_TO))
     if redirects:
         members = members.unionByName(_redirect_targets(responses, members).select(members.columns))
-    return members.join(sift(responses, "response_id", members.select("response_id")), "response_id")
+    return members.join(sift(responses, ["response_id"], members.select("response_id")), "response_id")
 
 
 def _identify(*columns: str) -> Column:
@@ -97,25 +89,37 @@ def _identify(*columns: str) -> Column:
 
 
 def _read_as_chain_requests(
-    responses: DataFrame, chains: DataFrame, rule: Paging | Column | None
+    responses: DataFrame, chains: DataFrame, rule: PlainPaging
 ) -> DataFrame:
     """Give each exchange every ``anchor`` and cursor place under which a chain may have sent it."""
-    by_row = isinstance(rule, Column)
-    if by_row or (rule and rule.cursor_in == "endpoint"):
+    places = _known_places(rule)
+    under_base = places is None or any(cursor_in == "endpoint" for cursor_in, _ in places)
+    if under_base:
         cuts = F.expr("explode(sequence(1, size(split(sent_url, '/'))))")
         anchor = F.expr("substring_index(sent_url, '/', cut)")
         anchored = responses.withColumn("cut", cuts).withColumn("anchor", anchor)
     else:
         anchored = responses.withColumn("anchor", F.col("sent_url"))
-    anchored = sift(anchored, "anchor", chains.select("anchor"))
-    if by_row:
+
+    if places is None:
+        anchored = sift(anchored, ["anchor"], chains.select("anchor"), even_if_small=True)
         placed = skew_join(anchored, chains.select("anchor", *_PLACE).distinct(), "anchor")
     else:
-        place = {name: F.lit(getattr(rule, name, None)).cast("string") for name in _PLACE}
-        placed = anchored.withColumns(place)
+        pairs = (F.struct(*(F.lit(part).cast("string") for part in place)) for place in places)
+        placed = anchored.select("*", F.inline(F.array(*pairs)).alias(*_PLACE))
+        multiplied = under_base or len(places) > 1
+        placed = sift(placed, ["anchor", *_PLACE], chains.select("anchor", *_PLACE), multiplied)
     return placed.where(f"({_IN_ENDPOINT}) = (anchor != sent_url)")
 
 
+def _known_places(rule: PlainPaging) -> list[tuple[str | None, str | None]] | None:
+    """List where the chains may carry their cursors; None if only the rows can tell."""
+    if isinstance(rule, Column):
+        return None
+    rules = [None, *rule.rules.values()] if isinstance(rule, PagingChoice) else [rule]
+    return list(dict.fromkeys((one.cursor_in, one.cursor_name) if one else (None, None) for one in rules))
+
+
 def _redirect_targets(responses: DataFrame, members: DataFrame) -> DataFrame:
     """Find the exchanges that each listing's redirects lead to, up to its greatest limit."""
 
@@ -125,7 +129,7 @@ def _redirect_targets(responses: DataFrame, members: DataFrame) -> DataFrame:
 
     locations = responses.where(f"status IN {REDIRECT_STATUSES}").selectExpr(f"{_LOCATION} AS url")
     targets = checkpoint(
-        sift(responses, "sent_url", locations).selectExpr(
+        sift(responses, ["sent_url"], locations).selectExpr(
             f"{request_key('sent_url')} AS request", "response_id", _MOVED_TO
         )
     )

@@ -13,7 +13,7 @@ from operator import or_
 
 import pyarrow.fs
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from restframe.protocol.client import Transport
@@ -37,6 +37,13 @@ def index_recording(responses: DataFrame, *url_prefixes: str, path: str | None =
     return path
 
 
+def in_recording_order(requests: DataFrame, url: Column, key: str) -> DataFrame:
+    """Spread requests over all cores so that each task reads one stretch of the recording."""
+    place = F.sha2(url, 256)
+    cores = requests.sparkSession.sparkContext.defaultParallelism
+    return requests.repartitionByRange(cores, place, key).sortWithinPartitions(place)
+
+
 class Playback(Transport):
     """A transport that answers from ``index_recording``'s table. ``sent`` counts a chain's requests."""
 

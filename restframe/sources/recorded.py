@@ -38,6 +38,8 @@ from restframe.sources.api import (
     Api,
     ExpressionPaging,
     Keep,
+    PagingChoice,
+    PlainPaging,
     refuse_clashes,
     set_rows_aside,
 )
@@ -76,7 +78,7 @@ class RecordedApi(Api):
             return super().fetch(requests, policy, keep=keep)
         keep = Keep.of(keep)
         keyed = checkpoint(self._keyed(requests, keep))
-        nearby = sift(self.responses, "url", keyed.select("request_url"))
+        nearby = sift(self.responses, ["url"], keyed.select("request_url"))
         skipping = None if self.sent is None else keyed.select(*LOOKUP).distinct()
         settled = settle(nearby, policy, skipping)
         answered = _with_bodies(skew_join(keyed, settled, LOOKUP, "left"), nearby)
@@ -95,7 +97,7 @@ class RecordedApi(Api):
 
         def fetch(requests: DataFrame) -> DataFrame:
             keyed = self._keyed(requests, keep)
-            found = keyed.join(sift(known, "request", keyed.select("request")), "request", "left")
+            found = keyed.join(sift(known, ["request"], keyed.select("request")), "request", "left")
             return found.fillna(never_recorded).select("_row.*", *FETCH_COLUMNS, *keep.columns)
 
         return fetch
@@ -194,11 +196,8 @@ def _read_answers(exchanges: DataFrame, paging: AnyPaging, keep: Keep) -> DataFr
         if paging.cursor_in == "endpoint":
             as_sent["cursor"] = as_sent["endpoint"] = F.expr("substr(sent_url, length(url) + 2)")
         answers, token = answers.withColumns(as_sent), paging.token()
-    elif paging is None:
-        token = F.expr("string(NULL)")
     else:
-        by_row = isinstance(paging, Column)
-        token = try_json_token("value", F.col("token_path") if by_row else paging.token_path)
+        token = _token(paging)
 
     made = {"token": token}
     if keep.columns:
@@ -210,3 +209,15 @@ def _read_answers(exchanges: DataFrame, paging: AnyPaging, keep: Keep) -> DataFr
         "try_element_at(response_headers, 'location') AS location",
         *made,
     )
+
+
+def _token(paging: PlainPaging) -> Column:
+    if paging is None:
+        return F.expr("string(NULL)")
+    if isinstance(paging, Column):
+        return try_json_token("value", F.col("token_path"))
+    # Paths that are known beforehand are compiled, and share one parse of the page.
+    rules = paging.rules.values() if isinstance(paging, PagingChoice) else [paging]
+    paths = sorted({rule.token_path for rule in rules})
+    index = F.array_position(F.lit(paths), F.col("token_path")).cast("int") - 1
+    return F.get(F.array(*(try_json_token("value", path) for path in paths)), index)

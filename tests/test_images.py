@@ -9,7 +9,7 @@ from restframe.functions import png
 from restframe.functions.detectors import OnnxDetector, PrimaryColours
 from restframe.operators.images import detect_objects
 from restframe.plans.images import learned_detections
-from restframe.sources.files import read_images
+from restframe.sources.files import read_images, read_photos
 from tests.bruteforce import images as slow
 from tests.support import assert_rows, png_file
 
@@ -36,6 +36,17 @@ def test_regions_equal_those_found_by_flooding(seed):
     assert_rows([(*box[:2], box[2:]) for box in found], slow.objects(png_file(pixels)))
 
 
+@pytest.mark.parametrize("read", [read_images, read_photos])
+def test_both_folder_readers_show_the_same_objects(spark, tmp_path, read):
+    scene = np.full((9, 12, 4), 50)
+    scene[1:5, 2:7, 0] = 200
+    for channels in (3, 4):
+        (tmp_path / f"{channels}.png").write_bytes(png_file(scene[..., :channels]))
+    (tmp_path / "notes.png").write_text("no image")
+    found = detect_objects(read(spark, str(tmp_path)), partial(PrimaryColours, slow.LABELS))
+    assert_rows(found.drop("origin"), [("crate", 1.0, 2, 1, 7, 5)] * 2)
+
+
 def message(*fields):
     """Write a protocol buffer from pairs of a field number and an integer, text or message."""
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from restframe import ExpressionPaging, Keep, LiveApi, Paging, Policy, RecordedApi, json_token
 from restframe.plans.tables import SCHEMAS
 from restframe.sources import blocks
-from restframe.sources.api import PERSISTENT, choose_paging
+from restframe.sources.api import PERSISTENT, PagingChoice
 from restframe.sources.playback import Playback, index_recording
 from restframe.sources.walk import walk
 from tests.bruteforce import basics
@@ -199,9 +199,11 @@ def test_every_cursor_rule_works_in_every_place(spark):
                 recording.add(f"{style}/{request['endpoint']}", {"t": token}, **maps)
             starts.append({"style": style, "url": f"{BASE}/{style}", **requests[0]})
             expected += [(style, index, cursor) for index, cursor in enumerate(sent)]
+    starts.append({**starts[0], "style": "unpaged"})
+    expected.append(("unpaged", 0, None))
     responses = recording.frame(spark)
     for api in (RecordedApi(responses), live(responses, partitions=3)):
-        pages = api.paginate(starts_frame(spark, starts), choose_paging("style", rules))
+        pages = api.paginate(starts_frame(spark, starts), PagingChoice("style", rules))
         assert_rows(pages.select("style", "page_index", "cursor"), expected)
 
 

@@ -57,7 +57,8 @@ def test_running_values_over_slices_equal_a_window_over_the_whole_group(spark):
 
 def test_sifting_keeps_every_match_and_few_other_rows(spark):
     with settings(spark, AS_IF_LARGE):
-        kept = {row.id for row in sift(spark.range(200_000), "id", spark.range(0, 200_000, 40)).collect()}
+        sifted = sift(spark.range(200_000), ["id"], spark.range(0, 200_000, 40))
+        kept = {row.id for row in sifted.collect()}
     assert kept >= set(range(0, 200_000, 40)) and len(kept) < 5050
 
 
