@@ -8,7 +8,8 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import closing
+from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
+from contextlib import ExitStack, closing
 from dataclasses import dataclass
 from functools import partial
 
@@ -46,12 +47,13 @@ _CHAIN = (*REQUEST_PARTS, "paging", "policy", "connection", "position")
 class LiveApi(Api):
     """An API reached over HTTP by ``partitions`` tasks, by default one per core of the cluster.
 
-    Each task has one request in flight, so ``partitions`` and the policy's ``pause_ms`` together
-    bound the request rate.
+    Each task follows ``concurrency`` chains at a time, so that a core isn't idle while a request is
+    under way. Those two numbers and the policy's ``pause_ms`` together bound the request rate.
     """
 
     connection: Connection = Connection()
     partitions: int | None = None
+    concurrency: int = 1
     transport: TransportFactory = HttpTransport
 
     def follow(
@@ -84,7 +86,7 @@ class LiveApi(Api):
         spark = prepare(chains.sparkSession)
         added = T.StructType([*ATTEMPT_SCHEMA, *(f for f in CONTENT_SCHEMA if f.name in content)])
         spread = chains.repartition(self.partitions or spark.sparkContext.defaultParallelism)
-        send = partial(_send_partition, self.transport, added)
+        send = partial(_send_partition, self, added)
         return spread.mapInArrow(send, T.StructType([*chains.schema, *added]))
 
     def _follow_page_by_page(
@@ -120,19 +122,35 @@ class LiveApi(Api):
 
 
 def _send_partition(
-    open_transport: TransportFactory, added: T.StructType, batches: Iterable[pa.RecordBatch]
+    api: LiveApi, added: T.StructType, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     schema = T.StructType([T.StructField("source", T.LongType()), *added])
     content = added.names[len(ATTEMPT_SCHEMA) :]
-    with closing(open_transport()) as transport:
+    with ExitStack() as stack:
+        transports = [stack.enter_context(closing(api.transport())) for _ in range(api.concurrency)]
         for batch in batches:
-            for made in batches_of(_attempts(batch, transport, content), schema, text_size):
+            chains = iter(list(enumerate(rows_of([batch.select(_CHAIN)]))))
+            attempts = _interleave([_attempts(chains, transport, content) for transport in transports])
+            for made in batches_of(attempts, schema, text_size):
                 columns = [*batch.take(made["source"]).columns, *made.columns[1:]]
                 yield pa.record_batch(columns, names=[*batch.schema.names, *added.names])
 
 
-def _attempts(batch: pa.RecordBatch, transport: Transport, content: list[str]) -> Iterator[tuple]:
-    for source, row in enumerate(rows_of([batch.select(_CHAIN)])):
+def _interleave(streams: list[Iterator[tuple]]) -> Iterator[tuple]:
+    """Advance each stream in a thread of its own, never more than one row ahead."""
+    with ThreadPoolExecutor(len(streams)) as pool:
+        running = {pool.submit(next, stream, None): stream for stream in streams}
+        while running:
+            for step in wait(running, return_when=FIRST_COMPLETED).done:
+                stream = running.pop(step)
+                if (row := step.result()) is not None:
+                    running[pool.submit(next, stream, None)] = stream
+                    yield row
+
+
+def _attempts(chains: Iterator[tuple], transport: Transport, content: list[str]) -> Iterator[tuple]:
+    """Take chains from an iterator that other threads share, and follow each to its end."""
+    for source, row in chains:
         url, endpoint, method, *maps, paging, policy, connection, position = row
         scan = Scan(
             Request(url, endpoint, method, *map(dict, maps)),

@@ -3,15 +3,16 @@
 import inspect
 from importlib import import_module
 
-import pytest
-
 _MODULES = "reading configured fetching paging landing lookups streams traffic web images".split()
 
 
-def exact_jobs():
+def _pairs():
     for module in _MODULES:
         plans = import_module(f"restframe.plans.{module}")
         for name, slow in inspect.getmembers(import_module(f"tests.bruteforce.{module}")):
             job = getattr(plans, name, None)
             if inspect.isfunction(job) and job.__module__ == plans.__name__ and name[0] != "_":
-                yield pytest.param(job, slow, id=name)
+                yield job, slow
+
+
+BRUTE_FORCE = dict(_pairs())

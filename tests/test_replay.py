@@ -86,7 +86,7 @@ def test_recorded_and_live_chains_equal_brute_force(spark, tmp_path, seed, place
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         recorded = RecordedApi(responses).follow(starts_frame(spark, starts), rule, policy)
         assert_rows(recorded.select(*LOG), expected)
-    assert_rows(live(responses).follow(starts_frame(spark, starts), rule, policy), recorded)
+    assert_rows(live(responses, concurrency=3).follow(starts_frame(spark, starts), rule, policy), recorded)
 
 
 @pytest.mark.parametrize("place", ["params", "endpoint"])
