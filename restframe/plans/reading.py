@@ -113,4 +113,4 @@ def streamed_catalogue_pages(spark: SparkSession, data_dir: str, out: str | None
 
 
 def _main_recording(spark: SparkSession, data_dir: str) -> str:
-    return index_recording(load(spark, data_dir, "responses"), f"{MAIN_CATALOGUE}/")
+    return index_recording(load(spark, data_dir, "responses"), f"{MAIN_CATALOGUE}/v2/titles")

@@ -50,21 +50,20 @@ class Position:
     end: str | None = None
 
 
-@dataclass
 class Chain:
     """A chain of pages: ask it for the ``target``, send there, and hand it the answer."""
 
-    url: str | None
-    endpoint: str
-    paging: Paging | None
-    policy: Policy
-    at: Position
+    def __init__(
+        self, url: str | None, endpoint: str, paging: Paging | None, policy: Policy, at: Position
+    ) -> None:
+        self.paging, self.policy, self.at = paging, policy, at
+        self._base, self._fixed_url = url, join_url(url, endpoint)
+        self._in_endpoint = paging is not None and paging.cursor_in == "endpoint"
 
     @property
     def request_url(self) -> str | None:
         """The URL of the pending request, before any redirect."""
-        in_endpoint = self.paging and self.paging.cursor_in == "endpoint"
-        return join_url(self.url, self.at.cursor if in_endpoint else self.endpoint)
+        return join_url(self._base, self.at.cursor) if self._in_endpoint else self._fixed_url
 
     @property
     def target(self) -> str | None:
@@ -74,7 +73,7 @@ class Chain:
     @property
     def entry(self) -> str | None:
         """The cursor to send now, if it travels in one of the maps."""
-        return self.at.cursor if self.paging and self.paging.cursor_in != "endpoint" else None
+        return self.at.cursor if self.paging and not self._in_endpoint else None
 
     def receive(self, answer: Answer, broken: bool = False, token: str | None = None) -> Attempt:
         """Move on by one answer, whose body is ``broken`` or holds ``token``.

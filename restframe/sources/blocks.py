@@ -37,36 +37,45 @@ _COUNTERS = {"attempts": "attempt_no", "pages": "page_index", "clock_ms": "start
 def order_answers(
     answers: DataFrame, chains: DataFrame, sent: DataFrame | None, block_size: int
 ) -> DataFrame:
-    """Return the attempt log of each distinct ``walker`` in ``chains``, with each ``answer_id``.
+    """Return the attempt log of each ``_row`` in ``chains``, with the ``answer_id`` of each attempt.
 
     ``sent`` tells how many ``times`` a walker has sent a request in earlier runs.
     """
-    walkers = chains.select(*_CHAIN).distinct()
     work = F.expr(f"count(*) * greatest(max(n_chains) / {_EFFORT}, 1) AS work")
     large = answers.groupBy("listing").agg(work).where(f"work > {block_size}")
     if large.isEmpty():
-        trail = _walk_whole(answers, walkers, sent)
-    else:
-        large = checkpoint(large)
-        small = (skew_join(rows, large, "listing", "anti") for rows in (answers, walkers))
-        others = (skew_join(rows, large, "listing", "semi") for rows in (answers, walkers))
-        trail = _walk_whole(*small, sent).unionByName(_walk_in_blocks(*others, sent, block_size))
-    return trail.where("outcome NOT IN ('redirect', 'paused')").selectExpr(
+        return _log_of(chains, _walk_whole(answers, chains, sent))
+
+    large = checkpoint(large)
+    small_answers, small_chains, large_answers, large_chains = (
+        skew_join(rows, large, "listing", how) for how in ("anti", "semi") for rows in (answers, chains)
+    )
+    short = _walk_whole(small_answers, small_chains, sent)
+    long = _walk_in_blocks(large_answers, large_chains, sent, block_size)
+    # Many equal chains multiply a long trail, so all cores get a share of it first.
+    long = long.repartition(answers.sparkSession.sparkContext.defaultParallelism)
+    return _log_of(small_chains, short).unionByName(_log_of(stage(large_chains), long))
+
+
+def _log_of(chains: DataFrame, trail: DataFrame) -> DataFrame:
+    attempts = trail.where("outcome NOT IN ('redirect', 'paused')").selectExpr(
         "walker", "if(outcome = 'unanswered', NULL, answer_id) AS answer_id", *ATTEMPT_SCHEMA.names
     )
+    return skew_join(attempts, chains.select("walker", "_row"), "walker")
 
 
-def _walk_whole(answers: DataFrame, walkers: DataFrame, sent: DataFrame | None) -> DataFrame:
+def _walk_whole(answers: DataFrame, chains: DataFrame, sent: DataFrame | None) -> DataFrame:
+    walkers = chains.select(*_CHAIN).distinct()
     starts = walkers if sent is None else _with_counts(walkers, answers, sent, ["listing"])
     return walk(answers, starts, ["listing"])
 
 
 def _walk_in_blocks(
-    answers: DataFrame, walkers: DataFrame, sent: DataFrame | None, block_size: int
+    answers: DataFrame, chains: DataFrame, sent: DataFrame | None, block_size: int
 ) -> DataFrame:
     spark = answers.sparkSession
     answers, last_pages, n_blocks = _cut_into_blocks(answers, block_size)
-    walkers = checkpoint(walkers)
+    walkers = checkpoint(chains.select(*_CHAIN).distinct())
     # With fewer blocks than cores, the chains of a block are salted over several copies of it.
     n_copies = max(1, spark.sparkContext.defaultParallelism // n_blocks)
     copy = F.expr(f"if(in_block, pmod(xxhash64(walker), {n_copies}), xxhash64(walker))")
@@ -102,7 +111,8 @@ def _cut_into_blocks(answers: DataFrame, block_size: int) -> tuple[DataFrame, Da
     slim = answers.select("listing", "sent_at", "response_id", *ANSWER)
     attempt = ["listing", *REQUEST, "attempt"]
     distinct = checkpoint(greatest_per_key(slim, attempt, [F.bitwise_not("response_id")]))
-    n_blocks = math.ceil(distinct.count() / block_size)
+    # Moving a block's tail to the next one may double that, so they start at half the size.
+    n_blocks = math.ceil(2 * distinct.count() / block_size)
     by_time = distinct.repartitionByRange(n_blocks, "listing", "sent_at", "response_id")
     sliced = checkpoint(by_time.withColumn("block", F.spark_partition_id()))
 

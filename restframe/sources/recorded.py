@@ -58,7 +58,7 @@ class RecordedApi(Api):
     """
 
     responses: DataFrame
-    block_size: int = 200_000
+    block_size: int = 500_000
     sent: DataFrame | None = None
     sent_key: str | None = None
 
@@ -122,9 +122,7 @@ class RecordedApi(Api):
         chains = checkpoint(describe_chains(requests, rule, policy, self.sent_key))
         exchanges = find_answers(self.responses, chains, rule, redirects)
         answers = stage(_read_answers(exchanges, paging, keep))
-        attempts = order_answers(answers, chains, self._sent_by(chains), self.block_size)
-
-        log = skew_join(attempts, chains.select("walker", "_row"), "walker")
+        log = order_answers(answers, chains, self._sent_by(chains), self.block_size)
         if not keep.columns:
             return log.selectExpr("_row.*", *ATTEMPT_SCHEMA.names)
         log = log.join(answers.select("answer_id", "kept"), "answer_id", "left")

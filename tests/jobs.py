@@ -1,18 +1,11 @@
 """The ready-made jobs whose result is exact, each with its brute-force version of the same name."""
 
-import inspect
-from importlib import import_module
+from pkgutil import resolve_name
 
-_MODULES = "reading configured fetching paging landing lookups streams traffic web images".split()
+from restframe.__main__ import jobs
 
+_INEXACT = ("landing.distinct_titles", "traffic.host_latencies", "images.learned_detections")
 
-def _pairs():
-    for module in _MODULES:
-        plans = import_module(f"restframe.plans.{module}")
-        for name, slow in inspect.getmembers(import_module(f"tests.bruteforce.{module}")):
-            job = getattr(plans, name, None)
-            if inspect.isfunction(job) and job.__module__ == plans.__name__ and name[0] != "_":
-                yield job, slow
-
-
-BRUTE_FORCE = dict(_pairs())
+BRUTE_FORCE = {
+    job: resolve_name(f"tests.bruteforce.{name}") for name, job in jobs().items() if name not in _INEXACT
+}
