@@ -24,7 +24,6 @@ from restframe.protocol.tokens import PATH_PATTERN
 from restframe.sources.api import Api, Keep
 
 _SQL_TYPES = {str: "STRING", int: "BIGINT", bool: "BOOLEAN", dict: "MAP<STRING, STRING>"}
-_GIVEN = [f"{name}: variant" for name in config.FIELDS]
 
 
 def parse_configs(configs: DataFrame, column: str = "conf") -> DataFrame:
@@ -34,9 +33,12 @@ def parse_configs(configs: DataFrame, column: str = "conf") -> DataFrame:
     configured ``num_partitions``, and ``problem``. That is null for a usable row, and else the first
     of ``no_url``, ``bad_json``, ``bad_type``, ``bad_budget``, ``bad_filter`` and ``bad_cursor``.
     """
-    given = json_at(parse_json(column), "$", f"struct<{', '.join(_GIVEN)}>")
+    types = ", ".join(f"{name}: {_SQL_TYPES[kind]}" for name, (kind, _) in config.FIELDS.items())
+    read = {
+        "_given": json_at("_document", "$", f"struct<{types}>"),
+        "_members": json_at("_document", "$", "map<string, variant>"),
+    }
     fields = [f"{_field_value(name)} AS _{name}" for name in config.FIELDS]
-    well_typed = " AND ".join(map(_field_check, config.FIELDS))
     without_name = "if(startswith(v, k || '='), substr(v, length(k) + 2), v)"
     settings = {
         "endpoint": F.col("_endpoint"),
@@ -51,11 +53,12 @@ def parse_configs(configs: DataFrame, column: str = "conf") -> DataFrame:
         "num_partitions": F.col("_numPartitions"),
     }
     return (
-        configs.withColumn("_given", given)
-        .selectExpr("*", *fields, f"{well_typed} AS _well_typed")
+        configs.withColumn("_document", parse_json(column))
+        .withColumns(read)
+        .selectExpr("*", *fields, f"{_well_typed()} AS _well_typed")
         .withColumns(settings)
         .withColumn("problem", _problem())
-        .drop(column, "_given", "_well_typed", *(f"_{name}" for name in config.FIELDS))
+        .drop(column, "_document", *read, "_well_typed", *(f"_{name}" for name in config.FIELDS))
     )
 
 
@@ -115,24 +118,29 @@ def report_outcomes(api: Api, scans: DataFrame, key: str) -> DataFrame:
 def _field_value(name: str) -> str:
     """Return SQL for a field as written or defaulted; nulls count as absent, also in maps."""
     kind, default = config.FIELDS[name]
-    value = f"try_cast(_given.{name} AS {_SQL_TYPES[kind]})"
+    value = f"_given.{name}"
     if kind is dict:
         return f"coalesce(map_filter({value}, (k, v) -> v IS NOT NULL), map())"
     return value if default is None else f"coalesce({value}, {default!r})"
 
 
-def _field_check(name: str) -> str:
-    """Return SQL that tells whether a field is absent, null or of its type."""
-    kind, _ = config.FIELDS[name]
-    given = f"_given.{name}"
-    if kind is dict:
-        values = f"map_values(try_cast({given} AS MAP<STRING, VARIANT>))"
-        fits = f"forall({values}, v -> schema_of_variant(v) IN ('VOID', 'STRING'))"
-    else:
-        fits = f"schema_of_variant({given}) = '{_SQL_TYPES[kind]}'"
-    if kind is int:
-        fits += f" AND try_cast({given} AS BIGINT) >= 0"
-    return f"({given} IS NULL OR is_variant_null({given}) OR ({fits}) IS TRUE)"
+def _well_typed() -> str:
+    """Return SQL that tells whether every known field is null or of its type."""
+    names = {
+        wanted: ", ".join(f"'{name}'" for name, (kind, _) in config.FIELDS.items() if kind is wanted)
+        for wanted in _SQL_TYPES
+    }
+    return f"""forall(map_entries(_members), m -> CASE
+        WHEN is_variant_null(m.value) THEN true
+        WHEN m.key IN ({names[str]}) THEN schema_of_variant(m.value) = 'STRING'
+        WHEN m.key IN ({names[bool]}) THEN schema_of_variant(m.value) = 'BOOLEAN'
+        WHEN m.key IN ({names[int]})
+            THEN schema_of_variant(m.value) = 'BIGINT' AND try_cast(m.value AS BIGINT) >= 0
+        WHEN m.key IN ({names[dict]})
+            THEN forall(map_values(try_cast(m.value AS MAP<STRING, VARIANT>)),
+                        text -> schema_of_variant(text) IN ('VOID', 'STRING')) IS TRUE
+        ELSE true
+    END)"""
 
 
 def _entry(field: str, name: str, default: str | None = None) -> Column:

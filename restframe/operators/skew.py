@@ -127,3 +127,9 @@ def explode_range(
     stretches = rows.where(F.col(last) >= first).withColumn(name, starts)
     partitions = partitions or rows.sparkSession.sparkContext.defaultParallelism
     return stretches.repartition(partitions).withColumn(name, numbers)
+
+
+def on_all_cores(rows: DataFrame) -> DataFrame:
+    """Deal out a checkpointed table that has fewer partitions than there are cores."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows

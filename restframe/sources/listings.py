@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from restframe.functions.http import request_url
 from restframe.operators.links import explore
 from restframe.operators.sieve import sift
-from restframe.operators.skew import skew_join
+from restframe.operators.skew import on_all_cores, skew_join
 from restframe.protocol.messages import MAPS, REDIRECT_STATUSES
 from restframe.protocol.settings import Policy
 from restframe.sources.api import PagingChoice, PlainPaging, set_rows_aside, setting, settings_column
@@ -81,7 +81,8 @@ def find_answers(
     members = checkpoint(matched.selectExpr(*place, "response_id", _MOVED_TO))
     if redirects:
         members = members.unionByName(_redirect_targets(responses, members).select(members.columns))
-    return members.join(sift(responses, ["response_id"], members.select("response_id")), "response_id")
+    bodies = sift(responses, ["response_id"], members.select("response_id"))
+    return on_all_cores(members).join(bodies, "response_id")
 
 
 def _identify(*columns: str) -> Column:

@@ -38,14 +38,14 @@ def output_path(spark: SparkSession, label: str) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """Return an unused path in this application's own scratch folder, removed when it exits."""
-    context = spark.sparkContext
-    if context not in _scratch_folders:
+    made, shared = _scratch_folders.setdefault(spark.sparkContext, {}), shared_folder(spark)
+    if shared not in made:
         folder = output_path(spark, "restframe-scratch")
         file_system, path = _locate(spark, folder)
         file_system.mkdirs(path)
         file_system.deleteOnExit(path)
-        _scratch_folders[context] = folder
-    return f"{_scratch_folders[context]}/{label}-{uuid.uuid4().hex}"
+        made[shared] = folder
+    return f"{made[shared]}/{label}-{uuid.uuid4().hex}"
 
 
 def save(frame: DataFrame, path: str) -> DataFrame:
