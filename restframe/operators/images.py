@@ -117,19 +117,16 @@ def measure_quality(
     of their union. One may agree with several.
     """
     place = [key, "label"]
-    found, truth = (
-        rows.groupBy(*place, F.struct(*CORNERS).alias(side), *others).agg(F.count("*").alias(count))
-        for rows, side, count, others in (
-            (detections, "found", "n_detections", ["score"]),
-            (drawn, "drawn", "n_boxes", []),
-        )
-    )
+    corners, copies = F.struct(*CORNERS), F.count("*")
+    found = detections.groupBy(*place, corners.alias("found"), "score").agg(copies.alias("n_detections"))
+    truth = drawn.groupBy(*place, corners.alias("drawn")).agg(copies.alias("n_boxes"))
     agreeing = checkpoint(_agreeing_pairs(found, truth, place))
     correct = agreeing.groupBy(*place, "found", "score").agg(F.max("n_detections").alias("n_correct"))
     recalled = agreeing.groupBy(*place, "drawn").agg(
         F.max("n_boxes").alias("n_found"), F.max("score").alias("score")
     )
 
+    # Every label gets a row, also one that was neither drawn nor found.
     tallies = detections.sparkSession.range(1).select(F.explode(F.lit(list(labels))).alias("label"))
     for part in (found, truth, correct, recalled):
         tallies = tallies.unionByName(part.drop(key, "found", "drawn"), allowMissingColumns=True)
@@ -152,11 +149,19 @@ def _agreeing_pairs(found: DataFrame, drawn: DataFrame, place: list[str]) -> Dat
         centre = f"(bigint(drawn.{axis}0) + drawn.{axis}1) DIV {2 * _GRID_PIXELS}"
         found = found.withColumn(f"cell_{axis}", F.explode(F.expr(cells)))
         drawn = drawn.withColumn(f"cell_{axis}", F.expr(centre))
+    neighbours = found.join(drawn, [*place, "cell_x", "cell_y"])
+    return neighbours.where(_overlap(F.col("found"), F.col("drawn")) >= 0.5)
+
+
+def _overlap(one: Column, other: Column) -> Column:
+    """Return the area of two boxes' intersection over that of their union."""
 
-    def area(low: str, high: str) -> Column:
-        sides = (f"greatest(double({high}) - {low}, 0)".replace("?", axis) for axis in "xy")
-        return F.expr(" * ".join(sides))
+    def area(x0: Column, y0: Column, x1: Column, y1: Column) -> Column:
+        width, height = x1.cast("double") - x0, y1.cast("double") - y0
+        return F.greatest(width, F.lit(0)) * F.greatest(height, F.lit(0))
 
-    shared = area("greatest(found.?0, drawn.?0)", "least(found.?1, drawn.?1)")
-    union = area("found.?0", "found.?1") + area("drawn.?0", "drawn.?1") - shared
-    return found.join(drawn, [*place, "cell_x", "cell_y"]).where(2 * shared >= union)
+    starts = (F.greatest(one[corner], other[corner]) for corner in CORNERS[:2])
+    ends = (F.least(one[corner], other[corner]) for corner in CORNERS[2:])
+    shared = area(*starts, *ends)
+    first, second = (area(*(box[corner] for corner in CORNERS)) for box in (one, other))
+    return shared / (first + second - shared)

@@ -18,6 +18,7 @@ from restframe.functions.json import array_length, json_value, parse_json
 from restframe.operators.changes import Entity
 from restframe.operators.records import is_readable
 from restframe.operators.requests import with_cursor
+from restframe.operators.sieve import sift
 from restframe.operators.skew import explode_range, greatest_per_key, skew_join
 from restframe.protocol.settings import Policy
 from restframe.sources.api import Api, Keep
@@ -131,7 +132,8 @@ def gaps(landed: DataFrame, envelope: Envelope = Envelope()) -> DataFrame:
     A snapshot that announces no page count lacks its first page.
     """
     latest = landed.groupBy("chain_id").agg(F.max("run_date").alias("run_date"))
-    pages = _kept_pages(skew_join(landed, latest, SNAPSHOT, "semi"), envelope)
+    candidates = _kept_pages(sift(landed, SNAPSHOT, latest), envelope)
+    pages = skew_join(candidates, latest, SNAPSHOT, "semi")
     last = F.coalesce(F.max("expected_pages") - 1, F.lit(0)).alias("last")
     wanted = explode_range(pages.groupBy(*SNAPSHOT).agg(last), "page_index", 0, "last")
     return wanted.join(pages.where("expected"), PAGE, "anti").select(*PAGE)
@@ -150,8 +152,9 @@ def backfill(
     or ``no_request``.
     """
     landed = landing.read()
-    asked = skew_join(gaps(landed, envelope), requests.withColumn("_known", F.lit(True)), "chain_id", "left")
-    numbered = stage(with_cursor(asked, F.col("page_index") + 1, "params", envelope.page_param))
+    known = requests.withColumn("_known", F.lit(True))
+    asked = skew_join(gaps(landed, envelope), known, "chain_id", "left")
+    numbered = with_cursor(asked, F.col("page_index") + 1, "params", envelope.page_param)
     keep = Keep({"value": F.col("value"), "readable": is_readable("value", envelope.records)})
     outcome = (
         F.when(F.isnull("_known"), "no_request")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader
 
+from restframe.functions.json import as_type
 from restframe.operators.requests import build_requests
 from restframe.session import prepare
 from restframe.sources.live import LiveApi
@@ -138,11 +139,10 @@ def _read_table_of_urls(
     settings = ReadOptions.parse(option_texts(options))
     if settings.num_pages or isinstance(recording, str):
         raise ValueError("a table of URLs takes neither numPages nor a recording by its path")
-    schema = T.DataType.fromDDL(schema) if isinstance(schema, str) else schema
-    parts = page_parts(settings, schema or default_schema(settings))
-    scan = settings.scan
+    schema = as_type(schema or default_schema(settings))
+    parts, scan = page_parts(settings, schema), settings.scan
     if recording is None:
-        api = LiveApi(scan.connection, settings.num_partitions, settings.open_transport)
+        api = LiveApi(scan.connection, settings.num_partitions, transport=settings.open_transport)
     else:
         api = RecordedApi(recording)
 
@@ -155,4 +155,4 @@ def _read_table_of_urls(
         message = F.concat(F.lit("a chain ended early: "), F.coalesce("problem", "end"))
         wanted = F.when(F.col("end").isin(*EARLY_ENDS), F.raise_error(message)).otherwise(wanted)
     pages = log.where(wanted).withColumnsRenamed({"tries": "attempts", "problem": "error"})
-    return pages.select(*parts).toDF(*(schema or default_schema(settings)).names)
+    return pages.select(*parts).toDF(*schema.names)

@@ -1,14 +1,21 @@
-"""A configuration means the same in a file as in a table."""
+"""A configuration means the same in a file as in a table, and live as on a recording."""
 
 from dataclasses import asdict
+from functools import partial
 
 import pytest
 
-from restframe.operators.configs import parse_configs
+from restframe import LiveApi
+from restframe.operators.configs import parse_configs, run_scans
 from restframe.plans.tables import load
+from restframe.protocol.client import Transport
 from restframe.protocol.config import read_config
+from restframe.protocol.messages import Answer
 from restframe.protocol.settings import Connection, Paging, Policy
 from restframe.sources.api import parse_settings, settings_column
+from restframe.sources.playback import Playback, index_recording
+from tests.bruteforce.configured import configured_pages
+from tests.support import BASE, assert_rows
 
 KINDS = {"paging": Paging, "policy": Policy, "connection": Connection}
 
@@ -26,3 +33,30 @@ def test_files_and_tables_are_read_alike(spark, request, tables):
         scan = read_config(texts[row.scan_id])
         assert all(row[part] == value for part, value in asdict(scan.request).items() if part != "url")
         assert all(parse_settings(kind, row[name]) == getattr(scan, name) for name, kind in KINDS.items())
+
+
+def test_a_table_of_configurations_runs_live(spark, odd):
+    recording = index_recording(load(spark, odd.folder, "responses"))
+    scans = parse_configs(load(spark, odd.folder, "scan_configs"))
+    log = run_scans(LiveApi(transport=partial(Playback, recording)), scans, "scan_id")
+    pages = log.where("outcome = 'page'").select("scan_id", "page_index", "value")
+    assert_rows(pages, configured_pages(odd))
+
+
+class RouteEcho(Transport):
+    """Answers with the route that it was told to take."""
+
+    def send(self, url, request, policy, connection):
+        route = connection.proxy, connection.verify_tls, connection.ca_bundle, connection.ciphers
+        return Answer(200, body=repr(route).encode())
+
+
+def test_each_live_scan_takes_its_own_route(spark):
+    special = (
+        '{"proxyHost": "proxy.example", "proxyPort": 8080, "verifySslCerts": false,'
+        ' "sslContext": {"trustMaterial": "ca.pem", "ciphers": "A::B"}}'
+    )
+    configs = spark.createDataFrame([(1, BASE, "{}"), (2, BASE, special)], ["scan_id", "url", "conf"])
+    log = run_scans(LiveApi(partitions=1, transport=RouteEcho), parse_configs(configs), "scan_id")
+    routes = [(None, True, None, None), ("http://proxy.example:8080", False, "ca.pem", ("A", "B"))]
+    assert_rows(log.select("scan_id", "value"), enumerate(map(repr, routes), start=1))

@@ -93,6 +93,14 @@ def test_several_urls_under_the_callers_schema_and_error_mode(spark, responses,
         read_api(spark, urls, "a string, b string", **options).collect()
 
 
+def test_a_table_of_urls_is_read_live(spark, tmp_path):
+    for number in (1, 2):
+        (tmp_path / str(number)).write_text(page(number, 2))
+    urls = spark.createDataFrame([(f"{BASE}{tmp_path}",)] * 2, "url string")
+    pages = read_api(spark, urls, transport=f"{__name__}:FolderTransport", numPartitions=2, **NUMBERED)
+    assert_rows(pages, [(page(1, 2),), (page(2, 2),)] * 2)
+
+
 def test_page_ranges_are_read_by_several_tasks(spark, recording):
     pages = read_api(spark, f"{BASE}/a", recording=recording, numPages=5, numPartitions=3, **NUMBERED)
     tasks = pages.selectExpr("spark_partition_id()", "value")
