@@ -14,7 +14,7 @@ from restframe.operators.requests import build_requests
 from restframe.operators.skew import skew_join
 from restframe.protocol.settings import Policy
 from restframe.sources.api import FETCH_COLUMNS, Api, Keep
-from restframe.storage import stage
+from restframe.storage import checkpoint
 
 
 @dataclass(frozen=True, eq=False)
@@ -57,7 +57,7 @@ class Lookup:
         """
         on, version = entity.key, entity.version
         stored = store.select(on, F.struct(*store.columns).alias("_stored"))
-        known = stage(skew_join(self.distinct_keys(rows), stored, on, "left"))
+        known = checkpoint(skew_join(self.distinct_keys(rows), stored, on, "left"))
         old, new = F.col("_stored"), F.col("_fetched")
         fresh = (old[version] >= fresh_from).eqNullSafe(True)
         fetched = self.fetch(known.where(~fresh), Keep({"_fetched": entity.detail()}))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from restframe.operators.requests import build_requests, with_cursor
 from restframe.protocol.settings import Paging, Policy
 from restframe.sources.api import Api, ExpressionPaging
-from restframe.storage import stage
+from restframe.storage import checkpoint
 from restframe.streaming.sinks import Sink, Transform, batch_label, checkpointed, no_rows
 from restframe.table import Table
 
@@ -54,7 +54,7 @@ class ChainIngestion:
         saved = cursors.read()
         if not legs.has(label):
             arrived = batch.where("_new").withColumn("_pages", F.lit(0)).select(*saved.columns)
-            chains = stage(saved.unionByName(arrived))
+            chains = checkpoint(saved.unionByName(arrived))
             if chains.isEmpty():
                 return
             legs.append(self._follow(chains, legs, pages_per_leg), label)

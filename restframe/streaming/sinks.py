@@ -10,6 +10,7 @@ from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from restframe.table import Table
@@ -102,7 +103,8 @@ def batch_label(batch_id: int) -> str:
 
 def no_rows(stream: DataFrame) -> DataFrame:
     """Return an empty batch of a stream."""
-    return stream.sparkSession.createDataFrame([], stream.schema)
+    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in stream.schema)
+    return stream.sparkSession.range(0).select(*nulls)
 
 
 def _evaluate(batch: DataFrame) -> None:

@@ -270,3 +270,11 @@ def test_rows_keep_their_columns_whatever_those_are_called(spark):
         )
         with pytest.raises(ValueError, match="rename these columns of the requests: cursor"):
             api.follow(requests, BY_TOKEN)
+
+
+def test_a_fetch_follows_redirects_up_to_its_limit(spark):
+    api = RecordedApi(Recording().redirect("a", "b").redirect("b", "c").add("c", "here").frame(spark))
+    requests = spark.createDataFrame([(BASE, "a"), (BASE, "b")], "url string, endpoint string")
+    fetched = api.fetcher(Policy(max_redirects=1, max_tries=1))(requests)
+    expected = [("a", 1, "failed", 302, 302, None), ("b", 1, "page", 200, None, "here")]
+    assert_rows(fetched.drop("url"), expected)

@@ -1,5 +1,7 @@
 """Tables change by whole commits, whatever stops a job."""
 
+from types import SimpleNamespace
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -48,3 +50,9 @@ def test_merges_are_compacted_without_changing_the_content(spark, tmp_path):
 def test_intermediate_results_go_to_the_shared_folder(spark):
     files = stage(spark.range(1)).inputFiles()
     assert files and all(shared_folder(spark).removeprefix("file:") in file for file in files)
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="set spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(conf={}, sparkContext=context))

@@ -1,10 +1,11 @@
-"""Times are read and counted in UTC, also where the session's zone changes to summer time."""
+"""Text is read strictly, and times in UTC even where the session's zone changes to summer time."""
 
 import datetime as dt
 
 from pyspark.sql import functions as F
 
 from restframe.functions.text import epoch_micros, from_epoch_micros, to_time
+from restframe.operators.records import csv_lines
 from tests.support import assert_rows
 
 
@@ -17,3 +18,10 @@ def test_times_become_microseconds_and_back(spark):
         counted.select("micros", from_epoch_micros(F.col("micros"))),
         [((time - dt.datetime(1970, 1, 1)) // dt.timedelta(microseconds=1), time) for time in times],
     )
+
+
+def test_csv_fields_are_read_strictly(spark):
+    text = "at,day,n\n2025-03-09T02:30:00Z,2024-02-29,+7\n2025-03-09 02:30:00,2025-02-29,2147483648"
+    lines = csv_lines(spark.createDataFrame([(text,)], "value string"), "n int, day date, at timestamp_ntz")
+    expected = [(7, dt.date(2024, 2, 29), dt.datetime(2025, 3, 9, 2, 30)), (None, None, None)]
+    assert_rows(lines.select("n", "day", "at"), expected)
