@@ -10,7 +10,7 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from restframe.storage import scratch_path, write_file
+from restframe.storage import is_local, scratch_path, write_file
 
 _PACKAGE = Path(__file__).parent
 _DEFAULT_SETTINGS = {
@@ -30,10 +30,12 @@ def prepare(spark: SparkSession) -> SparkSession:
 
     Settings that the session has chosen itself stay. Calling this again is harmless.
     """
-    for name, value in _DEFAULT_SETTINGS.items():
+    context = spark.sparkContext
+    # A stream opens one state store per shuffle partition, and Spark's 200 swamp one machine.
+    sized = {"spark.sql.shuffle.partitions": context.defaultParallelism} if is_local(spark) else {}
+    for name, value in (_DEFAULT_SETTINGS | sized).items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
-    context = spark.sparkContext
     if context not in _shipped_to and _PACKAGE.is_dir():
         archive = f"{scratch_path(spark, _PACKAGE.name)}.zip"
         write_file(spark, archive, _zipped_package())

@@ -17,12 +17,17 @@ from pyspark.sql import DataFrame, SparkSession
 _scratch_folders = weakref.WeakKeyDictionary()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Tell whether the session runs on one machine."""
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every node can reach. Only a local session may leave it unset."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = os.path.join(tempfile.gettempdir(), f"restframe-{uuid.uuid4().hex}")
     if context.getCheckpointDir() is None:
