@@ -26,6 +26,9 @@ class ChainIngestion:
     commits its attempts to ``legs``, then derives its rows in ``table`` and the requests that go
     on in ``cursors``. Wherever the job stops, the replayed batch finds what it has committed, so no
     page is fetched for a committed leg and no row appears twice.
+
+    The saved requests include their credentials, so ``folder`` needs the same protection as the
+    input. Every chain runs to its end: the request and page budgets of ``policy`` don't apply.
     """
 
     api: Api

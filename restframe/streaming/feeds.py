@@ -16,7 +16,6 @@ from restframe.functions.text import epoch_micros, from_epoch_micros
 from restframe.operators.lookups import Lookup
 from restframe.operators.records import is_readable
 from restframe.operators.skew import greatest_per_key
-from restframe.storage import checkpoint
 from restframe.streaming.repeats import drop_repeats, thin_out
 from restframe.streaming.sinks import Sink, appending_batches, merging
 
@@ -124,4 +123,4 @@ def current_rows(
 def looked_up(rows: DataFrame, folder: str, lookup: Lookup, key: str) -> Sink:
     """Append each ``key``'s row once, with its answer. A batch asks once per distinct lookup."""
     fresh = drop_repeats(rows.where(lookup.has_key()), [key])
-    return appending_batches(fresh, folder, lambda batch: lookup.enrich(checkpoint(batch)))
+    return appending_batches(fresh, folder, lookup.enrich)

@@ -9,10 +9,11 @@ from __future__ import annotations
 from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from restframe.storage import scratch_path
 from restframe.table import Table
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -41,7 +42,7 @@ def appending_batches(stream: DataFrame, folder: str, transform: Transform) -> S
 
     def append(batch: DataFrame, batch_id: int) -> None:
         if not table.has(batch_label(batch_id)):
-            table.append(transform(batch), batch_label(batch_id))
+            table.append(transform(_staged_in(stream.sparkSession, batch)), batch_label(batch_id))
         else:
             _evaluate(batch)
 
@@ -107,6 +108,13 @@ def no_rows(stream: DataFrame) -> DataFrame:
     return stream.sparkSession.range(0).select(*nulls)
 
 
+def _staged_in(spark: SparkSession, batch: DataFrame) -> DataFrame:
+    """Move a batch out of its stream's session, where state turns off the splitting of hot keys."""
+    path = scratch_path(spark, "batch")
+    batch.write.parquet(path)
+    return spark.read.schema(batch.schema).parquet(path)
+
+
 def _evaluate(batch: DataFrame) -> None:
     # A stateful stream saves its state only for the batches that are run to their end.
     batch.write.format("noop").mode("append").save()

@@ -12,7 +12,7 @@ from restframe.plans.catalogue import BY_LAST_KEY, TITLE
 from restframe.plans.tables import load_stream, recorded_api
 from restframe.sources.api import PERSISTENT
 from restframe.streaming.chains import ChainIngestion
-from restframe.streaming.sinks import catch_up, run_until_idle
+from restframe.streaming.sinks import appending_batches, catch_up, run_until_idle
 from tests.bruteforce import streams as slow
 from tests.support import assert_rows, write_table
 
@@ -50,6 +50,14 @@ def test_batches_restarts_and_replays_change_nothing(spark, sample, tmp_path, na
     assert_rows(job(), getattr(slow, name)(sample))
 
 
+def test_batches_of_a_stateful_stream_are_planned_adaptively(spark, odd, tmp_path):
+    def setting(batch):
+        return batch.selectExpr(batch.sparkSession.conf.get("spark.sql.adaptive.enabled")).distinct()
+
+    entries = load_stream(spark, odd.folder, "watchlist").dropDuplicates()
+    assert_rows(catch_up(appending_batches(entries, str(tmp_path), setting)), [(True,)])
+
+
 def test_rejected_and_unpunctual_events_are_set_aside(spark, odd, tmp_path):
     streams.distinct_events(spark, odd.folder, str(tmp_path))
     reasons = spark.read.parquet(f"{tmp_path}/quarantine/table").select("reason").distinct()
