@@ -2,9 +2,11 @@
 
 import random
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from restframe import RecordedApi
 from restframe.operators.links import explore, follow_links
 from restframe.operators.sieve import sift
 from restframe.operators.skew import (
@@ -18,7 +20,7 @@ from restframe.operators.skew import (
     sum_before,
 )
 from restframe.streaming.repeats import thin_out
-from tests.support import assert_rows, settings
+from tests.support import BASE, Recording, assert_rows, settings
 
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -41,6 +43,18 @@ def test_a_join_with_an_aggregate_still_splits_its_hot_key(spark):
         assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.mark.parametrize("operator", [RecordedApi.fetch, RecordedApi.follow])
+def test_many_copies_of_one_request_are_split_in_both_joins(spark, operator):
+    recording = Recording()
+    for key in range(-1, 997):
+        recording.add(str(key), str(key))
+    with settings(spark, AS_IF_LARGE):
+        requests = skewed(spark, 30_000).selectExpr("id", f"'{BASE}' AS url", "string(key) AS endpoint")
+        answers = operator(RecordedApi(recording.frame(spark)), requests)
+        assert sum(row.value == row.endpoint for row in answers.collect()) == 30_000
+        assert answers._jdf.queryExecution().executedPlan().toString().count("skew=true") == 2
+
+
 def test_running_values_over_slices_equal_a_window_over_the_whole_group(spark):
     rows = skewed(spark, 5000).withColumn("rare", F.expr("if(id % 1234 < 2, id, NULL)"))
     whole = Window.partitionBy("key").orderBy("id")
