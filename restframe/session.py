@@ -16,6 +16,8 @@ _PACKAGE = Path(__file__).parent
 _DEFAULT_SETTINGS = {
     # JSON allows a member name twice and most readers keep the last; Spark rejects the document.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # A Python worker holds a batch several times over, outside the memory that Spark manages.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     # What a stream has passed on grows with the data, so it must not be kept on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
