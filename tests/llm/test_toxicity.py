@@ -10,8 +10,8 @@ from restframe.llm.toxicity import score_toxicity, train_classifier
 from tests.llm.corpus import ODD_TEXTS, documents, prose, sample_rows, with_odd_ids
 
 # Insults and their misspellings, made up for the test.
-INSULTS = ["grumblewort", "snivelgrub", "dunderlump"]
-MISSPELT = ["grumbleworrt", "Snivelgrubs!!", "dunderlmp"]
+INSULTS = ["grumblewort", "snivelgrub", "dolpenlump"]
+MISSPELT = ["grumbleworrt", "Snivelgrubs!!", "dolpenlmp"]
 LABELS = "doc_id long, label int"
 
 
@@ -31,7 +31,7 @@ def test_unseen_misspellings_and_odd_rows(spark):
     rows = with_odd_ids([*toxic, *ODD_TEXTS, *map(text, range(400, 450))])
     scored = score_toxicity(documents(spark, rows).withColumn("score", F.lit("x")), model).collect()
     assert len(scored) == len(rows) and all(0 <= row.score <= 1 for row in scored)
-    assert all(row.predicted == (row.text in toxic) for row in scored)
+    assert [(row.doc_id, row.score) for row in scored if row.predicted != (row.text in toxic)] == []
 
 
 def test_nothing_to_learn_from(spark):
