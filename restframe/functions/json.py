@@ -1,35 +1,50 @@
-"""Strict JSON through Spark variants: documents, tokens and typed values, all inside the JVM.
+"""Strict JSON through Spark variants: documents, tokens and typed values.
 
 ``from_json`` and ``get_json_object`` accept damaged documents and turn numbers into strings. API
 data needs the opposite: a cut-off page must not pass for a whole one, and a mistyped field must
 become null without spoiling its neighbours.
+
+Spark's parser also refuses valid JSON that is nested very deep or has a very long string, name or
+number. Only such texts, and those whose token must be cut out as written, go to a second reader.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from itertools import takewhile
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
+
+from restframe.functions.arrow import values_of
+from restframe.functions.text import ColumnOrName, as_column, quoted, to_date, to_time
+from restframe.functions.variant import to_variant
+from restframe.protocol.tokens import (
+    LENGTH_SUFFIX,
+    MISSING,
+    STEP_PATTERN,
+    allow_depth_of,
+    load_json,
+    parse_path,
+    read_token,
+)
+from restframe.session import prepare
 
-from restframe.functions.text import ColumnOrName, as_column, to_date, to_time
-from restframe.protocol.tokens import LENGTH_SUFFIX, MISSING, STEP_PATTERN, parse_path
+# Spark's parser takes this many levels and digits of a number, and that many characters of a name.
+_PARSER_LIMIT = 1000
+_NAME_LIMIT = 50_000
 
 # Spark's parser stops after the first value and ignores what follows. So a text is parsed as
-# ``[text, mark]``: finding the mark in second place proves that it was one value from start to end.
-_END_MARK = "end-5c1d7e0a9b3f4e62"
+# ``[text, mark]``: finding the mark, which no text can know, in second place proves that it was one value.
+_END_MARK = uuid.uuid4().hex
 _ROOT = "$[0]"
 # Booleans are the cheapest element type: other elements become null without being copied.
 _ANY_ARRAY = "array<boolean>"
-# JSON text can't hold a NUL, which therefore stands in for an escaped backslash meanwhile.
-_QUOTE_ALL_BUT_SURROGATES = (
-    (r"\\\\", "\0"),
-    (r'"|\\(?!uD[89A-F])', r"\\$0"),
-    ("\0", r"\\\\\\\\"),
-    (r"\A|\z", '"'),
-)
 _JSON_TYPES = """map('STR', 'string', 'BOO', 'boolean', 'VOI', 'null', 'ARR', 'array', 'OBJ', 'object',
                      'BIG', 'number', 'DEC', 'number', 'DOU', 'number')"""
 
@@ -41,7 +56,7 @@ def as_type(data_type: T.DataType | str) -> T.DataType:
 
 def parse_json(text: ColumnOrName) -> Column:
     """Parse text into a document for ``json_at``; null unless all of it is one JSON value."""
-    return _if_whole(_parse_marked(text))
+    return _if_whole(_parse_unlimited(text))
 
 
 def json_at(document: ColumnOrName, path: str = "$", data_type: str = "variant") -> Column:
@@ -52,7 +67,7 @@ def json_at(document: ColumnOrName, path: str = "$", data_type: str = "variant")
     # Spark's paths can't count from the end, so from there on the way is spelt out as a type.
     for step in reversed(rest):
         in_array = isinstance(step, int)
-        data_type = f"array<{data_type}>" if in_array else f"struct<{_quoted(step)}:{data_type}>"
+        data_type = f"array<{data_type}>" if in_array else f"struct<{quoted(step)}:{data_type}>"
     value = F.try_variant_get(document, _ROOT + "".join(map(_step_text, plain)), data_type)
     for step in rest:
         in_array = isinstance(step, int)
@@ -62,7 +77,7 @@ def json_at(document: ColumnOrName, path: str = "$", data_type: str = "variant")
 
 def element_text(document: ColumnOrName, path: str, index: ColumnOrName) -> Column:
     """Return one element of the array at ``path`` as JSON text."""
-    element = F.format_string("%s[%s]", _forward_path(document, path, _ROOT), index)
+    element = F.format_string("%s[%s]", _forward_path(document, path), index)
     return F.to_json(F.try_variant_get(document, element, "variant"))
 
 
@@ -81,7 +96,7 @@ def read_json(text: ColumnOrName, path: str, data_type: T.DataType | str) -> Col
     """Like ``json_value``, but straight from text, of which nothing else is needed."""
     data_type = as_type(data_type)
     loose = loose_type(data_type)
-    part = _once(_parse_marked(text), lambda marked: json_at(_if_whole(marked), path, loose))
+    part = _once(_parse_unlimited(text), lambda marked: json_at(_if_whole(marked), path, loose))
     return _once(part, lambda value: from_loose(value, data_type))
 
 
@@ -101,7 +116,7 @@ def loose_type(data_type: T.DataType) -> str:
         case T.MapType(keyType=T.StringType()):
             return f"map<string,{loose_type(data_type.valueType)}>"
         case T.StructType():
-            fields = (f"{_quoted(field.name)}:{loose_type(field.dataType)}" for field in data_type)
+            fields = (f"{quoted(field.name)}:{loose_type(field.dataType)}" for field in data_type)
             return f"struct<{','.join(fields)}>"
     raise ValueError(f"JSON has no values of type {data_type.simpleString()}")
 
@@ -152,50 +167,57 @@ def with_children(rows: DataFrame, variant: str) -> DataFrame:
 def json_token(text: ColumnOrName, path: str | Column) -> Column:
     """Return the value at ``path`` of a page's text as paging reads it.
 
-    A string gives its content and any other value compact JSON. A missing value, a JSON null and
-    text that isn't JSON all give the text ``null``. A column as ``path`` may differ by row.
+    A string gives its content and any other value compact JSON, with numbers as they are written. A
+    missing value, a JSON null and text that isn't JSON all give the text ``null``. A column as ``path``
+    may differ by row.
     """
     return F.coalesce(try_json_token(text, path), F.lit(MISSING))
 
 
 def try_json_token(text: ColumnOrName, path: str | Column) -> Column:
     """Like ``json_token``, but SQL null where there is no value."""
+    marked = _parse_marked(text)
     if isinstance(path, Column):
-        return _once(_parse_marked(text), lambda marked: _token_by_row(text, _if_whole(marked), path))
-    document = parse_json(text)
-    if parse_path(path)[1]:
-        return array_length(document, path.removesuffix(LENGTH_SUFFIX)).cast("string")
-    return _as_token(json_at(document, path), text, _forward_path(document, path, "$"))
+        reading = _read_by_row(text, marked, path)
+    elif parse_path(path)[1]:
+        length = array_length(_if_whole(marked), path.removesuffix(LENGTH_SUFFIX))
+        reading = _reading(text, F.lit(path), marked, length.cast("variant"))
+    else:
+        reading = _reading(text, F.lit(path), marked, json_at(_if_whole(marked), path))
+    prepare(SparkSession.active())
+    return F.arrow_udf(_finish_tokens, T.StringType())(reading)
 
 
-def _token_by_row(text: ColumnOrName, document: Column, path: Column) -> Column:
-    def take(steps: Column, step: Column) -> Column:
-        index = _length(document, F.concat(F.lit(_ROOT), steps)) + F.btrim(step, F.lit("[]"))
-        return F.concat(steps, F.when(step.startswith("[-"), _index_step(index)).otherwise(step))
+def _read_by_row(text: ColumnOrName, marked: Column, path: Column) -> Column:
+    def take(state: Column, step: Column) -> Column:
+        index = _length(state["marked"], state["steps"]) + F.btrim(step, F.lit("[]"))
+        forward = F.when(step.startswith("[-"), _index_step(index)).otherwise(step)
+        return state.withField("steps", F.concat(state["steps"], forward))
 
-    def finish(steps: Column) -> Column:
-        place = F.concat(F.lit(_ROOT), steps)
-        value = F.try_variant_get(document, place, "variant")
-        token = _as_token(value, text, F.concat(F.lit("$"), steps))
-        length = _length(document, place).cast("string")
-        return F.when(path.endswith(LENGTH_SUFFIX), length).otherwise(token)
+    def finish(state: Column) -> Column:
+        document, steps = _if_whole(state["marked"]), state["steps"]
+        length = F.when(path.endswith(LENGTH_SUFFIX), _length(document, steps).cast("variant"))
+        return _reading(text, path, state["marked"], length.otherwise(F.try_variant_get(document, steps, "variant")))
 
-    return F.aggregate(F.regexp_extract_all(path, F.lit(STEP_PATTERN), 0), F.lit(""), take, finish)
+    # The state carries the parsed page, as Spark cannot pass nested lambdas' results to Python.
+    start = F.struct(marked.alias("marked"), F.lit(_ROOT).alias("steps"))
+    return F.aggregate(F.regexp_extract_all(path, F.lit(STEP_PATTERN), 0), start, take, finish)
 
 
-def _as_token(value: Column, text: ColumnOrName, path: Column) -> Column:
-    # A variant sorts members and turns 8.0 into 8, so such values are cut from the text instead.
-    is_plain = F.schema_of_variant(value).rlike("^(STRING|BIGINT|BOOLEAN|VOID)")
-    compact = F.when(F.isnotnull(value), F.call_function("get_json_object", text, path))
-    plain = F.try_variant_get(value, "$", "string")
-    return F.when(is_plain, plain).otherwise(_join_surrogates(compact))
+def _reading(text: ColumnOrName, path: Column, marked: Column, value: Column) -> Column:
+    """Return the ``token``, or else the ``text`` and ``path`` that the second reader needs for it."""
+    # A variant sorts members and turns 8.0 into 8, so only these types can be taken from it.
+    is_plain = F.schema_of_variant(value).isin("STRING", "BIGINT", "BOOLEAN", "VOID")
+    is_open = ~is_plain | (F.isnull(marked) & (F.octet_length(text) > _PARSER_LIMIT))
+    token = F.when(is_plain, F.try_variant_get(value, "$", "string"))
+    return F.struct(token.alias("token"), F.when(is_open, as_column(text)).alias("text"), path.alias("path"))
 
 
-def _join_surrogates(json_text: Column) -> Column:
-    """Undo Spark's escaping of emoji, by quoting all other escapes and reading a JSON string."""
-    for pattern, replacement in _QUOTE_ALL_BUT_SURROGATES:
-        json_text = F.regexp_replace(json_text, pattern, replacement)
-    return F.try_variant_get(F.parse_json(json_text), "$", "string")
+def _finish_tokens(readings):
+    tokens, texts, paths = readings.flatten()
+    is_open = texts.is_valid()
+    finished = map(read_token, values_of(texts.filter(is_open)), values_of(paths.filter(is_open)))
+    return pc.replace_with_mask(tokens, is_open, pa.array(finished, tokens.type))
 
 
 def _steps(path: str) -> tuple[str | int, ...]:
@@ -213,13 +235,9 @@ def _step_text(step: str | int) -> str:
     return f"[{step}]" if isinstance(step, int) else f"['{step}']"
 
 
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
-def _forward_path(document: ColumnOrName, path: str, root: str) -> Column:
+def _forward_path(document: ColumnOrName, path: str) -> Column:
     """Write a path with all its indexes counted from the start, as Spark's functions need it."""
-    parts, so_far = [F.lit(root)], "$"
+    parts, so_far = [F.lit(_ROOT)], "$"
     for step in _steps(path):
         if _counts_from_end(step):
             parts.append(_index_step(array_length(document, so_far) + step))
@@ -242,6 +260,32 @@ def _parse_marked(text: ColumnOrName) -> Column:
     return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
 
 
+def _parse_unlimited(text: ColumnOrName) -> Column:
+    """Like ``_parse_marked``, with a second reading of what Spark may have refused for its size alone."""
+    text, size = as_column(text), F.octet_length(text)
+    brackets = size - F.octet_length(F.replace(F.replace(text, F.lit("[")), F.lit("{")))
+    # A number has three parts at most, and the wrapping array is one level.
+    is_extreme = (size > _NAME_LIMIT) | (brackets >= _PARSER_LIMIT - 1) | text.rlike(f"[0-9]{{{_PARSER_LIMIT // 3}}}")
+    refused = F.when((size > _PARSER_LIMIT) & is_extreme, F.when(F.isnull(_parse_marked(text)), text))
+    prepare(SparkSession.active())
+    return F.coalesce(_parse_marked(text), F.arrow_udf(_parse_refused, T.VariantType())(refused, F.lit(_END_MARK)))
+
+
+def _parse_refused(texts, marks):
+    variants = (text and _as_variant(text, marks[0].as_py()) for text in values_of(texts))
+    return pa.array(variants, to_arrow_type(T.VariantType()))
+
+
+def _as_variant(text: str, mark: str) -> dict[str, bytes] | None:
+    """Return None for what isn't JSON. Valid JSON that no variant can hold is an error, never a null."""
+    try:
+        document = load_json(text)
+    except ValueError:
+        return None
+    allow_depth_of(text)
+    return to_variant([document, mark])
+
+
 def _if_whole(marked: Column) -> Column:
     # Naming the parse twice in the condition is what makes Spark compute it only once.
     whole = F.isnotnull(marked) & (F.try_variant_get(marked, "$[1]", "string") == _END_MARK)

@@ -18,6 +18,11 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def quoted(name: str) -> str:
+    """Write any column name so that Spark reads it as one name."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def full_match(text: ColumnOrName, pattern: str) -> Column:
     """Tell whether the whole text matches a regular expression."""
     return as_column(text).rlike(rf"\A(?:{pattern})\z")

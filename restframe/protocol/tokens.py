@@ -7,7 +7,9 @@ from __future__ import annotations
 
 import json
 import re
+import sys
 from functools import lru_cache
+from json.scanner import py_make_scanner
 
 MISSING = "null"
 MAX_LONG = 2**63 - 1
@@ -35,24 +37,42 @@ def parse_path(path: str) -> tuple[tuple[str | int, ...], bool]:
     return steps, path.endswith(LENGTH_SUFFIX)
 
 
+class Number(str):
+    """A JSON number as it is written. A cursor must go back to its API unchanged."""
+
+
+def load_json(text: str) -> object:
+    """Read strict JSON of any size and depth, with numbers as their text; raise ValueError if it isn't."""
+    decoder = json.JSONDecoder(parse_float=Number, parse_int=_integer_text, parse_constant=_refuse_constant)
+    try:
+        return decoder.decode(text)
+    except RecursionError:
+        allow_depth_of(text)
+        decoder.scan_once = py_make_scanner(decoder)
+        return decoder.decode(text)
+
+
+def allow_depth_of(text: str) -> None:
+    """Let Python functions call each other as deep as the JSON ``text`` may be nested."""
+    sys.setrecursionlimit(max(sys.getrecursionlimit(), 1000 + 3 * (text.count("[") + text.count("{"))))
+
+
 def read_token(text: str, path: str) -> str | None:
     """Return the value at ``path`` as text, or None if it is missing, null or not in JSON."""
     steps, wants_length = parse_path(path)
     try:
-        value = json.loads(text, parse_constant=_refuse_constant)
+        value = load_json(text)
         for step in steps:
             if not isinstance(value, list if isinstance(step, int) else dict):
                 return None
             value = value[step]
-    except (ValueError, LookupError, RecursionError):
+    except (ValueError, LookupError):
         return None
     if wants_length:
         return str(len(value)) if isinstance(value, list) else None
     if value is None:
         return None
-    if not isinstance(value, str):
-        value = json.dumps(value, separators=(",", ":"), ensure_ascii=False)
-    return value.encode(errors="replace").decode()
+    return (value if isinstance(value, str) else _compact(value)).encode(errors="replace").decode()
 
 
 def parse_integer(text: str | None) -> int | None:
@@ -74,3 +94,23 @@ def add_step(text: str | None, step: int) -> str | None:
 
 def _refuse_constant(name: str) -> None:
     raise ValueError(f"{name} is not JSON")
+
+
+def _integer_text(text: str) -> Number:
+    return Number("0" if text == "-0" else text)
+
+
+def _compact(value: object) -> str:
+    """Write JSON without white space. The stack holds values and, as bytes, the marks between them."""
+    parts, stack = [], [value]
+    while stack:
+        match item := stack.pop():
+            case bytes() | Number():
+                parts.append(item if isinstance(item, str) else item.decode())
+            case list():
+                stack += [b"]", *[part for one in item for part in (b",", one)][:0:-1], b"["]
+            case dict():
+                stack += [b"}", *[part for name in item for part in (b",", name, b":", item[name])][:0:-1], b"{"]
+            case _:
+                parts.append(json.dumps(item, ensure_ascii=False))
+    return "".join(parts)

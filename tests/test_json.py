@@ -18,7 +18,7 @@ from tests.support import assert_rows
 
 PATHS = ["$", "$.a", "$['b'].a", "$[0]", "$[-1]", "$.a[-2].b", "$[-1][0]", "$[-1][-1].length()"]
 PATHS += ["$.length()", "$.a.length()", "$.length", "$[-1]['a b']", "$[-1].A"]
-SCALARS = [None, True, 0, -7, 2**63, 8.0, 0.25, "", "null", ' é"\\\n🌙', "[1]"]
+SCALARS = [None, True, 0, -7, 2**63, 8.0, 0.25, 1741000000.5, 0.0001, "", "null", ' é"\\\n🌙', "[1]"]
 
 
 def document(rng, depth=3):
@@ -85,3 +85,32 @@ def test_members_may_have_any_name(spark):
     assert_rows(spark.range(1).select(*(json_token(text, path) for path in paths)), [expected])
     by_row = spark.createDataFrame(list(zip(paths, expected)), "path string, expected string")
     assert_rows(by_row.where(json_token(text, by_row.path) != by_row.expected), [])
+
+
+@pytest.mark.parametrize(
+    ("parts", "times"),
+    [
+        (['"', "é", '"'], 25_000_000),
+        (["", "[", "", "]"], 1500),
+        (["", '{"a":', "0", "}"], 20_000),
+        (["", "1"], 5000),
+        (['{"', "n", '": 1}'], 60_000),
+    ],
+    ids=["long string", "deep array", "very deep object", "long number", "long name"],
+)
+def test_valid_json_has_no_limit_of_size_or_depth(spark, parts, times):
+    extra = "".join(part * times if place % 2 else part for place, part in enumerate(parts))
+    wide = {f"{mark}{number}": number for number in range(40) for mark in "a🌙\uffff"}
+    text = f'{{"data": [{{"n": 1, "extra": {extra}, "s": ["é", 2], "x": 0.5}}, {json.dumps(wide)}], "next": "a"}}'
+    pages = spark.createDataFrame([("whole", text), ("cut", text[:-1])], "name string, value string")
+    expected = [("whole", 0, 1, ["é", None], 0.5, None), ("whole", 1, None, None, None, 7)]
+    assert_rows(records(pages, "n long, s array<string>, x double, `🌙7` long"), expected)
+    tokens = pages.select("name", json_token("value", "$.next"), json_token("value", F.lit("$.data.length()")))
+    assert_rows(tokens, [("whole", "a", "2"), ("cut", "null", "null")])
+
+
+def test_tokens_keep_their_numbers_as_written(spark):
+    text = '{"": {"b": 1.10, "a": [1E5, -0.0]}, "*": [0.00001], "n": -0}'
+    expected = {"$['']": '{"b":1.10,"a":[1E5,-0.0]}', "$['*']": "[0.00001]", "$[''].b": "1.10", "$.n": "0"}
+    assert {path: read_token(text, path) for path in expected} == expected
+    assert_rows(spark.range(1).select(*(json_token(F.lit(text), path) for path in expected)), [[*expected.values()]])
