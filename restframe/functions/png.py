@@ -16,7 +16,7 @@ _PASSES = {
     0: [(0, 0, 1, 1)],
     1: [(0, 0, 8, 8), (0, 4, 8, 8), (4, 0, 8, 4), (0, 2, 4, 4), (2, 0, 4, 2), (0, 1, 2, 2), (1, 0, 2, 1)],
 }
-_NONE, _SUB, _UP, _AVERAGE, _PAETH = range(5)
+_SUB, _UP, _AVERAGE, _PAETH = range(1, 5)
 
 
 def decode(content: bytes) -> np.ndarray | None:
@@ -74,26 +74,29 @@ def _unfilter(lines: np.ndarray, channels: int) -> np.ndarray:
     kinds = lines[:, 0]
     rows = lines[:, 1:].copy().reshape(len(lines), -1, channels)
     rows[kinds == _SUB] = rows[kinds == _SUB].cumsum(axis=1, dtype=np.uint8)
-    above = np.zeros_like(rows[0])
-    for kind, row in zip(kinds.tolist(), rows):
-        if kind == _UP:
-            row += above
-        elif kind in (_AVERAGE, _PAETH):
-            row.flat = _unfilter_in_sequence(kind, row.tobytes(), above.tobytes(), channels)
-        elif kind not in (_NONE, _SUB):
-            raise ValueError("unknown line filter")
-        above = row
+    if (kinds > _PAETH).any():
+        raise ValueError("unknown line filter")
+    if (kinds >= _AVERAGE).any():
+        return _unfilter_by_diagonals(kinds, rows)
+    for line in np.flatnonzero(kinds[1:] == _UP):
+        rows[line + 1] += rows[line]
     return rows
 
 
-def _unfilter_in_sequence(kind: int, line: bytes, above: bytes, channels: int) -> list[int]:
-    done = [0] * channels
-    for value, up, corner in zip(line, above, bytes(channels) + above):
-        left = done[-channels]
-        if kind == _AVERAGE:
-            guess = (left + up) // 2
-        else:
-            to_left, to_up, to_corner = abs(up - corner), abs(left - corner), abs(left + up - 2 * corner)
-            guess = left if to_left <= min(to_up, to_corner) else up if to_up <= to_corner else corner
-        done.append((value + guess) % 256)
-    return done[channels:]
+def _unfilter_by_diagonals(kinds: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """A pixel needs those to its left and above, so all pixels of one anti-diagonal are done at once."""
+    height, width, channels = rows.shape
+    pixels, kinds = rows.reshape(-1, channels), kinds.repeat(channels).reshape(height, channels)
+    is_up, is_average, is_paeth = (kinds == kind for kind in (_UP, _AVERAGE, _PAETH))
+    # The last three diagonals, each by row and after a row of zeros.
+    current, previous, earlier = np.zeros((3, height + 1, channels), np.int16)
+    for diagonal in range(height + width - 1):
+        top, end = max(diagonal - width + 1, 0), min(diagonal + 1, height)
+        left, up, corner = previous[top + 1 : end + 1], previous[top:end], earlier[top:end]
+        to_left, to_up, to_corner = abs(up - corner), abs(left - corner), abs(left + up - 2 * corner)
+        nearest = np.where(to_left <= np.minimum(to_up, to_corner), left, np.where(to_up <= to_corner, up, corner))
+        guess = nearest * is_paeth[top:end] + (left + up >> 1) * is_average[top:end] + up * is_up[top:end]
+        stored = pixels[diagonal + top * (width - 1) :: max(width - 1, 1)][: end - top]
+        stored[:] = current[top + 1 : end + 1] = (stored + guess) & 255
+        current, previous, earlier = earlier, current, previous
+    return rows
