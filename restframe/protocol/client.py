@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
-import ssl
 import time
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
-import certifi
 import urllib3
 from urllib3 import exceptions
 
 from restframe.protocol.chain import Attempt, Chain, Position
 from restframe.protocol.messages import ENCODINGS, Answer, Request, encode_form, pack, unpack
+from restframe.protocol.routes import UnusableRoute, open_pool
 from restframe.protocol.settings import Connection, Paging, Policy
 from restframe.protocol.tokens import read_token
 
@@ -106,7 +105,7 @@ class HttpTransport(Transport):
         try:
             if connection not in self._pools:
                 self._pools[connection] = self.open_pool(connection)
-        except (OSError, ValueError, LookupError):
+        except UnusableRoute:
             return Answer(problem="bad_connection_settings")
         try:
             return _exchange(self._pools[connection], url, request, policy)
@@ -115,15 +114,7 @@ class HttpTransport(Transport):
 
     def open_pool(self, connection: Connection) -> urllib3.PoolManager:
         """Create the connection pool for one route."""
-        options = {
-            "ssl_context": tls_context(connection),
-            "cert_reqs": ssl.CERT_REQUIRED if connection.verify_tls else ssl.CERT_NONE,
-        }
-        if not connection.proxy:
-            return urllib3.PoolManager(**options)
-        credentials = urllib3.util.parse_url(connection.proxy).auth
-        headers = urllib3.make_headers(proxy_basic_auth=credentials)
-        return urllib3.ProxyManager(connection.proxy, proxy_headers=headers, **options)
+        return open_pool(connection)
 
     def pause(self, milliseconds: int) -> None:
         """Delay the next request; a task's last attempt is followed by no wait."""
@@ -135,23 +126,6 @@ class HttpTransport(Transport):
             pool.clear()
 
 
-def tls_context(connection: Connection) -> ssl.SSLContext:
-    """Build the TLS context for a route: its trust, client certificate, ciphers and versions."""
-    context = ssl.create_default_context(cafile=connection.ca_bundle or certifi.where())
-    if not connection.verify_tls:
-        context.check_hostname = False
-        context.verify_mode = ssl.CERT_NONE
-    if connection.client_cert:
-        password = connection.client_key_password or ""
-        context.load_cert_chain(connection.client_cert, connection.client_key, password)
-    if connection.ciphers:
-        context.set_ciphers(":".join(connection.ciphers))
-    if connection.tls_versions:
-        versions = [ssl.TLSVersion[name.replace(".", "_")] for name in connection.tls_versions]
-        context.minimum_version, context.maximum_version = min(versions), max(versions)
-    return context
-
-
 def _exchange(pool: urllib3.PoolManager, url: str, request: Request, policy: Policy) -> Answer:
     if request.params:
         url += ("&" if "?" in url else "?") + encode_form(request.params)

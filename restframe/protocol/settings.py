@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import operator
 import re
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from restframe.protocol.messages import CURSOR_PLACES, ENCODINGS
 from restframe.protocol.tokens import MISSING, add_step, parse_integer, parse_path
@@ -130,6 +130,11 @@ class Connection:
     ciphers: tuple[str, ...] | None = None
     tls_versions: tuple[str, ...] | None = None
 
+    def filled_from(self, other: Connection) -> Connection:
+        """Take from ``other`` every setting that is left at its default here."""
+        defaults = vars(Connection())
+        return replace(other, **{name: value for name, value in vars(self).items() if value != defaults[name]})
+
 
 def is_pattern(text: str) -> bool:
     """Tell whether ``text`` is a regular expression that the ``matches`` test can use."""

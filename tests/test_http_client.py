@@ -17,8 +17,9 @@ import urllib3
 from urllib3 import exceptions
 
 from restframe import Connection, Paging, Policy
-from restframe.protocol.client import HttpTransport, Scan, tls_context
+from restframe.protocol.client import HttpTransport, Scan
 from restframe.protocol.messages import Request
+from restframe.protocol.routes import route_problem, tls_context
 from tests.support import BASE
 
 
@@ -133,9 +134,10 @@ def keys(tmp_path_factory):
     return folder
 
 
-def shake_hands(keys, connection, wants_client=False):
+def shake_hands(keys, connection, wants_client=False, newest=ssl.TLSVersion.TLSv1_3):
     """Connect a client with these settings to an in-memory peer, and return the peer's end."""
     peer = ssl.SSLContext(ssl.PROTOCOL_TLS_SERVER)
+    peer.maximum_version = newest
     peer.load_cert_chain(keys / "api.pem", keys / "api.key")
     if wants_client:
         peer.load_verify_locations(keys / "client.pem")
@@ -164,6 +166,43 @@ def test_ciphers_and_versions_can_be_chosen(keys):
     assert shake_hands(keys, chosen).cipher()[:2] == (cipher, "TLSv1.2")
 
 
+@pytest.mark.parametrize(
+    ("name", "chosen"),
+    [
+        ("TLS_ECDHE_RSA_WITH_AES_128_GCM_SHA256", "ECDHE-RSA-AES128-GCM-SHA256"),
+        ("TLS_ECDHE_RSA_WITH_AES_256_CBC_SHA384", "ECDHE-RSA-AES256-SHA384"),
+        ("TLS_ECDHE_RSA_WITH_CHACHA20_POLY1305_SHA256", "ECDHE-RSA-CHACHA20-POLY1305"),
+        ("TLS_AES_128_GCM_SHA256", "TLSv1.3"),
+    ],
+)
+def test_ciphers_may_have_their_standard_names(keys, name, chosen):
+    assert chosen in shake_hands(keys, Connection(verify_tls=False, ciphers=(name,))).cipher()
+
+
+@pytest.mark.filterwarnings("ignore:ssl.TLSVersion.TLSv1_1 is deprecated")
+def test_a_version_between_the_listed_ones_is_refused(keys):
+    connection = Connection(verify_tls=False, tls_versions=("TLSv1.3", "TLSv1.1"))
+    assert shake_hands(keys, connection).version() == "TLSv1.3"
+    with pytest.raises(ssl.SSLError, match="not listed"):
+        shake_hands(keys, connection, newest=ssl.TLSVersion.TLSv1_2)
+
+
+@pytest.mark.parametrize(
+    ("connection", "problem"),
+    [
+        (Connection(proxy="http://proxy.example:3128"), None),
+        (Connection(proxy="http://proxy.example:99999"), "bad_proxy"),
+        (Connection(ca_bundle="trust.jks"), "bad_trust_store"),
+        (Connection(client_cert=__file__), "bad_client_certificate"),
+        (Connection(ciphers=("TLS_NO_SUCH_SUITE",)), "bad_ciphers"),
+        (Connection(tls_versions=("SSLv3",)), "bad_protocols"),
+        (Connection(ciphers=("TLS_AES_128_GCM_SHA256",), tls_versions=("TLSv1.2",)), "bad_protocols"),
+    ],
+)
+def test_an_unusable_route_is_named(connection, problem):
+    assert route_problem(connection) == problem
+
+
 def test_a_client_certificate_is_presented(keys):
     anonymous = Connection(verify_tls=False)
     with pytest.raises(ssl.SSLError):
