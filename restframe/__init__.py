@@ -10,7 +10,6 @@ from restframe.protocol.settings import Connection, Paging, Policy
 from restframe.session import prepare
 from restframe.sources.api import Api, ExpressionPaging, Keep, PagingChoice
 from restframe.sources.live import LiveApi
-from restframe.sources.playback import index_recording
 from restframe.sources.recorded import RecordedApi
 from restframe.sources.rest import create_view, read_api, read_api_stream, register
 from restframe.table import Table
@@ -31,7 +30,6 @@ __all__ = [
     "build_requests",
     "create_view",
     "handle_failures",
-    "index_recording",
     "json_token",
     "next_requests",
     "prepare",

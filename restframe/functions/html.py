@@ -5,9 +5,10 @@ Each document is read where it lies, in one pass, so no markup is shuffled.
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column
 
@@ -53,6 +54,20 @@ def table_cells(html: ColumnOrName) -> Column:
     )
 
 
+def headed_rows(html: ColumnOrName, url: ColumnOrName, headings: Sequence[str]) -> Column:
+    """List the table rows that have a cell under any of ``headings``, with those ``cells`` in that order.
+
+    A cell has its ``text`` and the absolute target of its first ``link``, and is null if the row lacks it.
+    Of equal headings the first counts.
+    """
+    return map_values(
+        partial(_headed_rows, tuple(headings)),
+        "array<struct<table_index:int, row_index:int, cells:array<struct<text:string, link:string>>>>",
+        html,
+        url,
+    )
+
+
 def _elements(tags: frozenset[str], inside: str | None, html: str) -> list[tuple]:
     page = Markup(html)
     ends, unclosed, depth, leaving = {}, {}, 0, inside and f"/{inside}"
@@ -76,10 +91,19 @@ def _elements(tags: frozenset[str], inside: str | None, html: str) -> list[tuple
     return [(page.names[start], page.attributes(start), content(start)) for start in ends]
 
 
+def _base_url(page: Markup, url: str | None) -> str:
+    href = _first_href(page, "base", range(len(page.names)))
+    return url or "" if href is None else resolve(url or "", href)
+
+
+def _first_href(page: Markup, name: str, tags: range) -> str | None:
+    found = (page.attributes(index) for index in tags if page.names[index] == name)
+    return next((tag["href"] for tag in found if "href" in tag), None)
+
+
 def _links(tags: frozenset[str], attribute: str, html: str, url: str | None) -> list[tuple]:
     page = Markup(html)
-    bases = (page.attributes(index) for index, name in enumerate(page.names) if name == "base")
-    base = next((resolve(url or "", tag["href"]) for tag in bases if "href" in tag), url or "")
+    base = _base_url(page, url)
     found = (page.attributes(index) for index, name in enumerate(page.names) if name in tags)
     return [(resolve(base, tag[attribute]), tag.get("rel")) for tag in found if attribute in tag]
 
@@ -91,23 +115,45 @@ class _Table:
     open_cell: int | None = None
 
 
+class _Cell(NamedTuple):
+    table_index: int
+    row_index: int
+    col_index: int
+    is_header: bool
+    heading: str | None
+    text: str
+    tags: range
+
+
 def _table_cells(html: str) -> list[tuple]:
-    page = Markup(html)
+    return [cell[:-1] for cell in _read_cells(Markup(html))]
+
+
+def _headed_rows(headings: tuple[str, ...], html: str, url: str | None) -> list[tuple]:
+    page, rows = Markup(html), {}
+    base = _base_url(page, url)
+    for cell in _read_cells(page):
+        if cell.heading in headings:
+            href = _first_href(page, "a", cell.tags)
+            content = cell.text, None if href is None else resolve(base, href)
+            rows.setdefault((cell.table_index, cell.row_index), {}).setdefault(cell.heading, content)
+    return [(*place, list(map(cells.get, headings))) for place, cells in rows.items()]
+
+
+def _read_cells(page: Markup) -> Iterator[_Cell]:
     tables, ends = _find_cells(page)
-    cells = []
     for table_index, table in enumerate(tables):
         headings = {}
         for row_index, row in enumerate(table.rows):
             column, texts = 0, {}
             for start in row:
-                text = texts[column] = page.text(start, ends.get(start, len(page.names)))
-                is_header = page.names[start] == "th"
-                cells.append((table_index, row_index, column, is_header, headings.get(column), text))
+                end, is_header = ends.get(start, len(page.names)), page.names[start] == "th"
+                text = texts[column] = page.text(start, end)
+                yield _Cell(table_index, row_index, column, is_header, headings.get(column), text, range(start, end))
                 span = parse_integer(page.attributes(start).get("colspan")) or 1
                 column = min(column + max(span, 1), MAX_LONG)
             if row_index == 0 and all(page.names[start] == "th" for start in row):
                 headings = texts
-    return cells
 
 
 def _find_cells(page: Markup) -> tuple[list[_Table], dict[int, int]]:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from restframe.functions.json import read_json
+from restframe.functions.text import ColumnOrName, as_column
 from restframe.operators.records import Check, checked_records, records
 from restframe.operators.skew import (
     carry_along,
@@ -42,15 +43,15 @@ class Entity:
         names = dict.fromkeys((self.key, *fields, self.version))
         return replace(self, schema=T.StructType([self.schema[name] for name in names]))
 
-    def checks(self, record: str | None = None) -> list[Check]:
+    def checks(self, record: ColumnOrName | None = None) -> list[Check]:
         """Return what makes a record valid, be it in plain columns or in the struct ``record``."""
-        key, version = (F.col(record)[n] if record else F.col(n) for n in (self.key, self.version))
+        key, version = (F.col(n) if record is None else as_column(record)[n] for n in (self.key, self.version))
         return [
             Check(f"bad_{self.key}", key.cast("string") != ""),
             Check(f"bad_{self.version}", version.isNotNull()),
         ]
 
-    def is_valid(self, record: str | None = None) -> Column:
+    def is_valid(self, record: ColumnOrName | None = None) -> Column:
         """Tell whether a record passes all ``checks``."""
         has_key, has_version = (check.condition for check in self.checks(record))
         return (has_key & has_version).eqNullSafe(True)

@@ -19,9 +19,10 @@ from restframe.functions.json import json_at, parse_json
 from restframe.functions.text import full_match, non_empty, to_integer
 from restframe.protocol import config
 from restframe.protocol.messages import ENCODINGS, MAPS
-from restframe.protocol.settings import is_pattern
+from restframe.protocol.routes import route_problem
+from restframe.protocol.settings import Connection, is_pattern
 from restframe.protocol.tokens import PATH_PATTERN
-from restframe.sources.api import Api, Keep
+from restframe.sources.api import Api, Keep, parse_settings, settings_column
 
 _SQL_TYPES = {str: "STRING", int: "BIGINT", bool: "BOOLEAN", dict: "MAP<STRING, STRING>"}
 
@@ -62,6 +63,19 @@ def parse_configs(configs: DataFrame, column: str = "conf") -> DataFrame:
     )
 
 
+def check_routes(scans: DataFrame, defaults: Connection = Connection()) -> DataFrame:
+    """Add the ``route_problem`` that would keep a usable scan from connecting, without connecting.
+
+    The executors load the same files and apply the same checks as the live client; see ``route_problem``.
+    """
+
+    def check_route(connection: str) -> str | None:
+        return route_problem(parse_settings(Connection, connection).filled_from(defaults))
+
+    route = F.when(F.isnull("problem"), settings_column(F.col("connection")))
+    return scans.withColumn("route_problem", map_values(check_route, T.StringType(), route))
+
+
 def run_scans(
     api: Api, scans: DataFrame, key: str, keep: Keep | Sequence[str] = ("value",)
 ) -> DataFrame:

@@ -6,15 +6,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from restframe.operators.changes import Entity
-from restframe.operators.configs import parse_configs, run_scans
+from restframe.operators.configs import check_routes, parse_configs, run_scans
 from restframe.sources.api import Api
+from restframe.sources.live import LiveApi
 from restframe.storage import stage
 from restframe.table import Table
 
 
-def screen_configs(configs: DataFrame, key: str, quarantine: Table) -> DataFrame:
-    """Return ``parse_configs`` computed once, and write the unusable rows' problems to ``quarantine``."""
-    scans = stage(parse_configs(configs))
+def screen_configs(configs: DataFrame, key: str, quarantine: Table, api: Api | None = None) -> DataFrame:
+    """Return ``parse_configs`` computed once, and write the unusable rows' problems to ``quarantine``.
+
+    For a live ``api``, a route that cannot be used is such a problem too.
+    """
+    scans = parse_configs(configs)
+    if isinstance(api, LiveApi):
+        routed = check_routes(scans, api.connection)
+        scans = routed.withColumn("problem", F.coalesce("problem", "route_problem")).drop("route_problem")
+    scans = stage(scans)
     quarantine.replace(scans.where("problem IS NOT NULL").select(key, "problem"))
     return scans
 
@@ -29,19 +37,25 @@ def screen_records(pages: DataFrame, entity: Entity, quarantine: Table) -> DataF
 def ingest(api: Api, configs: DataFrame, key: str, entity: Entity, folder: str) -> DataFrame:
     """Run every configured scan, and keep the newest valid record per key with its ``n_seen``.
 
-    Writes four tables under ``folder``: ``rejected_configs``, ``pages``, ``rejected_records`` and
-    ``records``, which is returned. Once the pages have landed, a further run into the same folder
-    starts from them and calls no API.
+    Writes five tables under ``folder``: ``rejected_configs``, ``scans`` with how each one ended,
+    ``pages``, ``rejected_records`` and ``records``, which is returned. Once the pages have landed, a
+    further run into the same folder starts from them and calls no API.
     """
     spark = configs.sparkSession
-    rejected_configs, pages, rejected_records, current = (
+    rejected_configs, scans, pages, rejected_records, current = (
         Table(spark, f"{folder}/{name}")
-        for name in ("rejected_configs", "pages", "rejected_records", "records")
+        for name in ("rejected_configs", "scans", "pages", "rejected_records", "records")
     )
     if not pages.exists():
-        log = run_scans(api, screen_configs(configs, key, rejected_configs), key)
-        pages.replace(log.where("outcome = 'page'").select(key, "page_index", "value"))
-    valid = screen_records(pages.read(), entity, rejected_records)
+        log = run_scans(api, screen_configs(configs, key, rejected_configs, api), key)
+        landed = log.where("outcome = 'page' OR end IS NOT NULL")
+        pages.replace(landed.select(key, "page_index", "value", "attempt_no", "end", "problem"))
+    # A scan that ended without a page has left a row without a value.
+    n_pages = "page_index + int(value IS NOT NULL) AS pages"
+    ends = pages.read().where("end IS NOT NULL")
+    scans.replace(ends.selectExpr(key, "end AS outcome", "problem", "attempt_no AS attempts", n_pages))
+    received = pages.read().where("value IS NOT NULL").select(key, "page_index", "value")
+    valid = screen_records(received, entity, rejected_records)
     newest = entity.newest(valid, [key, "page_index", "position"], F.count("*").alias("n_seen"))
     current.replace(newest.drop("page_index", "position"))
     return current.read()

@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from restframe.operators.skew import skew_join
-from restframe.storage import checkpoint
-
-_LEVELS_PER_PLAN = 16
+from restframe.sources.keys import row_digest
+from restframe.storage import Buckets, checkpoint
 
 
 def explore(
@@ -23,31 +22,28 @@ def explore(
 
     ``visit`` gets each distinct key once and returns rows that keep the key's columns. ``onward``
     turns the rows of one depth into the keys that they lead to. Returns all visited rows with
-    their ``depth``.
+    their ``depth``. Those are kept in buckets by key, so a level shuffles only its own frontier.
     """
-    keys = seeds.columns
-    visited = level = checkpoint(visit(seeds.distinct()).withColumn("depth", F.lit(0)))
-    for depth in count(1):
-        named = onward(level, depth - 1).select(*keys)
-        if named.isEmpty():
-            return visited
-        # One aggregation both removes the repeats and leaves out what has been visited.
-        marked = named.withColumn("_new", F.lit(True)).unionByName(
-            visited.select(*keys, F.lit(False).alias("_new"))
-        )
-        frontier = marked.groupBy(*keys).agg(F.bool_and("_new").alias("_new")).where("_new")
-        level = checkpoint(visit(frontier.select(*keys)).withColumn("depth", F.lit(depth)))
-        visited = visited.unionByName(level)
-        if depth % _LEVELS_PER_PLAN == 0:
-            visited = checkpoint(visited.hint("rebalance"))
-
-
-def follow_links(starts: DataFrame, links: DataFrame) -> DataFrame:
+    spark, keys, named, visited = seeds.sparkSession, seeds.columns, seeds, None
+    with Buckets(spark, "_visited") as buckets:
+        for depth in count():
+            frontier = named.withColumn("_visited", row_digest(*keys)).dropDuplicates(["_visited"])
+            if visited is not None:
+                frontier = frontier.join(visited, "_visited", "anti")
+            level = visit(frontier.select(*keys)).withColumns({"_visited": row_digest(*keys), "depth": F.lit(depth)})
+            visited = buckets.add(level, partition_by="depth")
+            named = onward(visited.where(F.col("depth") == depth), depth).select(*keys)
+            if named.isEmpty():
+                return spark.read.schema(visited.schema).parquet(buckets.path).drop("_visited")
+
+
+def follow_links(starts: DataFrame, links: DataFrame, each_node_once: bool = False) -> DataFrame:
     """List the path from each ``node`` of ``starts``, until it ends or meets itself.
 
     ``links`` gives each ``node`` at most one ``next``. Returns ``start``, ``node`` and ``hop``, which
     counts from 0. Every pass doubles the distance that a link spans, so a path of n nodes takes
-    about log2(n) passes and is never held by one task.
+    about log2(n) passes and is never held by one task. With ``each_node_once``, paths that merge go on
+    only under the smallest start.
     """
     paths = starts.select(F.col("node").alias("start"), "node", F.lit(0).cast("long").alias("hop"))
     span = 1
@@ -55,8 +51,9 @@ def follow_links(starts: DataFrame, links: DataFrame) -> DataFrame:
         ahead = skew_join(paths, links, "node").select(
             "start", F.col("next").alias("node"), (F.col("hop") + span).alias("hop")
         )
-        first_visits = paths.unionByName(ahead).groupBy("start", "node")
-        paths = checkpoint(first_visits.agg(F.min("hop").alias("hop")))
+        visits = paths.unionByName(ahead).groupBy("node" if each_node_once else ["start", "node"])
+        first_visits = visits.agg(F.min(F.struct("start", "hop")).alias("first"))
+        paths = checkpoint(first_visits.select("first.start", "node", "first.hop"))
         span *= 2
         if paths.where(F.col("hop") == span - 1).isEmpty():
             return paths

@@ -77,34 +77,15 @@ def checked_records(
     ``no_data_array``. A record is ``not_object``, or fails the first of ``checks`` that isn't true.
     """
     schema = as_type(schema)
-    loose = loose_type(schema)
-    page_reason = (
-        F.when(F.isnotnull("_records"), None)
-        .when(F.coalesce(column, F.lit("")) == "", "empty_body")
-        .when(F.isnull("_document"), "not_json")
-        .otherwise("no_data_array")
-    )
-    places = f"posexplode(coalesce(_records, array(CAST(NULL AS {loose})))) AS (position, _record)"
-    typed = (
-        pages.withColumn("_document", parse_json(column))
-        .withColumn("_records", json_at("_document", path, f"array<{loose}>"))
-        .withColumn("_reason", page_reason)
-        .withColumnRenamed(column, "_page")
-        .selectExpr("*", places)
-        .select("*", *loose_fields("_record", schema))
-    )
+    opened = _opened(pages, path, column, loose_type(schema))
+    return _with_reasons(opened.select("*", *loose_fields("_record", schema)), checks, path)
 
-    whole_page = F.isnotnull("_reason")
-    reason = F.when(whole_page, F.col("_reason")).when(F.isnull("_record"), "not_object")
-    for check in checks:
-        reason = reason.when(~check.condition.eqNullSafe(True), check.reason)
-    record_text = F.when(F.isnotnull("reason"), element_text("_document", path, "position"))
-    rejected = {
-        "position": F.when(whole_page, -1).otherwise(F.col("position")),
-        "content": F.when(whole_page, F.col("_page")).otherwise(record_text),
-    }
-    checked = typed.withColumn("reason", reason).withColumns(rejected)
-    return checked.drop("_document", "_records", "_reason", "_page", "_record")
+
+def checked_objects(pages: DataFrame, path: str = "$.data", column: str = "value") -> DataFrame:
+    """Like ``checked_records``, without a schema: each object is one variant, ``record``."""
+    record = F.when(F.try_variant_get("_record", "$", "map<string,boolean>").isNotNull(), F.col("_record"))
+    opened = _opened(pages, path, column, "variant").withColumns({"record": record, "_record": record})
+    return _with_reasons(opened, (), path)
 
 
 def flatten_records(pages: DataFrame, path: str = "$.data", column: str = "value") -> DataFrame:
@@ -211,6 +192,38 @@ def csv_lines(files: DataFrame, schema: Schema, column: str = "value") -> DataFr
     return rows.select(*others, "line_no", "line", fits, *fields)
 
 
+def _opened(pages: DataFrame, path: str, column: str, loose: str) -> DataFrame:
+    """Give a row per ``_record``, or for an unreadable page one row with the ``_reason``."""
+    page_reason = (
+        F.when(F.isnotnull("_records"), None)
+        .when(F.coalesce(column, F.lit("")) == "", "empty_body")
+        .when(F.isnull("_document"), "not_json")
+        .otherwise("no_data_array")
+    )
+    places = f"posexplode(coalesce(_records, array(CAST(NULL AS {loose})))) AS (position, _record)"
+    return (
+        pages.withColumn("_document", parse_json(column))
+        .withColumn("_records", json_at("_document", path, f"array<{loose}>"))
+        .withColumn("_reason", page_reason)
+        .withColumnRenamed(column, "_page")
+        .selectExpr("*", places)
+    )
+
+
+def _with_reasons(typed: DataFrame, checks: Sequence[Check], path: str) -> DataFrame:
+    whole_page = F.isnotnull("_reason")
+    reason = F.when(whole_page, F.col("_reason")).when(F.isnull("_record"), "not_object")
+    for check in checks:
+        reason = reason.when(~check.condition.eqNullSafe(True), check.reason)
+    record_text = F.when(F.isnotnull("reason"), element_text("_document", path, "position"))
+    rejected = {
+        "position": F.when(whole_page, -1).otherwise(F.col("position")),
+        "content": F.when(whole_page, F.col("_page")).otherwise(record_text),
+    }
+    checked = typed.withColumn("reason", reason).withColumns(rejected)
+    return checked.drop("_document", "_records", "_reason", "_page", "_record")
+
+
 def _elements(pages: DataFrame, path: str, column: str, element_type: str) -> DataFrame:
     """Replace each page by the ``position`` and ``_record`` of its array's elements."""
     elements = F.posexplode(json_at("_document", path, f"array<{element_type}>"))

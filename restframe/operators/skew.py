@@ -9,11 +9,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from restframe.functions.text import ColumnOrName, as_column
-from restframe.storage import checkpoint
+from restframe.storage import checkpoint, stage
 
 SLICE = "_slice"
 
-_STRETCH = 64
+# The lengths into which a range is cut, level by level, so that no array has over 4,096 elements.
+_STRETCHES = (2**54, 2**42, 2**30, 2**18, 2**6, 1)
+_MOST_BROADCAST_KEYS = 4_000_000
 
 
 def skew_join(
@@ -31,6 +33,24 @@ def skew_join(
     return left.withColumn("_key", key).join(keyed, "_key", how).drop("_key")
 
 
+def narrow_to(rows: DataFrame, keys: Sequence[ColumnOrName], wanted: DataFrame, size: int | None = None) -> DataFrame:
+    """Drop the rows whose ``keys`` are no row of ``wanted`` at their scan, ahead of the join that needs them.
+
+    This is a semi-join with broadcast hashes, made only if ``wanted``, which has ``size`` rows or is counted
+    here, is small enough. Otherwise all rows go on to that join, and to Spark's own runtime filter.
+    """
+    if (wanted.count() if size is None else size) > _MOST_BROADCAST_KEYS:
+        return rows
+    hashes = F.broadcast(wanted.select(F.xxhash64("*").alias("_wanted")))
+    return rows.join(hashes, F.xxhash64(*keys) == F.col("_wanted"), "semi")
+
+
+def drop_copies(rows: DataFrame, key: str) -> DataFrame:
+    """Keep one row per ``key``, where few keys are repeated: only the rows of those are shuffled."""
+    repeated = stage(rows.groupBy(key).count().where("count > 1").select(key))
+    return skew_join(rows, repeated, key, "anti").union(skew_join(rows, repeated, key, "semi").dropDuplicates([key]))
+
+
 def greatest_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], *aggregates: Column
 ) -> DataFrame:
@@ -122,11 +142,14 @@ def explode_range(
 
     Ranges are cut into stretches that are dealt out to the tasks, so a long one is shared.
     """
-    starts = F.expr(f"explode(sequence({first}L, `{last}`, {_STRETCH}))")
-    numbers = F.expr(f"explode(sequence(`{name}`, least(`{name}` + {_STRETCH - 1}, `{last}`)))")
-    stretches = rows.where(F.col(last) >= first).withColumn(name, starts)
-    partitions = partitions or rows.sparkSession.sparkContext.defaultParallelism
-    return stretches.repartition(partitions).withColumn(name, numbers)
+    rows = rows.where(F.col(last) >= first).withColumn(name, F.lit(first).cast("long"))
+    end = f"`{last}`"
+    for stretch in _STRETCHES:
+        if stretch == 1:
+            rows = rows.repartition(partitions or rows.sparkSession.sparkContext.defaultParallelism)
+        rows = rows.withColumn(name, F.expr(f"explode(sequence(`{name}`, {end}, {stretch}L))"))
+        end = f"`{name}` + least(`{last}` - `{name}`, {stretch - 1}L)"
+    return rows
 
 
 def on_all_cores(rows: DataFrame) -> DataFrame:

@@ -18,11 +18,10 @@ from restframe.functions.json import array_length, json_value, parse_json
 from restframe.operators.changes import Entity
 from restframe.operators.records import is_readable
 from restframe.operators.requests import with_cursor
-from restframe.operators.sieve import sift
-from restframe.operators.skew import explode_range, greatest_per_key, skew_join
+from restframe.operators.skew import explode_range, greatest_per_key, narrow_to, skew_join
 from restframe.protocol.settings import Policy
 from restframe.sources.api import Api, Keep
-from restframe.storage import stage
+from restframe.storage import checkpoint, save_partitions, stage
 from restframe.table import Table
 
 SNAPSHOT = ["chain_id", "run_date"]
@@ -40,8 +39,8 @@ class Envelope:
     page_param: str = "page"
 
 
-def compact(landed: DataFrame, table: Table, envelope: Envelope = Envelope()) -> DataFrame:
-    """Write the kept copy of each page in folders by date, and return the table's content.
+def compact(landed: DataFrame, path: str, envelope: Envelope = Envelope()) -> DataFrame:
+    """Write the kept copy of each page in folders by date under ``path``, and return all that is there.
 
     Only the dates present in ``landed`` are replaced. ``n_fetches`` counts the distinct copies.
     """
@@ -50,8 +49,7 @@ def compact(landed: DataFrame, table: Table, envelope: Envelope = Envelope()) ->
     # Counted apart, since a distinct count beside the texts would shuffle those twice.
     fetches = landed.groupBy(*PAGE).agg(F.count_distinct("landing_id").alias("n_fetches"))
     columns = [*PAGE, "landing_id", "fetched_at", "readable", "n_fetches", "value"]
-    table.replace_partitions(kept.join(fetches, PAGE), "run_date")
-    return table.read().select(*columns)
+    return save_partitions(kept.join(fetches, PAGE), path, "run_date").select(*columns)
 
 
 def completeness(landed: DataFrame, entity: Entity, envelope: Envelope = Envelope()) -> DataFrame:
@@ -126,13 +124,24 @@ def diff(
     ).where("change != 'changed' OR size(changed_fields) > 0")
 
 
+def high_water_marks(landed: DataFrame, entity: Entity, envelope: Envelope = Envelope()) -> DataFrame:
+    """Give each listing the latest version in any of its complete snapshots as its ``mark``."""
+    pages = _kept_pages(landed, envelope, entity.only().schema)
+    valid = F.filter("records", lambda record: entity.is_valid(record))
+    snapshots = pages.groupBy(*SNAPSHOT).agg(
+        (F.count_if("expected") == F.max("expected_pages")).alias("complete"),
+        F.max(F.array_max(valid[entity.version])).alias("mark"),
+    )
+    return snapshots.where("complete").groupBy("chain_id").agg(F.max("mark").alias("mark"))
+
+
 def gaps(landed: DataFrame, envelope: Envelope = Envelope()) -> DataFrame:
     """List the missing or unreadable pages of each listing's latest snapshot.
 
     A snapshot that announces no page count lacks its first page.
     """
-    latest = landed.groupBy("chain_id").agg(F.max("run_date").alias("run_date"))
-    candidates = _kept_pages(sift(landed, SNAPSHOT, latest), envelope)
+    latest = checkpoint(landed.groupBy("chain_id").agg(F.max("run_date").alias("run_date")))
+    candidates = _kept_pages(narrow_to(landed, SNAPSHOT, latest), envelope)
     pages = skew_join(candidates, latest, SNAPSHOT, "semi")
     last = F.coalesce(F.max("expected_pages") - 1, F.lit(0)).alias("last")
     wanted = explode_range(pages.groupBy(*SNAPSHOT).agg(last), "page_index", 0, "last")

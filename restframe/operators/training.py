@@ -11,10 +11,9 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from restframe.functions import png
@@ -23,8 +22,11 @@ from restframe.functions.detectors import Box, regions
 from restframe.operators.images import CORNERS, sound_boxes
 from restframe.operators.skew import skew_join
 from restframe.storage import checkpoint
+from restframe.table import Table
 
 _LEVELS = 16
+_BOXES_PER_CALL = 1000
+_PATCHES = "array<struct<label:string, colours:array<struct<cell:int, pixels:bigint>>>>"
 _LEAST_SHARE = 0.5
 # Added to each variance, so that a label seen in a single colour still covers similar ones.
 _SMOOTHING = 0.5
@@ -52,7 +54,7 @@ class ColourModel:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> ColourModel:
         """Read what ``train_detector`` saved: one row per class, so at most one per colour cell."""
-        rows = {row.label: row for row in spark.read.parquet(path).collect()}
+        rows = {row.label: row for row in Table(spark, path).read().collect()}
         labels = [None, *sorted(label for label in rows if label is not None)]
         colours = np.indices([_LEVELS] * 3).reshape(3, -1).T
         densities = np.full((len(labels), len(colours)), np.finfo(float).tiny)
@@ -66,13 +68,15 @@ class ColourModel:
 
 
 def train_detector(images: DataFrame, boxes: DataFrame, key: str, path: str) -> None:
-    """Learn a ``ColourModel`` from the decodable ``images`` and their boxes, and save it."""
+    """Learn a ``ColourModel`` from the decodable ``images`` and their boxes, and save it over any earlier one."""
     images = images.select(key, "content")
     drawn = sound_boxes(boxes).select(key, "label", *CORNERS).distinct()
-    # A row without a label stands for the whole image.
-    patches = skew_join(images, drawn.unionByName(images.select(key), allowMissingColumns=True), key)
-    colours = map_values(_histogram, "array<struct<cell:int, pixels:bigint>>", "content", *CORNERS)
-    counted = checkpoint(patches.select("label", colours.alias("colours")))
+    call = F.floor(F.row_number().over(Window.partitionBy(key).orderBy("label", *CORNERS)) / _BOXES_PER_CALL)
+    calls = drawn.withColumn("call", call).groupBy(key, "call")
+    listed = calls.agg(F.collect_list(F.struct("label", *CORNERS)).alias("boxes"))
+    patches = map_values(_count_colours, _PATCHES, "content", "boxes", F.coalesce("call", F.lit(0)) == 0)
+    looked_at = skew_join(images, listed, key, "left").select(patches.alias("patches"))
+    counted = checkpoint(looked_at.select(F.inline("patches")))
 
     examples = (
         counted.select("label", F.inline("colours"))
@@ -98,7 +102,7 @@ def train_detector(images: DataFrame, boxes: DataFrame, key: str, path: str) ->
 
     area = F.expr("aggregate(colours.pixels, 0L, (total, pixels) -> total + pixels)")
     small = (F.percentile_approx(area, _SMALL_BOX_QUANTILE) / 2).alias("min_area")
-    classes.join(counted.groupBy("label").agg(small), "label", "left").write.parquet(path)
+    Table(images.sparkSession, path).replace(classes.join(counted.groupBy("label").agg(small), "label", "left"))
 
 
 def _cells(pixels: np.ndarray) -> np.ndarray:
@@ -106,18 +110,20 @@ def _cells(pixels: np.ndarray) -> np.ndarray:
     return (red * _LEVELS + green) * _LEVELS + blue
 
 
-@lru_cache(maxsize=1)
-def _decode_cells(content: bytes) -> np.ndarray | None:
-    """Decode an image once for all its boxes, which the join puts side by side."""
+def _count_colours(content: bytes, boxes: list[dict] | None, with_whole: bool) -> list[tuple] | None:
+    """Decode an image once for all its boxes. A patch without a label stands for the whole image."""
     samples = png.decode(content)
-    return None if samples is None else _cells(png.to_rgb(samples))
+    if samples is None:
+        return None
+    image = _cells(png.to_rgb(samples))
+    patches = [(None, _histogram(image))] if with_whole else []
+    for box in boxes or ():
+        x0, y0, x1, y1 = (max(box[corner], 0) for corner in CORNERS)
+        patches.append((box["label"], _histogram(image[y0:y1, x0:x1])))
+    return patches
 
 
-def _histogram(content: bytes, *corners: int | None) -> list[tuple[int, int]] | None:
-    image = _decode_cells(content)
-    if image is None:
-        return None
-    x0, y0, x1, y1 = (None if corner is None else max(corner, 0) for corner in corners)
-    counts = np.bincount(image[y0:y1, x0:x1].ravel())
+def _histogram(patch: np.ndarray) -> list[tuple[int, int]]:
+    counts = np.bincount(patch.ravel())
     cells = np.flatnonzero(counts)
     return list(zip(cells.tolist(), counts[cells].tolist()))

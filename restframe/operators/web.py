@@ -5,7 +5,8 @@ Every operator takes a table with an ``html`` column; those about links also nee
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +23,14 @@ from restframe.storage import checkpoint
 _REL_NEXT = r"(?i)(\A|[\t\n\f\r ])next([\t\n\f\r ]|\z)"
 
 
+class Cell(NamedTuple):
+    """Where a scraped column comes from: the ``text`` or ``link`` of the cell under ``heading``."""
+
+    heading: str
+    read: Callable[[Column], Column] = lambda text: F.nullif(text, F.lit(""))
+    part: str = "text"
+
+
 def select_elements(pages: DataFrame, tags: Collection[str], inside: str | None = None) -> DataFrame:
     """Replace each page by its chosen elements: ``position``, ``tag``, ``attrs`` and ``text``."""
     return _explode(pages, html.elements("html", tags, inside), "position")
@@ -32,6 +41,20 @@ def table_cells(pages: DataFrame) -> DataFrame:
     return _explode(pages, html.table_cells("html"))
 
 
+def scrape_rows(pages: DataFrame, columns: Mapping[str, Cell], key: str) -> DataFrame:
+    """Replace each page by the table rows that have the cell of ``key``, read into typed ``columns``.
+
+    Adds ``table_index``, ``row_index`` and a ``reason``: ``missing_cell`` if the row lacks another of the
+    cells, else ``empty_key``, else null. The order of a table's columns doesn't matter.
+    """
+    headings = list(dict.fromkeys(cell.heading for cell in columns.values()))
+    rows = _explode(pages, html.headed_rows("html", "url", headings))
+    found = {name: F.col("cells")[headings.index(cell.heading)] for name, cell in columns.items()}
+    typed = {name: cell.read(found[name][cell.part]) for name, cell in columns.items()}
+    reason = F.when(F.exists("cells", lambda cell: cell.isNull()), "missing_cell").when(F.isnull(key), "empty_key")
+    return rows.where(found[key].isNotNull()).withColumns(typed).withColumn("reason", reason).drop("cells")
+
+
 def embedded_json(
     pages: DataFrame, schema: T.StructType | str, media_type: str = "application/ld+json"
 ) -> DataFrame:

@@ -2,4 +2,5 @@
 
 Each job is a function of a session and a folder of Parquet tables; ``tables`` describes those.
 Jobs that write put their tables in a new folder under ``spark.checkpoint.dir``, or in ``out``.
+Jobs that send requests are answered by the recording in that folder, or by ``api``, such as a ``LiveApi``.
 """

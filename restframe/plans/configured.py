@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from restframe.operators.configs import audit_requests, parse_configs, report_outcomes, run_scans
+from restframe.operators.configs import audit_requests, check_routes, parse_configs, report_outcomes, run_scans
 from restframe.operators.ingestion import ingest, screen_configs
 from restframe.plans.catalogue import STORED_FIELDS, TITLE
-from restframe.plans.tables import load_spread, recorded_api
+from restframe.plans.tables import api_or_recording, load_spread
 from restframe.protocol.config import ADVANCES
-from restframe.storage import checkpoint, output_path
+from restframe.protocol.settings import Connection
+from restframe.sources.api import Api
+from restframe.sources.live import LiveApi
+from restframe.storage import output_path, stage
 from restframe.table import Table
 
 _PROXY = "substr(connection.proxy, length('http://') + 1)"
@@ -36,51 +39,52 @@ def validate_configs(spark: SparkSession, data_dir: str, out: str | None = None)
     return scans.selectExpr("scan_id", "problem", *in_force)
 
 
-def configured_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def configured_pages(spark: SparkSession, data_dir: str, api: Api | None = None) -> DataFrame:
     """Run every usable configuration, and return one row per successful response."""
-    log = run_scans(recorded_api(spark, data_dir), _scans(spark, data_dir), "scan_id")
+    log = run_scans(api_or_recording(spark, data_dir, api), _scans(spark, data_dir), "scan_id")
     return log.where("outcome = 'page'").select("scan_id", "page_index", "value")
 
 
-def request_audit(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def request_audit(spark: SparkSession, data_dir: str, out: str | None = None, api: Api | None = None) -> DataFrame:
     """Write a log of every request that the scans send, without the values that may be secret."""
     log = Table(spark, out or output_path(spark, "request-audit"))
-    log.replace(audit_requests(recorded_api(spark, data_dir), _scans(spark, data_dir), "scan_id"))
+    log.replace(audit_requests(api_or_recording(spark, data_dir, api), _scans(spark, data_dir), "scan_id"))
     return log.read()
 
 
-def paced_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
+def paced_attempts(spark: SparkSession, data_dir: str, api: Api | None = None) -> DataFrame:
     """Tell when each attempt of each scan may start, and how long the scan pauses after it."""
-    log = run_scans(recorded_api(spark, data_dir), _scans(spark, data_dir), "scan_id", keep=())
+    log = run_scans(api_or_recording(spark, data_dir, api), _scans(spark, data_dir), "scan_id", keep=())
     return log.select("scan_id", F.col("attempt_no").cast("int"), "outcome", "start_ms", "pause_ms")
 
 
-def scan_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_outcomes(spark: SparkSession, data_dir: str, api: Api | None = None) -> DataFrame:
     """Report how every configured scan ended, and what it cost and brought."""
-    scans = checkpoint(_scans(spark, data_dir))
-    return report_outcomes(recorded_api(spark, data_dir), scans, "scan_id")
+    return report_outcomes(api_or_recording(spark, data_dir, api), _scans(spark, data_dir), "scan_id")
 
 
-def scans_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
+def scans_by_route(spark: SparkSession, data_dir: str, api: Api | None = None) -> DataFrame:
     """Run each scan over its own proxy and TLS settings, and report those beside its result.
 
-    This shows which scans skip certificate checks, and whether failures share a route. A recording
-    answers the same on any route; a ``LiveApi`` connects as each row says.
+    This shows which scans skip certificate checks, and whether failures share a route. A scan whose
+    route the client cannot use, such as one with a Java key store, has a ``route_problem`` and isn't run.
     """
-    log = run_scans(recorded_api(spark, data_dir), _scans(spark, data_dir), "scan_id", keep=())
+    defaults = api.connection if isinstance(api, LiveApi) else Connection()
+    scans = check_routes(_scans(spark, data_dir), defaults).where("problem IS NULL")
     tls = ("verify_tls", "ca_bundle", "client_cert", "tls_versions", "ciphers")
-    route = [F.expr(_PROXY).alias("proxy"), *(F.col("connection")[name].alias(name) for name in tls)]
-    return log.groupBy("scan_id", *route).agg(
-        F.count("*").alias("attempts"),
-        F.count_if(F.col("outcome") == "page").alias("pages"),
-        F.max("end").alias("outcome"),
-    )
+    route = [f"{_PROXY} AS proxy", *(f"connection.{name}" for name in tls), "route_problem"]
+    routes = stage(scans.selectExpr("scan_id", *route))
+    usable = _scans(spark, data_dir).join(routes.where("route_problem IS NOT NULL"), "scan_id", "anti")
+    ends = run_scans(api_or_recording(spark, data_dir, api), usable, "scan_id", keep=()).where("end IS NOT NULL")
+    pages = "page_index + int(outcome = 'page') AS pages"
+    results = ends.selectExpr("scan_id", "attempt_no AS attempts", pages, "end AS outcome")
+    return routes.join(results, "scan_id", "left").fillna({"attempts": 0, "pages": 0, "outcome": "unusable_route"})
 
 
-def ingest_titles(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def ingest_titles(spark: SparkSession, data_dir: str, out: str | None = None, api: Api | None = None) -> DataFrame:
     """Scan every API, land the raw pages, validate them and write one current row per title."""
     titles = ingest(
-        recorded_api(spark, data_dir),
+        api_or_recording(spark, data_dir, api),
         load_spread(spark, data_dir, "scan_configs"),
         "scan_id",
         TITLE.only(*STORED_FIELDS, "deleted"),
@@ -90,5 +94,14 @@ def ingest_titles(spark: SparkSession, data_dir: str, out: str | None = None) ->
     return titles.select("code", *STORED_FIELDS, "updated_at", deleted, "scan_id", "n_seen")
 
 
+def ingest_live(spark: SparkSession, data_dir: str, out: str | None = None, api: Api | None = None) -> DataFrame:
+    """Ingest the titles over the network, and report how each scan ended or why it couldn't start."""
+    out = out or output_path(spark, "live-ingestion")
+    ingest_titles(spark, data_dir, out, api or LiveApi(concurrency=16))
+    rejected, ran = (Table(spark, f"{out}/{name}").read() for name in ("rejected_configs", "scans"))
+    report = ran.unionByName(rejected, allowMissingColumns=True)
+    return report.fillna({"outcome": "unusable", "attempts": 0, "pages": 0})
+
+
 def _scans(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_configs(load_spread(spark, data_dir, "scan_configs"))

@@ -14,8 +14,8 @@ from restframe.operators.requests import split_url
 from restframe.operators.skew import skew_join
 from restframe.operators.training import ColourModel, train_detector
 from restframe.operators.web import shown_images
-from restframe.plans.tables import load, load_spread, recorded_api
-from restframe.sources.api import PERSISTENT, Keep
+from restframe.plans.tables import api_or_recording, load, load_spread
+from restframe.sources.api import PERSISTENT, Api, Keep
 from restframe.storage import checkpoint, output_path
 from restframe.table import Table
 
@@ -61,10 +61,10 @@ def learned_detections(spark: SparkSession, data_dir: str, out: str | None = Non
     return images.detect_objects(files.where(~training).select("image_id", "content"), lambda: model)
 
 
-def objects_on_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def objects_on_pages(spark: SparkSession, data_dir: str, api: Api | None = None) -> DataFrame:
     """Find the images that the web pages show, download each once and count its objects."""
     shown = checkpoint(shown_images(load_spread(spark, data_dir, "site_pages")))
-    lookup = Lookup(recorded_api(spark, data_dir), ["image_url"], split_url("image_url"), PERSISTENT)
+    lookup = Lookup(api_or_recording(spark, data_dir, api), ["image_url"], split_url("image_url"), PERSISTENT)
     keep = Keep({"boxes": images.find_boxes("body", _by_colour, MIN_SCORE)}, reading=["body"])
     return lookup.fetch(shown, keep).selectExpr(
         "image_url",

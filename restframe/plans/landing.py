@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from restframe.functions.json import json_token
 from restframe.operators import snapshots
 from restframe.operators.changes import array_children, distinct_growth, history, upsert
+from restframe.operators.inference import infer_and_load
 from restframe.operators.ingestion import screen_records
 from restframe.operators.records import field_drift, flatten_records, records
+from restframe.operators.skew import drop_copies
 from restframe.plans.catalogue import STORED_FIELDS, TITLE
-from restframe.plans.tables import load, load_spread, recorded_api, start_requests
-from restframe.sources.api import PERSISTENT
+from restframe.plans.tables import api_or_recording, load, load_spread, spread, start_requests
+from restframe.sources.api import PERSISTENT, Api
 from restframe.storage import output_path, stage
 from restframe.table import Table
 
@@ -48,6 +50,14 @@ def record_leaves(spark: SparkSession, data_dir: str) -> DataFrame:
     return flatten_records(_distinct_pages(spark, data_dir, "landing_id"))
 
 
+def inferred_table(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Load all records under a schema inferred from them, rescuing mistyped values; return that schema."""
+    out = out or output_path(spark, "inferred")
+    for name, rows in infer_and_load(_distinct_pages(spark, data_dir, "landing_id"))._asdict().items():
+        Table(spark, f"{out}/{name}").replace(rows)
+    return Table(spark, f"{out}/schema").read()
+
+
 def rejected_records(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Write the valid titles to one table and all else to a quarantine; list the latter's reasons."""
     out = out or output_path(spark, "screened-titles")
@@ -133,24 +143,24 @@ def snapshot_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def backfill_pages(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def backfill_pages(spark: SparkSession, data_dir: str, out: str | None = None, api: Api | None = None) -> DataFrame:
     """Repair a copy of the landed pages by fetching only what each latest read lacks."""
     landing = Table(spark, out or output_path(spark, "landing"))
     landing.replace(load(spark, data_dir, "landed_pages"), label="initial")
-    api, requests = recorded_api(spark, data_dir), start_requests(spark, data_dir)
+    api, requests = api_or_recording(spark, data_dir, api), start_requests(spark, data_dir)
     repairs = snapshots.backfill(api, landing, requests, PERSISTENT)
     return repairs.select("chain_id", "page_index", "run_date", "outcome", "value")
 
 
 def compact_landing(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Rewrite the landing zone with one copy of each page, in folders by date."""
-    compacted = Table(spark, out or output_path(spark, "compacted"))
-    return snapshots.compact(load(spark, data_dir, "landed_pages"), compacted)
+    return snapshots.compact(load(spark, data_dir, "landed_pages"), out or output_path(spark, "compacted"))
 
 
 def _distinct_pages(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """Return each landed page once, for jobs to which a repeated row would add something."""
-    return load(spark, data_dir, "landed_pages").dropDuplicates(["landing_id"]).select(*columns, "value")
+    pages = drop_copies(load(spark, data_dir, "landed_pages"), "landing_id").select(*columns, "value")
+    return spread(pages, f"{data_dir}/landed_pages.parquet")
 
 
 def _titles(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:

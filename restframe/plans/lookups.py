@@ -9,8 +9,8 @@ from restframe.functions.text import to_time
 from restframe.operators.lookups import Lookup
 from restframe.operators.requests import split_url
 from restframe.plans.catalogue import BY_PAGE_NUMBER, TITLE
-from restframe.plans.tables import load, recorded_api, start_requests
-from restframe.sources.api import PERSISTENT, Keep
+from restframe.plans.tables import api_or_recording, load, start_requests
+from restframe.sources.api import PERSISTENT, Api, Keep
 from restframe.sources.recorded import RecordedApi
 from restframe.storage import checkpoint
 
@@ -19,18 +19,17 @@ FRESH_FROM = "2025-02-15T00:00:00Z"
 _DETAILS = "v2/titles/"
 
 
-def title_lookup(spark: SparkSession, data_dir: str) -> Lookup:
+def title_lookup(spark: SparkSession, data_dir: str, api: Api | None = None) -> Lookup:
     """Return the lookup of a title's ``code`` at a base ``url``."""
-    details = load(spark, data_dir, "responses").where(F.col("url").contains(_DETAILS))
-    request = {"endpoint": F.concat(F.lit(_DETAILS), "code")}
-    return Lookup(RecordedApi(details), ["url", "code"], request, PERSISTENT)
+    api = api or RecordedApi(load(spark, data_dir, "responses").where(F.col("url").contains(_DETAILS)))
+    return Lookup(api, ["url", "code"], {"endpoint": F.concat(F.lit(_DETAILS), "code")}, PERSISTENT)
 
 
-def enriched_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
+def enriched_watchlist(spark: SparkSession, data_dir: str, api: Api | None = None) -> DataFrame:
     """Add its title's details to every watchlist entry, asking once per distinct title."""
     fields = ("name", "kind", "score", "episodes")
     entries = load(spark, data_dir, "watchlist").drop("added_at").distinct()
-    enriched = title_lookup(spark, data_dir).enrich(entries, _detail(*fields))
+    enriched = title_lookup(spark, data_dir, api).enrich(entries, _detail(*fields))
     outcome = (
         F.when(F.isnull("outcome"), "no_key")
         .when(F.col("outcome") != "page", "unanswered")
@@ -41,10 +40,12 @@ def enriched_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
     return enriched.select("entry_id", "user_ref", "code", outcome.alias("outcome"), *details)
 
 
-def cached_titles(spark: SparkSession, data_dir: str, fresh_from: str = FRESH_FROM) -> DataFrame:
+def cached_titles(
+    spark: SparkSession, data_dir: str, fresh_from: str = FRESH_FROM, api: Api | None = None
+) -> DataFrame:
     """Answer the watchlist's titles from the stored table, and call the API only for stale ones."""
     title = TITLE.only("name", "score", "members")
-    return title_lookup(spark, data_dir).cached(
+    return title_lookup(spark, data_dir, api).cached(
         load(spark, data_dir, "watchlist"),
         load(spark, data_dir, "title_store").select(*title.schema.names),
         title,
@@ -52,9 +53,9 @@ def cached_titles(spark: SparkSession, data_dir: str, fresh_from: str = FRESH_FR
     )
 
 
-def listed_details(spark: SparkSession, data_dir: str) -> DataFrame:
+def listed_details(spark: SparkSession, data_dir: str, api: Api | None = None) -> DataFrame:
     """Page through the numbered listings, then fetch each detail page that they name, once."""
-    api, listings = recorded_api(spark, data_dir), start_requests(spark, data_dir, "numbered")
+    api, listings = api_or_recording(spark, data_dir, api), start_requests(spark, data_dir, "numbered")
     pages = api.paginate(listings, BY_PAGE_NUMBER, PERSISTENT).select("chain_id", "value")
     titles = TITLE.only("href").valid_records(pages).where("href != ''")
     named = checkpoint(titles.groupBy("href").agg(F.count_distinct("chain_id").alias("n_listings")))
@@ -70,9 +71,9 @@ def listed_details(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def related_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+def related_titles(spark: SparkSession, data_dir: str, api: Api | None = None) -> DataFrame:
     """Crawl from the watchlist's titles along their related ones, until nothing new is found."""
-    reached = title_lookup(spark, data_dir).crawl(
+    reached = title_lookup(spark, data_dir, api).crawl(
         load(spark, data_dir, "watchlist"), _detail("name", "related"), "detail.related", into="code"
     )
     return reached.selectExpr("url", "code", "depth", "detail IS NOT NULL AS found", "detail.name")

@@ -18,50 +18,52 @@ from restframe.operators.chains import (
     sign_in,
     spend_budget,
 )
+from restframe.operators.snapshots import high_water_marks
+from restframe.operators.sync import Sync
 from restframe.plans import catalogue
-from restframe.plans.catalogue import BY_CURSOR, BY_PAGE_NUMBER
-from restframe.plans.tables import load, recorded_api, start_requests
+from restframe.plans.catalogue import BY_CURSOR, BY_PAGE_NUMBER, STORED_FIELDS, TITLE
+from restframe.plans.tables import api_or_recording, load, load_spread, start_requests
 from restframe.protocol.settings import Paging
 from restframe.protocol.tokens import MISSING
-from restframe.sources.api import PERSISTENT, AnyPaging, ExpressionPaging, Keep, PagingChoice
+from restframe.sources.api import PERSISTENT, AnyPaging, Api, ExpressionPaging, Keep, PagingChoice
 from restframe.storage import output_path
 from restframe.table import Table
 
 LAST_SYNC = "2025-03-01T00:00:00Z"
 
 
-def cursor_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def cursor_pages(spark: SparkSession, data_dir: str, api: Api | None = None) -> DataFrame:
     """Follow every opaque-cursor chain, and return its pages with their request metadata."""
-    pages = _pages(spark, data_dir, "cursor", BY_CURSOR).withColumnRenamed("tries", "attempts")
+    pages = _pages(spark, data_dir, api, "cursor", BY_CURSOR).withColumnRenamed("tries", "attempts")
     return pages.select("chain_id", "page_index", "cursor", "request_url", "status", "attempts", "value")
 
 
-def counted_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def counted_pages(spark: SparkSession, data_dir: str, api: Api | None = None) -> DataFrame:
     """Page by adding a step to the value sent: offsets upward, and page numbers downward."""
     rules = {"offset": catalogue.BY_OFFSET, "countdown": catalogue.BY_COUNTDOWN}
-    return _pages_by_style(spark, data_dir, rules).select("chain_id", "page_index", "cursor", "value")
+    return _pages_by_style(spark, data_dir, api, rules).select("chain_id", "page_index", "cursor", "value")
 
 
-def keyset_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def keyset_pages(spark: SparkSession, data_dir: str, api: Api | None = None) -> DataFrame:
     """Page by key: each request starts just after the last key received."""
-    pages = _pages(spark, data_dir, "keyset", catalogue.BY_LAST_KEY).fillna({"token": MISSING})
+    pages = _pages(spark, data_dir, api, "keyset", catalogue.BY_LAST_KEY).fillna({"token": MISSING})
     return pages.select("chain_id", "page_index", "cursor", "token", "value")
 
 
-def computed_cursor_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def computed_cursor_pages(spark: SparkSession, data_dir: str, api: Api | None = None) -> DataFrame:
     """Page with a cursor made from the value sent, and through scrolls that never change theirs."""
     rules = {"computed": catalogue.BY_GROWING_MARK, "scroll": catalogue.BY_SCROLL}
-    return _pages_by_style(spark, data_dir, rules).select("chain_id", "page_index", "cursor", "value")
+    return _pages_by_style(spark, data_dir, api, rules).select("chain_id", "page_index", "cursor", "value")
 
 
-def relocated_cursor_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def relocated_cursor_pages(spark: SparkSession, data_dir: str, api: Api | None = None) -> DataFrame:
     """Page through the APIs that take their cursor in a header, a form field or a cookie."""
     places = ("headers", "form", "cookies")
     rules = {f"cursor_{place}": replace(BY_CURSOR, cursor_in=place) for place in places}
     cursor_in = F.substring_index("style", "_", -1)
     given = F.coalesce(*(F.when(cursor_in == place, entry_names(place)) for place in places), F.array())
     added = F.when(F.isnotnull("cursor"), F.lit([BY_CURSOR.cursor_name])).otherwise(F.array())
-    return _pages_by_style(spark, data_dir, rules).select(
+    return _pages_by_style(spark, data_dir, api, rules).select(
         "chain_id",
         "page_index",
         cursor_in.alias("cursor_in"),
@@ -71,38 +73,40 @@ def relocated_cursor_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def linked_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def linked_pages(spark: SparkSession, data_dir: str, api: Api | None = None) -> DataFrame:
     """Follow next links: each page names the endpoint of the page after it."""
-    pages = _pages(spark, data_dir, "link", catalogue.BY_NEXT_LINK)
+    pages = _pages(spark, data_dir, api, "link", catalogue.BY_NEXT_LINK)
     return pages.select("chain_id", "page_index", "request_url", "value")
 
 
-def pages_since_sync(spark: SparkSession, data_dir: str, last_sync: str = LAST_SYNC) -> DataFrame:
+def pages_since_sync(
+    spark: SparkSession, data_dir: str, last_sync: str = LAST_SYNC, api: Api | None = None
+) -> DataFrame:
     """Read newest-first listings only as far as their records are no older than the last sync."""
     oldest = json_token("value", "$.data[-1].updated_at")
     recent = (to_time(oldest) >= to_time(F.lit(last_sync))).eqNullSafe(True)
     rule = ExpressionPaging.counting(recent, "params", "page")
     keep = Keep({"oldest": oldest, "passed": recent, "value": F.col("value")})
-    pages = _pages(spark, data_dir, "numbered", rule, keep=keep)
+    pages = _pages(spark, data_dir, api, "numbered", rule, keep=keep)
     return pages.selectExpr("chain_id", "page_index", "oldest AS token", "passed", "value")
 
 
-def compound_cursor_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def compound_cursor_pages(spark: SparkSession, data_dir: str, api: Api | None = None) -> DataFrame:
     """Page by expressions of one's own: here a cursor made of two fields of the last record."""
     fields = (json_token("value", f"$.data[-1].{name}") for name in ("updated_at", "code"))
     updated_at, code = (F.nullif(field, F.lit(MISSING)) for field in fields)
     more = json_token("value", "$.more") == "true"
     rule = ExpressionPaging(more, F.concat(updated_at, F.lit("|"), code), "params", "after")
-    return _pages(spark, data_dir, "compound", rule).select("chain_id", "page_index", "cursor", "value")
+    return _pages(spark, data_dir, api, "compound", rule).select("chain_id", "page_index", "cursor", "value")
 
 
 def retried_pages(
-    spark: SparkSession, data_dir: str, max_tries: int = 4, retry_wait_ms: int = 1000
+    spark: SparkSession, data_dir: str, max_tries: int = 4, retry_wait_ms: int = 1000, api: Api | None = None
 ) -> DataFrame:
     """Page with a bounded number of tries per request, and show what every page cost."""
     requests = start_requests(spark, data_dir, "numbered")
     policy = replace(PERSISTENT, max_tries=max_tries, retry_wait_ms=retry_wait_ms)
-    log = recorded_api(spark, data_dir).follow(requests, BY_PAGE_NUMBER, policy)
+    log = api_or_recording(spark, data_dir, api).follow(requests, BY_PAGE_NUMBER, policy)
     return log.where("failed_statuses IS NOT NULL").selectExpr(
         "chain_id",
         "page_index",
@@ -113,42 +117,52 @@ def retried_pages(
     )
 
 
-def budgeted_chains(spark: SparkSession, data_dir: str, max_requests: int = 5) -> DataFrame:
+def budgeted_chains(spark: SparkSession, data_dir: str, max_requests: int = 5, api: Api | None = None) -> DataFrame:
     """Scan under a request budget per chain, and report where each cut chain must go on."""
-    api, requests = recorded_api(spark, data_dir), start_requests(spark, data_dir, "cursor")
+    api, requests = api_or_recording(spark, data_dir, api), start_requests(spark, data_dir, "cursor")
     policy = replace(PERSISTENT, max_requests=max_requests)
     return spend_budget(api, requests, "chain_id", BY_CURSOR, policy)
 
 
-def page_ranges(spark: SparkSession, data_dir: str, partitions: int | None = None) -> DataFrame:
+def page_ranges(spark: SparkSession, data_dir: str, partitions: int | None = None, api: Api | None = None) -> DataFrame:
     """Read the numbered listings as independent pages, once their first pages give the counts."""
-    api, requests = recorded_api(spark, data_dir), start_requests(spark, data_dir, "numbered")
+    api, requests = api_or_recording(spark, data_dir, api), start_requests(spark, data_dir, "numbered")
     pages = fetch_page_ranges(api, requests, "$.pagination.total_pages", "page", PERSISTENT, partitions)
     return pages.select("chain_id", "page_no", "value")
 
 
-def signed_in_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def signed_in_pages(spark: SparkSession, data_dir: str, api: Api | None = None) -> DataFrame:
     """Sign in to each account, then page through its titles with the token that it was given."""
-    api, accounts = recorded_api(spark, data_dir), start_requests(spark, data_dir, "login")
+    api, accounts = api_or_recording(spark, data_dir, api), start_requests(spark, data_dir, "login")
     requests = sign_in(api, accounts, "$.access", "v2/titles", PERSISTENT)
     return api.paginate(requests, BY_CURSOR, PERSISTENT).select("chain_id", "page_index", "value")
 
 
-def resumed_pages(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def resumed_pages(spark: SparkSession, data_dir: str, out: str | None = None, api: Api | None = None) -> DataFrame:
     """Continue every stopped cursor chain from its latest save, and fetch only what it lacks."""
     out = out or output_path(spark, "resumed")
     pages, cursors = Table(spark, f"{out}/pages"), Table(spark, f"{out}/cursors")
     saves = load(spark, data_dir, "saved_cursors")
     cursors.replace(latest_cursors(saves, "chain_id", ["saved_at", "save_id"]), label="initial")
-    api, requests = recorded_api(spark, data_dir), start_requests(spark, data_dir, "cursor")
+    api, requests = api_or_recording(spark, data_dir, api), start_requests(spark, data_dir, "cursor")
     return resume_chains(api, requests, "chain_id", BY_CURSOR, pages, cursors, PERSISTENT)
 
 
-def _pages(spark: SparkSession, data_dir: str, style: str, rule: AnyPaging, **options) -> DataFrame:
+def synced_titles(spark: SparkSession, data_dir: str, out: str | None = None, api: Api | None = None) -> DataFrame:
+    """Read each numbered listing back to its own mark, merge the changes, and move the marks that are safe."""
+    api, title = api_or_recording(spark, data_dir, api), TITLE.only(*STORED_FIELDS, "deleted")
+    sync = Sync(api, title, "chain_id", out or output_path(spark, "sync"), PERSISTENT)
+    if not Table(spark, f"{sync.folder}/marks").exists():
+        marks = high_water_marks(load_spread(spark, data_dir, "landed_pages"), TITLE)
+        sync.start_from(load(spark, data_dir, "title_store"), marks)
+    return sync.run(start_requests(spark, data_dir, "numbered"))
+
+
+def _pages(spark: SparkSession, data_dir: str, api: Api | None, style: str, rule: AnyPaging, **options) -> DataFrame:
     requests = start_requests(spark, data_dir, style)
-    return recorded_api(spark, data_dir).paginate(requests, rule, PERSISTENT, **options)
+    return api_or_recording(spark, data_dir, api).paginate(requests, rule, PERSISTENT, **options)
 
 
-def _pages_by_style(spark: SparkSession, data_dir: str, rules: Mapping[str, Paging]) -> DataFrame:
+def _pages_by_style(spark: SparkSession, data_dir: str, api: Api | None, rules: Mapping[str, Paging]) -> DataFrame:
     requests = start_requests(spark, data_dir, *rules)
-    return recorded_api(spark, data_dir).paginate(requests, PagingChoice("style", rules), PERSISTENT)
+    return api_or_recording(spark, data_dir, api).paginate(requests, PagingChoice("style", rules), PERSISTENT)

@@ -6,14 +6,12 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from restframe.functions.http import request_url
 from restframe.operators.records import records
-from restframe.operators.sieve import sift
 from restframe.plans.catalogue import TITLE
 from restframe.plans.tables import load, start_requests
-from restframe.sources.options import option_texts
-from restframe.sources.playback import in_recording_order, index_recording
-from restframe.sources.rest import create_view, read_api, read_api_stream, register
+from restframe.sources.live import LiveApi
+from restframe.sources.options import connection_options
+from restframe.sources.rest import create_view, read_api, read_api_stream
 from restframe.storage import output_path
 from restframe.streaming.sinks import appending, run_until_idle
 
@@ -45,16 +43,16 @@ _OPAQUE_CURSOR = {
 }
 
 
-def main_catalogue_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def main_catalogue_pages(spark: SparkSession, data_dir: str, api: LiveApi | None = None) -> DataFrame:
     """Read the main catalogue as one row per page, with its settings in a configuration file."""
-    recording = _main_recording(spark, data_dir)
-    return read_api(spark, MAIN_CATALOGUE, configFile=_CONFIG_FILE, onError="drop", recording=recording)
+    source = _source(spark, data_dir, api)
+    return read_api(spark, MAIN_CATALOGUE, configFile=_CONFIG_FILE, onError="drop", **source)
 
 
-def titles_by_kind(spark: SparkSession, data_dir: str) -> DataFrame:
+def titles_by_kind(spark: SparkSession, data_dir: str, api: LiveApi | None = None) -> DataFrame:
     """Declare the main catalogue as a SQL view, and summarize all its records by kind."""
-    recording = _main_recording(spark, data_dir)
-    create_view(spark, "main_catalogue", MAIN_CATALOGUE, recording=recording, **_NUMBERED_TITLES)
+    source = _source(spark, data_dir, api)
+    create_view(spark, "main_catalogue", MAIN_CATALOGUE, **_NUMBERED_TITLES | source)
     return spark.sql(
         """
         SELECT kind,
@@ -69,48 +67,41 @@ def titles_by_kind(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def all_numbered_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def all_numbered_pages(spark: SparkSession, data_dir: str, api: LiveApi | None = None) -> DataFrame:
     """Read every numbered catalogue in one scan with one configuration, into a column ``body``."""
     urls = start_requests(spark, data_dir, "numbered").where("url != ''").select("url").distinct()
-    recording = load(spark, data_dir, "responses")
-    return read_api(spark, urls, "body string", recording=recording, **_NUMBERED_TITLES)
-
-
-def cursor_pages_from_sql(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow every opaque-cursor chain with the table function ``rest_pages`` in a lateral join."""
-    chains = start_requests(spark, data_dir, "cursor")
-    url = request_url("url", "endpoint")
-    responses = sift(load(spark, data_dir, "responses"), ["url"], chains.select(url.alias("url")))
-    recording = index_recording(responses)
-    options = option_texts({"recording": recording, **_OPAQUE_CURSOR})
-    return register(spark).sql(
-        """
-        SELECT chain_id, page.page_index, page.cursor, page.value
-        FROM {chains},
-        LATERAL rest_pages(url, map_concat(
-            map_from_arrays(:names, :texts),
-            map('endpoint', endpoint, 'method', method,
-                'params', to_json(params), 'headers', to_json(headers),
-                'form', to_json(form), 'cookies', to_json(cookies))
-        )) AS page
-        """,
-        {"names": list(options), "texts": list(options.values())},
-        chains=in_recording_order(chains, url, "chain_id"),
+    source = _source(spark, data_dir, api)
+    return read_api(spark, urls, "body string", **_NUMBERED_TITLES | source)
+
+
+def cursor_pages_from_sql(spark: SparkSession, data_dir: str, api: LiveApi | None = None) -> DataFrame:
+    """Choose the opaque-cursor chains in SQL, declare their pages as a view, and query that."""
+    chains = spark.sql(
+        "SELECT * EXCEPT (style) FROM {requests} WHERE style = 'cursor'", requests=start_requests(spark, data_dir)
     )
+    source = _source(spark, data_dir, api)
+    create_view(spark, "cursor_pages", chains, includeMetadata=True, **_OPAQUE_CURSOR | source)
+    return spark.sql("SELECT chain_id, page_index, cursor, value FROM cursor_pages")
 
 
-def streamed_catalogue_pages(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def streamed_catalogue_pages(
+    spark: SparkSession, data_dir: str, out: str | None = None, api: LiveApi | None = None
+) -> DataFrame:
     """Stream the main catalogue's pages into a table, until no further page comes."""
     out = out or output_path(spark, "catalogue-pages")
-    pages = read_api_stream(
-        spark,
-        MAIN_CATALOGUE,
-        recording=_main_recording(spark, data_dir),
-        progressPath=f"{out}/progress",
-        **_NUMBERED_TITLES,
-    )
+    options = _NUMBERED_TITLES | _source(spark, data_dir, api)
+    pages = read_api_stream(spark, MAIN_CATALOGUE, progressPath=f"{out}/progress", **options)
     return run_until_idle(appending(pages, out))
 
 
-def _main_recording(spark: SparkSession, data_dir: str) -> str:
-    return index_recording(load(spark, data_dir, "responses"), f"{MAIN_CATALOGUE}/v2/titles")
+def _source(spark: SparkSession, data_dir: str, api: LiveApi | None) -> dict[str, object]:
+    """Return the options by which the source reads the recording, or else takes the route and limits of ``api``."""
+    if api is None:
+        return {"recording": load(spark, data_dir, "responses")}
+    return {
+        **connection_options(api.connection),
+        "transport": f"{api.transport.__module__}:{api.transport.__qualname__}",
+        "maxRetries": api.max_tries - 1 if api.max_tries else "unlimited",
+        "connectTimeoutMs": api.timeout_ms,
+        "readTimeoutMs": api.timeout_ms,
+    }

@@ -11,13 +11,16 @@ from pyspark.sql import functions as F
 from restframe.operators.records import record_count, records
 from restframe.plans.catalogue import BY_LAST_KEY, EVENT, TITLE
 from restframe.plans.lookups import title_lookup
-from restframe.plans.tables import load_stream, recorded_api
-from restframe.sources.api import PERSISTENT
+from restframe.plans.tables import api_or_recording, load, load_stream
+from restframe.sources.api import PERSISTENT, Api
+from restframe.sources.recorded import RecordedApi
 from restframe.storage import output_path
 from restframe.streaming import feeds
+from restframe.streaming.announced import AnnouncedPages
 from restframe.streaming.chains import ChainIngestion
 from restframe.streaming.repeats import drop_repeats
 from restframe.streaming.sinks import appending, catch_up
+from restframe.table import Table
 
 _HOUR = timedelta(hours=1)
 _EVENT_COLUMNS = ("event_id", "ts", "`user` AS user_ref", "code", "type AS event_type", "rating")
@@ -47,16 +50,15 @@ def distinct_events(spark: SparkSession, data_dir: str, out: str | None = None)
 
 
 def hourly_event_counts(
-    spark: SparkSession, data_dir: str, out: str | None = None, in_order: bool = True
+    spark: SparkSession, data_dir: str, out: str | None = None, disorder: timedelta | None = None
 ) -> DataFrame:
     """Count the distinct events per hour and type; set aside copies over an hour from their poll.
 
-    If each run's deliveries come after those of the run before (``in_order``), no punctual event is
-    more than two hours behind another, and older state is dropped. The files of one run may be in
-    any order, since they are read as one batch.
+    Deliveries may arrive in any order, and no punctual event is ever too late. A caller who knows that
+    none arrives more than ``disorder`` behind the latest can say so, which lets old state be dropped.
     """
     out = out or output_path(spark, "hourly-counts")
-    events = EVENT.valid_records(load_stream(spark, data_dir, "feed_pages", in_one_batch=in_order))
+    events = EVENT.valid_records(load_stream(spark, data_dir, "feed_pages"))
     punctual = feeds.on_time("ts", _HOUR)
     counts = feeds.window_counts(
         events.where(punctual).selectExpr(*_EVENT_COLUMNS),
@@ -65,7 +67,7 @@ def hourly_event_counts(
         _HOUR,
         ["event_type"],
         F.avg("rating").alias("mean_rating"),
-        disorder=2 * _HOUR if in_order else None,
+        disorder=None if disorder is None else disorder + 2 * _HOUR,
     )
     return catch_up(counts, appending(events.where(~punctual), f"{out}/not_on_time"))
 
@@ -86,23 +88,27 @@ def current_ratings(spark: SparkSession, data_dir: str, out: str | None = None)
     return catch_up(feeds.current_rows(changes, out, ["user_ref", "code"], order, "unrated"))
 
 
-def looked_up_watchlist(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def looked_up_watchlist(
+    spark: SparkSession, data_dir: str, out: str | None = None, api: Api | None = None
+) -> DataFrame:
     """Call the detail API for each arriving watchlist entry, and append the answer once."""
     out = out or output_path(spark, "watchlist-details")
     entries = load_stream(spark, data_dir, "watchlist").drop("user_ref")
-    answers = catch_up(feeds.looked_up(entries, out, title_lookup(spark, data_dir), "entry_id"))
+    answers = catch_up(feeds.looked_up(entries, out, title_lookup(spark, data_dir, api), "entry_id"))
     status = "if(outcome = 'page', status, NULL) AS status"
     return answers.selectExpr("entry_id", "code", "added_at", "attempts", status, "value")
 
 
-def resumed_keyset_titles(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def resumed_keyset_titles(
+    spark: SparkSession, data_dir: str, out: str | None = None, api: Api | None = None
+) -> DataFrame:
     """Ingest the keyset APIs in two runs: every first page, and after a restart all the rest.
 
     The short first run makes something of every API readable early. The second knows only what
     the first has saved.
     """
     ingestion = ChainIngestion(
-        recorded_api(spark, data_dir),
+        api_or_recording(spark, data_dir, api),
         BY_LAST_KEY,
         "chain_id",
         partial(records, schema=TITLE.only("seq").schema),
@@ -113,3 +119,22 @@ def resumed_keyset_titles(spark: SparkSession, data_dir: str, out: str | None =
     catch_up(ingestion.sink(requests, pages_per_leg=1))
     titles = catch_up(ingestion.sink(requests))
     return titles.select("chain_id", "page_index", "position", "seq", "code", "updated_at")
+
+
+def announced_pages(spark: SparkSession, data_dir: str, out: str | None = None, api: Api | None = None) -> DataFrame:
+    """Stream the growing listings, restarting for each recorded run and appending only the new pages.
+
+    With ``api``, each call makes one further run.
+    """
+    out, responses = out or output_path(spark, "announced-pages"), partial(load, spark, data_dir, "growing_responses")
+
+    def api_in(run_no: int) -> Api:
+        return api or RecordedApi(responses().where(F.col("run_no") == run_no))
+
+    requests, runs = load(spark, data_dir, "growing_requests"), Table(spark, f"{out}/runs")
+    listings = AnnouncedPages(api_in, requests, "chain_id", "$.pagination.total_pages", out, PERSISTENT)
+    sink = partial(listings.sink, spark.readStream.schema("run_no int").parquet(f"{runs.path}/*"))
+    for (run_no,) in [(runs.version() + 1,)] if api else sorted(responses().select("run_no").distinct().collect()):
+        runs.append(spark.sql(f"SELECT {run_no} AS run_no"), label=f"run-{run_no}")
+        catch_up(sink())
+    return sink().read()

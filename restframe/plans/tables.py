@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from restframe.session import prepare
+from restframe.sources.api import Api
 from restframe.sources.recorded import RecordedApi
 from restframe.storage import size_in_bytes
 
@@ -54,6 +55,9 @@ SCHEMAS = {
     "image_files": "image_id long, origin string, subset string, content binary",
     "image_boxes": "box_id long, image_id long, label string, x0 int, y0 int, x1 int, y1 int",
 }
+# The first request of a listing that gains pages, and one exchange of such a listing in one run.
+SCHEMAS["growing_requests"] = SCHEMAS["start_requests"].replace("style string, ", "")
+SCHEMAS["growing_responses"] = f"{SCHEMAS['responses']}, run_no int"
 
 # From this size per core on, a scan keeps all cores busy by itself.
 _SPLIT_BYTES = 8 * 1024 * 1024
@@ -68,25 +72,27 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def load_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table whose rows are costly to decode, spread out even if it is too small to split."""
-    table, cores = load(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    size = size_in_bytes(spark, f"{data_dir}/{name}.parquet")
+    return spread(load(spark, data_dir, name), f"{data_dir}/{name}.parquet")
+
+
+def spread(rows: DataFrame, path: str) -> DataFrame:
+    """Deal out ``rows`` of the table at ``path`` if that is too small for its scan to keep the cores busy."""
+    cores, size = rows.sparkSession.sparkContext.defaultParallelism, size_in_bytes(rows.sparkSession, path)
     tasks = min(cores, size // _LEAST_TASK_BYTES)
-    return table.repartition(tasks) if tasks > 1 and size < cores * _SPLIT_BYTES else table
+    return rows.repartition(tasks) if tasks > 1 and size < cores * _SPLIT_BYTES else rows
 
 
-def load_stream(spark: SparkSession, data_dir: str, name: str, in_one_batch: bool = False) -> DataFrame:
+def load_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table's files as a stream, in batches that suit the cluster's size."""
-    reader = prepare(spark).readStream.schema(SCHEMAS[name])
-    if not in_one_batch:
-        cores = spark.sparkContext.defaultParallelism
-        reader = reader.option("maxBytesPerTrigger", cores * _BATCH_BYTES_PER_CORE)
+    batch_bytes = spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
+    reader = prepare(spark).readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
     # The braces make the path a pattern, which may name one file as well as a folder.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
-def recorded_api(spark: SparkSession, data_dir: str) -> RecordedApi:
-    """Return the APIs as they are recorded in ``responses``."""
-    return RecordedApi(load(spark, data_dir, "responses"))
+def api_or_recording(spark: SparkSession, data_dir: str, api: Api | None = None) -> Api:
+    """Return the caller's ``api``, or else the APIs as they are recorded in ``responses``."""
+    return api or RecordedApi(load(spark, data_dir, "responses"))
 
 
 def start_requests(spark: SparkSession, data_dir: str, *styles: str) -> DataFrame:

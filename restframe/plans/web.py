@@ -3,12 +3,24 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from restframe.functions.http import entry_texts
+from restframe.functions.text import to_integer, to_number
 from restframe.operators import web
+from restframe.operators.skew import greatest_per_key
 from restframe.plans.tables import load_spread
+from restframe.storage import output_path, stage
+from restframe.table import Table
 
 _LISTED_ITEM = "`@type` string, identifier string, name string, rating struct<value:double>"
+_LISTED_TITLE = {
+    "code": web.Cell("Code"),
+    "name": web.Cell("Name"),
+    "score": web.Cell("Score", lambda text: F.when(text.rlike("^[0-9]"), to_number(text))),
+    "members": web.Cell("Members", lambda text: to_integer(F.split(text, "[ \xa0]", 2)[0])),
+    "detail_url": web.Cell("Name", lambda link: link, part="link"),
+}
 
 
 def page_elements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,5 +59,17 @@ def listing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return web.order_listings(pages, "capture_id", ["fetched_at", "capture_id"])
 
 
+def scraped_titles(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Scrape the listings into one typed row per title, as last seen, and quarantine incomplete rows."""
+    out = out or output_path(spark, "scraped-titles")
+    rows = stage(web.scrape_rows(load_spread(spark, data_dir, "site_pages"), _LISTED_TITLE, "code"))
+    Table(spark, f"{out}/quarantine").replace(rows.where("reason IS NOT NULL"))
+    recency = ["fetched_at", "capture_id", "table_index", "row_index"]
+    latest = greatest_per_key(rows.where("reason IS NULL").select(*_LISTED_TITLE, *recency), ["code"], recency)
+    titles = Table(spark, f"{out}/titles")
+    titles.replace(latest.select(*_LISTED_TITLE, "capture_id"))
+    return titles.read()
+
+
 def _captures(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_spread(spark, data_dir, "site_pages").select("capture_id", "html")

@@ -41,6 +41,7 @@ from pyspark.sql import types as T
 
 from restframe.functions.http import request_parts
 from restframe.functions.text import to_integer
+from restframe.operators.skew import explode_range
 from restframe.protocol.settings import Connection, Paging, Policy
 
 ATTEMPT_SCHEMA = (
@@ -71,7 +72,10 @@ CONTENT_SCHEMA = (
 FETCH_COLUMNS = ("attempts", "outcome", "status", "failed_status")
 
 PERSISTENT = Policy(max_tries=None, connect_timeout_ms=0, read_timeout_ms=0)
-"""Repeat a failed request until it gives a page or no answer at all, however slow it is."""
+"""Repeat a failed request until it gives a page or no answer at all, however slow it is.
+
+A ``LiveApi`` still applies its own limits.
+"""
 
 
 @dataclass(frozen=True, eq=False)
@@ -80,20 +84,27 @@ class ExpressionPaging:
 
     Both see the page's text as ``value``, the ``cursor`` that was sent, and the request as sent:
     ``url``, ``endpoint``, ``method``, ``params``, ``headers``, ``form`` and ``cookies``. A chain
-    ends when ``has_next`` isn't true or ``next_cursor`` is null.
+    ends when ``has_next`` isn't true or ``next_cursor`` is null. If they need to know more of their
+    chain's row, ``given`` is computed from it, and they see the value under that name.
     """
 
     has_next: Column
     next_cursor: Column
     cursor_in: str = "params"
     cursor_name: str | None = None
+    given: Column | None = None
 
     @classmethod
     def counting(
-        cls, has_next: Column, cursor_in: str, cursor_name: str | None = None, step: int = 1
+        cls,
+        has_next: Column,
+        cursor_in: str,
+        cursor_name: str | None = None,
+        step: int = 1,
+        given: Column | None = None,
     ) -> ExpressionPaging:
         """Add ``step`` to the integer sent, for as long as ``has_next`` holds."""
-        return cls(has_next, F.try_add(to_integer("cursor"), F.lit(step)), cursor_in, cursor_name)
+        return cls(has_next, F.try_add(to_integer("cursor"), F.lit(step)), cursor_in, cursor_name, given)
 
     def token(self) -> Column:
         """Return the next cursor, or null at the end of the chain."""
@@ -195,6 +206,16 @@ class Api(ABC):
         """Return ``fetch`` with its settings fixed, for a loop that calls it many times."""
         return partial(self.fetch, policy=policy, keep=keep)
 
+    def page_numbers(
+        self, requests: DataFrame, cursor_name: str, last: str, partitions: int | None = None
+    ) -> DataFrame:
+        """Repeat each row for every ``page_no`` from 2 to its ``last`` that the API may have an answer for.
+
+        Such a page is the row's request with that number as the params entry ``cursor_name``. The rows
+        come in ``partitions`` tasks, also those of one listing.
+        """
+        return explode_range(requests, "page_no", 2, last, partitions)
+
     def after(self, sent: DataFrame, key: str) -> Api:
         """Return this API as chains meet it that have made the attempts in ``sent`` before.
 
@@ -210,6 +231,12 @@ def set_rows_aside(requests: DataFrame, **others: Column) -> DataFrame:
     return requests.select(*(column.alias(name) for name, column in columns.items()))
 
 
+def given_to(paging: AnyPaging) -> Column:
+    """Return what a rule wants to know of each row, or a constant."""
+    wants_some = isinstance(paging, ExpressionPaging) and paging.given is not None
+    return paging.given if wants_some else F.lit(0)
+
+
 def settings_column(settings: PlainPaging | Policy | Connection) -> Column:
     """Return settings as JSON text, the form in which they travel to tasks."""
     if isinstance(settings, PagingChoice):

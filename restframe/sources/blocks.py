@@ -1,26 +1,30 @@
 """Ordering the answers of listings of any size, without giving a task more than a block of them.
 
-Nearly all listings fit into a task and are walked whole. A larger one is cut into blocks by
-``sent_at``, since a chain's requests were recorded one after the other. A chain walks through the
-block that holds its next answer, and pauses where it leaves it.
+Nearly all listings fit into a task and are walked whole. In a larger one, each request is linked to the
+one that its first page asks for, the requests are ranked along those links by pointer doubling, and the
+answers are cut into blocks by rank. A chain walks through the block that holds its next answer, and
+pauses where it leaves it.
 
 To go on block by block would be sequential. So a chain that has proved to be long also walks the
 blocks ahead of it at the same time, each as a *stretch* that starts after the last page of the block
 before. That start is a guess. A stretch is accepted only if the one before it paused at exactly the
 state that it assumed, and is walked again from the true state otherwise. So the result never depends
-on the times, and a chain over n blocks usually takes about log(n) passes.
+on the ranks, and a chain over n blocks usually takes about log(n) passes.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from restframe.functions.arrow import map_values
 from restframe.functions.http import request_url
+from restframe.operators.links import follow_links
 from restframe.operators.skew import greatest_per_key, skew_join
-from restframe.sources.api import ATTEMPT_SCHEMA
+from restframe.protocol.settings import Paging
+from restframe.sources.api import ATTEMPT_SCHEMA, parse_settings
 from restframe.sources.walk import ANSWER, REQUEST, WALKER, walk
 from restframe.storage import Pile, checkpoint, stage
 
@@ -30,6 +34,7 @@ _EFFORT = 16
 _BLOCK = ["listing", "block"]
 _STRETCH = ["walker", "block"]
 _CHAIN = ["listing", "cursor_in", *WALKER]
+_CURSOR_SENT = "if(cursor_in = 'endpoint', substr(sent_url, length(url) + 2), entry)"
 # The counters of a position, and the columns of the attempt log that count along with them.
 _COUNTERS = {"attempts": "attempt_no", "pages": "page_index", "clock_ms": "start_ms"}
 
@@ -37,14 +42,14 @@ _COUNTERS = {"attempts": "attempt_no", "pages": "page_index", "clock_ms": "start
 def order_answers(
     answers: DataFrame, chains: DataFrame, sent: DataFrame | None, block_size: int
 ) -> DataFrame:
-    """Return the attempt log of each ``_row`` in ``chains``, with the ``answer_id`` of each attempt.
+    """Return the attempt log of each ``walker`` in ``chains``, with the ``response_id`` of each attempt.
 
     ``sent`` tells how many ``times`` a walker has sent a request in earlier runs.
     """
     work = F.expr(f"count(*) * greatest(max(n_chains) / {_EFFORT}, 1) AS work")
     large = answers.groupBy("listing").agg(work).where(f"work > {block_size}")
     if large.isEmpty():
-        return _log_of(chains, _walk_whole(answers, chains, sent))
+        return _attempts_in(_walk_whole(answers, chains, sent))
 
     large = checkpoint(large)
     small_answers, small_chains, large_answers, large_chains = (
@@ -54,14 +59,13 @@ def order_answers(
     long = _walk_in_blocks(large_answers, large_chains, sent, block_size)
     # Many equal chains multiply a long trail, so all cores get a share of it first.
     long = long.repartition(answers.sparkSession.sparkContext.defaultParallelism)
-    return _log_of(small_chains, short).unionByName(_log_of(stage(large_chains), long))
+    return _attempts_in(short).unionByName(_attempts_in(long))
 
 
-def _log_of(chains: DataFrame, trail: DataFrame) -> DataFrame:
-    attempts = trail.where("outcome NOT IN ('redirect', 'paused')").selectExpr(
-        "walker", "if(outcome = 'unanswered', NULL, answer_id) AS answer_id", *ATTEMPT_SCHEMA.names
+def _attempts_in(trail: DataFrame) -> DataFrame:
+    return trail.where("outcome NOT IN ('redirect', 'paused')").selectExpr(
+        "walker", "if(outcome = 'unanswered', NULL, response_id) AS response_id", *ATTEMPT_SCHEMA.names
     )
-    return skew_join(attempts, chains.select("walker", "_row"), "walker")
 
 
 def _walk_whole(answers: DataFrame, chains: DataFrame, sent: DataFrame | None) -> DataFrame:
@@ -74,15 +78,13 @@ def _walk_in_blocks(
     answers: DataFrame, chains: DataFrame, sent: DataFrame | None, block_size: int
 ) -> DataFrame:
     spark = answers.sparkSession
-    answers, last_pages, n_blocks = _cut_into_blocks(answers, block_size)
     walkers = checkpoint(chains.select(*_CHAIN).distinct())
+    asking = walkers.withColumns(_request_with("cursor"))
+    answers, last_pages, n_blocks = _cut_into_blocks(answers, asking, block_size)
     # With fewer blocks than cores, the chains of a block are salted over several copies of it.
     n_copies = max(1, spark.sparkContext.defaultParallelism // n_blocks)
     copy = F.expr(f"if(in_block, pmod(xxhash64(walker), {n_copies}), xxhash64(walker))")
 
-    first_endpoint = F.expr("if(cursor_in <=> 'endpoint', cursor, endpoint)")
-    first_entry = F.expr("if(cursor_in != 'endpoint', cursor, NULL)")
-    asking = walkers.withColumns({"sent_url": request_url("url", first_endpoint), "entry": first_entry})
     if sent is None:
         sent = asking.selectExpr("walker", *REQUEST, "0L AS times").limit(0)
 
@@ -106,17 +108,47 @@ def _walk_in_blocks(
         asking = paused.join(walkers, "walker")
 
 
-def _cut_into_blocks(answers: DataFrame, block_size: int) -> tuple[DataFrame, DataFrame, int]:
+def _request_with(cursor: str) -> dict[str, Column]:
+    """Return the ``REQUEST`` that carries the cursor in that column."""
+    endpoint = F.expr(f"if(cursor_in <=> 'endpoint', {cursor}, endpoint)")
+    return {"sent_url": request_url("url", endpoint), "entry": F.expr(f"if(cursor_in != 'endpoint', {cursor}, NULL)")}
+
+
+def _node(sent_url: Column | str = "sent_url", entry: Column | str = "entry") -> Column:
+    return F.xxhash64("listing", sent_url, entry, F.isnull(entry))
+
+
+def _next_cursor(paging: str, sent: str | None, token: str | None) -> str | None:
+    return parse_settings(Paging, paging).next_cursor(sent, token)
+
+
+def _rank_requests(answers: DataFrame, asking: DataFrame) -> DataFrame:
+    """Give the ``node`` of each request the ``start`` of a path of pages that it lies on, and its ``hop``."""
+    rules = greatest_per_key(asking.select(*_CHAIN), ["listing"], ["paging"])
+    leading_on = answers.where("status BETWEEN 200 AND 299 OR location IS NOT NULL")
+    firsts = greatest_per_key(leading_on, ["listing", *REQUEST], [F.isnull("location"), -F.col("attempt")])
+    linked = skew_join(firsts, rules, "listing").withColumn(
+        "following", map_values(_next_cursor, "string", "paging", F.expr(_CURSOR_SENT), "token")
+    )
+    following = F.when(F.isnull("location"), _node(**_request_with("following"))).otherwise(_node("location"))
+    links = checkpoint(linked.select(_node().alias("node"), following.alias("next")))
+    heads = links.join(links.selectExpr("next AS node"), "node", "anti").select("node")
+    return follow_links(heads.union(asking.select(_node())), links, each_node_once=True)
+
+
+def _cut_into_blocks(answers: DataFrame, asking: DataFrame, block_size: int) -> tuple[DataFrame, DataFrame, int]:
     """Number blocks that each end with a page; also return those pages and the number of blocks."""
-    slim = answers.select("listing", "sent_at", "response_id", *ANSWER)
     attempt = ["listing", *REQUEST, "attempt"]
-    distinct = checkpoint(greatest_per_key(slim, attempt, [F.bitwise_not("response_id")]))
+    distinct = checkpoint(greatest_per_key(answers.select("listing", *ANSWER), attempt, [F.bitwise_not("response_id")]))
+    # Where paths merge, the smaller start takes over, so a chain meets the starts in falling order.
+    rank = F.struct(F.bitwise_not("start"), "hop", "node", "attempt").alias("rank")
+    ranked = skew_join(distinct.withColumn("node", _node()), _rank_requests(distinct, asking), "node", "left")
     # Moving a block's tail to the next one may double that, so they start at half the size.
     n_blocks = math.ceil(2 * distinct.count() / block_size)
-    by_time = distinct.repartitionByRange(n_blocks, "listing", "sent_at", "response_id")
-    sliced = checkpoint(by_time.withColumn("block", F.spark_partition_id()))
+    in_order = ranked.select(*distinct.columns, rank).repartitionByRange(n_blocks, "listing", "rank")
+    sliced = checkpoint(in_order.withColumn("block", F.spark_partition_id()))
 
-    place = F.struct("sent_at", "response_id", *REQUEST, "attempt", "token")
+    place = F.struct("rank", *REQUEST, "attempt", "token")
     pages = sliced.where("status BETWEEN 200 AND 299")
     last_pages = checkpoint(pages.groupBy(*_BLOCK).agg(F.max(place).alias("last_page")))
     block = F.col("block") + (place > F.col("last_page")).eqNullSafe(True).cast("int")
@@ -150,9 +182,6 @@ def _guess_ahead(pending: DataFrame, last_pages: DataFrame, block_size: int) ->
     passed = pending.where(f"in_block AND paging IS NOT NULL AND {reach} > 0").select(
         *_CHAIN, "in_block", F.expr(f"explode(sequence(block, block + {reach} - 1)) AS block")
     )
-    page_before = """struct(
-        if(cursor_in = 'endpoint', substr(sent_url, length(url) + 2), entry) AS cursor, token
-    )"""
     return (
         skew_join(passed, last_pages, _BLOCK)
         .select("*", "last_page.*")
@@ -160,7 +189,7 @@ def _guess_ahead(pending: DataFrame, last_pages: DataFrame, block_size: int) ->
             *_CHAIN,
             "in_block",
             "block + 1 AS block",
-            f"{page_before} AS page_before",
+            f"struct({_CURSOR_SENT} AS cursor, token) AS page_before",
             "array(struct(sent_url, entry, bigint(attempt) AS times)) AS sent",
         )
     )

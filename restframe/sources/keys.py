@@ -1,4 +1,4 @@
-"""The digest by which a request is found in a recording, as SQL and inside a task.
+"""The digests by which a request is found in a recording, and by which rows are told apart.
 
 Every text is written after its length, so no content can make two different requests look alike.
 The functions that return SQL take their arguments as SQL too.
@@ -6,12 +6,14 @@ The functions that return SQL take their arguments as SQL too.
 
 from __future__ import annotations
 
-import hashlib
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-from restframe.protocol.messages import MAPS, Request
+from restframe.functions.text import quoted
+from restframe.protocol.messages import MAPS
 
 _DIGEST_DIGITS = 32
-_ORDERING_CHARS = 200
+_EXACT_TIMES = "map('timestampFormat', 'y-M-d H:m:s.SSSSSSXXX', 'timestampNTZFormat', 'y-M-d H:m:s.SSSSSS')"
 
 
 def entry_text(place: str, name: str, value: str) -> str:
@@ -31,28 +33,11 @@ def digest(text: str) -> str:
     return f"unhex(left(sha2({text}, 256), {_DIGEST_DIGITS}))"
 
 
-def sort_key(url: str) -> str:
-    """Return SQL for a text that identifies a request, and sorts a listing's pages side by side."""
-    params = f"concat_ws(' ', sort_array({_entry_texts('params')}))"
-    return f"hex({digest(url)}) || left({params}, {_ORDERING_CHARS}) || hex({request_key(url)})"
-
-
-def sort_key_of(url: str, request: Request) -> str:
-    """Compute ``sort_key`` for one request that is sent to ``url``."""
-    entries = sorted(
-        f"{place}:{len(name)}:{name}{len(value)}:{value}"
-        for place in MAPS
-        for name, value in getattr(request, place).items()
-    )
-    params = " ".join(entry for entry in entries if entry.startswith("params"))
-    whole = "\n".join([str(len(request.method)), request.method, str(len(url)), url, *entries])
-    return _hex_digest(url) + params[:_ORDERING_CHARS] + _hex_digest(whole)
+def row_digest(*columns: str) -> Column:
+    """Digest the values of the named columns, whatever their types."""
+    return F.expr(digest(f"to_json(struct({', '.join(map(quoted, columns))}), {_EXACT_TIMES})"))
 
 
 def _entry_texts(name: str) -> str:
     text = entry_text(f"'{name}'", "e.key", "e.value")
     return f"coalesce(transform(map_entries({name}), e -> {text}), array())"
-
-
-def _hex_digest(text: str) -> str:
-    return hashlib.sha256(text.encode()).hexdigest()[:_DIGEST_DIGITS].upper()

@@ -8,47 +8,48 @@ URL that never changes: all of it, or only the base URL if the endpoint is the c
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from restframe.functions.http import request_url
-from restframe.operators.links import explore
-from restframe.operators.sieve import sift
-from restframe.operators.skew import on_all_cores, skew_join
-from restframe.protocol.messages import MAPS, REDIRECT_STATUSES
+from restframe.operators.skew import narrow_to, on_all_cores, skew_join
+from restframe.protocol.messages import MAPS
 from restframe.protocol.settings import Policy
 from restframe.sources.api import PagingChoice, PlainPaging, set_rows_aside, setting, settings_column
-from restframe.sources.keys import digest, entry_text, request_key
+from restframe.sources.keys import entry_text, request_key, row_digest
 from restframe.storage import checkpoint
 
 _PLACE = ["cursor_in", "cursor_name"]
-_SHARED = ["url", "endpoint", "token_path", "decompress"]
+_SHARED = ["url", "endpoint", "token_path", "decompress", "given"]
+_LISTING = ["listing", *_SHARED, "n_chains", "max_redirects"]
 _IN_ENDPOINT = "cursor_in <=> 'endpoint'"
 _ENTRY = "CASE cursor_in {} END".format(
     " ".join(f"WHEN '{name}' THEN try_element_at({name}, cursor_name)" for name in MAPS)
 )
 _PATTERN = request_key("anchor", without_entry=entry_text(*_PLACE, "entry"))
-_LOCATION = f"if(status IN {REDIRECT_STATUSES}, try_element_at(response_headers, 'location'), NULL)"
-_MOVED_TO = f"if({_LOCATION} IS NULL, NULL, {request_key(_LOCATION)}) AS moved_to"
+_REDIRECTS_PER_PASS = 4
 
 
-def describe_chains(
-    requests: DataFrame, rule: PlainPaging, policy: Policy | Column, key: str | None
-) -> DataFrame:
+def describe_chains(requests: DataFrame, rule: PlainPaging, policy: Policy | Column, **others: Column) -> DataFrame:
     """Give each row its ``listing``, and a ``walker`` that it shares with all equal chains.
 
-    Chains that differ in the column ``key`` are never equal.
+    ``others`` are what to keep as its ``_row``, what is ``given`` to the rule, and its ``history``:
+    chains that differ in that are never equal. Of the four maps only a digest remains.
     """
     rows = set_rows_aside(
         requests,
         paging=settings_column(rule),
         policy=settings_column(policy),
-        history=F.col(key) if key else F.lit(0),
         **{name: setting(rule, name).cast("string") for name in (*_PLACE, "token_path")},
         **{name: setting(policy, name) for name in ("decompress", "max_redirects")},
+        **others,
     )
     split = {
-        "anchor": F.when(F.expr(_IN_ENDPOINT), rows.url).otherwise(request_url("url", "endpoint")),
+        "anchor": F.when(F.expr(_IN_ENDPOINT), F.col("url")).otherwise(request_url("url", "endpoint")),
         "entry": F.expr(_ENTRY),
         "cursor": F.expr(f"if({_IN_ENDPOINT}, endpoint, {_ENTRY})"),
         "endpoint": F.expr(f"if({_IN_ENDPOINT}, '', endpoint)"),
@@ -56,82 +57,87 @@ def describe_chains(
     return (
         rows.withColumns(split)
         .withColumn("pattern", F.expr(_PATTERN))
-        .withColumn("listing", _identify("pattern", *_PLACE, *_SHARED))
-        .withColumn("walker", _identify("listing", "cursor", "paging", "policy", "history"))
+        .withColumn("listing", row_digest("pattern", *_PLACE, *_SHARED))
+        .withColumn("walker", row_digest("listing", "cursor", "paging", "policy", "history"))
         .drop("method", *MAPS, "entry", "history")
     )
 
 
-def find_answers(
-    responses: DataFrame, chains: DataFrame, rule: PlainPaging, redirects: bool
-) -> DataFrame:
-    """Pair each listing with its exchanges, whose URL is now ``sent_url`` and cursor ``entry``."""
-    responses = responses.withColumnRenamed("url", "sent_url")
-    listings = chains.groupBy("pattern", *_PLACE, "listing", *_SHARED).agg(
-        F.expr("count(*) AS n_chains"), F.expr("max(max_redirects) AS max_redirects")
-    )
-    candidates = _read_as_chain_requests(responses, chains, rule)
-    patterned = candidates.withColumn("entry", F.expr(_ENTRY)).withColumn("pattern", F.expr(_PATTERN))
-    matched = skew_join(patterned, listings, ["pattern", *_PLACE])
-    if not redirects and not isinstance(rule, Column):
-        return matched
-
-    # These take several joins, so the bodies stay behind until it is known which ones are needed.
-    place = ["listing", *_SHARED, "n_chains", "max_redirects", "entry"]
-    members = checkpoint(matched.selectExpr(*place, "response_id", _MOVED_TO))
-    if redirects:
-        members = members.unionByName(_redirect_targets(responses, members).select(members.columns))
-    bodies = sift(responses, ["response_id"], members.select("response_id"))
-    return on_all_cores(members).join(bodies, "response_id")
-
-
-def _identify(*columns: str) -> Column:
-    return F.expr(digest(f"to_json(struct({', '.join(columns)}))"))
-
-
-def _read_as_chain_requests(
-    responses: DataFrame, chains: DataFrame, rule: PlainPaging
-) -> DataFrame:
-    """Give each exchange every ``anchor`` and cursor place under which a chain may have sent it."""
-    places = _known_places(rule)
-    under_base = places is None or any(cursor_in == "endpoint" for cursor_in, _ in places)
-    if under_base:
-        cuts = F.expr("explode(sequence(1, size(split(sent_url, '/'))))")
-        anchor = F.expr("substring_index(sent_url, '/', cut)")
-        anchored = responses.withColumn("cut", cuts).withColumn("anchor", anchor)
-    else:
-        anchored = responses.withColumn("anchor", F.col("sent_url"))
-
-    if places is None:
-        anchored = sift(anchored, ["anchor"], chains.select("anchor"), even_if_small=True)
-        placed = skew_join(anchored, chains.select("anchor", *_PLACE).distinct(), "anchor")
-    else:
-        pairs = (F.struct(*(F.lit(part).cast("string") for part in place)) for place in places)
-        placed = anchored.select("*", F.inline(F.array(*pairs)).alias(*_PLACE))
-        multiplied = under_base or len(places) > 1
-        placed = sift(placed, ["anchor", *_PLACE], chains.select("anchor", *_PLACE), multiplied)
-    return placed.where(f"({_IN_ENDPOINT}) = (anchor != sent_url)")
-
-
-def _known_places(rule: PlainPaging) -> list[tuple[str | None, str | None]] | None:
-    """List where the chains may carry their cursors; None if only the rows can tell."""
-    if isinstance(rule, Column):
-        return None
-    rules = [None, *rule.rules.values()] if isinstance(rule, PagingChoice) else [rule]
-    return list(dict.fromkeys((one.cursor_in, one.cursor_name) if one else (None, None) for one in rules))
-
-
-def _redirect_targets(responses: DataFrame, members: DataFrame) -> DataFrame:
-    """Find the exchanges that each listing's redirects lead to, up to its greatest limit."""
-
-    def onward(exchanges: DataFrame, depth: int) -> DataFrame:
-        followed = exchanges.where(f"moved_to IS NOT NULL AND max_redirects > {depth + 1}")
-        return followed.drop("request", "response_id").withColumnRenamed("moved_to", "request")
-
-    locations = responses.where(f"status IN {REDIRECT_STATUSES}").selectExpr(f"{_LOCATION} AS url")
-    targets = checkpoint(
-        sift(responses, ["sent_url"], locations).selectExpr(
-            f"{request_key('sent_url')} AS request", "response_id", _MOVED_TO
+class Listings:
+    """The listings of the checkpointed result of ``describe_chains``."""
+
+    def __init__(self, chains: DataFrame, rule: PlainPaging) -> None:
+        self._chains, self._rule = chains, rule
+        # A URL's first three segments are its origin, unless some base URL has fewer.
+        self._size, self._in_endpoints, self.redirects, self._origin_segments = chains.selectExpr(
+            "count(*)",
+            f"bool_or({_IN_ENDPOINT})",
+            "coalesce(max(max_redirects), 0)",
+            "least(min(array_size(split(nullif(anchor, ''), '/'))), 3)",
+        ).first()
+
+    def nearby(self, responses: DataFrame) -> DataFrame:
+        """Narrow a recording to the URLs, or else the origins, that the chains can reach."""
+        reach = self._origin if self._in_endpoints or self.redirects else str
+        return narrow_to(responses, [F.expr(reach("url"))], self._chains.selectExpr(reach("anchor")), self._size)
+
+    def members(self, exchanges: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """Pair each listing with the ``entry`` and the ``columns`` of its exchanges.
+
+        An exchange has a ``sent_url``, the other parts of its request, and a ``location`` if it redirects.
+        """
+        listings = self._chains.groupBy("pattern", *_PLACE, "listing", *_SHARED).agg(
+            F.expr("count(*) AS n_chains"), F.expr("max(max_redirects) AS max_redirects")
         )
-    )
-    return explore(onward(members, -1), lambda keys: skew_join(keys, targets, "request"), onward)
+        entered = self._as_chain_requests(exchanges).withColumn("entry", F.expr(_ENTRY))
+        matched = skew_join(entered.withColumn("pattern", F.expr(_PATTERN)), listings, ["pattern", *_PLACE])
+        if not self.redirects:
+            return matched.select(*_LISTING, "entry", *columns)
+
+        moved_to = f"if(location IS NULL, NULL, {request_key('location')}) AS moved_to"
+        direct = checkpoint(matched.selectExpr(*_LISTING, "entry", *columns, moved_to))
+        locations = exchanges.where("location IS NOT NULL").selectExpr("location AS sent_url")
+        targets = exchanges.join(locations.distinct(), "sent_url", "semi")
+        targets = checkpoint(targets.selectExpr(f"{request_key('sent_url')} AS request", *columns, moved_to))
+        redirected = skew_join(self._redirected_requests(direct, targets), targets, "request")
+        return on_all_cores(direct).unionByName(redirected.select(direct.columns)).drop("moved_to")
+
+    def _origin(self, url: str) -> str:
+        return f"substring_index({url}, '/', {self._origin_segments})"
+
+    def _as_chain_requests(self, exchanges: DataFrame) -> DataFrame:
+        """Give each exchange every ``anchor`` and cursor place under which a chain may have sent it."""
+        if not self._in_endpoints and not isinstance(self._rule, Column | PagingChoice):
+            place = {name: setting(self._rule, name).cast("string") for name in _PLACE}
+            return exchanges.withColumns({"anchor": F.col("sent_url"), **place})
+
+        # A chain is found by its exact URL, or by its origin if only the first segments are fixed.
+        places = self._chains.selectExpr(
+            f"if({_IN_ENDPOINT}, '*' || {self._origin('anchor')}, '=' || anchor) AS address",
+            f"if({_IN_ENDPOINT}, array_size(split(anchor, '/')), NULL) AS segments",
+            *_PLACE,
+        )
+        addresses = ["'=' || sent_url", f"'*' || {self._origin('sent_url')}"][: 1 + bool(self._in_endpoints)]
+        addressed = exchanges.withColumn("address", F.expr(f"explode(array({', '.join(addresses)}))"))
+        anchor = F.expr("coalesce(substring_index(sent_url, '/', segments), sent_url)")
+        anchored = skew_join(addressed, places.distinct(), "address").withColumn("anchor", anchor)
+        return anchored.where(f"({_IN_ENDPOINT}) = (anchor != sent_url)")
+
+    def _redirected_requests(self, direct: DataFrame, targets: DataFrame) -> DataFrame:
+        """Find each ``request`` that a listing's redirects lead to, up to its greatest limit."""
+        place = [*_LISTING, "entry"]
+        moves = targets.where("moved_to IS NOT NULL").select("request", "moved_to").distinct()
+
+        def onward(exchanges: DataFrame) -> DataFrame:
+            followed = exchanges.where("moved_to IS NOT NULL AND hops < max_redirects")
+            return followed.selectExpr(*place, "moved_to AS request", "hops + 1 AS hops")
+
+        reached = onward(direct.withColumn("hops", F.lit(0)))
+        for hops in count(1, _REDIRECTS_PER_PASS):
+            levels = [reached.where(f"hops = {hops}")]
+            if hops > 1 and (hops >= self.redirects or levels[0].isEmpty()):
+                return reached
+            for _ in range(min(_REDIRECTS_PER_PASS, self.redirects - hops)):
+                levels.append(onward(skew_join(levels[-1], moves, "request")))
+            visits = reduce(DataFrame.union, [reached, *levels[1:]]).groupBy(*place, "request")
+            reached = checkpoint(visits.agg(F.min("hops").alias("hops")))

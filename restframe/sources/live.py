@@ -10,7 +10,7 @@ import json
 from collections.abc import Iterable, Iterator, Sequence
 from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
 from contextlib import ExitStack, closing
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import pyarrow as pa
@@ -33,6 +33,7 @@ from restframe.sources.api import (
     Api,
     ExpressionPaging,
     Keep,
+    given_to,
     parse_settings,
     refuse_clashes,
     set_rows_aside,
@@ -49,12 +50,17 @@ class LiveApi(Api):
 
     Each task follows ``concurrency`` chains at a time, so that a core isn't idle while a request is
     under way. Those two numbers and the policy's ``pause_ms`` together bound the request rate.
+
+    Nothing is repeated or awaited for ever: ``max_tries`` and ``timeout_ms`` apply wherever a policy
+    sets no limit. ``connection`` fills in what a row's own route leaves open.
     """
 
     connection: Connection = Connection()
     partitions: int | None = None
     concurrency: int = 1
     transport: TransportFactory = HttpTransport
+    max_tries: int | None = 4
+    timeout_ms: int = 60_000
 
     def follow(
         self,
@@ -74,6 +80,7 @@ class LiveApi(Api):
             paging=settings_column(None if by_expression else paging),
             policy=settings_column(policy),
             connection=settings_column(self.connection if connection is None else connection),
+            given=given_to(paging),
             position=F.lit(None).cast("string"),
         )
         if by_expression:
@@ -130,7 +137,7 @@ def _send_partition(
         transports = [stack.enter_context(closing(api.transport())) for _ in range(api.concurrency)]
         for batch in batches:
             chains = iter(list(enumerate(rows_of([batch.select(_CHAIN)]))))
-            attempts = _interleave([_attempts(chains, transport, content) for transport in transports])
+            attempts = _interleave([_attempts(api, chains, transport, content) for transport in transports])
             for made in batches_of(attempts, schema, text_size):
                 columns = [*batch.take(made["source"]).columns, *made.columns[1:]]
                 yield pa.record_batch(columns, names=[*batch.schema.names, *added.names])
@@ -148,15 +155,24 @@ def _interleave(streams: list[Iterator[tuple]]) -> Iterator[tuple]:
                     yield row
 
 
-def _attempts(chains: Iterator[tuple], transport: Transport, content: list[str]) -> Iterator[tuple]:
+def _attempts(api: LiveApi, chains: Iterator[tuple], transport: Transport, content: list[str]) -> Iterator[tuple]:
     """Take chains from an iterator that other threads share, and follow each to its end."""
     for source, row in chains:
         url, endpoint, method, *maps, paging, policy, connection, position = row
         scan = Scan(
             Request(url, endpoint, method, *map(dict, maps)),
             parse_settings(Paging, paging),
-            parse_settings(Policy, policy),
-            parse_settings(Connection, connection),
+            _bounded(parse_settings(Policy, policy), api),
+            parse_settings(Connection, connection).filled_from(api.connection),
         )
         for exchange in scan.run(transport, position and Position(**json.loads(position))):
             yield source, *exchange.attempt, *(getattr(exchange, name) for name in content)
+
+
+def _bounded(policy: Policy, api: LiveApi) -> Policy:
+    return replace(
+        policy,
+        max_tries=policy.max_tries or api.max_tries,
+        connect_timeout_ms=policy.connect_timeout_ms or api.timeout_ms,
+        read_timeout_ms=policy.read_timeout_ms or api.timeout_ms,
+    )

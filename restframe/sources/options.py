@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 import pkgutil
 from collections.abc import Iterable, Iterator, Mapping
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 
 from restframe.protocol.client import Exchange, HttpTransport, Scan, Transport
 from restframe.protocol.config import read_config
 from restframe.protocol.messages import MAPS, Request
-from restframe.protocol.settings import ON_ERROR, Paging, require_choice
+from restframe.protocol.settings import ON_ERROR, Connection, Paging, require_choice
 from restframe.protocol.tokens import parse_integer
-from restframe.sources.playback import Playback
 from restframe.storage import read_file
 
 EARLY_ENDS = ("gave_up", "unanswered", "bad_cursor")
@@ -96,7 +96,7 @@ _READ = {
     "includeMetadata": ("include_metadata", _flag),
     "numPages": ("num_pages", _count),
     "numPartitions": ("num_partitions", _count),
-    "recording": ("recording", str),
+    "replay": ("replay", str),
     "transport": ("transport", str),
     "totalPagesPath": ("total_pages_path", str),
     "progressPath": ("progress_path", str),
@@ -114,7 +114,7 @@ class ReadOptions:
     include_metadata: bool = False
     num_pages: int | None = None
     num_partitions: int = 200
-    recording: str | None = None
+    replay: str | None = None
     transport: str | None = None
     total_pages_path: str | None = None
     progress_path: str | None = None
@@ -154,10 +154,13 @@ class ReadOptions:
         """Return the scan of one base URL."""
         return replace(self.scan, request=replace(self.scan.request, url=url))
 
+    def digest(self, url: str) -> str:
+        """Identify all that decides which rows the scan of ``url`` gives."""
+        described = {**asdict(self.scan_of(url)), "connection": None, "on_error": self.on_error}
+        return hashlib.sha256(json.dumps(described, sort_keys=True).encode()).hexdigest()
+
     def open_transport(self) -> Transport:
-        """Open the recording, the caller's own transport, or else the network."""
-        if self.recording:
-            return Playback(self.recording)
+        """Open the caller's own transport, or else the network."""
         return pkgutil.resolve_name(self.transport)() if self.transport else HttpTransport()
 
     def reported(self, exchanges: Iterable[Exchange]) -> Iterator[Exchange]:
@@ -173,6 +176,11 @@ class ReadOptions:
                 yield exchange
 
 
+def connection_options(connection: Connection) -> dict[str, object]:
+    """Return the options that choose this route."""
+    return {option: getattr(connection, field) for option, (field, _) in _CONNECTION.items()}
+
+
 def option_texts(options: Mapping[str, object]) -> dict[str, str]:
     """Write Python values as options: dicts as JSON, and lists with commas."""
 

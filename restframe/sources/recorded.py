@@ -7,8 +7,8 @@ that request and ``attempt`` n; of several, the lowest ``response_id``. Recorded
 counted, not waited for.
 
 Single requests are answered by aggregation (``settle``). For chains, one join finds all their
-answers (``listings``), which are unpacked and parsed in parallel, and then put in order without
-their bodies (``blocks`` and ``walk``).
+answers (``listings``), whose statuses and tokens are then put in order (``blocks`` and ``walk``).
+Bodies are joined in last, and neither they nor any credentials are written down on the way.
 """
 
 from __future__ import annotations
@@ -28,9 +28,9 @@ from restframe.functions.http import (
     response_header,
 )
 from restframe.functions.json import try_json_token
-from restframe.operators.sieve import sift
-from restframe.operators.skew import skew_join
-from restframe.protocol.settings import Connection, Policy
+from restframe.operators.skew import narrow_to, skew_join
+from restframe.protocol.messages import MAPS, REDIRECT_STATUSES
+from restframe.protocol.settings import Connection, Paging, Policy
 from restframe.sources.api import (
     ATTEMPT_SCHEMA,
     FETCH_COLUMNS,
@@ -39,15 +39,19 @@ from restframe.sources.api import (
     ExpressionPaging,
     Keep,
     PagingChoice,
-    PlainPaging,
+    given_to,
     refuse_clashes,
     set_rows_aside,
 )
 from restframe.sources.blocks import order_answers
-from restframe.sources.keys import request_key
-from restframe.sources.listings import describe_chains, find_answers
+from restframe.sources.credentials import Vault
+from restframe.sources.keys import entry_text, request_key
+from restframe.sources.listings import Listings, describe_chains
 from restframe.sources.settle import LOOKUP, settle
-from restframe.storage import checkpoint, stage
+from restframe.storage import Buckets, checkpoint
+
+_EXCHANGE = ["sent_url", "attempt", "response_id", "status", "connect_ms", "read_ms", "location"]
+_LOCATION = f"if(status IN {REDIRECT_STATUSES}, try_element_at(response_headers, 'location'), NULL)"
 
 
 @dataclass(frozen=True, eq=False)
@@ -77,31 +81,49 @@ class RecordedApi(Api):
         if policy.max_redirects:
             return super().fetch(requests, policy, keep=keep)
         keep = Keep.of(keep)
-        keyed = checkpoint(self._keyed(requests, keep))
-        nearby = sift(self.responses, ["url"], keyed.select("request_url"))
+        vault = Vault(requests)
+        keyed = checkpoint(self._keyed(requests, keep, vault.sealed_row()))
+        nearby = narrow_to(self.responses, ["url"], keyed.select("request_url"))
         skipping = None if self.sent is None else keyed.select(*LOOKUP).distinct()
-        settled = settle(nearby, policy, skipping)
-        answered = _with_bodies(skew_join(keyed, settled, LOOKUP, "left"), nearby)
-        return _fetched(answered, policy, keep, "_row.*")
+        settled = skew_join(vault.unseal(keyed), settle(nearby, policy, skipping), LOOKUP, "left")
+        return _fetched(_with_bodies(settled, nearby), policy, keep, "_row.*")
 
     def fetcher(
         self, policy: Policy = Policy(), *, keep: Keep | Sequence[str] = ("value",)
     ) -> Callable[[DataFrame], DataFrame]:
-        """Answer every recorded request once, so that each call joins only what is kept."""
+        """Store what is kept of every recorded request in buckets, so a call shuffles only its own rows."""
         if policy.max_redirects or self.sent is not None:
             return super().fetcher(policy, keep=keep)
         keep = Keep.of(keep)
         answered = _with_bodies(settle(self.responses, policy), self.responses)
-        known = stage(_fetched(answered, policy, keep, "request"))
+        with Buckets(self.responses.sparkSession, "request") as buckets:
+            known = buckets.add(_fetched(answered, policy, keep, "request"))
         never_recorded = {"attempts": 1, "outcome": "unanswered"}
 
         def fetch(requests: DataFrame) -> DataFrame:
-            keyed = self._keyed(requests, keep)
-            found = keyed.join(sift(known, ["request"], keyed.select("request")), "request", "left")
+            found = self._keyed(requests, keep, F.struct("*")).join(known, "request", "left")
             return found.fillna(never_recorded).select("_row.*", *FETCH_COLUMNS, *keep.columns)
 
         return fetch
 
+    def page_numbers(
+        self, requests: DataFrame, cursor_name: str, last: str, partitions: int | None = None
+    ) -> DataFrame:
+        """Take the numbers from the recording, so that the work follows it and not what a page announces."""
+        number = "try_element_at(params, _name)"
+
+        def patterned(rows: DataFrame, url: Column) -> DataFrame:
+            pattern = request_key("_url", without_entry=entry_text("'params'", "_name", number))
+            named = rows.withColumns({"_url": url, "_name": F.lit(cursor_name)})
+            return named.withColumn("pattern", F.expr(pattern))
+
+        listings = patterned(set_rows_aside(requests), request_url("url", "endpoint")).select("_row", "pattern")
+        recorded = patterned(self.responses.where(F.map_contains_key("params", cursor_name)), F.col("url"))
+        numbers = recorded.selectExpr("pattern", f"try_cast({number} AS BIGINT) AS page_no").distinct()
+        pages = skew_join(listings, numbers, "pattern").where(F.col("page_no").between(2, F.col("_row")[last]))
+        partitions = partitions or requests.sparkSession.sparkContext.defaultParallelism
+        return pages.select("_row.*", "page_no").repartition(partitions)
+
     def follow(
         self,
         requests: DataFrame,
@@ -119,19 +141,23 @@ class RecordedApi(Api):
         if rule is not paging and redirects and rule.cursor_in == "endpoint":
             raise ValueError("expressions that page by endpoint can't be replayed with redirects")
 
-        chains = checkpoint(describe_chains(requests, rule, policy, self.sent_key))
-        exchanges = find_answers(self.responses, chains, rule, redirects)
-        answers = stage(_read_answers(exchanges, paging, keep))
-        log = order_answers(answers, chains, self._sent_by(chains), self.block_size)
-        if not keep.columns:
-            return log.selectExpr("_row.*", *ATTEMPT_SCHEMA.names)
-        log = log.join(answers.select("answer_id", "kept"), "answer_id", "left")
-        return log.selectExpr("_row.*", *ATTEMPT_SCHEMA.names, "kept.*")
-
-    def _keyed(self, requests: DataFrame, keep: Keep) -> DataFrame:
-        """Give each row the digest of its ``request``, and the number of attempts to ``skip``."""
+        vault = Vault(requests)
+        history = F.col(self.sent_key) if self.sent_key else F.lit(0)
+        others = {"_row": vault.sealed_row(), "given": given_to(paging), "history": history}
+        chains = checkpoint(describe_chains(requests, rule, policy, **others))
+        listings = Listings(chains, rule)
+        nearby = listings.nearby(self.responses)
+        answers = checkpoint(_read_answers(nearby, listings, paging, policy))
+        attempts = order_answers(answers, chains, self._sent_by(chains), self.block_size)
+        log = skew_join(attempts, vault.unseal(chains.select("walker", "_row", "decompress")), "walker")
+        if keep.columns:
+            log = _with_content(_with_bodies(log, nearby), F.col("decompress"), keep.reading)
+        return log.select("_row.*", *ATTEMPT_SCHEMA.names, *keep.aliased())
+
+    def _keyed(self, requests: DataFrame, keep: Keep, row: Column) -> DataFrame:
+        """Give each ``row`` the digest of its ``request``, and the number of attempts to ``skip``."""
         refuse_clashes(requests, [*FETCH_COLUMNS, *keep.columns])
-        rows = set_rows_aside(requests).withColumn("request_url", request_url("url", "endpoint"))
+        rows = set_rows_aside(requests, _row=row).withColumn("request_url", request_url("url", "endpoint"))
         skip = "0"
         if self.sent is not None:
             sender = [self.sent_key, "request_url"]
@@ -185,37 +211,40 @@ def _fetched(answered: DataFrame, policy: Policy, keep: Keep, *others: str) -> D
     )
 
 
-def _read_answers(exchanges: DataFrame, paging: AnyPaging, keep: Keep) -> DataFrame:
-    """Unpack every answer, read its token, and reduce it to what the caller keeps."""
-    reading = keep.reading if paging is None else (*keep.reading, "value")
-    answers = _with_content(exchanges, F.col("decompress"), reading)
-    if isinstance(paging, ExpressionPaging):
-        as_sent = {**request_parts(answers), "cursor": F.col("entry")}
-        if paging.cursor_in == "endpoint":
-            as_sent["cursor"] = as_sent["endpoint"] = F.expr("substr(sent_url, length(url) + 2)")
-        answers, token = answers.withColumns(as_sent), paging.token()
+def _read_answers(responses: DataFrame, listings: Listings, paging: AnyPaging, policy: Policy | Column) -> DataFrame:
+    """Reduce each listing's exchanges to what puts them in order: status, ``token`` and ``broken``."""
+    exchanges = responses.withColumnRenamed("url", "sent_url").withColumn("location", F.expr(_LOCATION))
+    is_fixed = isinstance(paging, Paging | PagingChoice | None) and isinstance(policy, Policy)
+    if is_fixed and not listings.redirects:
+        # A rule that is known beforehand is applied at the scan, so no body enters the join.
+        read = _with_content(exchanges, F.lit(policy.decompress), ["value"]).withColumn("tokens", _tokens(paging))
+        answers, token = listings.members(read, [*_EXCHANGE, "broken", "tokens"]), _own_token(paging, F.col("tokens"))
     else:
-        token = _token(paging)
-
-    made = {"token": token}
-    if keep.columns:
-        made["kept"] = F.struct(*keep.aliased())
-    return answers.withColumns(made).selectExpr(
-        "monotonically_increasing_id() AS answer_id",
-        *("listing", "n_chains", "sent_url", "entry", "attempt", "response_id", "sent_at"),
-        *("status", "connect_ms", "read_ms", "broken"),
-        "try_element_at(response_headers, 'location') AS location",
-        *made,
-    )
-
-
-def _token(paging: PlainPaging) -> Column:
-    if paging is None:
-        return F.expr("string(NULL)")
-    if isinstance(paging, Column):
-        return try_json_token("value", F.col("token_path"))
-    # Paths that are known beforehand are compiled, and share one parse of the page.
-    rules = paging.rules.values() if isinstance(paging, PagingChoice) else [paging]
-    paths = sorted({rule.token_path for rule in rules})
-    index = F.array_position(F.lit(paths), F.col("token_path")).cast("int") - 1
-    return F.get(F.array(*(try_json_token("value", path) for path in paths)), index)
+        bodies = responses.select("response_id", "method", *MAPS, "response_headers", "body")
+        members = listings.members(exchanges, _EXCHANGE).join(bodies, "response_id")
+        answers = _with_content(members, F.col("decompress"), ["value"])
+        if isinstance(paging, ExpressionPaging):
+            as_sent = {**request_parts(answers), "cursor": F.col("entry")}
+            if paging.cursor_in == "endpoint":
+                as_sent["cursor"] = as_sent["endpoint"] = F.expr("substr(sent_url, length(url) + 2)")
+            answers, token = answers.withColumns(as_sent), paging.token()
+        elif isinstance(paging, Column):
+            token = try_json_token(F.expr("if(token_path IS NULL, NULL, value)"), F.col("token_path"))
+        else:
+            token = _own_token(paging, _tokens(paging))
+    return answers.select("listing", "n_chains", "entry", *_EXCHANGE, "broken", token.alias("token"))
+
+
+def _token_paths(paging: Paging | PagingChoice | None) -> list[str]:
+    rules = paging.rules.values() if isinstance(paging, PagingChoice) else filter(None, [paging])
+    return sorted({rule.token_path for rule in rules})
+
+
+def _tokens(paging: Paging | PagingChoice | None) -> Column:
+    """Read the tokens at all paths that a rule may use. They share one parse of the page."""
+    return F.array(*(try_json_token("value", path) for path in _token_paths(paging))).cast("array<string>")
+
+
+def _own_token(paging: Paging | PagingChoice | None, tokens: Column) -> Column:
+    paths = F.lit(_token_paths(paging)).cast("array<string>")
+    return F.get(tokens, F.array_position(paths, F.col("token_path")).cast("int") - 1)

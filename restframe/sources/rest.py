@@ -5,14 +5,19 @@ from __future__ import annotations
 import json
 import weakref
 from collections.abc import Iterator, Sequence
+from dataclasses import replace
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader
 
+from restframe.functions.http import REQUEST_PARTS
 from restframe.functions.json import as_type
-from restframe.operators.requests import build_requests
+from restframe.functions.text import quoted
+from restframe.operators.requests import build_requests, with_cursor
+from restframe.operators.skew import explode_range
 from restframe.session import prepare
 from restframe.sources.live import LiveApi
 from restframe.sources.options import EARLY_ENDS, ReadOptions, option_texts
@@ -24,7 +29,8 @@ from restframe.sources.readers import (
     page_parts,
 )
 from restframe.sources.recorded import RecordedApi
-from restframe.streaming.readers import ChainStreamReader, PageRangeStreamReader
+from restframe.sources.replay import ReplayReader, write_replay
+from restframe.streaming.readers import ChainStreamReader, PageRangeStreamReader, ReplayStreamReader
 
 FORMAT = "rest"
 SQL_FUNCTION = "rest_pages"
@@ -37,10 +43,10 @@ class RestDataSource(DataSource):
 
     def __init__(self, options: dict[str, str]) -> None:
         super().__init__(options)
-        self._urls = json.loads(options.get("paths", "[]")) or [options.get("path")]
-        if not all(self._urls):
-            raise ValueError(f"the {FORMAT} source needs a base URL to load")
+        self._urls = _checked_urls(json.loads(options.get("paths", "[]")) or [options.get("path")])
         self._settings = ReadOptions.parse(options)
+        if self._settings.replay and len(self._urls) > 1:
+            raise ValueError("a replay holds the pages of one base URL")
 
     @classmethod
     def name(cls) -> str:
@@ -50,28 +56,32 @@ class RestDataSource(DataSource):
         return default_schema(self._settings)
 
     def reader(self, schema: T.StructType) -> DataSourceReader:
+        if self._settings.replay:
+            return ReplayReader(self._settings, schema, self._urls[0])
         return BatchReader(self._settings, schema, self._urls)
 
     def streamReader(self, schema: T.StructType) -> DataSourceStreamReader:
         if len(self._urls) > 1:
             raise ValueError("a stream reads one base URL; use ChainIngestion for a table of them")
+        if self._settings.replay:
+            return ReplayStreamReader(self._settings, schema, self._urls[0])
         if self._settings.total_pages_path:
             return PageRangeStreamReader(self._settings, schema, self._urls[0])
         return ChainStreamReader(self._settings, schema, self._urls[0])
 
 
 class RestPages:
-    """``rest_pages(url, options)``: follows one chain per row of a ``LATERAL`` join."""
+    """``rest_pages(url, options)``: follows one live chain per row of a ``LATERAL`` join."""
 
     def __init__(self) -> None:
         self._transports = {}
+        self._parse = lru_cache(maxsize=256)(lambda options: ReadOptions.parse(dict(options)))
 
     def eval(self, url: str | None, options: dict[str, str] | None = None) -> Iterator[tuple]:
-        settings = ReadOptions.parse(options or {})
-        route = settings.recording, settings.transport
-        if route not in self._transports:
-            self._transports[route] = settings.open_transport()
-        exchanges = settings.scan_of(url).run(self._transports[route])
+        settings = self._parse(tuple((options or {}).items()))
+        if settings.transport not in self._transports:
+            self._transports[settings.transport] = settings.open_transport()
+        exchanges = settings.scan_of(url).run(self._transports[settings.transport])
         yield from map(metadata_row, settings.reported(exchanges))
 
     def cleanup(self) -> None:
@@ -93,66 +103,102 @@ def read_api(
     spark: SparkSession,
     urls: str | Sequence[str] | DataFrame,
     schema: T.StructType | str | None = None,
+    recording: DataFrame | None = None,
     **options: object,
 ) -> DataFrame:
     """Read the pages of one base URL, or of several under the same options, as a table.
 
-    ``urls`` may be a table with a column ``url``, which can then be of any size. Such a read takes
-    its ``recording``, if any, as a table of responses too.
+    ``urls`` may be a table of any size with a column ``url``. Other parts of a request among its columns
+    win over the options, and the rest of them are kept. A ``recording`` answers in place of the network.
     """
-    if isinstance(urls, DataFrame):
-        return _read_table_of_urls(urls, schema, **options)
-    if not urls:
-        raise ValueError("read_api needs a base URL")
-    paths = urls if isinstance(urls, str) else list(urls)
-    return register(spark).read.load(paths, FORMAT, schema, **option_texts(options))
+    if not isinstance(urls, DataFrame):
+        paths = _checked_urls([urls] if isinstance(urls, str | None) else urls)
+        if recording is None:
+            return register(spark).read.load(paths, FORMAT, schema, **option_texts(options))
+        urls = _table_of(spark, paths)
+    settings = ReadOptions.parse(option_texts(options))
+    schema = as_type(schema or default_schema(settings))
+    own = [name for name in urls.columns if name not in REQUEST_PARTS]
+    parts = page_parts(settings, schema)
+    return _pages(urls, settings, parts, recording).select(*map(quoted, own), *parts).toDF(*own, *schema.names)
 
 
 def read_api_stream(
-    spark: SparkSession, url: str, schema: T.StructType | str | None = None, **options: object
+    spark: SparkSession,
+    url: str,
+    schema: T.StructType | str | None = None,
+    recording: DataFrame | None = None,
+    **options: object,
 ) -> DataFrame:
     """Read the pages of a base URL as an append-only stream with the schema of ``read_api``."""
-    if not url:
-        raise ValueError("read_api_stream needs a base URL")
-    return register(spark).readStream.load(url, FORMAT, schema, **option_texts(options))
+    return register(spark).readStream.load(url, FORMAT, schema, **_source_options(url, schema, recording, options))
+
 
+def create_view(
+    spark: SparkSession, name: str, urls: str | DataFrame, recording: DataFrame | None = None, **options: object
+) -> None:
+    """Declare an API as a temporary SQL view, with its settings as the view's options.
 
-def create_view(spark: SparkSession, name: str, url: str, **options: object) -> None:
-    """Declare an API as a temporary SQL view, with its settings as the view's options."""
+    Given a table of requests, such as the result of a SQL query, the view has the pages of all its rows.
+    """
 
-    def quoted(text: str) -> str:
+    def literal(text: str) -> str:
         return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
-    texts = option_texts({"path": url, **options})
-    listed = ", ".join(f"{quoted(option)} {quoted(text)}" for option, text in texts.items())
-    view = name.replace("`", "``")
-    register(spark).sql(f"CREATE OR REPLACE TEMPORARY VIEW `{view}` USING {FORMAT} OPTIONS ({listed})")
+    if isinstance(urls, DataFrame):
+        read_api(spark, urls, None, recording, **options).createOrReplaceTempView(quoted(name))
+        return
+    texts = {"path": urls, **_source_options(urls, None, recording, options)}
+    listed = ", ".join(f"{literal(option)} {literal(text)}" for option, text in texts.items())
+    register(spark).sql(f"CREATE OR REPLACE TEMPORARY VIEW {quoted(name)} USING {FORMAT} OPTIONS ({listed})")
 
 
-def _read_table_of_urls(
-    urls: DataFrame,
-    schema: T.StructType | str | None,
-    recording: DataFrame | None = None,
-    **options: object,
-) -> DataFrame:
-    """Give the source's result through ``Api.follow``, as a source can't take a table as input."""
-    settings = ReadOptions.parse(option_texts(options))
-    if settings.num_pages or isinstance(recording, str):
-        raise ValueError("a table of URLs takes neither numPages nor a recording by its path")
-    schema = as_type(schema or default_schema(settings))
-    parts, scan = page_parts(settings, schema), settings.scan
+def _checked_urls(urls: Sequence[str | None]) -> list[str]:
+    if not urls or not all(urls):
+        raise ValueError(f"the {FORMAT} source needs a base URL to load")
+    return list(urls)
+
+
+def _table_of(spark: SparkSession, urls: list[str]) -> DataFrame:
+    return spark.range(1, numPartitions=1).select(F.explode(F.lit(urls)).alias("url"))
+
+
+def _source_options(
+    url: str, schema: T.StructType | str | None, recording: DataFrame | None, options: dict[str, object]
+) -> dict[str, str]:
+    """Write the options as texts. A recording is replayed here, since the source itself cannot join."""
+    urls, texts = _checked_urls([url]), option_texts(options)
+    if recording is None:
+        return texts
+    settings = ReadOptions.parse(texts)
+    parts = page_parts(settings, as_type(schema or default_schema(settings)))
+    pages = _pages(_table_of(recording.sparkSession, urls), settings, parts, recording)
+    return texts | {"replay": write_replay(pages.select(*dict.fromkeys(["page_index", *parts])), settings, url)}
+
+
+def _pages(urls: DataFrame, settings: ReadOptions, parts: list[str], recording: DataFrame | None) -> DataFrame:
+    """Give the source's rows through ``Api.follow``, as a source can't take a table as input."""
+    scan, policy = settings.scan, settings.scan.policy
     if recording is None:
-        api = LiveApi(scan.connection, settings.num_partitions, transport=settings.open_transport)
+        limits = {"max_tries": policy.max_tries, "timeout_ms": 0}
+        api = LiveApi(scan.connection, settings.num_partitions, transport=settings.open_transport, **limits)
     else:
         api = RecordedApi(recording)
 
-    requests = build_requests(urls.select("url"), **{**vars(scan.request), "url": F.col("url")})
-    log = api.follow(requests, scan.paging, scan.policy, keep=["body" if "body" in parts else "value"])
+    from_options = {name: part for name, part in vars(scan.request).items() if name not in urls.columns}
+    requests = build_requests(urls, **from_options).withColumn("_first_index", F.lit(0))
+    if settings.num_pages:
+        ranged = requests.withColumn("_last_index", F.lit(settings.num_pages - 1))
+        numbered = explode_range(ranged, "_first_index", 0, "_last_index")
+        cursor = int(scan.start().cursor) + F.col("_first_index") * scan.paging.step
+        requests = with_cursor(numbered, cursor, scan.paging.cursor_in, scan.paging.cursor_name)
+        policy = replace(policy, max_pages=1)
+    log = api.follow(requests, scan.paging, policy, keep=["body" if "body" in parts else "value"])
     wanted = F.col("outcome") == "page"
     if settings.on_error == "keep":
         wanted |= F.isnotnull("end")
     elif settings.on_error == "fail":
         message = F.concat(F.lit("a chain ended early: "), F.coalesce("problem", "end"))
         wanted = F.when(F.col("end").isin(*EARLY_ENDS), F.raise_error(message)).otherwise(wanted)
-    pages = log.where(wanted).withColumnsRenamed({"tries": "attempts", "problem": "error"})
-    return pages.select(*parts).toDF(*schema.names)
+    pages = log.where(wanted).withColumn("page_index", F.col("_first_index") + F.col("page_index"))
+    return pages.withColumnsRenamed({"tries": "attempts", "problem": "error"})

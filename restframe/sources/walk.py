@@ -23,7 +23,7 @@ from restframe.session import prepare
 from restframe.sources.api import ATTEMPT_SCHEMA, parse_settings
 
 REQUEST = ["sent_url", "entry"]
-ANSWER = [*REQUEST, *"attempt answer_id broken token status connect_ms read_ms location".split()]
+ANSWER = [*REQUEST, *"attempt response_id broken token status connect_ms read_ms location".split()]
 WALKER = ["walker", "url", "endpoint", "cursor", "paging", "policy"]
 
 _POSITION = (
@@ -42,7 +42,7 @@ _TRAIL = T.StructType(
     [
         T.StructField("walker", T.BinaryType()),
         T.StructField("block", T.IntegerType()),
-        T.StructField("answer_id", T.LongType()),
+        T.StructField("response_id", T.LongType()),
         T.StructField("entry", T.StringType()),
         T.StructField("times", T.LongType()),
         T.StructField("position", _POSITION),
@@ -56,7 +56,7 @@ _NOT_RECORDED = (None, False, None)
 def walk(answers: DataFrame, starts: DataFrame, group: list[str]) -> DataFrame:
     """Take each start through its ``group``'s answers; return one row per request that it sends.
 
-    Beside the attempt log, a row has the ``answer_id``, and how many ``times`` its request has now
+    Beside the attempt log, a row has the ``response_id``, and how many ``times`` its request has now
     been sent. Redirects that are followed give rows too.
 
     A start has the columns ``WALKER``. It may have a ``position`` to go on from, or the
@@ -108,9 +108,9 @@ def _walk_chain(recorded: dict[tuple, tuple], walker: bytes, described: str) ->
         if found is None and in_block:
             yield walker, block, None, entry, None, vars(at), *_PAUSED._replace(final_url=target)
             return
-        answer_id, broken, token, *answer = found or _NOT_RECORDED
+        response_id, broken, token, *answer = found or _NOT_RECORDED
         attempt = chain.receive(Answer(*answer), broken, token)
-        yield (walker, block, answer_id, entry, times, None) + attempt
+        yield (walker, block, response_id, entry, times, None) + attempt
 
 
 def _open_chain(start: dict) -> Chain:

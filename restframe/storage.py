@@ -10,11 +10,16 @@ import re
 import tempfile
 import uuid
 import weakref
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from posixpath import basename
 
 import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 
 _scratch_folders = weakref.WeakKeyDictionary()
+_made_in_step: ContextVar[list[str] | None] = ContextVar("made_in_step", default=None)
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -53,22 +58,90 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{made[shared]}/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def releasing_intermediates(spark: SparkSession) -> Iterator[None]:
+    """Remove the stages and checkpoints that a step makes as soon as it ends, not only at exit.
+
+    The step must write its results elsewhere.
+    """
+    made = []
+    outer = _made_in_step.set(made)
+    try:
+        yield
+    finally:
+        _made_in_step.reset(outer)
+        for location in made:
+            file_system, path = _locate(spark, location)
+            file_system.cancelDeleteOnExit(path)
+            file_system.delete(path, True)
+
+
+def intermediate_path(spark: SparkSession, label: str) -> str:
+    """Return a scratch path that the current ``releasing_intermediates``, if any, releases."""
+    return _noted(scratch_path(spark, label))
+
+
 def save(frame: DataFrame, path: str) -> DataFrame:
     """Write ``frame`` as a new Parquet table and return it read back."""
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def save_partitions(frame: DataFrame, path: str, column: str) -> DataFrame:
+    """Write ``frame`` into a plain Parquet table in folders by ``column``, in place of those values' rows.
+
+    Nothing is deleted: each replaced folder is kept under ``_replaced``, where readers don't look. A job
+    that stops while folders change places lacks one of them until it is run again.
+    """
+    spark, run = frame.sparkSession, uuid.uuid4().hex
+    frame.hint("rebalance", column).write.parquet(f"{path}/_incoming/{run}", partitionBy=column)
+    for written in find_paths(spark, f"{path}/_incoming/{run}/*=*"):
+        place = f"{path}/{basename(written)}"
+        for earlier in find_paths(spark, place):
+            _move(spark, earlier, f"{path}/_replaced/{run}/{basename(written)}")
+        _move(spark, written, place)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
 def stage(frame: DataFrame) -> DataFrame:
     """Compute a wide ``frame`` once; each later use reads only the columns that it needs."""
-    return save(frame, scratch_path(frame.sparkSession, "stage"))
+    return save(frame, intermediate_path(frame.sparkSession, "stage"))
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
-    """Compute a narrow ``frame`` once and cut its lineage."""
-    if frame.sparkSession.sparkContext.getCheckpointDir() is None:
-        shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    """Compute a narrow ``frame`` once and cut its lineage. Its files go when the application exits."""
+    spark = frame.sparkSession
+    if spark.sparkContext.getCheckpointDir() is None:
+        shared_folder(spark)
+    computed = frame.checkpoint()
+    file_system, path = _locate(spark, _noted(computed._jdf.logicalPlan().rdd().getCheckpointFile().get()))
+    file_system.deleteOnExit(path)
+    return computed
+
+
+class Buckets:
+    """A growing scratch table that is stored hashed by ``key``, so that joins on it never shuffle it.
+
+    Spark knows a table's buckets only through the catalog, which has an entry for it inside ``with``.
+    """
+
+    def __init__(self, spark: SparkSession, key: str) -> None:
+        self._spark, self._key = spark, key
+        self._name = f"restframe_{uuid.uuid4().hex}"
+        self._count = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self.path = intermediate_path(spark, "buckets")
+
+    def __enter__(self) -> Buckets:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._spark.sql(f"DROP TABLE IF EXISTS {self._name}")
+
+    def add(self, frame: DataFrame, partition_by: str | None = None) -> DataFrame:
+        """Append ``frame`` and return the whole table."""
+        writer = frame.repartition(self._count, self._key).write.bucketBy(self._count, self._key)
+        writer.saveAsTable(self._name, "parquet", "append", partition_by, path=self.path)
+        return self._spark.table(self._name)
 
 
 class Pile:
@@ -76,7 +149,7 @@ class Pile:
 
     def __init__(self, spark: SparkSession) -> None:
         self._spark = spark
-        self._path = scratch_path(spark, "pile")
+        self._path = intermediate_path(spark, "pile")
         self._schema = None
         self._size = 0
 
@@ -129,6 +202,19 @@ def read_file(location: str) -> bytes:
         return file.read()
 
 
+def _noted(location: str) -> str:
+    if (made := _made_in_step.get()) is not None:
+        made.append(location)
+    return location
+
+
+def _move(spark: SparkSession, source: str, target: str) -> None:
+    file_system, path = _locate(spark, target)
+    file_system.mkdirs(path.getParent())
+    if not file_system.rename(_locate(spark, source)[1], path):
+        raise OSError(f"{source} could not be moved to {target}")
+
+
 def _locate(spark: SparkSession, location: str):
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -5,13 +5,13 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from restframe.operators.requests import build_requests, with_cursor
 from restframe.protocol.settings import Paging, Policy
 from restframe.sources.api import Api, ExpressionPaging
-from restframe.storage import checkpoint
+from restframe.storage import checkpoint, releasing_intermediates
 from restframe.streaming.sinks import Sink, Transform, batch_label, checkpointed, no_rows
 from restframe.table import Table
 
@@ -43,24 +43,26 @@ class ChainIngestion:
         spark = requests.sparkSession
         requests = build_requests(requests)
         # The stream also watches its own cursors, so unfinished chains bring on a further batch.
-        cursors = self._table(spark, "cursors")
+        legs, table, cursors = (self._table(spark, name) for name in ("legs", "table", "cursors"))
         if not cursors.exists():
-            cursors.replace(no_rows(requests).withColumn("_pages", F.lit(0).cast("long")))
+            cursors.replace(no_rows(requests).withColumns(_fresh_progress(legs)))
         saves = spark.readStream.schema(requests.schema).parquet(f"{cursors.path}/*")
         both = requests.withColumn("_new", F.lit(True)).unionByName(saves, allowMissingColumns=True)
-        writer = both.writeStream.foreachBatch(partial(self._take_leg, pages_per_leg))
+        writer = both.writeStream.foreachBatch(partial(self._take_leg, legs, table, cursors, pages_per_leg))
         return Sink(checkpointed(writer, self.folder), lambda: self._read(requests))
 
-    def _take_leg(self, pages_per_leg: int | None, batch: DataFrame, batch_id: int) -> None:
-        spark, label = batch.sparkSession, batch_label(batch_id)
-        legs, table, cursors = (self._table(spark, name) for name in ("legs", "table", "cursors"))
-        saved = cursors.read()
+    def _take_leg(
+        self, legs: Table, table: Table, cursors: Table, pages_per_leg: int | None, batch: DataFrame, batch_id: int
+    ) -> None:
+        label, saved = batch_label(batch_id), cursors.read()
         if not legs.has(label):
-            arrived = batch.where("_new").withColumn("_pages", F.lit(0)).select(*saved.columns)
-            chains = checkpoint(saved.unionByName(arrived))
-            if chains.isEmpty():
-                return
-            legs.append(self._follow(chains, legs, pages_per_leg), label)
+            with releasing_intermediates(legs.spark):
+                arrived = batch.where("_new").withColumns(_fresh_progress(legs)).select(*saved.columns)
+                chains = checkpoint(saved.unionByName(arrived))
+                (legs_before,) = chains.agg(F.min("_legs_before")).first()
+                if legs_before is None:
+                    return
+                legs.append(self._follow(chains, legs, legs_before, pages_per_leg), label)
 
         leg = legs.read(label)
         pages = leg.where("outcome = 'page'").select(self.key, "page_index", "value")
@@ -70,10 +72,11 @@ class ChainIngestion:
         onward = onward.withColumn("_pages", F.col("page_index") + 1)
         cursors.replace(onward.select(*saved.columns), label)
 
-    def _follow(self, chains: DataFrame, legs: Table, pages_per_leg: int | None) -> DataFrame:
+    def _follow(self, chains: DataFrame, legs: Table, legs_before: int, pages_per_leg: int | None) -> DataFrame:
         api = self.api
-        if legs.exists():
-            sent = legs.read().select(self.key, "request_url", "cursor", F.lit(1).alias("tries"))
+        # Only the legs since the oldest open chain arrived can hold attempts that matter now.
+        if legs.version() > legs_before:
+            sent = legs.read_after(legs_before).select(self.key, "request_url", "cursor", F.lit(1).alias("tries"))
             api = api.after(sent, self.key)
         policy = replace(self.policy, max_pages=pages_per_leg, max_requests=None)
         request = F.when(F.col("end") == "budget", F.struct(*chains.columns)).alias("_request")
@@ -91,3 +94,7 @@ class ChainIngestion:
 
     def _table(self, spark: SparkSession, name: str) -> Table:
         return Table(spark, f"{self.folder}/{name}")
+
+
+def _fresh_progress(legs: Table) -> dict[str, Column]:
+    return {"_pages": F.lit(0).cast("long"), "_legs_before": F.lit(legs.version()).cast("long")}

@@ -1,4 +1,4 @@
-"""The stream side of the ``rest`` source. Both readers download their pages on executors."""
+"""The stream side of the ``rest`` source. All readers get their pages on executors."""
 
 from __future__ import annotations
 
@@ -18,8 +18,8 @@ from restframe.protocol.chain import Position
 from restframe.protocol.client import Exchange, Transport
 from restframe.protocol.tokens import parse_integer, parse_path, read_token
 from restframe.sources.options import ReadOptions, RequestFailed
-from restframe.sources.playback import Playback
 from restframe.sources.readers import PageReader, Share, numbered_page, split_evenly
+from restframe.sources.replay import Block, BlockReader
 from restframe.storage import open_file_system, read_file
 
 
@@ -49,6 +49,33 @@ class PageRangeStreamReader(PageReader, DataSourceStreamReader):
         return [Share([self._url], pages) for pages in ranges]
 
 
+class ReplayStreamReader(BlockReader, DataSourceStreamReader):
+    """Streams a replay, ``maxPagesPerTrigger`` pages per micro-batch. An offset is a count of pages.
+
+    Spark doesn't tell a restarted source where it stands, so each offer is noted under ``progressPath``.
+    """
+
+    def __init__(self, options: ReadOptions, schema: T.StructType, url: str) -> None:
+        super().__init__(options, schema, url)
+        if not options.progress_path:
+            raise ValueError("a replayed stream needs a shared folder as progressPath")
+        self._offered: int | None = None
+
+    def initialOffset(self) -> dict:
+        return {"pages": 0}
+
+    def latestOffset(self) -> dict:
+        if self._offered is None:
+            self._offered = _last_note(self.options)
+        if self._offered < self.size:
+            self._offered = min(self._offered + self.options.pages_per_trigger, self.size) if self._offered else 1
+            _leave_note(self.options, self._offered, {})
+        return {"pages": self._offered}
+
+    def partitions(self, start: dict, end: dict) -> list[Block]:
+        return self.blocks(start["pages"], end["pages"])
+
+
 class ChainStreamReader(PageReader, DataSourceStreamReader):
     """Streams any chain in legs of ``maxPagesPerTrigger`` pages, one leg per micro-batch.
 
@@ -70,7 +97,8 @@ class ChainStreamReader(PageReader, DataSourceStreamReader):
 
     def latestOffset(self) -> dict:
         if self._legs_done is None:
-            self._legs_done = self._count_notes()
+            # The newest note may be half written, so it only counts once it has been read.
+            self._legs_done = max(_last_note(self.options) - 1, 0)
         while self._read_note(self._legs_done + 1):
             self._legs_done += 1
         if not self._legs_done:
@@ -99,13 +127,6 @@ class ChainStreamReader(PageReader, DataSourceStreamReader):
 
     def _read_leg(self, offset: dict, transport: Transport) -> Iterator[Exchange]:
         at, last_page = Position(**offset["position"]), offset["last_page"]
-        paging = self._scan.paging
-        # A recording answers by how often a request was sent, which only a counter never repeats.
-        counting = paging and paging.advance == "increment" and paging.step
-        remembers = isinstance(transport, Playback) and not counting
-        if remembers:
-            transport.sent.update((self._read_note(offset["leg"] - 1) or {}).get("sent"))
-
         # The first leg is one page, so that a new stream shows at once whether it works.
         stop = at.pages + (1 if offset["leg"] == 1 else self.options.pages_per_trigger)
         for exchange in self._scan.run(transport, at):
@@ -115,23 +136,8 @@ class ChainStreamReader(PageReader, DataSourceStreamReader):
             last_page = page or last_page
             if at.pages >= stop:
                 break
-        note = {
-            "offset": offset,
-            "position": asdict(at),
-            "last_page": last_page,
-            "sent": transport.sent if remembers else None,
-            "time": time.time(),
-        }
-        file_system, folder = open_file_system(self.options.progress_path)
-        file_system.create_dir(folder)
-        with file_system.open_output_stream(f"{folder}/{offset['leg']}.json") as file:
-            file.write(json.dumps(note).encode())
-
-    def _count_notes(self) -> int:
-        file_system, folder = open_file_system(self.options.progress_path)
-        files = file_system.get_file_info(pyarrow.fs.FileSelector(folder, allow_not_found=True))
-        # The newest note may be half written, so it only counts once it has been read.
-        return max(0, sum(file.extension == "json" for file in files) - 1)
+        note = {"offset": offset, "position": asdict(at), "last_page": last_page, "time": time.time()}
+        _leave_note(self.options, offset["leg"], note)
 
     def _read_note(self, leg: int) -> dict | None:
         try:
@@ -140,6 +146,19 @@ class ChainStreamReader(PageReader, DataSourceStreamReader):
             return None
 
 
+def _leave_note(options: ReadOptions, number: int, note: dict) -> None:
+    file_system, folder = open_file_system(options.progress_path)
+    file_system.create_dir(folder)
+    with file_system.open_output_stream(f"{folder}/{number}.json") as file:
+        file.write(json.dumps(note).encode())
+
+
+def _last_note(options: ReadOptions) -> int:
+    file_system, folder = open_file_system(options.progress_path)
+    files = file_system.get_file_info(pyarrow.fs.FileSelector(folder, allow_not_found=True))
+    return max((int(file.base_name.removesuffix(".json")) for file in files if file.extension == "json"), default=0)
+
+
 def _offset(leg: int, at: Position, last_page: str | None = None) -> dict:
     return {"leg": leg, "position": asdict(at), "last_page": last_page}
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from restframe.storage import scratch_path
+from restframe.storage import intermediate_path, releasing_intermediates
 from restframe.table import Table
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -42,7 +42,8 @@ def appending_batches(stream: DataFrame, folder: str, transform: Transform) -> S
 
     def append(batch: DataFrame, batch_id: int) -> None:
         if not table.has(batch_label(batch_id)):
-            table.append(transform(_staged_in(stream.sparkSession, batch)), batch_label(batch_id))
+            with releasing_intermediates(stream.sparkSession):
+                table.append(transform(_staged_in(stream.sparkSession, batch)), batch_label(batch_id))
         else:
             _evaluate(batch)
 
@@ -110,7 +111,7 @@ def no_rows(stream: DataFrame) -> DataFrame:
 
 def _staged_in(spark: SparkSession, batch: DataFrame) -> DataFrame:
     """Move a batch out of its stream's session, where state turns off the splitting of hot keys."""
-    path = scratch_path(spark, "batch")
+    path = intermediate_path(spark, "batch")
     batch.write.parquet(path)
     return spark.read.schema(batch.schema).parquet(path)
 

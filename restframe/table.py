@@ -5,7 +5,6 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Callable
-from functools import reduce
 from posixpath import basename, dirname
 from typing import NamedTuple
 
@@ -33,6 +32,7 @@ class Table:
         self.spark = spark
         self.path = path
         self._schema = None
+        self._written: list[_Commit] | None = None
 
     def append(self, rows: DataFrame, label: str = "") -> None:
         """Add ``rows`` to the table."""
@@ -42,10 +42,6 @@ class Table:
         """Make ``rows``, which may be computed from this table, its whole content."""
         self._commit(rows, "whole", label)
 
-    def replace_partitions(self, rows: DataFrame, column: str) -> None:
-        """Write ``rows`` in folders by ``column``, in place of the earlier folders of those values."""
-        self._commit(rows.hint("rebalance", column), "partitions", "", column)
-
     def merge(
         self,
         rows: DataFrame,
@@ -71,10 +67,12 @@ class Table:
             commits = [commit for commit in self._commits() if commit.label == label]
         if not commits:
             raise FileNotFoundError(f"nothing has been committed to {self.path}")
-        if commits[0].kind == "partitions":
-            return self._read_partitions(commits)
         return self._reader().parquet(*(commit.folder for commit in commits))
 
+    def read_after(self, version: int) -> DataFrame:
+        """Return the rows of the commits after ``version``, of which there must be one."""
+        return self._reader().parquet(*(commit.folder for commit in self._commits() if commit.number > version))
+
     def exists(self) -> bool:
         """Tell whether anything has been committed."""
         return bool(self._commits())
@@ -87,19 +85,21 @@ class Table:
         """Return the number of the latest commit, counted from 1; 0 if there is none."""
         return max((commit.number for commit in self._commits()), default=0)
 
-    def _commit(self, rows: DataFrame, kind: str, label: str, column: str | None = None) -> None:
+    def _commit(self, rows: DataFrame, kind: str, label: str) -> None:
         if not re.fullmatch(r"[\w-]*", label):
             raise ValueError(f"a commit label holds only letters, digits, _ and -: {label!r}")
         commits = self._commits()
-        if commits and (commits[-1].kind == "partitions") != (kind == "partitions"):
-            raise ValueError("a table is written either by partitions or without them")
         if not label or all(commit.label != label for commit in commits):
             number = commits[-1].number + 1 if commits else 1
             folder = f"{self.path}/{number:08d}.{kind}.{label}.{uuid.uuid4().hex}"
-            rows.write.parquet(folder, partitionBy=column)
-            self._schema = rows.schema
+            self._written = None
+            rows.write.parquet(folder)
+            self._schema, self._written = rows.schema, [*commits, _Commit(number, kind, label, folder)]
 
     def _commits(self) -> list[_Commit]:
+        # The one writer knows the commits, so a long stream doesn't list them for every batch.
+        if self._written is not None:
+            return self._written
         commits = []
         for folder in map(dirname, find_paths(self.spark, f"{self.path}/*.*.*.*/_SUCCESS")):
             number, kind, label, _ = basename(folder).split(".")
@@ -113,13 +113,3 @@ class Table:
 
     def _reader(self) -> DataFrameReader:
         return self.spark.read.schema(self._schema) if self._schema else self.spark.read
-
-    def _read_partitions(self, commits: list[_Commit]) -> DataFrame:
-        """Read each partition from the latest commit that has it."""
-        parts, seen = [], set()
-        for commit in reversed(commits):
-            written = find_paths(self.spark, f"{commit.folder}/*=*")
-            if folders := [folder for folder in written if basename(folder) not in seen]:
-                parts.append(self._reader().option("basePath", commit.folder).parquet(*folders))
-                seen.update(map(basename, folders))
-        return reduce(DataFrame.unionByName, parts or [self._reader().parquet(commits[-1].folder)])

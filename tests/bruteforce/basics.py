@@ -20,9 +20,9 @@ NOT_JSON = object()
 class Data:
     """The tables in one folder."""
 
-    def __init__(self, folder):
+    def __init__(self, folder, **tables):
         self.folder = str(folder)
-        self._tables = {}
+        self._tables = tables
 
     def __getitem__(self, name):
         if name not in self._tables:

@@ -182,8 +182,11 @@ def scans_by_route(data):
         tls = conf["sslContext"]
         files = tls.get("trustMaterial"), tls.get("identityMaterial")
         lists = (tls[n].split("::") if n in tls else None for n in ("protocols", "ciphers"))
-        result = len(attempts), len(_texts(attempts)), end
-        yield key, _proxy(conf), conf["verifySslCerts"], *files, *lists, *result
+        # None of the files that the tables name exists.
+        faults = zip(("bad_trust_store", "bad_client_certificate", "bad_proxy"), (*files, _proxy(conf) == ":1"))
+        problem = next((name for name, is_there in faults if is_there), None)
+        result = (0, 0, "unusable_route") if problem else (len(attempts), len(_texts(attempts)), end)
+        yield key, _proxy(conf), conf["verifySslCerts"], *files, *lists, problem, *result
 
 
 def ingest_titles(data):

@@ -1,5 +1,6 @@
 """Landed pages, gone through record by record."""
 
+import re
 from itertools import pairwise
 from types import SimpleNamespace
 
@@ -98,6 +99,38 @@ def record_leaves(data):
             yield from ((row["landing_id"], position, *leaf) for leaf in _leaves("$", record))
 
 
+def _paths_below(path, parents):
+    children = {}
+    for parent in parents:
+        if isinstance(parent, list):
+            children.setdefault(f"{path}[]", []).extend(parent)
+        elif isinstance(parent, dict):
+            for name, value in parent.items():
+                children.setdefault(path + "." + re.sub(r"([.\[\\])", r"\\\1", name), []).append(value)
+    for child, values in children.items():
+        by_kind = group(values, lambda value: _TYPES.get(type(value), "double").replace("object", "struct"))
+        kind = max(("struct", "array", "string", "double", "boolean"), key=lambda name: len(by_kind[name]))
+        typed, nulls = by_kind[kind], len(by_kind["null"])
+        if not typed:
+            kind = "string"
+        elif all(whole(value) is not None for value in typed):
+            kind = "bigint"
+        if values:
+            yield child, kind, len(typed), len(values) - len(typed) - nulls, nulls
+            yield from _paths_below(child, typed)
+
+
+def inferred_table(data):
+    found = (record for row in _pages(data) for record in records(row["value"]) or [])
+    return _paths_below("$", [record for record in found if isinstance(record, dict)])
+
+
+def high_water_marks(data):
+    complete = (snapshot for snapshot in _snapshots(data) if not snapshot.missing)
+    found = _valid(page for snapshot in complete for page in snapshot.kept.values())
+    return {chain: title.updated_at for chain, title in _newest(found, lambda title: title.page["chain_id"]).items()}
+
+
 def rejected_records(data):
     for row in _pages(data):
         text, reasons = row["value"], {}

@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+from tests.bruteforce import landing
 from tests.bruteforce.basics import (
     CURSOR,
     KEYSET,
@@ -16,6 +17,7 @@ from tests.bruteforce.basics import (
     records,
     request,
     time,
+    titles,
     token,
 )
 
@@ -145,3 +147,36 @@ def resumed_pages(data):
             offset = save["next_page_index"]
         for page in Client(data).pages(first, *CURSOR):
             yield row["chain_id"], offset + page.index, page.cursor, bool(save), page.text
+
+
+def _synced_chains(data):
+    marks = landing.high_water_marks(data)
+    for row in data.starts("numbered"):
+        mark = marks.get(row["chain_id"])
+
+        def is_last(text, mark=mark):
+            reaches_back = mark and any(title.valid and title.updated_at < mark for title in titles(text))
+            return records(text) is not None and (reaches_back or not NUMBERED[2](text))
+
+        rule = "params", "page", lambda text: records(text) is not None and not is_last(text), NUMBERED[3]
+        pages = Client(data).pages(request(row), *rule)
+        found = (title for page in pages for title in titles(page.text, place=(row["chain_id"], page.index)))
+        changes = [title for title in found if title.valid and (not mark or title.updated_at >= mark)]
+        yield row["chain_id"], mark, len(pages), bool(pages) and is_last(pages[-1].text), changes
+
+
+def synced_titles(data):
+    stored = {row["code"]: row["updated_at"] for row in data["title_store"]}
+    for key, mark, pages, finished, changes in _synced_chains(data):
+        newer = {t.code for t in changes if t.code not in stored or stored[t.code] < t.updated_at}
+        new_mark = max(t.updated_at for t in changes) if finished and changes else mark
+        yield key, mark, pages, finished, len({t.code for t in changes}), len(newer), new_mark
+
+
+def synced_store(data):
+    store = {row["code"]: (*row.values(), False) for row in data["title_store"]}
+    changes = [title for chain in _synced_chains(data) for title in chain[-1]]
+    for t in sorted(changes, key=lambda t: (t.place, t.position), reverse=True):
+        if t.code not in store or store[t.code][5] < t.updated_at:
+            store[t.code] = t.code, t.name, t.kind, t.score, t.members, t.updated_at, t.deleted
+    return [row[:-1] for row in store.values() if not row[-1]]

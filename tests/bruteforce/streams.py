@@ -8,13 +8,19 @@ from typing import NamedTuple
 
 from tests.bruteforce.basics import (
     KEYSET,
+    Client,
+    Data,
     chain_pages,
     group,
+    integer,
     member,
+    put,
     records,
+    request,
     string,
     time,
     titles,
+    token,
     whole,
 )
 from tests.bruteforce.lookups import entries, look_up
@@ -88,3 +94,19 @@ def resumed_keyset_titles(data):
     for key, page in chain_pages(data, "keyset", KEYSET):
         for t in titles(page.text):
             yield key, page.index, t.position, t.seq, t.code, t.updated_at
+
+
+def announced_pages(data):
+    appended = {}
+    for run_no, answers in sorted(group(data["growing_responses"], lambda row: row["run_no"]).items()):
+        run = Data(data.folder, responses=answers)
+        for row in data["growing_requests"]:
+
+            def fetch(page, run=run, row=row):
+                return Client(run).fetch(put(request(row), "params", "page", str(page))).text
+
+            announced = integer(token(fetch(1), "$.pagination.total_pages")) or 0
+            for page in range(1, announced + 1):
+                if (text := fetch(page)) is not None:
+                    appended.setdefault((row["chain_id"], page), (run_no, announced, text))
+    return [(*key, *found) for key, found in appended.items()]

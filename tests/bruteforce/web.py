@@ -95,7 +95,7 @@ def _rows_of_table(tags):
     return rows
 
 
-def page_tables(data):
+def _cells(data):
     def by_column(row):
         spans = [max(integer(cell[0].attrs.get("colspan")) or 1, 1) for cell in row]
         return {sum(spans[:index]): cell for index, cell in enumerate(row)}
@@ -109,7 +109,26 @@ def page_tables(data):
                 headings = {n: _clean(cell) for n, cell in by_column(rows[0]).items() if headed}
                 for column, cell in by_column(row).items():
                     place = page["capture_id"], table, index, column
-                    yield *place, cell[0].name == "th", headings.get(column), _clean(cell)
+                    yield *place, cell[0].name == "th", headings.get(column), _clean(cell), cell
+
+
+def page_tables(data):
+    return [cell[:-1] for cell in _cells(data)]
+
+
+def scraped_titles(data):
+    pages, latest = {page["capture_id"]: page for page in data["site_pages"]}, {}
+    rows = group(_cells(data), lambda cell: (pages[cell[0]]["fetched_at"], *cell[:3]))
+    for (_, capture, *_), cells in sorted(rows.items()):
+        by_heading = {cell[5]: cell for cell in reversed(cells)}
+        if {"Code", "Name", "Score", "Members"} <= by_heading.keys() and by_heading["Code"][6]:
+            code, name, score, members = (by_heading[heading][6] for heading in ("Code", "Name", "Score", "Members"))
+            links = {attrs["href"]: target for target, attrs in targets(pages[capture], ["a"], "href")}
+            hrefs = (tag.attrs["href"] for tag in by_heading["Name"][7] if tag.name == "a" and "href" in tag.attrs)
+            score = float(score) if re.fullmatch(r"[0-9]+(\.[0-9]+)?", score) else None
+            members = integer(re.split("[ \xa0]", members)[0])
+            latest[code] = code, name or None, score, members, links.get(next(hrefs, None)), capture
+    return latest.values()
 
 
 def page_links(data):

@@ -4,7 +4,7 @@ from pkgutil import resolve_name
 
 from restframe.__main__ import jobs
 
-_INEXACT = ("landing.distinct_titles", "traffic.host_latencies", "images.learned_detections")
+_INEXACT = ("landing.distinct_titles", "traffic.host_latencies", "images.learned_detections", "configured.ingest_live")
 
 BRUTE_FORCE = {
     job: resolve_name(f"tests.bruteforce.{name}") for name, job in jobs().items() if name not in _INEXACT

@@ -148,6 +148,24 @@ def _other_apis(apis):
     add("v2/titles/T4", {"data": []}).add("v2/titles/T5", status=404).add("v2/titles/T6", {"data": {}})
 
 
+def _growing_listings():
+    """Two runs in which one listing grows and loses a page for a while, and another's count falls."""
+    runs = {
+        1: {"grows": {1: 3, 3: 3, 4: 3}, "falls": {1: "2", 2: 0}, "late": {1: 0}},
+        2: {"grows": {1: 4, 2: 4, 3: 4, 4: 4}, "falls": {1: 1, 2: 9, 3: 9}, "late": {1: 1}},
+    }
+    responses = []
+    for run_no, listings in runs.items():
+        recording = Recording().add("grows/", status=503, params={"page": "3"})
+        for name, pages in listings.items():
+            for page, total in pages.items():
+                recording.add(f"{name}/", listing([], page, total), params={"page": str(page)})
+        responses += [row | {"run_no": run_no, "response_id": 100 * run_no + n} for n, row in enumerate(recording.rows)]
+    urls = [f"{BASE}/{name}" for name in ("grows", "grows", "falls", "late")] + [None]
+    requests = [{"chain_id": key, "url": url, "params": {"page": "7"} if key else None} for key, url in enumerate(urls)]
+    return {"growing_requests": requests, "growing_responses": responses}
+
+
 def _configs():
     cursor = {"type": "value", "reqLocation": "params", "attrName": "cursor"}
     paged = {"paginator": {"key": "$.next", "validationFilter": '!= "null"'}, "paginatorAttr": cursor}
@@ -253,6 +271,12 @@ def _site_pages():
     pages |= {6: "<a rel=next href=7>", 7: "<a rel=next href=1>", 8: "<a rel=next href=gone>"}
     captures = [*pages.items(), (7, None), (10, ""), (11, table), (12, scripts), (13, links)]
     captures += [(14, pictures), (15, pictures + '<a href="cut')]
+    listed = (
+        "<base href=/shelf/><table><tr><th>Name<th>Code<th>Members<th>Score<th>Code"
+        "<tr><td>old<td>T1<td>1<td>1<tr><td><a name=n><a href='t#1'>new</a><td>T1<td>-5&nbsp;fans<td>7.50<td>X"
+        "<tr><td><td>T2<td>1,000<td>+7<tr><td>no code<td> <td>1<td>1<tr><td>short<td>T3<tr><td>shorter"
+    )
+    captures.append((16, listed))
     return [
         {"capture_id": key, "url": f"https://site.example/{name}", "fetched_at": NOON, "html": html}
         for key, (name, html) in enumerate(captures)
@@ -288,6 +312,7 @@ def write_odd_tables(folder):
     tables = {
         "responses": apis.recording.rows,
         "start_requests": apis.starts,
+        **_growing_listings(),
         "api_hosts": [
             {"host": "api.example", "min_interval_ms": 1000, "quota_per_minute": 59},
             {"host": "api.mainshelf.example", "min_interval_ms": 0},

@@ -10,6 +10,7 @@ import zlib
 from collections import Counter
 from contextlib import contextmanager
 from itertools import cycle
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -18,6 +19,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from restframe.plans.tables import SCHEMAS
+from restframe.storage import scratch_path
 from tests.bruteforce.images import SIGNATURE, predict
 
 BASE = "https://api.example"
@@ -109,6 +111,12 @@ def settings(spark, values):
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
+def intermediate_files(spark):
+    """List the files of this session's stages and checkpoints."""
+    folders = scratch_path(spark, "any").rpartition("/")[0], spark.sparkContext.getCheckpointDir()
+    return {file for folder in folders for file in Path(folder.removeprefix("file:")).rglob("*") if file.is_file()}
+
+
 def png_file(samples, filters=(0,), interlaced=False):
     """Encode an array of rows, columns and channels, taking the line filters in turn."""
 

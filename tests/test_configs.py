@@ -1,7 +1,6 @@
 """A configuration means the same in a file as in a table, and live as on a recording."""
 
 from dataclasses import asdict
-from functools import partial
 
 import pytest
 
@@ -13,8 +12,8 @@ from restframe.protocol.config import read_config
 from restframe.protocol.messages import Answer
 from restframe.protocol.settings import Connection, Paging, Policy
 from restframe.sources.api import parse_settings, settings_column
-from restframe.sources.playback import Playback, index_recording
 from tests.bruteforce.configured import configured_pages
+from tests.playback import live
 from tests.support import BASE, assert_rows
 
 KINDS = {"paging": Paging, "policy": Policy, "connection": Connection}
@@ -36,9 +35,8 @@ def test_files_and_tables_are_read_alike(spark, request, tables):
 
 
 def test_a_table_of_configurations_runs_live(spark, odd):
-    recording = index_recording(load(spark, odd.folder, "responses"))
     scans = parse_configs(load(spark, odd.folder, "scan_configs"))
-    log = run_scans(LiveApi(transport=partial(Playback, recording)), scans, "scan_id")
+    log = run_scans(live(odd["responses"]), scans, "scan_id")
     pages = log.where("outcome = 'page'").select("scan_id", "page_index", "value")
     assert_rows(pages, configured_pages(odd))
 
@@ -57,6 +55,7 @@ def test_each_live_scan_takes_its_own_route(spark):
         ' "sslContext": {"trustMaterial": "ca.pem", "ciphers": "A::B"}}'
     )
     configs = spark.createDataFrame([(1, BASE, "{}"), (2, BASE, special)], ["scan_id", "url", "conf"])
-    log = run_scans(LiveApi(partitions=1, transport=RouteEcho), parse_configs(configs), "scan_id")
-    routes = [(None, True, None, None), ("http://proxy.example:8080", False, "ca.pem", ("A", "B"))]
+    api = LiveApi(Connection(ca_bundle="default.pem"), partitions=1, transport=RouteEcho)
+    log = run_scans(api, parse_configs(configs), "scan_id")
+    routes = [(None, True, "default.pem", None), ("http://proxy.example:8080", False, "ca.pem", ("A", "B"))]
     assert_rows(log.select("scan_id", "value"), enumerate(map(repr, routes), start=1))

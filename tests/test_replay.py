@@ -2,18 +2,18 @@
 
 import random
 from dataclasses import replace
-from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
-from restframe import ExpressionPaging, Keep, LiveApi, Paging, Policy, RecordedApi, json_token
+from restframe import ExpressionPaging, Keep, Paging, Policy, RecordedApi, json_token
+from restframe.operators.chains import fetch_page_ranges
 from restframe.plans.tables import SCHEMAS
 from restframe.sources import blocks
 from restframe.sources.api import PERSISTENT, PagingChoice
-from restframe.sources.playback import Playback, index_recording
 from restframe.sources.walk import walk
 from tests.bruteforce import basics
+from tests.playback import live
 from tests.support import BASE, Recording, arrow_table, assert_rows, settings, write_table
 
 PLACES = ("params", "headers", "form", "cookies", "endpoint")
@@ -25,10 +25,6 @@ def starts_frame(spark, rows):
     return spark.createDataFrame(arrow_table("start_requests", rows), SCHEMAS["start_requests"])
 
 
-def live(responses, **options):
-    return LiveApi(transport=partial(Playback, index_recording(responses)), **options)
-
-
 def tangle(seed, place):
     """Make listings whose links, redirects and failures lead anywhere, also back and twice."""
     rng = random.Random(seed)
@@ -146,10 +142,12 @@ def test_guessing_ahead_changes_no_column_of_the_log(spark, place, troubles, lim
     assert_rows(RecordedApi(responses, block_size=100).follow(*scan), one_by_one)
 
 
-def test_a_chain_over_many_blocks_takes_few_passes(spark, monkeypatch):
+def test_a_chain_over_many_blocks_takes_few_passes_in_any_recorded_order(spark, monkeypatch):
     passes = []
     monkeypatch.setattr(blocks, "walk", lambda *given: passes.append(1) or walk(*given))
     recording, starts = long_chains("params", {})
+    for row, other in zip(recording.rows, random.Random(0).sample([*map(dict, recording.rows)], len(recording.rows))):
+        row.update(sent_at=other["sent_at"], response_id=other["response_id"])
     api = RecordedApi(recording.frame(spark), block_size=50)
     assert api.paginate(starts_frame(spark, starts[:1]), BY_TOKEN, PERSISTENT).count() == 1500
     assert len(passes) <= 5
@@ -278,3 +276,34 @@ def test_a_fetch_follows_redirects_up_to_its_limit(spark):
     fetched = api.fetcher(Policy(max_redirects=1, max_tries=1))(requests)
     expected = [("a", 1, "failed", 302, 302, None), ("b", 1, "page", 200, None, "here")]
     assert_rows(fetched.drop("url"), expected)
+
+
+def test_numbers_and_extreme_pages_lead_on_alike_live_and_recorded(spark):
+    tokens = ["1741000000.5", '[1741000000.5,"a"]', "0.0001", "1.50E+3", "12345678901234567890.123456789"]
+    extras = ['"' + "x" * 25_000_000 + '"', "[" * 1500 + "]" * 1500, "0", "0", "0", "0"]
+    recording = Recording()
+    for sent, token, extra in zip([None, *tokens], [*tokens, "null"], extras):
+        recording.add("list", f'{{"extra": {extra}, "next": {token}}}', params={"at": sent})
+    starts, responses = starts_frame(spark, [{"url": BASE, "endpoint": "list"}]), recording.frame(spark)
+    for api in (RecordedApi(responses), live(responses, partitions=1)):
+        pages = api.paginate(starts, BY_TOKEN, keep=())
+        assert_rows(pages.select("page_index", "cursor"), enumerate([None, *tokens]))
+
+
+def test_a_live_api_repeats_no_failure_for_ever(spark):
+    recording = Recording()
+    for _ in range(9):
+        recording.add("", status=404)
+    fetched = live(recording.frame(spark), max_tries=3).fetch(starts_frame(spark, [{"url": BASE}]), PERSISTENT)
+    assert_rows(fetched.select("attempts", "outcome"), [(3, "failed")])
+
+
+def test_page_ranges_follow_the_recording_whatever_is_announced(spark):
+    recording = Recording()
+    for name, total in (("absurd", 2**63 - 1), ("sound", 2)):
+        for page in ("1", "2", "03", "70", str(2**63 - 1)):
+            recording.add(name, {"total": total}, params={"page": page})
+    starts = [{"url": BASE, "endpoint": name, "params": {"page": "1"}} for name in ("absurd", "sound")]
+    pages = fetch_page_ranges(RecordedApi(recording.frame(spark)), starts_frame(spark, starts), "$.total")
+    expected = [("absurd", page) for page in (1, 2, 70, 2**63 - 1)] + [("sound", 1), ("sound", 2)]
+    assert_rows(pages.select("endpoint", "page_no"), expected)

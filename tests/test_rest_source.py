@@ -10,10 +10,11 @@ from pyspark.errors import PySparkException
 from restframe import create_view, read_api, read_api_stream, register
 from restframe.protocol.client import Transport
 from restframe.protocol.messages import Answer
-from restframe.sources.options import ReadOptions
-from restframe.sources.playback import index_recording
+from restframe.sources import replay
+from restframe.sources.options import ReadOptions, option_texts
 from restframe.sources.readers import split_evenly
 from restframe.streaming.sinks import appending, catch_up, run_until_idle
+from tests.playback import Playback
 from tests.support import BASE, Recording, assert_rows
 
 NUMBERED = {
@@ -40,8 +41,7 @@ class FolderTransport(Transport):
         return Answer(200, body=file.read_bytes()) if file.exists() else Answer(404)
 
 
-@pytest.fixture(scope="module")
-def responses(spark):
+def exchanges():
     recording = Recording().add("a/items", status=503, params={"page": "2"})
     for number in range(1, 6):
         recording.add("a/items", page(number, 5), params={"page": str(number)})
@@ -51,12 +51,19 @@ def responses(spark):
     recording.add("it's/a\\b", "quoted")
     for number in range(1, 5):
         recording.add("scroll/", page(number, 4))
-    return recording.frame(spark)
+    return recording
+
+
+def network():
+    return Playback(exchanges().rows)
+
+
+LIVE = {"transport": f"{__name__}:network"}
 
 
 @pytest.fixture(scope="module")
-def recording(responses):
-    return index_recording(responses)
+def recording(spark):
+    return exchanges().frame(spark)
 
 
 def test_a_chain_is_one_row_per_page(spark, recording):
@@ -70,12 +77,10 @@ def test_budgets_count_pages_or_attempts(spark, recording, budget, pages):
     assert read_api(spark, f"{BASE}/a", recording=recording, **NUMBERED, **budget).count() == pages
 
 
-@pytest.mark.parametrize("as_table", [False, True])
-def test_several_urls_under_the_callers_schema_and_error_mode(spark, responses, recording, as_table):
+@pytest.mark.parametrize("is_live", [False, True])
+def test_several_urls_under_the_callers_schema_and_error_mode(spark, recording, is_live):
     urls = [f"{BASE}/a", f"{BASE}/b"]
-    if as_table:
-        urls, recording = spark.createDataFrame([(url,) for url in urls], "url string"), responses
-    options = {**NUMBERED, "recording": recording, "retryStatuses": [503]}
+    options = {**NUMBERED, **(LIVE if is_live else {"recording": recording}), "retryStatuses": [503]}
 
     dropped = read_api(spark, urls, "body string", onError="drop", **options)
     assert (dropped.columns, dropped.count()) == (["body"], 6)
@@ -102,7 +107,8 @@ def test_a_table_of_urls_is_read_live(spark, tmp_path):
 
 
 def test_page_ranges_are_read_by_several_tasks(spark, recording):
-    pages = read_api(spark, f"{BASE}/a", recording=recording, numPages=5, numPartitions=3, **NUMBERED)
+    pages = read_api(spark, f"{BASE}/a", numPages=5, numPartitions=3, includeMetadata=True, **NUMBERED, **LIVE)
+    assert_rows(read_api(spark, f"{BASE}/a", recording=recording, numPages=5, includeMetadata=True, **NUMBERED), pages)
     tasks = pages.selectExpr("spark_partition_id()", "value")
     assert_rows(tasks, [(task, page(n, 5)) for n, task in enumerate([0, 0, 1, 1, 2], start=1)])
 
@@ -130,6 +136,34 @@ def test_a_view_takes_any_text_as_an_option(spark, recording):
     assert_rows(spark.sql("SELECT value FROM `odd view`"), [("quoted",)])
 
 
+def test_a_lateral_join_follows_each_rows_live_chain(spark):
+    options = option_texts(NUMBERED | LIVE | {"onError": "drop"})
+    counted = register(spark).sql(
+        """SELECT name, count(*) FROM VALUES ('a'), ('b') AS apis(name),
+           LATERAL rest_pages(:base || name, map_from_arrays(:names, :texts)) GROUP BY name""",
+        {"base": f"{BASE}/", "names": list(options), "texts": list(options.values())},
+    )
+    assert_rows(counted, [("a", 5), ("b", 1)])
+
+
+@pytest.mark.parametrize(("budget", "pages"), [({}, 50_000), ({"maxRequests": 800}, 800)])
+def test_a_long_recorded_chain_is_read_by_many_tasks(spark, recording, monkeypatch, budget, pages):
+    monkeypatch.setattr(replay, "_BLOCK_PAGES", pages // 4)
+    numbered = spark.range(1, 50_001).selectExpr(
+        "id AS response_id",
+        "'GET' AS method",
+        f"'{BASE}/items' AS url",
+        "map('page', string(id)) AS params",
+        "1 AS attempt",
+        "200 AS status",
+        "binary(to_json(struct(id AS page, id < 50000 AS more))) AS body",
+    )
+    create_view(spark, "long_chain", BASE, recording=numbered.unionByName(recording, True), **NUMBERED, **budget)
+    read = spark.sql("SELECT spark_partition_id() task, bigint(get_json_object(value, '$.page')) page FROM long_chain")
+    totals = read.selectExpr("count(DISTINCT task)", "count(*)", "count(DISTINCT page)", "max(page)")
+    assert_rows(totals, [(4, pages, pages, pages)])
+
+
 def test_options_win_over_the_configuration_file(tmp_path):
     file = tmp_path / "scan.json"
     file.write_text('{"endpoint": "a", "requestMethod": "POST", "waitMili": null, "numValues": 300}')
@@ -168,12 +202,12 @@ def test_credentials_stay_out_of_error_text_and_reprs():
     assert "secret" not in str(error.value) + repr(ReadOptions.parse(options))
 
 
-def test_a_stream_reads_a_scroll_in_several_batches(spark, recording, tmp_path):
-    options = {"tokenPath": "$.more", "continueOp": "eq", "continueValue": "true", "advance": "repeat"}
-    options |= {"recording": recording, "progressPath": tmp_path / "notes", "maxPagesPerTrigger": 2}
+@pytest.mark.parametrize("is_live", [False, True])
+def test_a_stream_reads_a_chain_in_several_batches(spark, recording, tmp_path, is_live):
+    options = NUMBERED | (LIVE if is_live else {"recording": recording})
+    stream = read_api_stream(spark, f"{BASE}/a", progressPath=tmp_path / "notes", maxPagesPerTrigger=2, **options)
     for _ in range(2):
-        pages = run_until_idle(appending(read_api_stream(spark, f"{BASE}/scroll", **options), str(tmp_path)))
-        assert_rows(pages, [(page(number, 4),) for number in range(1, 5)])
+        assert_rows(run_until_idle(appending(stream, str(tmp_path))), [(page(number, 5),) for number in range(1, 6)])
     assert len(list((tmp_path / "checkpoint" / "commits").glob("[0-9]*"))) == 3
 
 

@@ -8,17 +8,18 @@ from pyspark.sql import functions as F
 
 from restframe import RecordedApi
 from restframe.operators.links import explore, follow_links
-from restframe.operators.sieve import sift
 from restframe.operators.skew import (
     SLICE,
     carry_along,
     explode_range,
     first_after,
     last_before,
+    narrow_to,
     skew_join,
     slice_groups,
     sum_before,
 )
+from restframe.storage import Buckets
 from restframe.streaming.repeats import thin_out
 from tests.support import BASE, Recording, assert_rows, settings
 
@@ -69,11 +70,24 @@ def test_running_values_over_slices_equal_a_window_over_the_whole_group(spark):
         assert_rows(carry_along(sliced, ["key"], ["id"], carried).drop(SLICE), expected)
 
 
-def test_sifting_keeps_every_match_and_few_other_rows(spark):
-    with settings(spark, AS_IF_LARGE):
-        sifted = sift(spark.range(200_000), ["id"], spark.range(0, 200_000, 40))
-        kept = {row.id for row in sifted.collect()}
-    assert kept >= set(range(0, 200_000, 40)) and len(kept) < 5050
+def test_keys_are_broadcast_only_while_they_are_few(spark):
+    rows, wanted = spark.range(2000), spark.range(0, 2000, 40)
+    assert_rows(narrow_to(rows, ["id"], wanted), wanted)
+    assert narrow_to(rows, ["id"], wanted, size=10**9) is rows
+
+
+def test_a_range_may_end_at_the_largest_number(spark):
+    rows = spark.createDataFrame([(2**63 - 1,)], "last long")
+    numbers = explode_range(rows, "number", 2**63 - 100, "last").select("number")
+    assert_rows(numbers, [(number,) for number in range(2**63 - 100, 2**63)])
+
+
+def test_a_join_with_buckets_shuffles_only_the_other_side(spark):
+    with settings(spark, AS_IF_LARGE), Buckets(spark, "id") as buckets:
+        unseen = spark.range(0, 200, 10).selectExpr("id + 1 AS id").join(buckets.add(spark.range(100)), "id", "anti")
+        assert unseen._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+        assert unseen.count() == 10
+    assert not [table for table in spark.catalog.listTables() if not table.isTemporary]
 
 
 def test_a_long_range_is_shared_by_all_tasks(spark):

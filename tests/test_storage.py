@@ -7,8 +7,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from restframe import Table
-from restframe.storage import shared_folder, stage
-from tests.support import assert_rows
+from restframe.storage import checkpoint, releasing_intermediates, shared_folder, stage
+from tests.support import assert_rows, intermediate_files
 
 
 def test_a_failed_commit_leaves_the_old_content(spark, tmp_path):
@@ -52,6 +52,15 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert files and all(shared_folder(spark).removeprefix("file:") in file for file in files)
 
 
+def test_a_step_releases_its_own_intermediate_results_only(spark):
+    earlier = stage(spark.range(3))
+    before = intermediate_files(spark)
+    with releasing_intermediates(spark):
+        checkpoint(stage(earlier))
+        assert intermediate_files(spark) > before
+    assert intermediate_files(spark) == before
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="set spark.checkpoint.dir"):

@@ -9,11 +9,12 @@ import pytest
 from restframe import Table, records
 from restframe.plans import streams
 from restframe.plans.catalogue import BY_LAST_KEY, TITLE
-from restframe.plans.tables import load_stream, recorded_api
+from restframe.plans.tables import api_or_recording, load_stream
 from restframe.sources.api import PERSISTENT
 from restframe.streaming.chains import ChainIngestion
 from restframe.streaming.sinks import appending_batches, catch_up, run_until_idle
 from tests.bruteforce import streams as slow
+from tests.playback import live
 from tests.support import assert_rows, write_table
 
 
@@ -38,8 +39,6 @@ def forget_last_commits(out):
 )
 def test_batches_restarts_and_replays_change_nothing(spark, sample, tmp_path, name, table):
     rows = random.Random(5).sample(sample[table] * 2, 2 * len(sample[table]))
-    if name == "hourly_event_counts":
-        rows.sort(key=lambda row: row["received_at"])
     write_table(tmp_path, "responses", sample["responses"])
     job = partial(getattr(streams, name), spark, str(tmp_path), str(tmp_path / "out"))
     for part in (rows[:100], rows[100:600]):
@@ -71,7 +70,7 @@ def test_rejected_and_unpunctual_events_are_set_aside(spark, odd, tmp_path):
 
 def test_chains_go_on_from_their_cursors_after_any_stop(spark, odd, tmp_path):
     to_titles = partial(records, schema=TITLE.only("seq").schema)
-    api = recorded_api(spark, odd.folder)
+    api = api_or_recording(spark, odd.folder)
     ingestion = ChainIngestion(api, BY_LAST_KEY, "chain_id", to_titles, str(tmp_path), PERSISTENT)
     requests = load_stream(spark, odd.folder, "start_requests").where("style = 'keyset'")
     columns = ("chain_id", "page_index", "position", "seq", "code", "updated_at")
@@ -86,3 +85,13 @@ def test_chains_go_on_from_their_cursors_after_any_stop(spark, odd, tmp_path):
     without_api = replace(ingestion, api=None)
     assert_rows(catch_up(without_api.sink(requests)).select(*columns), expected)
     assert Table(spark, f"{tmp_path}/table").version() == commits
+
+
+def test_announced_pages_come_once_after_a_stop_and_from_a_live_api(spark, odd, tmp_path):
+    def run(run_no):
+        answers = [row for row in odd["growing_responses"] if row["run_no"] == run_no]
+        return streams.announced_pages(spark, odd.folder, str(tmp_path), live(answers, partitions=2))
+
+    run(1)
+    forget_last_commits(tmp_path)
+    assert_rows(run(2), slow.announced_pages(odd))

@@ -1,7 +1,9 @@
 """What the batch jobs write beside their results, and that running them again does no harm."""
 
 import datetime as dt
+import json
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -9,13 +11,13 @@ from pyspark.sql import functions as F
 from restframe import Table, handle_failures
 from restframe.operators import snapshots
 from restframe.operators.chains import resume_chains
-from restframe.plans import configured, fetching, images, landing
+from restframe.plans import configured, fetching, images, landing, paging, web
 from restframe.plans.catalogue import BY_CURSOR
-from restframe.plans.tables import load, recorded_api, start_requests
+from restframe.plans.tables import api_or_recording, load, start_requests
 from restframe.sources.api import PERSISTENT
 from tests.bruteforce import basics
 from tests.bruteforce import paging as slow_paging
-from tests.support import assert_rows, write_table
+from tests.support import assert_rows, intermediate_files, write_table
 
 
 class StoppingTable(Table):
@@ -76,12 +78,13 @@ def test_a_backfilled_page_is_added_once(spark, odd, tmp_path):
 
 
 def test_compacting_one_date_leaves_the_others(spark, odd, tmp_path):
-    out, day = Table(spark, f"{tmp_path}/out"), dt.date(2025, 3, 3)
+    out, day = f"{tmp_path}/out", dt.date(2025, 3, 3)
     landed = load(spark, odd.folder, "landed_pages")
     before = snapshots.compact(landed, out).collect()
     after = snapshots.compact(landed.where((landed.run_date == day) & (landed.page_index == 0)), out)
     assert_rows(after, [row for row in before if row.run_date != day or row.page_index == 0])
-    again = snapshots.compact(after, Table(spark, f"{tmp_path}/again"))
+    assert_rows(spark.read.parquet(out).select(after.columns), after)
+    again = snapshots.compact(after, f"{tmp_path}/again")
     assert_rows(again.drop("n_fetches"), after.drop("n_fetches"))
 
 
@@ -101,7 +104,7 @@ def test_failures_can_be_kept_dropped_or_fatal(spark):
 
 
 def test_a_stop_before_the_cursors_are_saved_writes_no_page_twice(spark, odd, tmp_path):
-    api, requests = recorded_api(spark, odd.folder), start_requests(spark, odd.folder, "cursor")
+    api, requests = api_or_recording(spark, odd.folder), start_requests(spark, odd.folder, "cursor")
     pages, cursors = Table(spark, f"{tmp_path}/pages"), f"{tmp_path}/cursors"
 
     def resume(saves):
@@ -125,3 +128,69 @@ def test_bad_lines_failed_exports_and_broken_images_are_listed(spark, odd, tmp_p
 
     images.detected_objects(spark, odd.folder, str(tmp_path / "images"))
     assert_rows(read(spark, tmp_path / "images"), [(key, f"{key}.png") for key in range(4, 9)])
+
+
+def test_resuming_again_adds_nothing_to_chains_that_run_in_circles(spark, samples, tmp_path):
+    counts = [paging.resumed_pages(spark, str(samples / "sf0.1"), str(tmp_path)).count() for _ in range(3)]
+    assert counts == [read(spark, tmp_path / "pages").count(), 0, 0]
+
+
+def test_signing_in_leaves_no_credentials_in_any_file(spark, odd):
+    before = intermediate_files(spark)
+    assert paging.signed_in_pages(spark, odd.folder).collect()
+    written = intermediate_files(spark) - before
+    assert written
+    for file in written:
+        content = pq.read_table(file).to_pylist() if file.suffix == ".parquet" else file.read_bytes()
+        assert "made-up" not in str(content)
+
+
+def test_a_sync_that_stopped_before_its_marks_loses_nothing_and_revives_nothing(spark, sample, tmp_path, monkeypatch):
+    def stopping(table, rows, label=""):
+        if table.path.endswith("marks") and not label:
+            raise InterruptedError
+        replace(table, rows, label)
+
+    replace = Table.replace
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Table, "replace", stopping)
+        paging.synced_titles(spark, sample.folder, str(tmp_path))
+    marks = [(row[0], row[-1]) for row in slow_paging.synced_titles(sample)]
+    for column in ("new_mark", "old_mark"):
+        assert_rows(paging.synced_titles(spark, sample.folder, str(tmp_path)).select("chain_id", column), marks)
+        assert_rows(read(spark, tmp_path / "current"), slow_paging.synced_store(sample))
+
+
+def test_an_inferred_table_is_typed_and_loses_no_value(spark, tmp_path):
+    records = [
+        {"n": 1, "N": "x", "position": [1.5, "2"], "a.b": {"c": True}, "e": {}},
+        {"n": 2, "position": None, "a.b": {"c": None}, "": []},
+        {"n": {"deep": 1}, "a.b": [{"c": 3}]},
+        7,
+    ]
+    write_table(tmp_path, "landed_pages", [{"landing_id": 1, "value": json.dumps({"data": records})}, {"value": "{"}])
+    landing.inferred_table(spark, str(tmp_path), str(tmp_path))
+    typed = read(spark, tmp_path / "records")
+    assert typed.schema.simpleString() == (
+        "struct<landing_id:bigint,position:int,_2:array<string>,N:string,a.b:struct<c:boolean>,"
+        "e:struct<_empty:boolean>,n_2:bigint,position_2:array<double>>"
+    )
+    assert_rows(
+        typed.drop("landing_id"),
+        [(0, None, "x", (True,), (None,), 1, [1.5, None]), (1, [], None, (None,), None, 2, None), (2, *[None] * 6)],
+    )
+    rescued = [(1, 0, "$.position[]", '"2"'), (1, 2, "$.n", '{"deep":1}'), (1, 2, "$.a\\.b", '[{"c":3}]')]
+    assert_rows(read(spark, tmp_path / "rescued"), rescued)
+    rejected = read(spark, tmp_path / "rejected")
+    assert_rows(rejected.select("reason", "content"), [("not_object", "7"), ("not_json", "{")])
+
+
+def test_scraping_twice_leaves_one_table_and_lists_incomplete_rows(spark, odd, tmp_path):
+    first, second = (web.scraped_titles(spark, odd.folder, str(tmp_path)) for _ in range(2))
+    assert_rows(second, first)
+    quarantine = read(spark, tmp_path / "quarantine")
+    assert_rows(quarantine.select("code", "reason"), [(None, "empty_key"), ("T3", "missing_cell")])
+
+
+def test_a_detector_can_be_trained_again_in_its_folder(spark, odd, tmp_path):
+    assert_rows(*(images.learned_detections(spark, odd.folder, str(tmp_path)) for _ in range(2)))
