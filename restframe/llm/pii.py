@@ -30,12 +30,10 @@ def train_detector(examples: Iterable[tuple[str, list[Span]]]) -> SemiMarkovFiel
     lattices = []
     for text, spans in examples:
         line = Line(text)
+        true_segments = [(*line.tokens_of(span), KINDS[span.kind]) for span in sorted(spans)]
         for first, lattice in line.lattices():
-            places = {(line.starts[first + a], line.ends[first + z - 1]): (a, z) for a, z in lattice.segments}
-            start, end = line.starts[first], line.ends[first + lattice.size - 1]
-            inside = [span for span in sorted(spans) if span.start < end and start < span.end]
-            if all((span.start, span.end) in places for span in inside):
-                lattices.append((lattice, [(*places[span.start, span.end], KINDS[span.kind]) for span in inside]))
+            shifted = ((start - first, end - first, kind) for start, end, kind in true_segments)
+            lattices.append((lattice, [segment for segment in shifted if segment[0] < lattice.size and segment[1] > 0]))
     return train_field(KINDS, lattices)
 
 

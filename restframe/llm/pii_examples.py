@@ -10,7 +10,7 @@ import re
 import string
 from collections.abc import Iterator
 
-from restframe.llm.pii_segments import KINDS, Span
+from restframe.llm.pii_segments import BASE_KINDS, KINDS, Span
 
 # In a format, # is a digit, and {x3} is three characters of the alphabet x. {w} is a word, {W} a name.
 _ALPHABETS = {
@@ -28,6 +28,8 @@ _FORMATS = (
     ("ip", "|ip |host ", "2001:{h4}:{h4}:{h4}:{h4}:{h4}:{h4}:{h4}|fe80::{h4}:{h4}:{h4}|2001:db8::{h4}:{h3}"),
     ("card", "||card |card number: ", "{d16}|{d16}|#### #### #### ####|####-####-####-####|3### ###### #####"),
     ("phone", "||call |Tel. |phone: ", "(###) ###-####|###-###-####|###.###.####|0### #######|0# ## ## ## ##"),
+    ("phone", "|call ", "+1 (###) ###-####|+1 (###) ###-####|+## ## {d7}|+#-###-###-####"),
+    ("ip", "|ip |host ", "1##.##.1##.#|##.1##.##.1##|#.##.#.##|1##.1##.##.##"),
     ("phone", "call |Tel. |phone: |fax |mobile ", "###-####|{d10}|### ### ###|+## ## ###"),
     ("secret", "|key ", "AKIA{U16}|AKIA{U16}|AKIAQ{L15}|ASIA{U16}|ghp_{m36}|sk-{m40}|xoxb-{d11}-{m24}"),
     ("secret", 'token = "|TOKEN = "|token=|api_key: |secret = "|"key": "|Bearer ', "{h32}|{h40}|{H40}|{m24}|{m40}"),
@@ -52,7 +54,7 @@ _ENDINGS = ("", "", "", "", "", ".", ".", ",", ",", ";", "!", "!!", "?", "***",
 
 
 def annotated_lines(count: int, seed: int = 0) -> Iterator[tuple[str, list[Span]]]:
-    """Make ``count`` lines that each have one entity or look-alike between other words."""
+    """Make ``count`` lines with an entity or a look-alike between other words, and often a second right after."""
     draw = random.Random(seed)
 
     def word() -> str:
@@ -68,12 +70,19 @@ def annotated_lines(count: int, seed: int = 0) -> Iterator[tuple[str, list[Span]
         words = (draw.choice((word(), draw.choice(_COMMON_WORDS))) for _ in range(draw.randint(0, 2)))
         return [case(plain) + draw.choice(_ENDINGS) for plain in words]
 
+    self_evident = [(kind, "", formats) for kind, cues, formats in _FORMATS if kind in BASE_KINDS and cues[0] == "|"]
     for number in range(count):
-        kind, cues, formats = _FORMATS[number % len(_FORMATS)]
-        case = draw.choice((str.lower, str.lower, str.lower, str.upper, *[str.title] * (kind != "name")))
-        cue = draw.choice(cues.split("|"))
-        before = " ".join([*prose(case), cue])
-        entity = re.sub(r"#|\{(\w)(\d*)\}", fill, draw.choice(formats.split("|")))
-        after = " ".join([cue[-1:] * cue.endswith(("'", '"')) + draw.choice(_ENDINGS), *prose(case)])
-        spans = [Span(len(before), KINDS.index(kind), len(before + entity))] if kind else []
-        yield before + entity + after, spans
+        chosen = [_FORMATS[number % len(_FORMATS)]]
+        if chosen[0][0] in BASE_KINDS:
+            chosen += draw.choices(self_evident, k=draw.randint(0, 1))
+        case = draw.choice((str.lower, str.lower, str.lower, str.upper, *[str.title] * (chosen[0][0] != "name")))
+        parts, spans = prose(case), []
+        for kind, cues, formats in chosen:
+            cue = draw.choice(cues.split("|"))
+            entity = re.sub(r"#|\{(\w)(\d*)\}", fill, draw.choice(formats.split("|")))
+            if kind:
+                start = len(" ".join([*parts, cue]))
+                spans.append(Span(start, KINDS.index(kind), start + len(entity)))
+            parts.append(cue + entity + cue[-1:] * cue.endswith(("'", '"')))
+        parts[-1] += draw.choice(_ENDINGS)
+        yield " ".join(parts + prose(case)), spans

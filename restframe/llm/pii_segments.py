@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from bisect import bisect_right
 from collections.abc import Iterator, Sequence
+from functools import partial
 from itertools import accumulate, pairwise
 from typing import NamedTuple
 
@@ -14,6 +15,7 @@ BASE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*BASE_KINDS, "secret", "name", "account", "identity", "address")
 
 LONGEST_ENTITY_TOKENS = 16
+MOST_ENTITY_SPACES = 6
 
 # Every entity holds the last character of a match of this. Both Python and RE2 must be able to read it.
 ANCHOR = "|".join(
@@ -29,6 +31,7 @@ _ANCHOR = re.compile(ANCHOR, re.ASCII)
 _TOKEN = re.compile(r"[^\W_]+|\S")
 _CONNECTORS = ("at", "dot")
 _CUE_TOKENS = 4
+_WITHOUT_DIGITS = str.maketrans("", "", "0123456789")
 
 
 class Span(NamedTuple):
@@ -39,10 +42,10 @@ class Span(NamedTuple):
     end: int
 
 
-def passes_luhn(digits: str) -> bool:
-    """Tell whether the last digit is the check digit that card numbers have."""
+def is_card_number(digits: str) -> bool:
+    """Tell whether there are 12 to 19 digits that pass the Luhn check."""
     doubled = (sum(divmod(2 * int(digit), 10)) for digit in digits[-2::-2])
-    return (sum(map(int, digits[::-2])) + sum(doubled)) % 10 == 0
+    return 12 <= len(digits) <= 19 and (sum(map(int, digits[::-2])) + sum(doubled)) % 10 == 0
 
 
 def _digits(text: str) -> str:
@@ -56,10 +59,7 @@ _BASE_PATTERNS = (
         re.compile(r"[0-9]++((?:\.[0-9]++){3})?"),
         lambda found: found[1] and all(int(part.lstrip("0")[:4] or 0) <= 255 for part in found[0].split(".")),
     ),
-    (
-        re.compile(r"[0-9](?:[ -]?[0-9]++)+"),
-        lambda found: 12 <= len(digits := _digits(found[0])) <= 19 and passes_luhn(digits),
-    ),
+    (re.compile(r"[0-9](?:[ -]?[0-9]++)++"), lambda found: is_card_number(_digits(found[0]))),
     (re.compile(r"\+[0-9][ ().0-9-]+[0-9]"), lambda found: 9 <= len(_digits(found[0])) <= 15),
 )
 
@@ -86,6 +86,8 @@ class Line:
         matches = list(_TOKEN.finditer(text))
         self._tokens = [match[0] for match in matches]
         self.starts, self.ends = [match.start() for match in matches], [match.end() for match in matches]
+        gaps = (" " * (end < start) for end, start in zip([0, *self.ends], self.starts))
+        self._shapes = [gap + _shape(token) for gap, token in zip(gaps, self._tokens)]
 
     def lattices(self, taken: Sequence[Span] = ()) -> Iterator[tuple[int, Lattice]]:
         """Give the first token and the lattice of each run of tokens that could hold entities.
@@ -97,23 +99,31 @@ class Line:
         for found in _ANCHOR.finditer(self._text):
             is_anchor[self._token_at(found.end() - 1)] = True
         for span in taken:
-            for token in range(self._token_at(span.start), self._token_at(span.end - 1) + 1):
+            for token in range(*self.tokens_of(span)):
                 is_anchor[token] = is_free[token] = False
         anchors_before = [0, *accumulate(is_anchor)]
         breaks = (t for t in range(1, size) if not (is_free[t - 1] and is_free[t] and self._may_join(t)))
         for first, stop in pairwise([0, *breaks, size]):
             if anchors_before[first] < anchors_before[stop]:
-                segments = [
-                    (start, end)
-                    for end in range(first + 1, stop + 1)
-                    if self._tokens[end - 1].isalnum()
-                    for start in range(max(first, end - LONGEST_ENTITY_TOKENS), end)
-                    if anchors_before[start] < anchors_before[end]
-                    and (self._tokens[start].isalnum() or self._tokens[start] in "+(")
-                ]
-                if segments:
-                    within = [(start - first, end - first) for start, end in segments]
-                    yield first, Lattice(stop - first, within, [self._features(*segment) for segment in segments])
+                yield first, Lattice(stop - first, partial(self._candidates, anchors_before, first))
+
+    def tokens_of(self, span: Span) -> tuple[int, int]:
+        """Return the first token that a span touches, and the one after its last."""
+        return self._token_at(span.start), self._token_at(span.end - 1) + 1
+
+    def _candidates(self, anchors_before: list[int], first: int, end_in_run: int) -> dict[int, list[str]]:
+        """Describe the segments with an anchor that end there, in the run from the token ``first`` on."""
+        end, spaces, found = first + end_in_run, 0, {}
+        if not self._tokens[end - 1].isalnum():
+            return found
+        for start in reversed(range(max(first, end - LONGEST_ENTITY_TOKENS), end)):
+            token = self._tokens[start]
+            if anchors_before[start] < anchors_before[end] and (token.isalnum() or token in "+("):
+                found[start - first] = self._features(start, end)
+            spaces += self._shapes[start].startswith(" ")
+            if spaces > MOST_ENTITY_SPACES:
+                break
+        return found
 
     def _token_at(self, place: int) -> int:
         return bisect_right(self.starts, place) - 1
@@ -131,9 +141,8 @@ class Line:
     def _features(self, start: int, end: int) -> list[str]:
         """Describe a whole segment: its form, its content, and what stands on either side."""
         tokens, text = self._tokens[start:end], self._text[self.starts[start] : self.ends[end - 1]]
-        gaps = ["", *(" " * (self.starts[t] > self.ends[t - 1]) for t in range(start + 1, end))]
-        shape = "".join(gap + _shape(token) for gap, token in zip(gaps, tokens))
-        outline = re.sub("[0-9]", "", shape)
+        shape = "".join(self._shapes[start:end]).lstrip(" ")
+        outline = shape.translate(_WITHOUT_DIGITS)
         makeup = "".join(sorted(set(outline)))
         digits = _digits(text)
         before, after = self._neighbour(start, -1), self._neighbour(end - 1, 1)
@@ -144,7 +153,7 @@ class Line:
             f"shape {shape}",
             f"outline {outline}",
             f"makeup {makeup}",
-            f"digits {min(len(digits), 24)} {makeup.strip(' ()+-./')} {12 <= len(digits) <= 19 and passes_luhn(digits)}",
+            f"digits {min(len(digits), 24)} {makeup.strip(' ()+-./')} {is_card_number(digits)}",
             f"head {tokens[0][:4] if len(tokens[0]) > 15 else tokens[0].lower() if tokens[0].isalpha() else text[0]}",
             f"tail {tokens[-1].lower() if tokens[-1].isalpha() else ''}",
             f"inside {[word for word in ('@', *_CONNECTORS) if word in tokens[1:-1]]}",
@@ -162,7 +171,7 @@ class Line:
             if not 0 <= token < len(self._tokens):
                 break
             earlier, later = sorted((token - step, token))
-            kind = _shape(self._tokens[token])[0]
+            kind = self._shapes[token].lstrip(" ")[0]
             if self.ends[earlier] < self.starts[later]:
                 return outline + (f" {kind}" if not outline and kind in "dA)(" else "")
             outline += kind

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -13,14 +13,14 @@ _STEP = 0.5
 
 
 class Lattice(NamedTuple):
-    """A run of ``size`` tokens with its candidate ``segments``, sorted by their exclusive ends.
+    """A run of ``size`` tokens. ``ending_at`` gives the features of the candidate segments, by their starts.
 
-    Every segment has the same number of ``features``. A token in no chosen segment is outside.
+    Ends are exclusive, and every segment has the same number of features. A token in no chosen segment
+    is outside.
     """
 
     size: int
-    segments: list[tuple[int, int]]
-    features: list[list[str]]
+    ending_at: Callable[[int], Mapping[int, Sequence[str]]]
 
 
 @dataclass(frozen=True)
@@ -32,15 +32,9 @@ class SemiMarkovField:
     weights: np.ndarray
     transitions: np.ndarray
 
-    def scores(self, lattice: Lattice) -> np.ndarray:
-        """Score every segment as every kind. Unknown features have row 0, which weighs nothing."""
-        return self.weights[self._feature_rows(lattice)].sum(axis=1)
-
     def decode(self, lattice: Lattice) -> list[tuple[int, int, str]]:
         """Return start, end and kind of the segments of the best labelling, by dynamic programming."""
         labels = len(self.kinds) + 1
-        scores, (starts, ends) = self.scores(lattice), np.array(lattice.segments).T
-        bounds = np.searchsorted(ends, np.arange(lattice.size + 1), "right")
         # For each place and label: the best score up to there, and where that last segment began.
         best = np.full((lattice.size + 1, labels), -np.inf)
         began = np.repeat(np.arange(-1, lattice.size)[:, None], labels, axis=1)
@@ -49,10 +43,10 @@ class SemiMarkovField:
         for end in range(1, lattice.size + 1):
             entering[end - 1] = (best[end - 1, :, None] + self.transitions).max(axis=0)
             best[end, 0] = entering[end - 1, 0]
-            here = slice(bounds[end - 1], bounds[end])
-            if here.start < here.stop:
-                options = entering[starts[here], 1:] + scores[here]
-                best[end, 1:], began[end, 1:] = options.max(axis=0), starts[here][options.argmax(axis=0)]
+            if candidates := lattice.ending_at(end):
+                starts = np.array(list(candidates))
+                options = entering[starts, 1:] + self.weights[self.feature_rows(candidates.values())].sum(axis=1)
+                best[end, 1:], began[end, 1:] = options.max(axis=0), starts[options.argmax(axis=0)]
 
         found, end, label = [], lattice.size, int(best[-1].argmax())
         while end:
@@ -62,28 +56,34 @@ class SemiMarkovField:
             end, label = start, int((best[start] + self.transitions[:, label]).argmax())
         return found[::-1]
 
-    def _feature_rows(self, lattice: Lattice) -> np.ndarray:
-        return np.array([[self.rows.get(name, 0) for name in names] for names in lattice.features])
+    def feature_rows(self, segments: Iterable[Sequence[str]]) -> np.ndarray:
+        """Look up each segment's features. Unknown ones have row 0, which weighs nothing."""
+        return np.array([[self.rows.get(name, 0) for name in features] for features in segments])
 
 
 def train_field(
     kinds: Sequence[str], examples: Sequence[tuple[Lattice, Sequence[tuple[int, int, str]]]]
 ) -> SemiMarkovField:
-    """Maximise the likelihood of each lattice's true segments, which must be among its candidates."""
-    names = sorted({name for lattice, _ in examples for names in lattice.features for name in names})
+    """Maximise the likelihood of each lattice's true segments. One that lacks any of them is left out."""
+    usable = []
+    for (size, ending_at), truth in examples:
+        candidates = {(start, end): found for end in range(1, size + 1) for start, found in ending_at(end).items()}
+        if candidates and all(segment[:2] in candidates for segment in truth):
+            usable.append((size, candidates, truth))
+    names = sorted({name for _, candidates, _ in usable for features in candidates.values() for name in features})
     labels = len(kinds) + 1
     weights, transitions = np.zeros((len(names) + 1, len(kinds))), np.zeros((labels, labels))
     field = SemiMarkovField(tuple(kinds), {name: row + 1 for row, name in enumerate(names)}, weights, transitions)
     weight_squares, transition_squares = np.ones_like(weights), np.ones_like(transitions)
-    prepared = [(lattice, truth, field._feature_rows(lattice)) for lattice, truth in examples]
+    prepared = [(size, list(found), field.feature_rows(found.values()), truth) for size, found, truth in usable]
     for _ in range(_EPOCHS):
-        for lattice, truth, rows in prepared:
-            segment_errors, step_errors = _expectations(lattice, weights[rows].sum(axis=1), transitions)
+        for size, segments, rows, truth in prepared:
+            segment_errors, step_errors = _expectations(size, segments, weights[rows].sum(axis=1), transitions)
             path, place = [0], 0
             for start, end, kind in truth:
-                segment_errors[lattice.segments.index((start, end)), kinds.index(kind)] -= 1
+                segment_errors[segments.index((start, end)), kinds.index(kind)] -= 1
                 path, place = [*path, *[0] * (start - place), kinds.index(kind) + 1], end
-            path += [0] * (lattice.size - place)
+            path += [0] * (size - place)
             np.subtract.at(step_errors, (path[:-1], path[1:]), 1)
 
             touched, places = np.unique(rows, return_inverse=True)
@@ -96,9 +96,11 @@ def train_field(
     return field
 
 
-def _expectations(lattice: Lattice, scores: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _expectations(
+    size: int, segments: Sequence[tuple[int, int]], scores: np.ndarray, transitions: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """Return how likely each segment is as each kind, and how often each label follows another."""
-    size, moves, (starts, ends) = lattice.size, np.exp(transitions), np.array(lattice.segments).T
+    moves, (starts, ends) = np.exp(transitions), np.array(segments).T
     potentials = np.zeros((size + 1, size + 1, len(moves)))
     potentials[starts, ends, 1:] = np.exp(scores)
     potentials[np.arange(size), np.arange(1, size + 1), 0] = 1

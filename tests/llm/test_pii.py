@@ -54,15 +54,15 @@ def test_base_spans_of_odd_rows(spark):
 
 
 def test_very_long_runs(spark):
-    texts = ["a" * 10**6 + "@", "7" * 10**6, "0" * 10**5 + "1.2.3.4", "word " * 200_000 + "a@b.c"]
+    texts = ["a" * 10**6 + "@", "7" * 10**6, "0" * 10**5 + "1.2.3.4", "word " * 200_000 + "a@b.c", "1 " * 5000]
     found = {text: [span[:3] for span in spans if span.is_base] for text, spans in found_spans(spark, texts)}
-    assert [found[text] for text in texts] == [[], [], [("ip", 0, 100_007)], [("email", 10**6, 10**6 + 5)]]
+    assert [found[text] for text in texts] == [[], [], [("ip", 0, 100_007)], [("email", 10**6, 10**6 + 5)], []]
 
 
 def test_decoding_finds_the_best_of_all_labellings():
     draw, size = np.random.default_rng(0), 5
     segments = [(start, end) for end in range(1, size + 1) for start in range(max(end - 3, 0), end)]
-    lattice = Lattice(size, segments, [[str(segment)] for segment in segments])
+    lattice = Lattice(size, lambda end: {segment[0]: [str(segment)] for segment in segments if segment[1] == end})
     rows = {str(segment): row for row, segment in enumerate(segments)}
 
     def labellings(place):
