@@ -37,7 +37,7 @@ def count_words(text: Column) -> Column:
 class Budget:
     """The ``tokens`` of a window, and how many earlier turns and tokens it may repeat as history.
 
-    For the exact counts of a vocabulary, pass ``lambda text: F.size(encoding.encode(text))`` as ``count``.
+    For the exact counts of a vocabulary, pass ``lambda text: count_ids(encoding.encode(text))`` as ``count``.
     """
 
     tokens: int = 1024
@@ -176,7 +176,8 @@ def _choose_spans(before: Column, budget: Budget) -> Column:
 def _write_windows(spans: DataFrame, budget: Budget) -> DataFrame:
     span, n_system = F.col("span"), F.col("n_system")
     window = F.col("section") * SECTION_TURNS + F.col("number")
-    shown = F.concat(F.slice("turns", 1, n_system), F.slice("turns", span["history"] + 1, span["end"] - span["history"]))
+    after_system = F.slice("turns", span["history"] + 1, span["end"] - span["history"])
+    shown = F.concat(F.slice("turns", 1, n_system), after_system)
     n_repeated = F.when(window == 0, 0).otherwise(n_system + span["first"] - span["history"])
     windows = spans.select("conv_id", window.alias("window"), shown.alias("turns"), n_repeated.alias("n_repeated"))
 

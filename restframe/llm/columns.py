@@ -7,10 +7,12 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from restframe.functions.text import quoted
+
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once for ``body``. Spark shares no subexpressions inside higher-order functions."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+    return F.aggregate(F.array(), value, lambda bound, _: bound, lambda bound: body(bound))
 
 
 def unused_name(frame: DataFrame, name: str) -> str:
@@ -33,4 +35,4 @@ def in_order_of(original: DataFrame, result: DataFrame) -> DataFrame:
     """Give the columns of ``result`` the order that they had in ``original``, which joins disturb."""
     places = {name: place for place, name in enumerate(original.columns)}
     names = sorted(result.columns, key=lambda name: places.get(name, len(places)))
-    return result.select(*(f"`{name.replace('`', '``')}`" for name in names))
+    return result.select(*map(quoted, names))

@@ -63,7 +63,7 @@ def near_duplicate_classes(
 
     originals = first_copies.select("digest", F.col("id").alias("original"))
     classed = _with_class(skew_join(sketched.select("id", "digest"), originals, "digest", "left"), "original", roots)
-    return classed.select(F.col("id").alias("doc_id"), F.when(F.col("id").isNotNull(), F.col("class")).alias("class_id"))
+    return classed.selectExpr("id AS doc_id", "if(id IS NULL, NULL, class) AS class_id")
 
 
 def drop_near_duplicates(
@@ -137,10 +137,9 @@ def _links_within_buckets(followers: DataFrame, words: DataFrame, similarity: fl
     sizes = members.groupBy("arena").agg(blocks(is_outsider).alias("outer"), blocks(~is_outsider).alias("inner"))
     block = F.when(is_outsider, F.pmod(F.xxhash64("id"), "outer")).otherwise(-1 - F.pmod(F.xxhash64("id"), "inner"))
     met = F.sequence(F.when(is_outsider, -F.col("inner")).otherwise(0), F.col("outer") - 1)
-    dealt = skew_join(members, sizes, "arena").join(words, "id").withColumn("block", block)
-    tiles = dealt.withColumn("met", F.explode(met)).select(
-        "arena", F.least("block", "met").alias("low"), F.greatest("block", "met").alias("high"), "block", "class", "words"
-    )
+    dealt = skew_join(members, sizes, "arena").join(words, "id").withColumns({"block": block, "met": F.explode(met)})
+    place = {"low": F.least("block", "met"), "high": F.greatest("block", "met")}
+    tiles = dealt.withColumns(place).select("arena", *place, "block", "class", "words")
 
     def settle(tile: pa.Table) -> pa.Table:
         return _settle_tile(tile, similarity)

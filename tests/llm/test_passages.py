@@ -39,7 +39,8 @@ def test_every_offset_hot_passages_and_odd_rows(spark, window):
     texts = [" ".join(prose(1000 + seed, seed % 17) + hot + prose(2000 + seed, 3)) for seed in range(100)]
     for seed in range(2 * 13 * 13):
         passage = prose(3000 + seed, window - seed // 169)
-        texts += [" ".join(prose(4000 + seed, seed % 13) + passage), "\n".join(prose(5000 + seed, seed // 13) + passage)]
+        texts.append(" ".join(prose(4000 + seed, seed % 13) + passage))
+        texts.append("\n".join(prose(5000 + seed, seed // 13) + passage))
     texts += [" ".join(draw.choices("ab", k=300)) for _ in range(20)] + ["la " * 100_000, *ODD_TEXTS]
     draw.shuffle(texts)
     rows = [*enumerate(texts, -5), (2**62, " ".join(hot)), (None, " ".join(hot * 2))]
