@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from restframe.llm import jobs, near_duplicates, passages, pii, quality
-from restframe.storage import stage
+from restframe.storage import releasing_intermediates, save, scratch_path
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,8 +50,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, writing each result as Parquet and reading it back for the next."""
     docs = jobs.load(spark, sf_dir, "documents")
-    for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
+    for name, apply in STAGES:
+        with releasing_intermediates(spark):
+            docs = save(apply(spark, docs, sf_dir), scratch_path(spark, name))
     return docs
 
 
