@@ -33,11 +33,13 @@ STOP_WORDS = """
 
 _SYMBOLS = b"#*$%&|<>"
 _REPEAT_WINDOW = 8
+_ECHO_WINDOW = 3
 _LEAST_WORDS = 20
+_LEAST_WORDS_TO_LACK_ANY = 60
 _MOST_REPEAT_PERCENT = 30
 _MEASURES = """
     n_words word_chars n_symbols n_dup_lines n_repeat_words
-    n_lines n_stop_words n_letter_words n_stutters n_upper n_lower n_exclamations
+    n_lines n_distinct_words n_echo_words n_stop_words n_letter_words n_stutters n_upper n_lower n_exclamations
 """.split()
 
 
@@ -46,8 +48,8 @@ def measure(text: ColumnOrName) -> Column:
 
     Words are runs between ASCII white space. ``word_chars`` counts their code points, ``n_symbols`` the
     characters ``#*$%&|<>``, ``n_lines`` the lines with a word, ``n_dup_lines`` those equal to an earlier
-    one, ``n_repeat_words`` the words in eight-word windows that the text has twice, and ``n_stutters``
-    the words equal to the one before. Letter case is counted on ASCII letters.
+    one, ``n_repeat_words`` the words in eight-word windows that the text has twice, ``n_echo_words`` the
+    same for three words, and ``n_stutters`` the words equal to the one before. Case is counted on ASCII letters.
     """
     return map_texts(_measure, ", ".join(f"{name} long" for name in _MEASURES), text)
 
@@ -66,16 +68,21 @@ def votes(measures: Column) -> dict[str, Column]:
         return F.when(share >= good, True).when(share < bad, False)
 
     word_length = ratio("word_chars", "n_words")
+    stop_words = high(ratio("n_stop_words", "n_words"), 0.08, 0.03)
+    # A vocabulary grows about as the square root of the text.
+    variety = ratio("n_distinct_words", "n_words") * F.sqrt(measures["n_words"])
     marks = ratio("n_symbols", "word_chars") + ratio("n_exclamations", "word_chars")
     return {
         "few_symbols": low(ratio("n_symbols", "n_words"), 0.02, 0.1),
         "few_marks": low(marks, 0.01, 0.04),
-        "stop_words": high(ratio("n_stop_words", "n_words"), 0.08, 0.03),
+        "stop_words": F.when(stop_words | (measures["n_words"] >= _LEAST_WORDS_TO_LACK_ANY), stop_words),
+        "varied_words": high(variety, 3.5, 2.5),
         "words_have_letters": high(ratio("n_letter_words", "n_words"), 0.95, 0.75),
         "word_length": F.when(word_length.between(3, 7.5), True).when(~word_length.between(2.5, 12), False),
         "little_upper_case": low(ratio("n_upper", "n_upper", "n_lower"), 0.15, 0.5),
         "few_repeated_lines": low(ratio("n_dup_lines", "n_lines"), 0.1, 0.5),
         "few_repeated_words": low(ratio("n_repeat_words", "n_words"), 0.1, 0.3),
+        "few_echoes": low(ratio("n_echo_words", "n_words"), 0.25, 0.55),
         "no_stutter": low(ratio("n_stutters", "n_words"), 0.05, 0.2),
     }
 
@@ -120,24 +127,28 @@ def _measure(texts: pa.Array) -> pa.Array:
     def count_words(marked: np.ndarray) -> np.ndarray:
         return sums(marked, words.bounds)
 
+    def count_repeats(size: int) -> np.ndarray:
+        windows = words.windows(size)
+        repeats = windows[is_repeated(words.within_texts(words.window_hashes(windows, size), windows))]
+        return count_words(covered(repeats, repeats + size, len(words.starts)))
+
     is_upper = (data >= ord("A")) & (data <= ord("Z"))
     is_lower = (data >= ord("a")) & (data <= ord("z"))
     # The lead bytes C2 and E2 begin the punctuation and symbols beyond ASCII.
     is_letter = is_upper | is_lower | ((data > 0xC2) & (data != 0xE2))
-    windows = words.windows(_REPEAT_WINDOW)
-    repeats = windows[is_repeated(words.within_texts(words.window_hashes(windows, _REPEAT_WINDOW), windows))]
-    own_hashes = words.within_texts(words.hashes)
     n_lines, n_distinct_lines = _count_lines(words)
     return struct_array(
         n_words=words.counts,
         word_chars=count_bytes(~is_space(data) & (data & 0xC0 != 0x80)),
         n_symbols=count_bytes(np.logical_or.reduce([data == symbol for symbol in _SYMBOLS])),
         n_dup_lines=n_lines - n_distinct_lines,
-        n_repeat_words=count_words(covered(repeats, repeats + _REPEAT_WINDOW, len(words.starts))),
+        n_repeat_words=count_repeats(_REPEAT_WINDOW),
         n_lines=n_lines,
+        n_distinct_words=_count_distinct(words, words.hashes, np.arange(len(words.starts))),
+        n_echo_words=count_repeats(_ECHO_WINDOW),
         n_stop_words=count_words(np.isin(words.hashes, Texts(pa.array(STOP_WORDS)).hashes())),
         n_letter_words=count_words(np.logical_or.reduceat(is_letter, words.starts)),
-        n_stutters=count_words(np.diff(own_hashes, prepend=~own_hashes[:1]) == 0),
+        n_stutters=count_words(~_differs_from_previous(words.within_texts(words.hashes))),
         n_upper=count_bytes(is_upper),
         n_lower=count_bytes(is_lower),
         n_exclamations=count_bytes(data == ord("!")),
@@ -152,6 +163,17 @@ def _count_lines(words: Words) -> tuple[np.ndarray, np.ndarray]:
     first_words = np.searchsorted(words.starts, starts)
     has_word = first_words < np.searchsorted(words.starts, ends)
     first_words, hashes = first_words[has_word], hash_stretches(data, starts[has_word], ends[has_word])
-    distinct = np.unique(words.within_texts(hashes, first_words), return_index=True)[1]
-    owners, size = words.owners[first_words], len(words.counts)
-    return np.bincount(owners, minlength=size), np.bincount(owners[distinct], minlength=size)
+    n_lines = np.bincount(words.owners[first_words], minlength=len(words.counts))
+    return n_lines, _count_distinct(words, hashes, first_words)
+
+
+def _count_distinct(words: Words, hashes: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    """Count the different hashes in each text, of things that start at the words ``firsts``."""
+    keys = words.within_texts(hashes, firsts)
+    order = np.argsort(keys)
+    distinct = firsts[order[_differs_from_previous(keys[order])]]
+    return np.bincount(words.owners[distinct], minlength=len(words.counts))
+
+
+def _differs_from_previous(keys: np.ndarray) -> np.ndarray:
+    return np.diff(keys, prepend=~keys[:1]) != 0
