@@ -163,7 +163,7 @@ def test_a_sync_that_stopped_before_its_marks_loses_nothing_and_revives_nothing(
 
 def test_an_inferred_table_is_typed_and_loses_no_value(spark, tmp_path):
     records = [
-        {"n": 1, "N": "x", "position": [1.5, "2"], "a.b": {"c": True}, "e": {}},
+        {"n": 1, "N": "x", "position": [1.5, "2", 3], "a.b": {"c": True}, "e": {}},
         {"n": 2, "position": None, "a.b": {"c": None}, "": []},
         {"n": {"deep": 1}, "a.b": [{"c": 3}]},
         7,
@@ -177,7 +177,7 @@ def test_an_inferred_table_is_typed_and_loses_no_value(spark, tmp_path):
     )
     assert_rows(
         typed.drop("landing_id"),
-        [(0, None, "x", (True,), (None,), 1, [1.5, None]), (1, [], None, (None,), None, 2, None), (2, *[None] * 6)],
+        [(0, None, "x", (True,), (None,), 1, [1.5, None, 3.0]), (1, [], None, (None,), None, 2, None), (2, *[None] * 6)],
     )
     rescued = [(1, 0, "$.position[]", '"2"'), (1, 2, "$.n", '{"deep":1}'), (1, 2, "$.a\\.b", '[{"c":3}]')]
     assert_rows(read(spark, tmp_path / "rescued"), rescued)
