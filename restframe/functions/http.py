@@ -7,13 +7,17 @@ is empty, and an entry with a null value is not sent.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from restframe.functions.arrow import map_values
+from restframe.functions.arrow import map_values, values_of
+from restframe.functions.json import finish_tokens, start_token
 from restframe.functions.text import ColumnOrName, as_column
 from restframe.protocol.messages import ENCODINGS, MAPS, unpack
+from restframe.protocol.tokens import read_token
+from restframe.session import prepare
 
 REQUEST_PARTS = ("url", "endpoint", "method", *MAPS)
 
@@ -86,11 +90,32 @@ def body_text(body: ColumnOrName, encoding: Column) -> Column:
 
     Only bodies that are packed or malformed leave the JVM.
     """
+    text, undecoded = _split_bodies(body, encoding)
+    return F.coalesce(text, map_values(_unpack_text, T.StringType(), undecoded, encoding))
+
+
+def body_token(body: ColumnOrName, encoding: Column, path: str | Column) -> Column:
+    """Return the ``token`` of a body's text and whether the body is ``broken``, in one trip to Python."""
+    prepare(SparkSession.active())
+    text, undecoded = _split_bodies(body, encoding)
+    read = F.arrow_udf(_read_body_tokens, "token string, broken boolean").asNondeterministic()
+    return read(start_token(F.when(F.lit(path).isNotNull(), text), path), undecoded, encoding)
+
+
+def _split_bodies(body: ColumnOrName, encoding: Column) -> tuple[Column, Column]:
+    """Return a body as text if it is plain, well-formed UTF-8, and else as bytes; the other is null."""
     body = F.coalesce(body, F.lit(b""))
-    text = body.cast("string")
-    needs_work = encoding.isin(*ENCODINGS) | ~F.is_valid_utf8(text)
-    decoded = map_values(_unpack_text, T.StringType(), F.when(needs_work, body), encoding)
-    return F.when(needs_work, decoded).otherwise(text)
+    is_plain = ~encoding.isin(*ENCODINGS).eqNullSafe(True) & F.is_valid_utf8(body.cast("string"))
+    return F.when(is_plain, body.cast("string")), F.when(~is_plain, body)
+
+
+def _read_body_tokens(readings, bodies, encodings):
+    tokens, broken = values_of(finish_tokens(readings)), [False] * len(bodies)
+    for row, (body, encoding, path) in enumerate(zip(*map(values_of, (bodies, encodings, readings.field("path"))))):
+        if body is not None:
+            text = _unpack_text(body, encoding)
+            tokens[row], broken[row] = read_token(text, path) if text and path else None, text is None
+    return pa.StructArray.from_arrays([pa.array(tokens, pa.string()), pa.array(broken)], ["token", "broken"])
 
 
 def _unpack_text(body: bytes, encoding: str | None) -> str | None:

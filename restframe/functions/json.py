@@ -11,7 +11,7 @@ number. Only such texts, and those whose token must be cut out as written, go to
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from itertools import takewhile
 
 import pyarrow as pa
@@ -176,16 +176,27 @@ def json_token(text: ColumnOrName, path: str | Column) -> Column:
 
 def try_json_token(text: ColumnOrName, path: str | Column) -> Column:
     """Like ``json_token``, but SQL null where there is no value."""
+    prepare(SparkSession.active())
+    return F.arrow_udf(finish_tokens, T.StringType())(start_token(text, path))
+
+
+def start_token(text: ColumnOrName, path: str | Column) -> Column:
+    """Read a token as far as Spark can, for ``finish_tokens`` to complete inside a task."""
     marked = _parse_marked(text)
     if isinstance(path, Column):
-        reading = _read_by_row(text, marked, path)
-    elif parse_path(path)[1]:
+        return _read_by_row(text, marked, path)
+    if parse_path(path)[1]:
         length = array_length(_if_whole(marked), path.removesuffix(LENGTH_SUFFIX))
-        reading = _reading(text, F.lit(path), marked, length.cast("variant"))
-    else:
-        reading = _reading(text, F.lit(path), marked, json_at(_if_whole(marked), path))
-    prepare(SparkSession.active())
-    return F.arrow_udf(_finish_tokens, T.StringType())(reading)
+        return _reading(text, F.lit(path), marked, length.cast("variant"))
+    return _reading(text, F.lit(path), marked, json_at(_if_whole(marked), path))
+
+
+def finish_tokens(readings):
+    """Turn an Arrow array of what ``start_token`` gives into the tokens."""
+    tokens, texts, paths = readings.flatten()
+    is_open = texts.is_valid()
+    finished = map(read_token, values_of(texts.filter(is_open)), values_of(paths.filter(is_open)))
+    return pc.replace_with_mask(tokens, is_open, pa.array(finished, tokens.type))
 
 
 def _read_by_row(text: ColumnOrName, marked: Column, path: Column) -> Column:
@@ -213,13 +224,6 @@ def _reading(text: ColumnOrName, path: Column, marked: Column, value: Column) ->
     return F.struct(token.alias("token"), F.when(is_open, as_column(text)).alias("text"), path.alias("path"))
 
 
-def _finish_tokens(readings):
-    tokens, texts, paths = readings.flatten()
-    is_open = texts.is_valid()
-    finished = map(read_token, values_of(texts.filter(is_open)), values_of(paths.filter(is_open)))
-    return pc.replace_with_mask(tokens, is_open, pa.array(finished, tokens.type))
-
-
 def _steps(path: str) -> tuple[str | int, ...]:
     steps, wants_length = parse_path(path)
     if wants_length:
@@ -268,12 +272,15 @@ def _parse_unlimited(text: ColumnOrName) -> Column:
     is_extreme = (size > _NAME_LIMIT) | (brackets >= _PARSER_LIMIT - 1) | text.rlike(f"[0-9]{{{_PARSER_LIMIT // 3}}}")
     refused = F.when((size > _PARSER_LIMIT) & is_extreme, F.when(F.isnull(_parse_marked(text)), text))
     prepare(SparkSession.active())
-    return F.coalesce(_parse_marked(text), F.arrow_udf(_parse_refused, T.VariantType())(refused, F.lit(_END_MARK)))
+    # Spark merges Python calls of one kind, copying what lies between them. An iterator is a rare kind.
+    second_reader = F.arrow_udf(_parse_refused, T.VariantType())
+    return F.coalesce(_parse_marked(text), second_reader(refused, F.lit(_END_MARK)))
 
 
-def _parse_refused(texts, marks):
-    variants = (text and _as_variant(text, marks[0].as_py()) for text in values_of(texts))
-    return pa.array(variants, to_arrow_type(T.VariantType()))
+def _parse_refused(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    for texts, marks in batches:
+        variants = (text and _as_variant(text, marks[0].as_py()) for text in values_of(texts))
+        yield pa.array(variants, to_arrow_type(T.VariantType()))
 
 
 def _as_variant(text: str, mark: str) -> dict[str, bytes] | None:

@@ -9,12 +9,11 @@ from restframe.operators.changes import Entity
 from restframe.operators.configs import check_routes, parse_configs, run_scans
 from restframe.sources.api import Api
 from restframe.sources.live import LiveApi
-from restframe.storage import stage
 from restframe.table import Table
 
 
 def screen_configs(configs: DataFrame, key: str, quarantine: Table, api: Api | None = None) -> DataFrame:
-    """Return ``parse_configs`` computed once, and write the unusable rows' problems to ``quarantine``.
+    """Return ``parse_configs``, and write the unusable rows' problems to ``quarantine``.
 
     For a live ``api``, a route that cannot be used is such a problem too.
     """
@@ -22,7 +21,6 @@ def screen_configs(configs: DataFrame, key: str, quarantine: Table, api: Api | N
     if isinstance(api, LiveApi):
         routed = check_routes(scans, api.connection)
         scans = routed.withColumn("problem", F.coalesce("problem", "route_problem")).drop("route_problem")
-    scans = stage(scans)
     quarantine.replace(scans.where("problem IS NOT NULL").select(key, "problem"))
     return scans
 

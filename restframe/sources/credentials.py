@@ -27,11 +27,17 @@ class Vault:
         return F.struct(row_digest(*self._names).alias("_seal"), *harmless)
 
     def unseal(self, rows: DataFrame) -> DataFrame:
-        """Turn the sealed ``_row`` of each of ``rows`` back into the whole request."""
+        """Replace the sealed ``_row`` by all columns of its request, under names that only ``columns`` knows."""
         sealed = self._requests.groupBy(row_digest(*self._names).alias("_seal"))
         secrets = sealed.agg(F.first(F.struct(F.lit(True), *map(quoted, self._secret))).alias("_secrets"))
         found = "coalesce(_secrets, raise_error('the requests changed while they were read'))"
-        sources = {quoted(name): found if name in self._secret else "_row" for name in self._names}
-        fields = (f"{source}.{name} AS {name}" for name, source in sources.items())
+        own = (
+            f"{found if name in self._secret else '_row'}.{quoted(name)} AS _own{place}"
+            for place, name in enumerate(self._names)
+        )
         joined = rows.join(secrets, F.expr("_row._seal = _seal"), "left")
-        return joined.withColumn("_row", F.expr(f"struct({', '.join(fields)})")).drop("_seal", "_secrets")
+        return joined.selectExpr(*(name for name in rows.columns if name != "_row"), *own)
+
+    def columns(self) -> list[Column]:
+        """Select the requests' columns from unsealed rows."""
+        return [F.col(f"_own{place}").alias(name) for place, name in enumerate(self._names)]

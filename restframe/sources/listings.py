@@ -135,9 +135,12 @@ class Listings:
         reached = onward(direct.withColumn("hops", F.lit(0)))
         for hops in count(1, _REDIRECTS_PER_PASS):
             levels = [reached.where(f"hops = {hops}")]
-            if hops > 1 and (hops >= self.redirects or levels[0].isEmpty()):
+            if hops > 1 and levels[0].isEmpty():
                 return reached
             for _ in range(min(_REDIRECTS_PER_PASS, self.redirects - hops)):
                 levels.append(onward(skew_join(levels[-1], moves, "request")))
             visits = reduce(DataFrame.union, [reached, *levels[1:]]).groupBy(*place, "request")
-            reached = checkpoint(visits.agg(F.min("hops").alias("hops")))
+            reached = visits.agg(F.min("hops").alias("hops"))
+            if hops + _REDIRECTS_PER_PASS >= self.redirects:
+                return reached
+            reached = checkpoint(reached)

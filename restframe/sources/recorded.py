@@ -22,12 +22,12 @@ from pyspark.sql import functions as F
 from restframe.functions.http import (
     body_bytes,
     body_text,
+    body_token,
     is_success,
     request_parts,
     request_url,
     response_header,
 )
-from restframe.functions.json import try_json_token
 from restframe.operators.skew import narrow_to, skew_join
 from restframe.protocol.messages import MAPS, REDIRECT_STATUSES
 from restframe.protocol.settings import Connection, Paging, Policy
@@ -86,7 +86,7 @@ class RecordedApi(Api):
         nearby = narrow_to(self.responses, ["url"], keyed.select("request_url"))
         skipping = None if self.sent is None else keyed.select(*LOOKUP).distinct()
         settled = skew_join(vault.unseal(keyed), settle(nearby, policy, skipping), LOOKUP, "left")
-        return _fetched(_with_bodies(settled, nearby), policy, keep, "_row.*")
+        return _fetched(_with_bodies(settled, nearby), policy, keep, *vault.columns())
 
     def fetcher(
         self, policy: Policy = Policy(), *, keep: Keep | Sequence[str] = ("value",)
@@ -152,7 +152,7 @@ class RecordedApi(Api):
         log = skew_join(attempts, vault.unseal(chains.select("walker", "_row", "decompress")), "walker")
         if keep.columns:
             log = _with_content(_with_bodies(log, nearby), F.col("decompress"), keep.reading)
-        return log.select("_row.*", *ATTEMPT_SCHEMA.names, *keep.aliased())
+        return log.select(*vault.columns(), *ATTEMPT_SCHEMA.names, *keep.aliased())
 
     def _keyed(self, requests: DataFrame, keep: Keep, row: Column) -> DataFrame:
         """Give each ``row`` the digest of its ``request``, and the number of attempts to ``skip``."""
@@ -194,7 +194,7 @@ def _with_content(answers: DataFrame, decompress: Column, reading: Sequence[str]
     return answers.withColumns(content).withColumn("broken", broken)
 
 
-def _fetched(answered: DataFrame, policy: Policy, keep: Keep, *others: str) -> DataFrame:
+def _fetched(answered: DataFrame, policy: Policy, keep: Keep, *others: Column | str) -> DataFrame:
     """Turn the answer that settles each request into the columns of ``Api.fetch``."""
     outcome = (
         F.when(F.expr("status IS NULL OR broken"), "unanswered")
@@ -214,25 +214,33 @@ def _fetched(answered: DataFrame, policy: Policy, keep: Keep, *others: str) -> D
 def _read_answers(responses: DataFrame, listings: Listings, paging: AnyPaging, policy: Policy | Column) -> DataFrame:
     """Reduce each listing's exchanges to what puts them in order: status, ``token`` and ``broken``."""
     exchanges = responses.withColumnRenamed("url", "sent_url").withColumn("location", F.expr(_LOCATION))
-    is_fixed = isinstance(paging, Paging | PagingChoice | None) and isinstance(policy, Policy)
-    if is_fixed and not listings.redirects:
+    if isinstance(paging, Paging | PagingChoice | None) and isinstance(policy, Policy) and not listings.redirects:
         # A rule that is known beforehand is applied at the scan, so no body enters the join.
-        read = _with_content(exchanges, F.lit(policy.decompress), ["value"]).withColumn("tokens", _tokens(paging))
-        answers, token = listings.members(read, [*_EXCHANGE, "broken", "tokens"]), _own_token(paging, F.col("tokens"))
+        read = exchanges.withColumn("readings", _readings(paging, F.lit(policy.decompress)))
+        answers = listings.members(read, [*_EXCHANGE, "readings"]).withColumn("reading", _own_reading(paging))
     else:
         bodies = responses.select("response_id", "method", *MAPS, "response_headers", "body")
-        members = listings.members(exchanges, _EXCHANGE).join(bodies, "response_id")
-        answers = _with_content(members, F.col("decompress"), ["value"])
-        if isinstance(paging, ExpressionPaging):
-            as_sent = {**request_parts(answers), "cursor": F.col("entry")}
-            if paging.cursor_in == "endpoint":
-                as_sent["cursor"] = as_sent["endpoint"] = F.expr("substr(sent_url, length(url) + 2)")
-            answers, token = answers.withColumns(as_sent), paging.token()
-        elif isinstance(paging, Column):
-            token = try_json_token(F.expr("if(token_path IS NULL, NULL, value)"), F.col("token_path"))
-        else:
-            token = _own_token(paging, _tokens(paging))
-    return answers.select("listing", "n_chains", "entry", *_EXCHANGE, "broken", token.alias("token"))
+        answers = _with_reading(listings.members(exchanges, _EXCHANGE).join(bodies, "response_id"), paging)
+    return answers.select("listing", "n_chains", "entry", *_EXCHANGE, "reading.broken", "reading.token")
+
+
+def _with_reading(members: DataFrame, paging: AnyPaging) -> DataFrame:
+    """Read each exchange as the rule and the policy of its listing say."""
+    decompress = F.col("decompress")
+    if isinstance(paging, Column):
+        return members.withColumn("reading", _reading(F.col("token_path"), decompress))
+    if not isinstance(paging, ExpressionPaging):
+        return members.withColumn("readings", _readings(paging, decompress)).withColumn("reading", _own_reading(paging))
+    as_sent = {**request_parts(members), "cursor": F.col("entry")}
+    if paging.cursor_in == "endpoint":
+        as_sent["cursor"] = as_sent["endpoint"] = F.expr("substr(sent_url, length(url) + 2)")
+    pages = _with_content(members, decompress, ["value"]).withColumns(as_sent)
+    return pages.withColumn("reading", F.struct("broken", paging.token().alias("token")))
+
+
+def _reading(path: Column | str, decompress: Column) -> Column:
+    encoding = F.when(decompress, response_header("content-encoding"))
+    return body_token(F.when(is_success(), F.col("body")), encoding, path)
 
 
 def _token_paths(paging: Paging | PagingChoice | None) -> list[str]:
@@ -240,11 +248,12 @@ def _token_paths(paging: Paging | PagingChoice | None) -> list[str]:
     return sorted({rule.token_path for rule in rules})
 
 
-def _tokens(paging: Paging | PagingChoice | None) -> Column:
-    """Read the tokens at all paths that a rule may use. They share one parse of the page."""
-    return F.array(*(try_json_token("value", path) for path in _token_paths(paging))).cast("array<string>")
+def _readings(paging: Paging | PagingChoice | None, decompress: Column) -> Column:
+    """Read a page at all paths that a rule may use, which share one parse of it."""
+    return F.array(*(_reading(path, decompress) for path in _token_paths(paging) or [F.lit(None).cast("string")]))
 
 
-def _own_token(paging: Paging | PagingChoice | None, tokens: Column) -> Column:
-    paths = F.lit(_token_paths(paging)).cast("array<string>")
-    return F.get(tokens, F.array_position(paths, F.col("token_path")).cast("int") - 1)
+def _own_reading(paging: Paging | PagingChoice | None) -> Column:
+    """Pick the reading at the listing's path. One that isn't paged has no token."""
+    place = F.array_position(F.lit(_token_paths(paging)).cast("array<string>"), F.col("token_path")).cast("int")
+    return F.struct(F.expr("readings[0].broken AS broken"), F.get("readings", place - 1)["token"].alias("token"))

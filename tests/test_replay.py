@@ -307,3 +307,11 @@ def test_page_ranges_follow_the_recording_whatever_is_announced(spark):
     pages = fetch_page_ranges(RecordedApi(recording.frame(spark)), starts_frame(spark, starts), "$.total")
     expected = [("absurd", page) for page in (1, 2, 70, 2**63 - 1)] + [("sound", 1), ("sound", 2)]
     assert_rows(pages.select("endpoint", "page_no"), expected)
+
+
+def test_requests_are_read_again_only_for_their_secret_columns(spark):
+    requests = spark.range(3).selectExpr("id", f"'{BASE}' AS url", "map('key', string(id)) AS headers")
+    api = RecordedApi(Recording().add("", "hello", headers={"key": "1"}).frame(spark))
+    for answered in (api.fetch(requests), api.follow(requests)):
+        assert "Range" not in answered.select("id", "value")._jdf.queryExecution().optimizedPlan().toString()
+        assert_rows(answered.select("headers.key", "value"), [("0", None), ("1", "hello"), ("2", None)])

@@ -177,7 +177,11 @@ def test_an_inferred_table_is_typed_and_loses_no_value(spark, tmp_path):
     )
     assert_rows(
         typed.drop("landing_id"),
-        [(0, None, "x", (True,), (None,), 1, [1.5, None, 3.0]), (1, [], None, (None,), None, 2, None), (2, *[None] * 6)],
+        [
+            (0, None, "x", (True,), (None,), 1, [1.5, None, 3.0]),
+            (1, [], None, (None,), None, 2, None),
+            (2, *[None] * 6),
+        ],
     )
     rescued = [(1, 0, "$.position[]", '"2"'), (1, 2, "$.n", '{"deep":1}'), (1, 2, "$.a\\.b", '[{"c":3}]')]
     assert_rows(read(spark, tmp_path / "rescued"), rescued)
