@@ -1,22 +1,24 @@
-"""Byte-level BPE by a table of ranks, written with Spark's higher-order functions."""
+"""Byte-level BPE by a table of ranks, whose merges are folded by Spark's higher-order functions.
+
+Ids are *packed*: one binary value of little-endian unsigned 32-bit integers, as training code reads them.
+"""
 
 from __future__ import annotations
 
 import base64
 import json
-import zlib
-from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from restframe.functions.text import ColumnOrName, as_column
 from restframe.llm.columns import let
-from restframe.llm.texts import PreTokens, bounds_of, list_array, map_texts, struct_array
+from restframe.llm.texts import PreTokens, Texts, binary_array, list_array, map_texts, struct_array
 from restframe.llm.vocabulary import (
     FREQUENT_PRE_TOKENS,
     Lexicon,
@@ -29,8 +31,10 @@ from restframe.storage import stage
 # The words within which bytes merge. Letters and digits are those of the JVM's Unicode version.
 SPLIT_PATTERN = r"(?U)'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-_RANK_BUCKETS = 8192
-_LOOKED_UP = "struct<rare: array<binary>, runs: array<struct<known: array<int>, then: int>>>"
+_ID_BYTES = 4
+_LEFT_ID = 2**31
+_RANK_BUCKETS = 16_381
+_LOOKED_UP = "struct<rare: array<binary>, runs: array<struct<known: binary, then: int>>>"
 
 
 @dataclass(frozen=True)
@@ -50,36 +54,63 @@ class BytePairEncoding:
         return cls({base64.b64decode(piece): int(rank) for piece, rank in lines})
 
     def encode(self, text: ColumnOrName) -> Column:
-        """Return the ids of a text, none for null. For a corpus, ``encode_documents`` is much cheaper."""
+        """Return the packed ids of a text, none for null. For a corpus, ``encode_documents`` is much cheaper."""
         words = F.regexp_extract_all(F.coalesce(as_column(text), F.lit("")), F.lit(SPLIT_PATTERN), 0)
-        return let(self._rank_map(), lambda ranks: F.flatten(F.transform(words, lambda w: _word_ids(w, ranks))))
+        byte_ids = _literal([self.ranks[bytes([byte])] for byte in range(256)], "array<int>")
+
+        def word_ids(word: Column) -> Column:
+            characters = F.split(F.decode(word.cast("binary"), "ISO-8859-1"), "")
+            single_bytes = F.transform(characters, lambda byte: byte_ids[F.ascii(byte)])
+            return _fold_merges(single_bytes, _literal(self._pair_ranks, "array<map<string,int>>"))
+
+        return _joined(F.transform(F.flatten(F.transform(words, word_ids)), _packed))
 
     def decode(self, ids: ColumnOrName) -> Column:
-        """Return the bytes that ``ids`` stand for. An id beyond the vocabulary is an error."""
+        """Concatenate the pieces that packed ``ids`` stand for. An id beyond the vocabulary is an error."""
         by_rank = {rank: piece for piece, rank in self.ranks.items()}
-        return concatenate(ids, [by_rank.get(rank, b"") for rank in range(max(by_rank) + 1)])
+        pieces = pa.array(map(by_rank.get, range(max(by_rank) + 1)), pa.large_binary())
+
+        def concatenate_pieces(packed: pa.Array) -> pa.Array:
+            flat = Texts(packed)
+            decoded = Texts(pieces.take(flat.data.view("<u4")))
+            return binary_array(decoded.data, decoded.bounds[flat.bounds // _ID_BYTES])
 
-    def _rank_map(self) -> Column:
-        # Spark searches a map entry by entry, so the literal is an array of small maps, chosen by hash.
+        return map_texts(concatenate_pieces, "binary", ids)
+
+    @cached_property
+    def _pair_ranks(self) -> list[dict[int, int]]:
+        """Map the ids of each piece's two halves to its rank.
+
+        Spark searches a map entry by entry, so this is a list of small maps, chosen by the key's remainder.
+        """
         buckets = [{} for _ in range(_RANK_BUCKETS)]
         for piece, rank in self.ranks.items():
-            spelled = piece.hex().upper()
-            buckets[zlib.crc32(spelled.encode()) % _RANK_BUCKETS][spelled] = rank
-        return _literal(buckets, "array<map<string,int>>")
+            if len(piece) > 1:
+                left, right = map(self.ranks.get, self._halves(piece))
+                buckets[(left * _LEFT_ID + right) % _RANK_BUCKETS][left * _LEFT_ID + right] = rank
+        return buckets
+
+    def _halves(self, piece: bytes) -> list[bytes]:
+        """Find the merge that made a piece: what the earlier merges leave of its bytes."""
+        parts, own = [bytes([byte]) for byte in piece], self.ranks[piece]
+        while len(parts) > 2:
+            ranks = [self.ranks.get(left + right, own) for left, right in pairwise(parts)]
+            if min(ranks) >= own:
+                raise ValueError(f"the piece of rank {own} is not the merge of two earlier ones")
+            place = ranks.index(min(ranks))
+            parts[place : place + 2] = [parts[place] + parts[place + 1]]
+        return parts
 
 
-def concatenate(ids: ColumnOrName, pieces: Sequence[bytes]) -> Column:
-    """Concatenate ``pieces[id]`` for all ``ids``."""
-    # A cast between bytes and string changes no byte, and only strings can be joined in linear time.
-    table = _literal([base64.b64encode(piece).decode() for piece in pieces], "array<binary>")
-    strings = table.cast("array<string>")
-    return F.array_join(F.transform(ids, lambda token: strings[token]), "").cast("binary")
+def count_ids(ids: ColumnOrName) -> Column:
+    """Count packed ids."""
+    return (F.octet_length(ids) / _ID_BYTES).cast("long")
 
 
 def encode_documents(
     documents: DataFrame, encoding: BytePairEncoding, frequent: int = FREQUENT_PRE_TOKENS
 ) -> DataFrame:
-    """Add the column ``ids``, which encodes ``text``, without shuffling a document.
+    """Add the column ``ids``, the packed ids of ``text``, without shuffling a document.
 
     The ``frequent`` commonest distinct words of the corpus are merged once and broadcast. Any other
     word is merged once per document that has it. The parameter changes the cost, never the result.
@@ -100,61 +131,74 @@ def encode_documents(
 
     def fill_in(rare: Column) -> Column:
         def ids_of(run: Column) -> Column:
-            return F.when(run["then"].isNull(), run["known"]).otherwise(F.concat(run["known"], rare[run["then"]]))
+            return F.concat(run["known"], F.coalesce(rare[run["then"]], F.lit(b"")))
 
-        return F.flatten(F.transform("ids.runs", ids_of))
+        return _joined(F.transform("ids.runs", ids_of))
 
     rare_ids = F.transform("ids.rare", lambda word: encoding.encode(word.cast("string")))
     looked_up = documents.withColumn("ids", map_texts(look_up, _LOOKED_UP, "text"))
     return looked_up.withColumn("ids", let(rare_ids, fill_in))
 
 
+def _joined(parts: Column) -> Column:
+    """Concatenate binary values. Only strings can be joined in linear time, and the casts change no byte."""
+    return F.array_join(parts.cast("array<string>"), "").cast("binary")
+
+
 def _literal(value: list, data_type: str) -> Column:
     """Send a large constant as one string, which the optimizer parses once."""
     return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), data_type)
 
 
-def _word_ids(word: Column, ranks: Column) -> Column:
-    """Fold merges over the bytes of a word. Pieces are spelled in hexadecimal.
+def _fold_merges(single_bytes: Column, pair_ranks: Column) -> Column:
+    """Merge neighbours in a word's array of ids, lowest rank first, until no pair has one.
 
     Each step merges every occurrence of the best pair from left to right, so a run of a million equal
     bytes takes a few steps. As a piece ranks after its two halves, that equals merging one at a time.
     """
+    pair_ranks, gone = pair_ranks.cast("array<map<bigint,int>>"), -1
+
+    def without_overlaps(ranks: Column, best: Column) -> Column:
+        marks = F.array_join(F.transform(ranks, lambda rank: F.when(rank == best, "x").otherwise("-")), "")
+        kept = F.split(F.replace(marks, F.lit("xx"), F.lit("x-")), "")
+        return F.transform(kept, lambda mark: F.when(mark == "x", best))
 
-    def rank(piece: Column) -> Column:
-        return F.try_element_at(ranks[(F.crc32(piece) % _RANK_BUCKETS).cast("int")], piece)
+    def merge(ids: Column, ranks: Column, best: Column) -> Column:
+        def apply(chosen: Column) -> Column:
+            def merged(rank: Column, place: Column) -> Column:
+                return F.when(rank == best, best).when(F.get(chosen, place - 1) == best, gone).otherwise(ids[place])
 
-    def state(pieces: Column, done: bool) -> Column:
-        return F.struct(pieces.alias("pieces"), F.lit(done).alias("done"))
+            return F.array_remove(F.transform(chosen, merged), gone)
 
-    def merge(pieces: Column, best: Column) -> Column:
-        left, right, gap = pieces[best - 1], pieces[best], F.lit(" ")
-        spaced = F.concat(gap, F.array_join(pieces, "  "), gap)
-        merged = F.replace(spaced, F.concat(gap, left, gap, gap, right, gap), F.concat(gap, left, right, gap))
-        merged_pieces = F.split(F.replace(F.trim(merged), F.lit("  "), gap), " ")
-        return F.when(best.isNull(), state(pieces, True)).otherwise(state(merged_pieces, False))
+        is_twin = let(F.array_position(ranks, best), lambda place: ids[place - 1] == ids[place])
+        chosen = F.when(is_twin, without_overlaps(ranks, best)).otherwise(ranks)
+        return F.when(best.isNull(), F.array_append(ids, gone)).otherwise(let(chosen, apply))
 
-    def step(current: Column, _: Column) -> Column:
-        pieces = current["pieces"]
-        pairs = F.zip_with(pieces, F.slice(pieces, 2, F.size(pieces)), lambda left, right: F.concat(left, right))
-        best = let(F.transform(pairs, rank), lambda found: F.array_position(found, F.array_min(found)))
-        return F.when(current["done"], current).otherwise(let(best, lambda place: merge(pieces, place)))
+    def step(ids: Column, _: Column) -> Column:
+        pairs = F.transform(ids, lambda left, place: left * _LEFT_ID + F.get(ids, place + 1))
+        found = F.transform(pairs, lambda pair: pair_ranks[pair % _RANK_BUCKETS][pair])
+        return let(found, lambda ranks: let(F.array_min(ranks), lambda best: merge(ids, ranks, best)))
 
-    def run(current: Column, steps: Column) -> Column:
-        ticks = F.array_repeat(F.lit(0), F.least(steps, F.size(current["pieces"])))
-        return F.when(current["done"], current).otherwise(F.aggregate(ticks, current, step))
+    def unless_done(go_on):
+        return lambda ids, item: F.when(F.array_contains(ids, gone), ids).otherwise(go_on(ids, item))
+
+    def run(ids: Column, steps: Column) -> Column:
+        return F.aggregate(F.array_repeat(steps, F.least(steps, F.size(ids))), ids, unless_done(step))
 
     # A fold cannot stop and copies its state at every step, so the steps come in ever longer runs.
-    runs = F.array(*map(F.lit, (8, 64, 512, 4096, 2**31 - 1)))
-    spelled = F.hex(word)
-    folded = F.aggregate(runs, state(F.regexp_extract_all(spelled, F.lit(".."), 0), False), run)["pieces"]
-    return F.transform(F.when(rank(spelled).isNotNull(), F.array(spelled)).otherwise(folded), rank)
+    runs = F.lit([8, 64, 512, 4096, 2**31 - 1])
+    return F.array_remove(F.aggregate(runs, single_bytes, unless_done(run)), gone)
+
+
+def _packed(token: Column) -> Column:
+    places = (F.shiftright(token, 8 * place) % 256 + 1 for place in range(_ID_BYTES))
+    return F.concat(*(F.substr(F.lit(bytes(range(256))), place, F.lit(1)) for place in places))
 
 
 def _look_up(words: PreTokens, lexicon: Lexicon) -> pa.Array:
     """Give each text's distinct ``rare`` words, and ``runs`` of known ids that each end at one of them."""
     ids = lexicon.get(words.distinct).take(words.codes)
-    ids_before = bounds_of(pc.list_value_length(ids).fill_null(0).to_numpy())
+    known = Texts(ids)
     texts = np.arange(len(words.bounds))
 
     missing = np.flatnonzero(ids.is_null().to_numpy(zero_copy_only=False))
@@ -167,7 +211,7 @@ def _look_up(words: PreTokens, lexicon: Lexicon) -> pa.Array:
     run_ends = np.insert(missing, missing_before[1:], words.bounds[1:])
     then = np.insert(places - rare_bounds[owners], missing_before[1:], -1)
     runs = struct_array(
-        known=list_array(ids.flatten(), np.append(0, ids_before[run_ends])),
+        known=binary_array(known.data, np.append(0, known.bounds[run_ends])),
         then=pa.array(then, mask=then < 0),
     )
     return struct_array(

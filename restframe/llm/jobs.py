@@ -74,11 +74,10 @@ def packing_manifest(documents: DataFrame) -> DataFrame:
 def encoding_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document by byte-level BPE and decode it again, with a digest of either."""
     encoding = bpe.BytePairEncoding.read(spark, tokenizer_file("byte_bpe_50k.tiktoken"))
-    little_endian = [token.to_bytes(4, "little") for token in range(max(encoding.ranks.values()) + 1)]
     return bpe.encode_documents(load(spark, data_dir, "documents"), encoding).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(bpe.concatenate("ids", little_endian), 256).alias("ids_sha256"),
+        bpe.count_ids("ids").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(encoding.decode("ids"), 256).alias("decoded_sha256"),
     )
 

@@ -28,14 +28,14 @@ def test_odd_rows_whatever_is_broadcast(spark, name, frequent):
     found = encode_documents(clashing, ours, frequent).withColumn("decoded", ours.decode("ids")).collect()
     assert Counter((row.doc_id, row.text) for row in found) == Counter(rows)
     for row in found:
-        assert row.ids == theirs.encode_ordinary(row.text or "")
+        assert np.frombuffer(row.ids, "<u4").tolist() == theirs.encode_ordinary(row.text or "")
         assert (bytes(row.decoded), row.pre_token) == ((row.text or "").encode(), 1)
 
 
 def test_a_word_of_half_a_million_bytes(spark):
     ours, theirs = encoders(spark)
     ids = documents(spark, ["a" * 500_000], 1).select(ours.encode("text")).first()[0]
-    assert ids == theirs.encode_ordinary("a" * 1000) * 500
+    assert np.frombuffer(ids, "<u4").tolist() == theirs.encode_ordinary("a" * 1000) * 500
 
 
 def test_an_empty_table(spark):
