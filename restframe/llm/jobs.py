@@ -1,8 +1,8 @@
 """Ready-made jobs that apply one operator each to the whole of a table at ``<data_dir>/<name>.parquet``.
 
-The tables are ``documents`` (doc_id, text), ``labels`` (doc_id, toxic), ``embeddings`` (vec_id, embedding)
-and ``conversations`` (conv_id, turn, role, text). Tokenizer files are taken from TOKENIZER_DIR. Where an
-operator's real output is as large as the corpus, the job reports counts and digests of it.
+The tables are ``documents`` (doc_id, text), ``labels`` (doc_id, toxic) and ``embeddings`` (vec_id, embedding).
+Tokenizer files are taken from TOKENIZER_DIR. Where an operator's real output is as large as the corpus,
+the job reports counts and digests of it.
 """
 
 from __future__ import annotations
@@ -62,13 +62,14 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into training sequences, and say where each piece of a document lies."""
-    return packing_manifest(load(spark, data_dir, "documents"))
+    return pack_documents(load(spark, data_dir, "documents"), with_ids=False)
 
 
-def packing_manifest(documents: DataFrame) -> DataFrame:
-    """Return the place of every piece of ``documents``, with a checksum in place of its ids."""
+def pack_documents(documents: DataFrame, with_ids: bool = True) -> DataFrame:
+    """Return the place of every piece of ``documents`` and a checksum of its ids, and the ids if wanted."""
     pieces = packing.token_pieces(documents, tokenizer_file("byte_bpe_50k.json"), SEQUENCE_TOKENS, END_OF_DOCUMENT)
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    pieces = pieces.withColumn("ids_crc32", F.crc32("ids"))
+    return packing.pack(pieces if with_ids else pieces.drop("ids"), SEQUENCE_TOKENS)
 
 
 def encoding_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ _REMEMBERED_PRE_TOKENS = 400_000
 _LONGEST_REMEMBERED_BYTES = 32
 _PRE_TOKENS_AT_ONCE = 4096
 _LEAST_SALTS = 64
-_PIECES_PER_SALT = 1_000_000
+_PIECES_PER_SALT = 100_000
 _SLOT_FIELDS = ["length", "first_rank", "end_rank", "first_sequence", "offset", "times"]
 
 
@@ -83,8 +83,8 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
 
     salt, rank, slot = (unused_name(pieces, name) for name in ("_salt", "_rank", "_slot"))
     identity = F.xxhash64(*(name for name in ("doc_id", "piece", "length") if name in pieces.columns))
-    salts = max(_LEAST_SALTS, int(histogram.max()) // _PIECES_PER_SALT)
-    salted = pieces.withColumn(salt, F.pmod(identity, F.lit(salts)))
+    salts = F.from_json(F.lit(str((histogram // _PIECES_PER_SALT + _LEAST_SALTS).tolist())), "array<long>")
+    salted = pieces.withColumn(salt, F.pmod(identity, salts[F.col("length")]))
     earlier_salts = Window.partitionBy("length").orderBy(salt).rowsBetween(Window.unboundedPreceding, -1)
     counted = salted.groupBy("length", salt).agg(F.count("*").alias(rank))
     firsts = counted.withColumn(rank, F.zeroifnull(F.sum(rank).over(earlier_salts)))

@@ -72,7 +72,7 @@ def test_odd_rows_come_back_from_the_sequences(spark):
 
 
 def test_empty_tables_and_unfit_input(spark):
-    assert jobs.packing_manifest(documents(spark, [])).collect() == []
+    assert jobs.pack_documents(documents(spark, [])).collect() == []
     with pytest.raises(ValueError, match="no length from 1 to 4"):
         pack(spark.createDataFrame([(5,), (None,)], "length long"), 4)
     with pytest.raises(ValueError, match="byte-level"):
