@@ -34,8 +34,8 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the pieces of every document in training sequences."""
-    return jobs.packing_manifest(docs)
+    """Place the pieces of every document, with their ids, in training sequences."""
+    return jobs.pack_documents(docs)
 
 
 STAGES = [
