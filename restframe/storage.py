@@ -18,6 +18,8 @@ from posixpath import basename
 import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 
+_CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _scratch_folders = weakref.WeakKeyDictionary()
 _made_in_step: ContextVar[list[str] | None] = ContextVar("made_in_step", default=None)
 
@@ -82,8 +84,18 @@ def intermediate_path(spark: SparkSession, label: str) -> str:
 
 
 def save(frame: DataFrame, path: str) -> DataFrame:
-    """Write ``frame`` as a new Parquet table and return it read back."""
-    frame.write.parquet(path)
+    """Write ``frame`` as a new Parquet table and return it read back.
+
+    Unless the session says otherwise, the shuffle files on the way go at once, not when they are collected.
+    """
+    settings = frame.sparkSession.conf
+    if is_open := settings.get(_CLEAN_SHUFFLES, None) is None:
+        settings.set(_CLEAN_SHUFFLES, "true")
+    try:
+        frame.write.parquet(path)
+    finally:
+        if is_open:
+            settings.unset(_CLEAN_SHUFFLES)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
