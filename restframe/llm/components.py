@@ -2,23 +2,36 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterable, Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from restframe.operators.skew import skew_join
+from restframe.session import prepare
 from restframe.storage import stage
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, links_per_task: int = 500_000) -> DataFrame:
     """Given two columns of linked ids, return each ``id`` with the smallest of its component as ``root``.
 
-    Roots have no row of their own. The number of passes grows with the logarithm of a component's size,
-    and no task ever holds all neighbours of one id.
+    Roots have no row of their own. In every pass, each task first contracts its own share of the links,
+    and then the two steps join what lies in different shares. The number of passes grows with the
+    logarithm of a component's size, and no task holds more than its share, however many links one id has.
     """
-    ends = (F.greatest(*links.columns).alias("id"), F.least(*links.columns).alias("root"))
-    links = links.select(*ends).where("id != root")
+    prepare(links.sparkSession)
+    contract = partial(_contract_shares, links_per_task)
     while True:
-        links = stage(links.distinct())
+        links = stage(links)
+        shares = max(1, math.ceil(links.count() / links_per_task))
+        contracted = links.coalesce(shares).mapInArrow(contract, "id long, root long")
+        if shares == 1:
+            return stage(contracted)
+        links = stage(contracted.distinct())
         if _are_stars(links):
             return links
         lowest = _lowest_neighbours(links).withColumnRenamed("id", "root")
@@ -27,6 +40,29 @@ def connected_components(links: DataFrame) -> DataFrame:
         links = skew_join(lifted, _lowest_neighbours(lifted), "id").select(moved, "lowest").toDF("id", "root")
 
 
+def _contract_shares(size: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    share, held = [], 0
+    for batch in batches:
+        if held >= size:
+            yield _contract(np.hstack(share))
+            share, held = [], 0
+        share.append([column.to_numpy() for column in batch.columns])
+        held += batch.num_rows
+    if share:
+        yield _contract(np.hstack(share))
+
+
+def _contract(links: np.ndarray) -> pa.RecordBatch:
+    """Hook each tree under its smallest neighbour and flatten the trees, until no link joins two."""
+    ids, ends = np.unique(links, return_inverse=True)
+    roots = np.arange(len(ids))
+    while (ends := roots[ends][:, roots[ends[0]] != roots[ends[1]]]).size:
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+    return pa.record_batch({"id": ids, "root": ids[roots]}).filter(ids != ids[roots])
+
+
 def _lowest_neighbours(links: DataFrame) -> DataFrame:
     return links.groupBy("id").agg(F.min("root").alias("lowest"))
 
