@@ -28,13 +28,13 @@ _SIGNATURE_BITS = 4096
 
 
 def near_duplicate_classes(
-    documents: DataFrame, similarity: float = 0.8, sketcher: OrderMinHash = OrderMinHash()
+    documents: DataFrame, similarity: float = 0.8, sketcher: OrderMinHash = OrderMinHash(), agreeing: int = 3
 ) -> DataFrame:
     """Return ``doc_id`` and ``class_id``, the smallest id of its class, for every row of ``documents``.
 
-    Two texts are linked if they share a sketch and 1 - edit distance / longer length, counted in words
-    between ASCII white space, reaches ``similarity``. Classes are the components of those links; none
-    is lost, however full a bucket is.
+    Two texts are candidates if they share ``agreeing`` sketches, or one sketch that no smaller id has.
+    Candidates are linked if 1 - edit distance / longer length, counted in words between ASCII white space,
+    reaches ``similarity``. Classes are the components of those links; none is lost, however full a bucket is.
 
     Null, empty and blank texts are copies of each other. Rows with one id are one document, linked by
     any of its texts. A row without an id takes no part and has a null class. Other columns are ignored.
@@ -58,7 +58,7 @@ def near_duplicate_classes(
     words = stage(texts.join(involved, "id", "semi").distinct().select("id", _word_codes("text").alias("words")))
 
     roots = connected_components(_links_to_leaders(followers, words, similarity))
-    further = _links_within_buckets(_with_class(followers, "id", roots), words, similarity)
+    further = _links_within_buckets(_with_class(followers, "id", roots), words, similarity, agreeing)
     roots = connected_components(roots.union(further))
 
     originals = first_copies.select("digest", F.col("id").alias("original"))
@@ -66,11 +66,12 @@ def near_duplicate_classes(
     return classed.selectExpr("id AS doc_id", "if(id IS NULL, NULL, class) AS class_id")
 
 
-def drop_near_duplicates(
-    documents: DataFrame, similarity: float = 0.8, sketcher: OrderMinHash = OrderMinHash()
-) -> DataFrame:
-    """Keep one row of each class, that of the smallest id and then text, and all rows without an id."""
-    firsts = near_duplicate_classes(documents, similarity, sketcher).where("doc_id = class_id")
+def drop_near_duplicates(documents: DataFrame, **options) -> DataFrame:
+    """Keep one row of each class, that of the smallest id and then text, and all rows without an id.
+
+    ``options`` are those of ``near_duplicate_classes``.
+    """
+    firsts = near_duplicate_classes(documents, **options).where("doc_id = class_id")
     name = unused_name(documents, "_number")
     number = F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))
     kept = documents.join(firsts.select("doc_id"), "doc_id", "semi").withColumn(name, number)
@@ -113,9 +114,12 @@ def _links_to_leaders(followers: DataFrame, words: DataFrame, similarity: float)
     return aligned.where("is_link").select("id", "leader")
 
 
-def _links_within_buckets(followers: DataFrame, words: DataFrame, similarity: float) -> DataFrame:
+def _links_within_buckets(followers: DataFrame, words: DataFrame, similarity: float, agreeing: int) -> DataFrame:
     """Find the links between followers of one bucket that are not yet in one class.
 
+    Texts that agree in so many buckets still meet in the smallest of them if each leaves its fullest
+    ``agreeing - 1``. That empties the buckets which a common passage fills with texts that are unlike.
+
     Buckets with the same largest class are settled together, as one arena, so a text travels there once.
     An arena's outsiders and its own class are dealt into blocks, and every block of outsiders meets every
     block in a tile. So the largest class is never compared with itself, however large it is.
@@ -123,21 +127,26 @@ def _links_within_buckets(followers: DataFrame, words: DataFrame, similarity: fl
     weight = F.greatest("n_words", F.lit(_LEAST_TEXT_WORDS))
     classes = followers.groupBy("bucket", "class").count()
     arenas = classes.groupBy("bucket").agg(
-        F.min_by("class", F.struct(-F.col("count"), "class")).alias("arena"), F.count("*").alias("classes")
+        F.min_by("class", F.struct(-F.col("count"), "class")).alias("arena"),
+        F.count("*").alias("classes"),
+        F.sum("count").alias("size"),
     )
-    entered = skew_join(followers, arenas.where("classes > 1").drop("classes"), "bucket")
+    fullest_first = F.dense_rank().over(Window.partitionBy("id").orderBy(F.desc("size"), "bucket"))
+    ranked = skew_join(followers, arenas.where("classes > 1"), "bucket").withColumn("rank", fullest_first)
+    entered = ranked.where(F.col("rank") >= agreeing)
     members = stage(entered.select("arena", "id", "class", weight.alias("weight")).distinct())
 
     is_outsider = F.col("class") != F.col("arena")
 
     def blocks(side: Column) -> Column:
-        return F.ceil(F.sum(F.when(side, F.col("weight"))) / _BLOCK_WORDS)
+        return F.ceil(F.sum(F.when(side, F.col("weight")).otherwise(0)) / _BLOCK_WORDS)
 
     # Outsiders have the blocks from 0 up, and the arena's own class those from -1 down.
     sizes = members.groupBy("arena").agg(blocks(is_outsider).alias("outer"), blocks(~is_outsider).alias("inner"))
     block = F.when(is_outsider, F.pmod(F.xxhash64("id"), "outer")).otherwise(-1 - F.pmod(F.xxhash64("id"), "inner"))
     met = F.sequence(F.when(is_outsider, -F.col("inner")).otherwise(0), F.col("outer") - 1)
-    dealt = skew_join(members, sizes, "arena").join(words, "id").withColumns({"block": block, "met": F.explode(met)})
+    contested = skew_join(members, sizes.where(F.col("outer") > 0), "arena")
+    dealt = contested.join(words, "id").withColumns({"block": block, "met": F.explode(met)})
     place = {"low": F.least("block", "met"), "high": F.greatest("block", "met")}
     tiles = dealt.withColumns(place).select("arena", *place, "block", "class", "words")
 
