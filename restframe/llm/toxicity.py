@@ -23,6 +23,8 @@ from restframe.storage import checkpoint
 _BUCKET_BITS = 20
 _BUCKETS = 1 << _BUCKET_BITS
 _GRAM_BYTES = (4, 5, 6)
+# Every bag also holds so many zero vectors, lest one chance word decide on a short text.
+_PADDING = 500
 _EDGE_PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?[\\]^_`{|}~«»¿¡“”„‘’…"
 
 _STEPS = 250
@@ -52,12 +54,12 @@ class SubwordBags:
             firsts = ranges(starts, counts)
             bounds = np.searchsorted(firsts, marked.bounds)
             self._grams.append((bounds, _buckets(hash_stretches(marked.data, firsts, firsts + size))))
-        self.sizes = sums(sum(np.diff(bounds) for bounds, _ in self._grams)[self._codes], words.bounds)
+        self.sizes = _PADDING + sums(sum(np.diff(bounds) for bounds, _ in self._grams)[self._codes], words.bounds)
 
     def average(self, values: np.ndarray) -> np.ndarray:
         """Average one value per bucket over the n-grams of each text; 0 for a text without words."""
         per_word = sum(sums(values[buckets], bounds) for bounds, buckets in self._grams)
-        return sums(per_word[self._codes], self._words.bounds) / np.maximum(self.sizes, 1)
+        return sums(per_word[self._codes], self._words.bounds) / self.sizes
 
     def counts(self, is_wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Return text, bucket and count for every wanted bucket that a text has."""
@@ -158,7 +160,7 @@ def _buckets(hashes: np.ndarray) -> np.ndarray:
 
 
 def _telling_buckets(examples: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """Return the buckets whose presence depends most on the class, in order, with their G statistics."""
+    """Return the buckets whose presence depends most on the class, in order, with the roots of their G-tests."""
 
     def count_examples(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(2 * _BUCKETS, np.int64)
@@ -175,7 +177,7 @@ def _telling_buckets(examples: DataFrame, most: int) -> tuple[np.ndarray, np.nda
     ratios = np.divide(seen, expected, out=np.ones(seen.shape), where=seen > 0)
     statistics = 2 * (seen * np.log(ratios)).sum(axis=1)
     best = np.sort(np.argsort(-statistics, kind="stable")[:most])
-    return buckets[best], statistics[best]
+    return buckets[best], np.sqrt(np.maximum(statistics[best], 0))
 
 
 def _descend(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, labels: np.ndarray, shape: tuple[int, int]):
