@@ -12,7 +12,7 @@ import urllib3
 from urllib3 import exceptions
 
 from restframe.protocol.chain import Attempt, Chain, Position
-from restframe.protocol.messages import ENCODINGS, Answer, Request, encode_form, pack, unpack
+from restframe.protocol.messages import ENCODINGS, Answer, Request, encode_form, origin_of, pack, unpack
 from restframe.protocol.routes import UnusableRoute, open_pool
 from restframe.protocol.settings import Connection, Paging, Policy
 from restframe.protocol.tokens import read_token
@@ -97,11 +97,13 @@ class HttpTransport(Transport):
 
     def __init__(self) -> None:
         self._pools: dict[Connection, urllib3.PoolManager] = {}
-        self._not_before = 0.0
+        self._origin: str | None = None
+        self._not_before: dict[str | None, float] = {}
 
     def send(self, url: str, request: Request, policy: Policy, connection: Connection) -> Answer:
         """Send one request. Errors become a fixed word, as their text may quote credentials."""
-        time.sleep(max(0.0, self._not_before - time.monotonic()))
+        self._origin = origin_of(url)
+        time.sleep(max(0.0, self._not_before.pop(self._origin, 0.0) - time.monotonic()))
         try:
             if connection not in self._pools:
                 self._pools[connection] = self.open_pool(connection)
@@ -117,8 +119,8 @@ class HttpTransport(Transport):
         return open_pool(connection)
 
     def pause(self, milliseconds: int) -> None:
-        """Delay the next request; a task's last attempt is followed by no wait."""
-        self._not_before = time.monotonic() + milliseconds / 1000
+        """Delay the next request to the same origin; a task's last attempt is followed by no wait."""
+        self._not_before[self._origin] = time.monotonic() + milliseconds / 1000
 
     def close(self) -> None:
         """Close all pooled connections."""

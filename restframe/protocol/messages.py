@@ -57,10 +57,14 @@ def join_url(base: str | None, endpoint: str) -> str | None:
     return f"{base}/{endpoint.removeprefix('/')}" if base else None
 
 
+def origin_of(url: str) -> str | None:
+    """Return the scheme and host of an absolute URL."""
+    return (found := _ORIGIN.match(url)) and found[0]
+
+
 def same_origin(first: str, second: str) -> bool:
     """Tell whether two absolute URLs have the same scheme and host."""
-    one, other = _ORIGIN.match(first), _ORIGIN.match(second)
-    return bool(one and other and one[0] == other[0])
+    return origin_of(first) is not None and origin_of(first) == origin_of(second)
 
 
 def encode_form(entries: Mapping[str, str]) -> str:

@@ -118,16 +118,16 @@ def page_tables(data):
 
 def scraped_titles(data):
     pages, latest = {page["capture_id"]: page for page in data["site_pages"]}, {}
+    links = {(key, attrs["href"]): to for key, page in pages.items() for to, attrs in targets(page, ["a"], "href")}
     rows = group(_cells(data), lambda cell: (pages[cell[0]]["fetched_at"], *cell[:3]))
     for (_, capture, *_), cells in sorted(rows.items()):
         by_heading = {cell[5]: cell for cell in reversed(cells)}
         if {"Code", "Name", "Score", "Members"} <= by_heading.keys() and by_heading["Code"][6]:
             code, name, score, members = (by_heading[heading][6] for heading in ("Code", "Name", "Score", "Members"))
-            links = {attrs["href"]: target for target, attrs in targets(pages[capture], ["a"], "href")}
             hrefs = (tag.attrs["href"] for tag in by_heading["Name"][7] if tag.name == "a" and "href" in tag.attrs)
             score = float(score) if re.fullmatch(r"[0-9]+(\.[0-9]+)?", score) else None
             members = integer(re.split("[ \xa0]", members)[0])
-            latest[code] = code, name or None, score, members, links.get(next(hrefs, None)), capture
+            latest[code] = code, name or None, score, members, links.get((capture, next(hrefs, None))), capture
     return latest.values()
 
 

@@ -3,11 +3,13 @@
 from dataclasses import asdict
 
 import pytest
+from urllib3.exceptions import NewConnectionError
 
 from restframe import LiveApi
 from restframe.operators.configs import parse_configs, run_scans
+from restframe.plans.configured import ingest_live
 from restframe.plans.tables import load
-from restframe.protocol.client import Transport
+from restframe.protocol.client import HttpTransport, Transport
 from restframe.protocol.config import read_config
 from restframe.protocol.messages import Answer
 from restframe.protocol.settings import Connection, Paging, Policy
@@ -59,3 +61,23 @@ def test_each_live_scan_takes_its_own_route(spark):
     log = run_scans(api, parse_configs(configs), "scan_id")
     routes = [(None, True, "default.pem", None), ("http://proxy.example:8080", False, "ca.pem", ("A", "B"))]
     assert_rows(log.select("scan_id", "value"), enumerate(map(repr, routes), start=1))
+
+
+class Unreachable(HttpTransport):
+    """The real transport, on a pool that reaches no host."""
+
+    def open_pool(self, connection):
+        return self
+
+    def urlopen(self, method, url, **options):
+        raise NewConnectionError(None, "no route")
+
+    def clear(self):
+        pass
+
+
+def test_a_live_ingestion_reports_every_scan_when_no_host_answers(spark, sample):
+    report = ingest_live(spark, sample.folder, api=LiveApi(concurrency=16, transport=Unreachable)).collect()
+    assert sorted(row.scan_id for row in report) == sorted(row["scan_id"] for row in sample["scan_configs"])
+    assert {row[1:] for row in report if row.attempts} == {("unanswered", "no_answer", 1, 0)}
+    assert "bad_trust_store" in {row.problem for row in report}
