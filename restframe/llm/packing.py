@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
@@ -20,9 +22,9 @@ from restframe.session import prepare
 from restframe.storage import stage
 
 _ID = np.dtype("<u4")
-_REMEMBERED_PRE_TOKENS = 400_000
+_REMEMBERED_PRE_TOKENS = 600_000
 _LONGEST_REMEMBERED_BYTES = 32
-_PRE_TOKENS_AT_ONCE = 4096
+_PRE_TOKENS_AT_ONCE = 256
 _LEAST_SALTS = 64
 _PIECES_PER_SALT = 100_000
 _SLOT_FIELDS = ["length", "first_rank", "end_rank", "first_sequence", "offset", "times"]
@@ -58,7 +60,7 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, capacity: int, end_i
                 }
             )
 
-    texts = documents.select(F.col("doc_id").cast("long"), "text")
+    texts = documents.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
     return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
@@ -138,28 +140,43 @@ class _CachingEncoder:
         if tokenizer.normalizer or not is_byte_level or splitter.add_prefix_space or spans_a_cut:
             raise ValueError("the tokenizer must be byte-level, normalize nothing and keep tokens within words")
         self._known: dict[bytes, bytes] = {}
+        # A token spells each of its bytes as one character, unless it is an added one.
+        sizes = {token: len(spelled) for spelled, token in tokenizer.get_vocab().items()}
+        sizes |= {tokenizer.token_to_id(token.content): len(token.content.encode()) for token in added}
+        self._token_bytes = np.bincount(list(sizes), list(sizes.values())).astype(np.int64)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Return the ids of all texts end to end, and the bounds between the texts."""
         pre_tokens = PreTokens(texts)
-        words = values_of(pre_tokens.distinct)
-        encoded = list(map(self._known.get, words))
-        missing = [place for place, ids in enumerate(encoded) if ids is None]
-        # Once half of the memory is taken, only what a batch has more than once gets in.
-        is_common = np.bincount(pre_tokens.codes) > (2 * len(self._known) > _REMEMBERED_PRE_TOKENS)
-        for first in range(0, len(missing), _PRE_TOKENS_AT_ONCE):
-            places = missing[first : first + _PRE_TOKENS_AT_ONCE]
-            spelled = [words[place].decode(errors="replace") for place in places]
-            for place, found in zip(places, self._tokenizer.encode_batch_fast(spelled, add_special_tokens=False)):
-                encoded[place] = np.array(found.ids, _ID).tobytes()
-                is_room = len(self._known) < _REMEMBERED_PRE_TOKENS
-                if is_room and is_common[place] and len(words[place]) <= _LONGEST_REMEMBERED_BYTES:
-                    self._known[words[place]] = encoded[place]
-        flat = Texts(pa.array(encoded, pa.large_binary()).take(pre_tokens.codes))
+        known = pa.array(list(map(self._known.get, values_of(pre_tokens.distinct))), pa.binary())
+        is_new = known.is_null().to_numpy(zero_copy_only=False)
+        new_words = pre_tokens.distinct.filter(is_new)
+        new_ids = self._ask(new_words)
+        self._remember(new_words, new_ids, np.bincount(pre_tokens.codes)[is_new])
+        flat = Texts(pc.replace_with_mask(known, is_new, new_ids).take(pre_tokens.codes))
         return flat.data.view(_ID), flat.bounds[pre_tokens.bounds] // _ID.itemsize
 
+    def _ask(self, words: pa.Array) -> pa.Array:
+        """Encode words many to a call, and tell their ids apart by the bytes that those stand for."""
+        spelled, found = values_of(words.cast(pa.string())), []
+        for first in range(0, len(spelled), _PRE_TOKENS_AT_ONCE):
+            some = [spelled[first : first + _PRE_TOKENS_AT_ONCE]]
+            found += self._tokenizer.encode_batch_fast(some, is_pretokenized=True, add_special_tokens=False)[0].ids
+        ids = np.array(found, _ID)
+        bounds = np.searchsorted(bounds_of(self._token_bytes[ids]), Texts(words).bounds)
+        return binary_array(ids, bounds * _ID.itemsize)
+
+    def _remember(self, words: pa.Array, ids: pa.Array, counts: np.ndarray) -> None:
+        """Once half of the memory is taken, only what a batch has more than once gets in."""
+        room = _REMEMBERED_PRE_TOKENS - len(self._known)
+        is_short = pc.binary_length(words).to_numpy() <= _LONGEST_REMEMBERED_BYTES
+        chosen = np.flatnonzero(is_short & (counts > (room < len(self._known))))[:room]
+        self._known.update(zip(values_of(words.take(chosen)), values_of(ids.take(chosen))))
+
 
 @lru_cache(maxsize=1)
 def _encoder(definition: bytes) -> _CachingEncoder:
     """Keep one encoder per Python worker, so that what it remembers outlasts a task."""
+    # A task has one core, so the tokenizer's own threads would only get in each other's way.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return _CachingEncoder(definition)
