@@ -1,40 +1,29 @@
 """Paginated HTTP APIs as Spark tables and streams."""
 
-from restframe.functions.json import json_token
-from restframe.operators.changes import Entity
-from restframe.operators.failures import handle_failures
-from restframe.operators.lookups import Lookup
-from restframe.operators.records import records
-from restframe.operators.requests import build_requests, next_requests
-from restframe.protocol.settings import Connection, Paging, Policy
-from restframe.session import prepare
-from restframe.sources.api import Api, ExpressionPaging, Keep, PagingChoice
-from restframe.sources.live import LiveApi
-from restframe.sources.recorded import RecordedApi
-from restframe.sources.rest import create_view, read_api, read_api_stream, register
-from restframe.table import Table
+from importlib import import_module
 
-__all__ = [
-    "Api",
-    "Connection",
-    "Entity",
-    "ExpressionPaging",
-    "Keep",
-    "LiveApi",
-    "Lookup",
-    "Paging",
-    "PagingChoice",
-    "Policy",
-    "RecordedApi",
-    "Table",
-    "build_requests",
-    "create_view",
-    "handle_failures",
-    "json_token",
-    "next_requests",
-    "prepare",
-    "read_api",
-    "read_api_stream",
-    "records",
-    "register",
-]
+# Each name is imported when it is first used, so that a task loads only the modules that it runs.
+_EXPORTS = {
+    "functions.json": ["json_token"],
+    "operators.changes": ["Entity"],
+    "operators.failures": ["handle_failures"],
+    "operators.lookups": ["Lookup"],
+    "operators.records": ["records"],
+    "operators.requests": ["build_requests", "next_requests"],
+    "protocol.settings": ["Connection", "Paging", "Policy"],
+    "session": ["prepare"],
+    "sources.api": ["Api", "ExpressionPaging", "Keep", "PagingChoice"],
+    "sources.live": ["LiveApi"],
+    "sources.recorded": ["RecordedApi"],
+    "sources.rest": ["create_view", "read_api", "read_api_stream", "register"],
+    "table": ["Table"],
+}
+_MODULES = {name: module for module, names in _EXPORTS.items() for name in names}
+
+__all__ = sorted(_MODULES)
+
+
+def __getattr__(name: str) -> object:
+    if name not in _MODULES:
+        raise AttributeError(f"module {__name__!r} has no attribute {name!r}")
+    return getattr(import_module(f"{__name__}.{_MODULES[name]}"), name)

@@ -32,7 +32,7 @@ class Table:
         self.spark = spark
         self.path = path
         self._schema = None
-        self._written: list[_Commit] | None = None
+        self._known: list[_Commit] = []
 
     def append(self, rows: DataFrame, label: str = "") -> None:
         """Add ``rows`` to the table."""
@@ -92,19 +92,21 @@ class Table:
         if not label or all(commit.label != label for commit in commits):
             number = commits[-1].number + 1 if commits else 1
             folder = f"{self.path}/{number:08d}.{kind}.{label}.{uuid.uuid4().hex}"
-            self._written = None
             rows.write.parquet(folder)
-            self._schema, self._written = rows.schema, [*commits, _Commit(number, kind, label, folder)]
+            self._schema, self._known = rows.schema, [*commits, _Commit(number, kind, label, folder)]
 
     def _commits(self) -> list[_Commit]:
-        # The one writer knows the commits, so a long stream doesn't list them for every batch.
-        if self._written is not None:
-            return self._written
+        # Commits never change, so a long stream looks for a further one instead of reading them all again.
+        if not self._known or self._find(f"{self._known[-1].number + 1:08d}"):
+            self._known = sorted(self._find("*"))
+        return self._known
+
+    def _find(self, numbers: str) -> list[_Commit]:
         commits = []
-        for folder in map(dirname, find_paths(self.spark, f"{self.path}/*.*.*.*/_SUCCESS")):
+        for folder in map(dirname, find_paths(self.spark, f"{self.path}/{numbers}.*.*.*/_SUCCESS")):
             number, kind, label, _ = basename(folder).split(".")
             commits.append(_Commit(int(number), kind, label, folder))
-        return sorted(commits)
+        return commits
 
     def _current(self) -> list[_Commit]:
         commits = self._commits()

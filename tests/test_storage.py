@@ -37,6 +37,13 @@ def test_a_label_is_committed_once(spark, tmp_path):
     assert_rows(table.read("b"), [(1,)])
 
 
+def test_writers_that_take_turns_see_each_others_commits(spark, tmp_path):
+    tables = [Table(spark, str(tmp_path)) for _ in range(2)]
+    for number in range(3):
+        tables[number % 2].append(spark.range(number, number + 1))
+    assert [table.version() for table in tables] == [3, 3]
+
+
 def test_merges_are_compacted_without_changing_the_content(spark, tmp_path):
     def total(rows):
         return rows.groupBy("id").agg(F.sum("n").alias("n"))
