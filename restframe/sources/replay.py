@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 import pyarrow.dataset as ds
+import pyarrow.fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,7 +33,7 @@ def write_replay(pages: DataFrame, options: ReadOptions, url: str) -> str:
     path = scratch_path(spark, "replay")
     blocks = pages.withColumn("block", F.expr(f"page_index DIV {_BLOCK_PAGES}"))
     blocks.repartition("block").write.parquet(path, partitionBy="block")
-    size = spark.read.schema(blocks.schema).parquet(path).count()
+    (size,) = spark.read.schema(blocks.schema).parquet(path).selectExpr("coalesce(max(page_index) + 1, 0)").first()
     manifest = {"scan": options.digest(url), "pages": size, "block_pages": _BLOCK_PAGES}
     write_file(spark, f"{path}/{_MANIFEST}", json.dumps(manifest).encode())
     return path
@@ -64,10 +65,13 @@ class BlockReader:
     def read(self, partition: Block) -> Iterator[pa.RecordBatch]:
         if pages := partition.pages:
             file_system, folder = open_file_system(self.options.replay)
-            block = ds.dataset(f"{folder}/block={pages.start // self._block}", filesystem=file_system)
+            block = pyarrow.fs.FileSelector(f"{folder}/block={pages.start // self._block}", allow_not_found=True)
             is_wanted = (ds.field("page_index") >= pages.start) & (ds.field("page_index") < pages.stop)
-            for batch in block.to_batches(columns=self._parts, filter=is_wanted, use_threads=False):
-                yield pa.record_batch(batch.columns, schema=self._schema)
+            for file in file_system.get_file_info(block):
+                if file.extension == "parquet":
+                    rows = ds.dataset(file.path, filesystem=file_system)
+                    for batch in rows.to_batches(columns=self._parts, filter=is_wanted, use_threads=False):
+                        yield pa.record_batch(batch.columns, schema=self._schema)
 
 
 class ReplayReader(BlockReader, DataSourceReader):

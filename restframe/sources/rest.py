@@ -113,8 +113,9 @@ def read_api(
     """
     if not isinstance(urls, DataFrame):
         paths = _checked_urls([urls] if isinstance(urls, str | None) else urls)
-        if recording is None:
-            return register(spark).read.load(paths, FORMAT, schema, **option_texts(options))
+        if recording is None or len(paths) == 1:
+            texts = _source_options(paths[0], schema, recording, options)
+            return register(spark).read.load(paths, FORMAT, schema, **texts)
         urls = _table_of(spark, paths)
     settings = ReadOptions.parse(option_texts(options))
     schema = as_type(schema or default_schema(settings))

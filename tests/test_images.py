@@ -1,5 +1,6 @@
 """Decoding images, plugging in models, and how well a learned one does on unseen images."""
 
+import time
 from functools import partial
 
 import numpy as np
@@ -118,3 +119,12 @@ def test_a_learned_detector_finds_most_objects_in_unseen_images(spark, sample):
                 untaken[key, label].remove(best)
     assert sum(hits) / len(hits) >= 0.7
     assert sum(hits) / n_boxes >= 0.7
+
+
+def test_a_large_picture_with_sequential_filters_decodes_quickly():
+    lines = np.random.default_rng(0).integers(0, 256, (1080, 1 + 1920 * 3), np.uint8)
+    lines[:, 0] = 4
+    started = time.process_time()
+    pixels = png._unfilter(lines, 3)
+    assert time.process_time() - started < 2
+    assert (pixels[0] == lines[0, 1:].reshape(-1, 3).cumsum(axis=0, dtype=np.uint8)).all()

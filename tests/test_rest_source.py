@@ -164,6 +164,13 @@ def test_a_long_recorded_chain_is_read_by_many_tasks(spark, recording, monkeypat
     assert_rows(totals, [(4, pages, pages, pages)])
 
 
+def test_a_replay_serves_only_the_scan_that_it_was_made_for(spark):
+    made = replay.write_replay(spark.sql("SELECT 300L AS page_index, 'x' AS value"), ReadOptions.parse({}), BASE)
+    assert_rows(read_api(spark, BASE, replay=made), [("x",)])
+    with pytest.raises(PySparkException, match="other settings"):
+        read_api(spark, BASE, replay=made, endpoint="other").collect()
+
+
 def test_options_win_over_the_configuration_file(tmp_path):
     file = tmp_path / "scan.json"
     file.write_text('{"endpoint": "a", "requestMethod": "POST", "waitMili": null, "numValues": 300}')
