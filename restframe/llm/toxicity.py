@@ -120,8 +120,8 @@ def train_classifier(
 
     chosen = documents.select("doc_id", "text").join(F.broadcast(sample(0).union(sample(1))), "doc_id")
     text = F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text")
-    keyed = chosen.select("label", text).withColumn("example", F.xxhash64("text", "label"))
-    examples = checkpoint(keyed.repartition(spark.sparkContext.defaultParallelism, "example").distinct())
+    distinct = chosen.select("label", text).distinct().repartition(spark.sparkContext.defaultParallelism)
+    examples = checkpoint(distinct.withColumn("example", F.xxhash64("text", "label")))
     buckets, weights = _telling_buckets(examples, max_buckets)
 
     def shares(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
