@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from restframe.functions.text import ColumnOrName
-from restframe.llm.texts import Texts, Words, hash_stretches, map_texts, ranges, slices, sums
+from restframe.llm.texts import Texts, Words, hash_stretches, list_array, map_texts, ranges, slices, struct_array, sums
 from restframe.session import prepare
 from restframe.storage import checkpoint
 
@@ -124,25 +124,21 @@ def train_classifier(
     examples = checkpoint(distinct.withColumn("example", F.xxhash64("text", "label")))
     buckets, weights = _telling_buckets(examples, max_buckets)
 
-    def shares(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        is_wanted = np.isin(np.arange(_BUCKETS), buckets)
-        for batch in slices(batches):
-            bags = SubwordBags(batch["text"])
-            texts, found, counts = bags.counts(is_wanted)
-            columns = np.searchsorted(buckets, found).astype(np.int32)
-            share = (counts / bags.sizes[texts]).astype(np.float32)
-            yield pa.record_batch({"example": batch["example"].take(texts), "column": columns, "share": share})
-
-    classes = examples.select("example", "label").toArrow().sort_by("example")
-    matrix = examples.mapInArrow(shares, "example long, column int, share float").toArrow().sort_by("example")
-    rows = np.searchsorted(classes["example"].to_numpy(), matrix["example"].to_numpy())
-    columns = matrix["column"].to_numpy().astype(np.int64)
+    def vectorize(texts: pa.Array) -> pa.Array:
+        bags = SubwordBags(texts)
+        owners, found, counts = bags.counts(np.bincount(buckets, minlength=_BUCKETS) > 0)
+        entries = struct_array(column=np.searchsorted(buckets, found), share=counts / bags.sizes[owners])
+        return list_array(entries, np.searchsorted(owners, np.arange(len(texts) + 1)))
+
+    vector = map_texts(vectorize, "array<struct<column: int, share: float>>", "text")
+    matrix = examples.select("example", "label", vector.alias("vector")).toArrow().sort_by("example")
+    vectors = matrix["vector"].combine_chunks()
+    columns, shares = (field.to_numpy() for field in vectors.flatten().flatten())
     # Telling n-grams learn faster: their inputs are scaled up, and the scale ends in their embeddings.
-    values = matrix["share"].to_numpy() * weights[columns]
-    norm = np.sqrt(values @ values / max(len(classes), 1)) or 1.0
-    embeddings, output, bias = _descend(
-        rows, columns, values / norm, classes["label"].to_numpy(), (len(buckets), dimensions)
-    )
+    values = shares * weights[columns]
+    norm = np.sqrt(values @ values / max(len(matrix), 1)) or 1.0
+    rows, shape = vectors.value_parent_indices().to_numpy(), (len(buckets), dimensions)
+    embeddings, output, bias = _descend(rows, columns.astype(int), values / norm, matrix["label"].to_numpy(), shape)
     return SubwordClassifier(buckets, embeddings * weights[:, None] / norm, output, bias)
 
 
