@@ -12,9 +12,14 @@ from pyspark.sql import functions as F
 
 from restframe.functions.text import ColumnOrName
 from restframe.session import prepare
+from restframe.storage import stage
 
 _LONG = np.iinfo(np.int64)
 _QUERIES_AT_ONCE = 256
+_WAVE_GROWTH = 16
+# Until a query has k results, every candidate comes before this one.
+_NO_KTH = {"kth_id": _LONG.max, "kth_score": _LONG.min}
+_QUERY_NUMBERS = ["vec_id", "digest", *_NO_KTH]
 _FOUND = pa.schema([("query_id", pa.int64()), ("digest", pa.int64()), ("vec_id", pa.int64()), ("score", pa.int64())])
 
 
@@ -31,6 +36,10 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int, block_rows: int = 1
     ``vec_id`` and ``score``. Each block of queries meets each block of candidates in a task of its own,
     and blocks of about ``block_rows`` are dealt by id, so that copies of one vector don't pile up.
 
+    The candidates' blocks are searched in growing waves. A query enters each wave with its kth result so
+    far, which stops its lists earlier and lets only better candidates into the shuffle. So the rows that
+    it sends grow with the logarithm of the number of blocks.
+
     A query never finds its own id. Rows with a null id, vector or component take no part, and repeated
     rows count once. Shorter vectors are padded with zeros, and a score beyond 64 bits saturates.
     """
@@ -39,28 +48,45 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int, block_rows: int = 1
     # Even a small search has a task for every core.
     least_blocks = math.ceil(spark.sparkContext.defaultParallelism / query_blocks)
     candidate_blocks = max(least_blocks, math.ceil(candidates.count() / block_rows))
+    asking = _dealt(queries, "query_block", query_blocks)
+    offered = _sent_to(_dealt(candidates, "candidate_block", candidate_blocks), "query_block", range(query_blocks))
+
+    wave = range(min(max(least_blocks, _WAVE_GROWTH), candidate_blocks))
+    fresh = asking.withColumns({name: F.lit(value) for name, value in _NO_KTH.items()})
+    best = _ranked(_search_wave(fresh, offered, wave, k), k)
+    while wave := range(wave.stop, min(wave.stop * _WAVE_GROWTH, candidate_blocks)):
+        best = stage(best)
+        kth = best.where(F.col("rank") == k).select(*_FOUND.names).toDF("vec_id", "digest", *_NO_KTH)
+        known = asking.join(kth, ["vec_id", "digest"], "left")
+        known = known.withColumns({name: F.coalesce(name, F.lit(value)) for name, value in _NO_KTH.items()})
+        best = _ranked(best.drop("rank").unionByName(_search_wave(known, offered, wave, k)), k)
+    return best.select("query_id", "rank", "vec_id", "score")
+
+
+def _dealt(rows: DataFrame, block: str, blocks: int) -> DataFrame:
+    """Give each usable row its ``block``. A repeated row would fill one, so it goes on only once."""
+    usable = rows.where(F.col("vec_id").isNotNull() & F.forall("vector", lambda x: x.isNotNull()))
+    distinct = usable.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>")).distinct()
+    return distinct.withColumns({"digest": F.xxhash64("vector"), block: F.pmod(F.hash("vec_id", "vector"), blocks)})
+
+
+def _sent_to(rows: DataFrame, block: str, blocks: range) -> DataFrame:
+    return rows.withColumn(block, F.explode(F.sequence(F.lit(blocks[0]), F.lit(blocks[-1]))))
 
-    def cells(rows: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int):
-        usable = rows.where(F.col("vec_id").isNotNull() & F.forall("vector", lambda x: x.isNotNull()))
-        return usable.select(
-            F.col("vec_id").cast("long"),
-            F.col("vector").cast("array<long>"),
-            F.xxhash64("vector").alias("digest"),
-            F.pmod(F.hash("vec_id", "vector"), F.lit(own_blocks)).alias(own),
-            F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1))).alias(other),
-        ).groupBy("query_block", "candidate_block")
-
-    def search_cell(asking: pa.Table, offered: pa.Table) -> pa.Table:
-        return _search_cell(_distinct_by_id(asking), _distinct_by_id(offered), k)
-
-    found = (
-        cells(queries, "query_block", query_blocks, "candidate_block", candidate_blocks)
-        .cogroup(cells(candidates, "candidate_block", candidate_blocks, "query_block", query_blocks))
-        .applyInArrow(search_cell, "query_id long, digest long, vec_id long, score long")
-    )
+
+def _search_wave(asking: DataFrame, offered: DataFrame, wave: range, k: int) -> DataFrame:
+    def search_cell(queries: pa.Table, candidates: pa.Table) -> pa.Table:
+        return search_block(queries, candidates, k)
+
+    cell = ["query_block", "candidate_block"]
+    in_wave = offered.where(F.col("candidate_block").between(wave[0], wave[-1]))
+    cells = _sent_to(asking, "candidate_block", wave).groupBy(*cell).cogroup(in_wave.groupBy(*cell))
+    return cells.applyInArrow(search_cell, "query_id long, digest long, vec_id long, score long")
+
+
+def _ranked(found: DataFrame, k: int) -> DataFrame:
     best_first = Window.partitionBy("query_id", "digest").orderBy(F.desc("score"), "vec_id")
-    ranked = found.withColumn("rank", F.row_number().over(best_first))
-    return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    return found.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
 
 
 class SortedLists:
@@ -76,16 +102,17 @@ class SortedLists:
         self._order = order
         self.scored = 0
 
-    def search(self, own_ids: np.ndarray, queries: np.ndarray, k: int) -> np.ndarray:
+    def search(self, own_ids: np.ndarray, queries: np.ndarray, k: int, floor=_LONG.min) -> np.ndarray:
         """Return rows of query number, candidate id and score: the ``k`` best of each query.
 
         The lists are read to doubling depths, from the top where a query's component is positive and
         from the bottom where it is negative. Every candidate met is scored in full. No other can score
         more than the components at the current depth would, so a query stops once its kth beats them.
+        A query's ``floor`` is a kth score known from elsewhere; what scores less may be left out.
         """
         size = len(self._ids)
         unseen, active = np.ones(size, bool), np.arange(len(queries))
-        best, kth = np.empty((0, 3), np.int64), np.full(len(queries), _LONG.min)
+        best, kth = np.empty((0, 3), np.int64), np.full(len(queries), floor)
         read, depth = 0, 1
         while len(active) and unseen.any():
             rising, falling = np.maximum(queries[active], 0), np.minimum(queries[active], 0)
@@ -95,18 +122,21 @@ class SortedLists:
             new = np.flatnonzero(met & unseen)
             unseen[new] = False
             if len(new):
-                found = self._score(active, own_ids[active], queries[active], new, k)
+                found = self._score(active, own_ids[active], queries[active], kth[active], new, k)
                 best, places = _best_per_query(np.concatenate((best, found)), k)
-                kth[best[places == k - 1, 0]] = best[places == k - 1, 2]
+                np.maximum.at(kth, best[places == k - 1, 0], best[places == k - 1, 2])
             bound = _as_longs(rising @ self._lists[size - depth] + falling @ self._lists[depth - 1])
             active = active[bound >= kth[active]]
             read, depth = depth, min(2 * depth, size)
         return best
 
-    def _score(self, numbers: np.ndarray, own_ids: np.ndarray, queries: np.ndarray, rows: np.ndarray, k: int):
+    def _score(
+        self, numbers: np.ndarray, own_ids: np.ndarray, queries: np.ndarray, kth: np.ndarray, rows: np.ndarray, k: int
+    ) -> np.ndarray:
         scores, ids = _as_longs(queries @ self._vectors[rows].T), self._ids[rows]
         self.scored += scores.size
-        is_own = own_ids[:, None] == ids
+        has_hope = scores.max(axis=1) >= kth
+        numbers, scores, is_own = numbers[has_hope], scores[has_hope], own_ids[has_hope, None] == ids
         scores[is_own] = _LONG.min
         place = max(len(rows) - k, 0)
         least = np.partition(scores, place, axis=1)[:, place, None]
@@ -126,21 +156,19 @@ def _as_longs(scores: np.ndarray) -> np.ndarray:
     return (np.clip(scores, _LONG.min, _LONG.max) if scores.dtype == object else scores).astype(np.int64)
 
 
-def _distinct_by_id(rows: pa.Table) -> pa.Table:
-    keys = np.column_stack((rows["vec_id"].to_numpy(), rows["digest"].to_numpy()))
-    return rows.take(np.unique(keys, axis=0, return_index=True)[1])
-
-
-def _search_cell(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
+def search_block(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
+    """Return each query's ``k`` best of one block, as far as they come before its ``kth_score`` and ``kth_id``."""
     if not len(queries) or not len(candidates):
         return _FOUND.empty_table()
+    candidates = candidates.sort_by("vec_id")
     vectors = _exact_matrix(pa.chunked_array(queries["vector"].chunks + candidates["vector"].chunks))
-    lists = SortedLists(candidates["vec_id"].to_numpy(), vectors[len(queries) :])
-    query_ids, digests, parts = queries["vec_id"].to_numpy(), queries["digest"].to_numpy(), []
+    lists, parts = SortedLists(candidates["vec_id"].to_numpy(), vectors[len(queries) :]), []
     for first in range(0, len(queries), _QUERIES_AT_ONCE):
-        batch = slice(first, min(first + _QUERIES_AT_ONCE, len(queries)))
-        numbers, ids, scores = lists.search(query_ids[batch], vectors[batch], k).T
-        parts.append(pa.table([query_ids[batch][numbers], digests[batch][numbers], ids, scores], schema=_FOUND))
+        batch = queries.slice(first, _QUERIES_AT_ONCE)
+        own_ids, digests, kth_ids, kth_scores = (batch[name].to_numpy() for name in _QUERY_NUMBERS)
+        numbers, ids, scores = lists.search(own_ids, vectors[first : first + len(batch)], k, kth_scores).T
+        is_better = (scores > kth_scores[numbers]) | ((scores == kth_scores[numbers]) & (ids <= kth_ids[numbers]))
+        parts.append(pa.table([own_ids[numbers], digests[numbers], ids, scores], schema=_FOUND).filter(is_better))
     return pa.concat_tables(parts)
 
 

@@ -5,10 +5,11 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from restframe.llm import jobs
-from restframe.llm.top_k import SortedLists, quantize, top_k
+from restframe.llm.top_k import SortedLists, quantize, search_block, top_k
 from tests.llm.corpus import counted, sample_rows
 
 SCHEMA = "vec_id long, vector array<long>"
@@ -26,7 +27,7 @@ def brute_force(queries, candidates, k):
     return found
 
 
-@pytest.mark.parametrize("block_rows", [16, 10_000])
+@pytest.mark.parametrize("block_rows", [2, 16, 10_000])
 def test_ties_copies_and_odd_rows(spark, block_rows):
     draw = random.Random(0)
     rows = [(i, [1, 1, -1] if i % 3 == 0 else [draw.randint(-2, 2) for _ in range(3)]) for i in range(150)]
@@ -53,6 +54,29 @@ def test_the_bound_stops_the_search_early():
     assert lists.scored < 0.25 * scores.size
 
 
+def test_three_waves_of_which_the_first_finds_too_few(spark):
+    draw = random.Random(1)
+    rows = [(i, [draw.randint(-3, 3) for _ in range(4)]) for i in range(300)]
+    queries, candidates = (spark.createDataFrame(part, SCHEMA) for part in (rows[:1], rows))
+    assert counted(top_k(queries, candidates, 40, block_rows=1)) == brute_force(rows[:1], rows, 40)
+
+
+def test_a_block_passes_on_only_what_comes_before_the_kth_so_far():
+    candidates = pa.table({"vec_id": [9, 3, 7, 5], "vector": [[4], [2], [2], [1]]})
+    queries = pa.table({"vec_id": [0, 1], "digest": [0, 0], "vector": [[1], [1]], "kth_id": [6, 6], "kth_score": [2, 5]})
+    found = search_block(queries, candidates, 5)
+    assert found.select(["query_id", "vec_id"]).to_pydict() == {"query_id": [0, 0], "vec_id": [9, 3]}
+
+
+def test_a_floor_stops_the_search_earlier():
+    vectors = np.random.default_rng(0).normal(0, 100, (20_000, 3)).round()
+    floors = np.sort(vectors[:10] @ vectors[10:].T)[:, -5]
+    alone, informed = (SortedLists(np.arange(1000), vectors[:1000]) for _ in range(2))
+    alone.search(np.arange(10), vectors[:10], 5)
+    informed.search(np.arange(10), vectors[:10], 5, floors)
+    assert informed.scored < alone.scored
+
+
 def test_quantizing_rejects_what_is_not_finite(spark):
     vectors = [[0.5, -0.001], [], None, [1.0, None], [math.nan], [-math.inf]]
     table = spark.createDataFrame([(vector,) for vector in vectors], "embedding array<float>")
