@@ -20,6 +20,7 @@ from restframe.llm.vocabulary import (
     pre_token_frequencies,
     read_tokenizer,
 )
+from restframe.operators.skew import explode_range
 from restframe.storage import stage
 
 _PARTLY_COUNTED = "struct<known: long, rare: array<struct<pre_token: binary, frequency: long>>>"
@@ -32,8 +33,8 @@ def count_tokens(documents: DataFrame, model_path: str, frequent: int = FREQUENT
     frequencies of the documents: the ``frequent`` commonest by a broadcast, which takes the hot keys
     out of the shuffle, and the others by a shuffle. The parameter changes the cost, never the result.
 
-    A null or empty text has no tokens. Rows are counted one by one, also under a null or repeated id.
-    Other columns are ignored, and an empty table gives an empty one.
+    A null or empty text has no tokens. Rows are counted one by one, also under a null or repeated id,
+    and all tasks share the copies of a repeated row. Other columns are ignored; an empty table gives an empty one.
     """
     spark = documents.sparkSession
     model = read_tokenizer(spark, model_path)
@@ -70,8 +71,8 @@ def count_tokens(documents: DataFrame, model_path: str, frequent: int = FREQUENT
     is_first = F.coalesce("place", F.lit(0)) == 0
     tokens = F.when(is_first, F.col("known")).otherwise(0) + F.zeroifnull(F.col("rare.frequency") * F.col("pieces"))
     totals = joined.groupBy(*row).agg(F.sum(tokens).alias("tokens"), F.count_if(is_first).alias("copies"))
-    each_copy = F.explode(F.array_repeat(F.expr("tokens div copies"), F.col("copies").cast("int")))
-    return totals.select("doc_id", "n_bytes", each_copy.alias("n_tokens"))
+    counts = totals.selectExpr("doc_id", "n_bytes", "tokens div copies AS n_tokens", "copies")
+    return explode_range(counts, "copy", 1, "copies").drop("copy", "copies")
 
 
 def _count_known(pre_tokens: PreTokens, lexicon: Lexicon) -> pa.Array:

@@ -26,6 +26,13 @@ def test_odd_rows_whatever_is_broadcast(spark, frequent):
     assert counted(count_tokens(clashing, tokenizer_file(MODEL), frequent)) == Counter(expected_counts(rows))
 
 
+def test_the_copies_of_one_row_are_shared_by_the_tasks(spark):
+    copies = spark.range(20_000).selectExpr("bigint(NULL) doc_id", "'the same row' text")
+    found = count_tokens(copies, tokenizer_file(MODEL)).groupBy("n_tokens", F.spark_partition_id()).count().collect()
+    assert {row.n_tokens for row in found} == {expected_counts([(None, "the same row")])[0][2]}
+    assert sum(row["count"] for row in found) == 20_000 and len(found) == spark.sparkContext.defaultParallelism
+
+
 def test_an_empty_table(spark):
     assert count_tokens(documents(spark, []), tokenizer_file(MODEL)).count() == 0
 
