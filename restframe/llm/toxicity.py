@@ -96,6 +96,28 @@ class SubwordClassifier:
         return map_texts(classify, "double", F.make_valid_utf8(text))
 
 
+def choose_examples(documents: DataFrame, labels: DataFrame, most: int) -> DataFrame:
+    """Return ``label``, ``text`` and a hash of both, ``example``, for at ``most`` so many labelled texts.
+
+    Up to half come from each class, picked by a hash of the id. Labels other than 0 and 1 and null ids are
+    ignored. Repeated labels and equal examples count once, and an id with several texts gives one of them,
+    so that no id can fill the sample or break its bound.
+    """
+    spark = prepare(documents.sparkSession)
+
+    def sample(label: int) -> DataFrame:
+        ids = labels.where(F.col("label") == label).select("doc_id").dropna().distinct()
+        return ids.orderBy(F.xxhash64("doc_id")).limit(most // 2).withColumn("label", F.lit(label))
+
+    chosen = documents.select("doc_id", "text").join(F.broadcast(sample(0).union(sample(1))), "doc_id")
+    text = F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text")
+    distinct = chosen.groupBy("label", text).agg(F.min("doc_id").alias("doc_id"))
+    spread = distinct.repartition(spark.sparkContext.defaultParallelism)
+    examples = checkpoint(spread.withColumn("example", F.xxhash64("text", "label")))
+    one_per_id = examples.groupBy("doc_id", "label").agg(F.min("example").alias("example"))
+    return examples.drop("doc_id").join(F.broadcast(one_per_id.select("example")), "example", "semi")
+
+
 def train_classifier(
     documents: DataFrame,
     labels: DataFrame,
@@ -105,23 +127,13 @@ def train_classifier(
 ) -> SubwordClassifier:
     """Learn the ``label`` (0 or 1) that ``labels`` gives a ``doc_id`` from that document's ``text`` alone.
 
-    At most ``max_examples`` labels are used, up to half from each class, picked by a hash of the id.
+    At most ``max_examples`` texts are used; ``choose_examples`` says which.
     Spark finds the ``max_buckets`` n-gram buckets that say most about the class; only their counts
     reach NumPy, where embeddings and softmax are trained together, with both classes weighing the same.
 
-    Other and null labels are ignored, and equal examples count once. Without an example of class 1,
-    every text scores below 0.5.
+    Without an example of class 1, every text scores below 0.5.
     """
-    spark = prepare(documents.sparkSession)
-
-    def sample(label: int) -> DataFrame:
-        rows = labels.where(F.col("label") == label).select("doc_id", F.lit(label).alias("label"))
-        return rows.orderBy(F.xxhash64("doc_id")).limit(max_examples // 2)
-
-    chosen = documents.select("doc_id", "text").join(F.broadcast(sample(0).union(sample(1))), "doc_id")
-    text = F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text")
-    distinct = chosen.select("label", text).distinct().repartition(spark.sparkContext.defaultParallelism)
-    examples = checkpoint(distinct.withColumn("example", F.xxhash64("text", "label")))
+    examples = choose_examples(documents, labels, max_examples)
     buckets, weights = _telling_buckets(examples, max_buckets)
 
     def vectorize(texts: pa.Array) -> pa.Array:

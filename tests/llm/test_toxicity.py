@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from restframe.llm import jobs
-from restframe.llm.toxicity import score_toxicity, train_classifier
+from restframe.llm.toxicity import choose_examples, score_toxicity, train_classifier
 from tests.llm.corpus import ODD_TEXTS, documents, prose, sample_rows, with_odd_ids
 
 # Insults and their misspellings, made up for the test.
@@ -34,6 +34,15 @@ def test_unseen_misspellings_and_odd_rows(spark):
     assert [(row.doc_id, row.score) for row in scored if row.predicted != (row.text in toxic)] == []
 
 
+def test_one_id_neither_fills_the_sample_nor_breaks_its_bound(spark):
+    rows = [(doc_id, text(1000 * doc_id + version)) for doc_id in range(10) for version in range(30)]
+    labels = spark.createDataFrame([(doc_id, doc_id % 2) for doc_id, _ in rows], LABELS)
+    examples = choose_examples(documents(spark, rows), labels, most=6).collect()
+    owners = {text: doc_id for doc_id, text in rows}
+    assert len(examples) == len({owners[row.text] for row in examples}) == 6
+    assert all(row.label == owners[row.text] % 2 for row in examples)
+
+
 def test_nothing_to_learn_from(spark):
     texts = documents(spark, ["a b", None])
     for table, labels in ((texts, [(0, 0)]), (texts.limit(0), [])):
