@@ -105,7 +105,7 @@ def resumed_keyset_titles(
     """Ingest the keyset APIs in two runs: every first page, and after a restart all the rest.
 
     The short first run makes something of every API readable early. The second knows only what
-    the first has saved.
+    the first has saved: each chain's cursor, but none of its credentials.
     """
     ingestion = ChainIngestion(
         api_or_recording(spark, data_dir, api),
@@ -114,6 +114,7 @@ def resumed_keyset_titles(
         partial(records, schema=TITLE.only("seq").schema),
         out or output_path(spark, "keyset-titles"),
         PERSISTENT,
+        reread=lambda: load(spark, data_dir, "start_requests").where("style = 'keyset'"),
     )
     requests = load_stream(spark, data_dir, "start_requests").where("style = 'keyset'")
     catch_up(ingestion.sink(requests, pages_per_leg=1))

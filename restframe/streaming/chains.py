@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -9,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from restframe.operators.requests import build_requests, with_cursor
+from restframe.operators.skew import skew_join
 from restframe.protocol.settings import Paging, Policy
 from restframe.sources.api import Api, ExpressionPaging
 from restframe.storage import checkpoint, releasing_intermediates
@@ -27,8 +29,12 @@ class ChainIngestion:
     on in ``cursors``. Wherever the job stops, the replayed batch finds what it has committed, so no
     page is fetched for a committed leg and no row appears twice.
 
-    The saved requests include their credentials, so ``folder`` needs the same protection as the
-    input. Every chain runs to its end: the request and page budgets of ``policy`` don't apply.
+    ``reread`` returns the requests that have arrived so far, as a table with one row per ``key``. With
+    it, only keys and cursors are saved: no credential is written down, and a restart uses renewed ones.
+    A chain that the table lacks is an error. Without it, the whole requests are saved, so ``folder``
+    needs the same protection as the input.
+
+    Every chain runs to its end: the request and page budgets of ``policy`` don't apply.
     """
 
     api: Api
@@ -37,11 +43,12 @@ class ChainIngestion:
     transform: Transform
     folder: str
     policy: Policy = Policy()
+    reread: Callable[[], DataFrame] | None = None
 
     def sink(self, requests: DataFrame, pages_per_leg: int | None = None) -> Sink:
         """Take each chain ``pages_per_leg`` pages further per micro-batch, or else to its end."""
         spark = requests.sparkSession
-        requests = build_requests(requests)
+        requests = requests.select(self.key) if self.reread else build_requests(requests)
         # The stream also watches its own cursors, so unfinished chains bring on a further batch.
         legs, table, cursors = (self._table(spark, name) for name in ("legs", "table", "cursors"))
         if not cursors.exists():
@@ -68,8 +75,7 @@ class ChainIngestion:
         pages = leg.where("outcome = 'page'").select(self.key, "page_index", "value")
         table.append(self.transform(pages), label)
         cut = leg.where("end = 'budget'").select("_request.*", "next_cursor", "page_index")
-        onward = with_cursor(cut, F.col("next_cursor"), self.paging.cursor_in, self.paging.cursor_name)
-        onward = onward.withColumn("_pages", F.col("page_index") + 1)
+        onward = cut.withColumns({"_cursor": F.col("next_cursor"), "_pages": F.col("page_index") + 1})
         cursors.replace(onward.select(*saved.columns), label)
 
     def _follow(self, chains: DataFrame, legs: Table, legs_before: int, pages_per_leg: int | None) -> DataFrame:
@@ -81,11 +87,18 @@ class ChainIngestion:
         policy = replace(self.policy, max_pages=pages_per_leg, max_requests=None)
         request = F.when(F.col("end") == "budget", F.struct(*chains.columns)).alias("_request")
         return (
-            api.follow(chains, self.paging, policy)
+            api.follow(self._next_requests(chains), self.paging, policy)
             .withColumn("page_index", F.col("_pages") + F.col("page_index"))
             .select(self.key, *_LEG, request)
         )
 
+    def _next_requests(self, chains: DataFrame) -> DataFrame:
+        if self.reread:
+            current = build_requests(self.reread()).withColumn("_found", F.lit(True))
+            is_found = F.coalesce("_found", F.raise_error("the request of an open chain is gone"))
+            chains = skew_join(chains, current, self.key, "left").where(is_found).drop("_found")
+        return with_cursor(chains, F.col("_cursor"), self.paging.cursor_in, self.paging.cursor_name)
+
     def _read(self, requests: DataFrame) -> DataFrame:
         table = self._table(requests.sparkSession, "table")
         if table.exists():
@@ -97,4 +110,8 @@ class ChainIngestion:
 
 
 def _fresh_progress(legs: Table) -> dict[str, Column]:
-    return {"_pages": F.lit(0).cast("long"), "_legs_before": F.lit(legs.version()).cast("long")}
+    return {
+        "_cursor": F.lit(None).cast("string"),
+        "_pages": F.lit(0).cast("long"),
+        "_legs_before": F.lit(legs.version()).cast("long"),
+    }

@@ -3,13 +3,16 @@
 import random
 from dataclasses import replace
 from functools import partial
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from restframe import Table, records
 from restframe.plans import streams
 from restframe.plans.catalogue import BY_LAST_KEY, TITLE
-from restframe.plans.tables import api_or_recording, load_stream
+from restframe.plans.tables import api_or_recording, load, load_stream
 from restframe.sources.api import PERSISTENT
 from restframe.streaming.chains import ChainIngestion
 from restframe.streaming.sinks import appending_batches, catch_up, run_until_idle
@@ -87,6 +90,26 @@ def test_chains_go_on_from_their_cursors_after_any_stop(spark, odd, tmp_path):
     assert Table(spark, f"{tmp_path}/table").version() == commits
 
 
+def test_saved_cursors_hold_no_credentials(spark, odd, tmp_path):
+    # The token is made up for the test.
+    signed = {"headers": {"authorization": "Bearer not-a-real-token"}}
+    for table in ("start_requests", "responses"):
+        write_table(tmp_path, table, [row | signed for row in odd[table]])
+    out = tmp_path / "out"
+    assert_rows(streams.resumed_keyset_titles(spark, str(tmp_path), str(out)), slow.resumed_keyset_titles(odd))
+    for file in filter(Path.is_file, out.rglob("*")):
+        content = pq.read_table(file).to_pylist() if file.suffix == ".parquet" else file.read_bytes()
+        assert "not-a-real-token" not in str(content)
+
+
+def test_a_chain_whose_request_is_gone_is_an_error(spark, odd, tmp_path):
+    nothing = load(spark, odd.folder, "start_requests").where("chain_id < 0")
+    api = api_or_recording(spark, odd.folder)
+    ingestion = ChainIngestion(api, BY_LAST_KEY, "chain_id", lambda pages: pages, str(tmp_path), reread=lambda: nothing)
+    with pytest.raises(StreamingQueryException, match="the request of an open chain is gone"):
+        catch_up(ingestion.sink(load_stream(spark, odd.folder, "start_requests")))
+
+
 def test_announced_pages_come_once_after_a_stop_and_from_a_live_api(spark, odd, tmp_path):
     def run(run_no):
         answers = [row for row in odd["growing_responses"] if row["run_no"] == run_no]
