@@ -39,6 +39,7 @@ from restframe.storage import stage
 # Perfect difference covers by their periods: every residue is the difference of two members.
 _COVERS = {1: (0,), 3: (0, 1), 7: (0, 1, 3), 13: (0, 1, 3, 9), 21: (0, 1, 4, 14, 16), 31: (0, 1, 3, 8, 12, 18)}
 
+_REMEMBERED_OCCURRENCES = 4096
 _TEXT = ["doc", "variant"]
 _PLACE = "doc long, variant int, position int"
 
@@ -64,6 +65,41 @@ class Anchoring:
         return np.isin(np.arange(self.period), _COVERS[self.period])[positions % self.period]
 
 
+class Salter:
+    """Splits the occurrences of a hot passage, for one task.
+
+    Only the earliest ``unsettled`` occurrences of a key have to meet those of other tasks, under the salt 0.
+    The rest are known to be repeats and get their text's own salt. The earliest ones of the commonest keys
+    are remembered from batch to batch, so what a hot key sends under the salt 0 follows the number of tasks.
+    """
+
+    def __init__(self, unsettled: int) -> None:
+        self._unsettled = unsettled
+        self._remembered: pa.RecordBatch | None = None
+
+    def salt(self, keys: dict[str, np.ndarray], places: dict[str, np.ndarray]) -> pa.RecordBatch:
+        """Return each distinct occurrence of a batch with its ``salt``."""
+        batch = pa.record_batch(keys | places)
+        known = batch if self._remembered is None else pa.concat_batches([self._remembered, batch])
+        columns = {name: known[name].to_numpy() for name in known.column_names}
+        is_new, salts = np.ones(len(known), bool), np.zeros(len(known), np.int32)
+        if len(rows := np.flatnonzero(is_repeated(columns["key"]))):
+            rows = rows[np.lexsort([column[rows] for column in reversed(columns.values())])]
+            changes = [np.append(True, np.diff(column[rows]) != 0) for column in columns.values()]
+            is_new[rows] = np.logical_or.reduce(changes)
+            number = np.cumsum(is_new[rows])
+            first_of_key = np.maximum.accumulate(number * np.logical_or.reduce(changes[: len(keys)]))
+            is_settled = number - first_of_key >= self._unsettled
+            settled = rows[is_settled]
+            salts[settled] = (columns["doc"][settled] << 1 ^ columns["variant"][settled]).astype(np.int32) | 1
+
+            earliest = np.flatnonzero(is_new[rows] & ~is_settled)
+            commonest_first = np.argsort(-np.bincount(first_of_key)[first_of_key[earliest]], kind="stable")
+            self._remembered = known.take(rows[earliest[commonest_first[:_REMEMBERED_OCCURRENCES]]])
+        is_new[: len(known) - len(batch)] = False
+        return pa.record_batch(columns | {"salt": salts}).filter(is_new)
+
+
 def remove_repeated_passages(documents: DataFrame, window: int = 20, with_counts: bool = True) -> DataFrame:
     """Cut from ``text`` every word of a run of ``window`` words that also starts earlier in the corpus.
 
@@ -97,13 +133,14 @@ def _shared_anchors(texts: DataFrame, anchoring: Anchoring) -> DataFrame:
     """List for each text the positions of its anchors that occur anywhere else."""
 
     def hash_anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        salter = Salter(unsettled=2)
         for batch in slices(batches):
             words = Words(batch["text"])
             firsts = words.windows(anchoring.anchor)
             firsts = firsts[anchoring.is_anchor(firsts - words.bounds[words.owners[firsts]])]
             # A chance collision only costs a look at the windows, so 48 bits are enough.
             keys = (words.window_hashes(firsts, anchoring.anchor) >> np.uint64(16)).astype(np.int64)
-            yield _occurrences(batch, words, firsts, {"key": keys}, unsettled=2)
+            yield salter.salt({"key": keys}, _places(batch, words, firsts))
 
     anchors = texts.mapInArrow(hash_anchors, f"key long, {_PLACE}, salt int")
     equal = Window.partitionBy("key", "salt").orderBy("salt")
@@ -115,6 +152,7 @@ def _repeated_windows(anchored: DataFrame, anchoring: Anchoring) -> DataFrame:
     """Extend shared anchors to the windows that hold them, and list those that also start earlier."""
 
     def hash_windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        salter = Salter(unsettled=1)
         for batch in slices(batches):
             words = Words(batch["text"])
             anchors, firsts = _word_numbers(words, batch["positions"]), words.windows(anchoring.window)
@@ -124,34 +162,17 @@ def _repeated_windows(anchored: DataFrame, anchoring: Anchoring) -> DataFrame:
                 "key": words.window_hashes(firsts, anchoring.window).astype(np.int64),
                 "check": words.window_hashes(firsts, anchoring.window, OTHER_BASE).astype(np.int32),
             }
-            yield _occurrences(batch, words, firsts, keys, unsettled=1)
+            yield salter.salt(keys, _places(batch, words, firsts))
 
     windows = anchored.mapInArrow(hash_windows, f"key long, check int, {_PLACE}, salt int")
     equal = Window.partitionBy("key", "check", "salt").orderBy(*_TEXT, "position")
     return _positions_by_text(windows.withColumn("found", (F.col("salt") != 0) | (F.rank().over(equal) > 1)))
 
 
-def _occurrences(
-    batch: pa.RecordBatch, words: Words, firsts: np.ndarray, keys: dict[str, np.ndarray], unsettled: int
-) -> pa.RecordBatch:
-    """Give each distinct occurrence its keys, its place and a ``salt``.
-
-    Only the earliest ``unsettled`` of a batch's equal keys have to meet those of other batches, under the
-    salt 0. The rest are known to be repeats and get their text's own salt, which splits a hot passage.
-    """
+def _places(batch: pa.RecordBatch, words: Words, firsts: np.ndarray) -> dict[str, np.ndarray]:
     owners = words.owners[firsts]
-    docs, variants = (batch[name].to_numpy()[owners] for name in _TEXT)
-    columns = keys | {"doc": docs, "variant": variants, "position": (firsts - words.bounds[owners]).astype(np.int32)}
-    is_new, salts = np.ones(len(firsts), bool), np.zeros(len(firsts), np.int32)
-    if len(rows := np.flatnonzero(is_repeated(keys["key"]))):
-        rows = rows[np.lexsort([column[rows] for column in reversed(columns.values())])]
-        changes = [np.append(True, np.diff(column[rows]) != 0) for column in columns.values()]
-        is_new[rows] = np.logical_or.reduce(changes)
-        number = np.cumsum(is_new[rows])
-        first_of_key = np.maximum.accumulate(number * np.logical_or.reduce(changes[: len(keys)]))
-        settled = rows[number - first_of_key >= unsettled]
-        salts[settled] = (docs[settled] << 1 ^ variants[settled]).astype(np.int32) | 1
-    return pa.record_batch(columns | {"salt": salts}).filter(is_new)
+    texts = {name: batch[name].to_numpy()[owners] for name in _TEXT}
+    return texts | {"position": (firsts - words.bounds[owners]).astype(np.int32)}
 
 
 def _positions_by_text(occurrences: DataFrame) -> DataFrame:

@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from restframe.llm import jobs
-from restframe.llm.passages import Anchoring, remove_repeated_passages
+from restframe.llm.passages import Anchoring, Salter, remove_repeated_passages
 from tests.llm.corpus import ODD_TEXTS, counted, documents, prose, sample_rows, words_of
+from tests.support import settings
 
 
 def brute_force(rows, window):
@@ -33,8 +34,8 @@ def test_any_two_windows_have_an_anchor_at_the_same_place(window):
     assert all((one & other).any() for one in anchored for other in anchored)
 
 
-@pytest.mark.parametrize("window", [20, 6])
-def test_every_offset_hot_passages_and_odd_rows(spark, window):
+@pytest.mark.parametrize(("window", "batch_rows"), [(20, 10_000), (20, 16), (6, 10_000), (6, 3)])
+def test_every_offset_hot_passages_and_odd_rows(spark, window, batch_rows):
     draw, hot = random.Random(0), prose(0, 60)
     texts = [" ".join(prose(1000 + seed, seed % 17) + hot + prose(2000 + seed, 3)) for seed in range(100)]
     for seed in range(2 * 13 * 13):
@@ -45,11 +46,21 @@ def test_every_offset_hot_passages_and_odd_rows(spark, window):
     draw.shuffle(texts)
     rows = [*enumerate(texts, -5), (2**62, " ".join(hot)), (None, " ".join(hot * 2))]
     rows += rows[:200]
-    found = remove_repeated_passages(documents(spark, rows, 5), window).collect()
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
+        found = remove_repeated_passages(documents(spark, rows, 5), window).collect()
     results = Counter((row.doc_id, row.n_words, row.n_removed, " ".join(words_of(row.text))) for row in found)
     assert results == Counter(brute_force(rows, window))
 
 
+@pytest.mark.parametrize("unsettled", [1, 2])
+def test_a_task_leaves_only_the_earliest_of_a_hot_key_unsalted(unsettled):
+    salter, zeros, rows = Salter(unsettled), np.zeros(10, np.int32), []
+    for docs in np.arange(1000).reshape(-1, 10):
+        rows += salter.salt({"key": np.full(10, 7)}, {"doc": docs, "variant": zeros, "position": zeros}).to_pylist()
+    assert [row["doc"] for row in rows] == list(range(1000))
+    assert [row["doc"] for row in rows if not row["salt"]] == list(range(unsettled))
+
+
 def test_layout_and_other_columns_stay(spark):
     rows = [(1, " a b\tc \n"), (2, "x\n\ny a  b c\nz\t"), (3, None), (3, "q a b c")]
     table = documents(spark, rows).withColumns({"_doc": F.lit("mine"), "n_words": F.lit(-1)})
