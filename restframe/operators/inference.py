@@ -10,7 +10,7 @@ name, and ``[]`` for the elements of an array.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import count
 from typing import NamedTuple
 
@@ -23,6 +23,9 @@ from restframe.functions.text import quoted
 from restframe.operators.records import checked_objects
 from restframe.storage import Pile, checkpoint, stage
 
+MAX_PATHS = 100_000
+
+_PATH = ("path", "parent", "name")
 # The JSON types in the order in which they win a tie, each with the type of its column.
 _KINDS = {"object": "struct", "array": "array", "string": "string", "number": "double", "boolean": "boolean"}
 _SCALARS = {"string": T.StringType(), "bigint": T.LongType(), "double": T.DoubleType(), "boolean": T.BooleanType()}
@@ -44,39 +47,59 @@ class InferredLoad(NamedTuple):
     rejected: DataFrame
 
 
-def infer_and_load(pages: DataFrame, path: str = "$.data", max_paths: int = 100_000) -> InferredLoad:
+def infer_and_load(pages: DataFrame, path: str = "$.data", max_paths: int = MAX_PATHS) -> InferredLoad:
     """Infer the schema of the records at ``path`` and read them under it, beside their pages' other columns.
 
     A member whose name a column has already, ignoring case, gets a suffix such as ``_2``, and an object that
     never has a member gets the null field ``_empty``. Over ``max_paths`` paths are no schema, and an error.
     """
     checked = stage(checked_objects(pages, path))
-    objects = checked.where("reason IS NULL").drop("reason", "content")
-    place = [name for name in objects.columns if name != "record"]
-    values = _values(objects, place)
-    counted = checkpoint(_count_kinds(values))
-    paths = counted.limit(max_paths + 1).collect()
-    if len(paths) > max_paths:
-        raise ValueError(f"the records have over {max_paths} paths; flatten_records takes any number")
-
-    tree = _Tree(paths)
-    # The number of paths was checked above, so both tables can be broadcast.
-    fitting = pages.sparkSession.createDataFrame(tree.fitting_paths(), "string").toDF("path")
-    schema = counted.join(F.broadcast(fitting), "path")
-    rescued = values.join(F.broadcast(schema.select("path", "kind")), "path").where("json_type NOT IN (kind, 'null')")
-
-    as_written, renamed = tree.struct("$"), tree.struct("$", taken=place)
-    loose = F.try_variant_get("record", "$", loose_type(as_written)).cast(loose_type(renamed))
-    return InferredLoad(
-        schema.select("path", "data_type", "n_typed", "n_rescued", "n_null"),
-        objects.withColumn("record", loose).select(*map(quoted, place), *loose_fields("record", renamed)),
-        rescued.select("_place.*", "path", F.to_json("_node").alias("value")),
-        checked.where("reason IS NOT NULL").drop("record"),
-    )
-
-
-def _values(objects: DataFrame, place: list[str]) -> DataFrame:
+    values = list_values(checked)
+    layout = Layout(checkpoint(count_kinds(values)), checked.columns, max_paths)
+    rejected = checked.where("reason IS NOT NULL").drop("record")
+    return InferredLoad(layout.schema(), layout.records(checked), layout.rescued(values), rejected)
+
+
+class Layout:
+    """The table that stored ``counts`` call for, for the results of ``checked_objects`` with these ``columns``."""
+
+    def __init__(self, counts: DataFrame, columns: Sequence[str], max_paths: int = MAX_PATHS) -> None:
+        chosen = _choose_kinds(counts)
+        paths = chosen.limit(max_paths + 1).collect()
+        if len(paths) > max_paths:
+            raise ValueError(f"the records have over {max_paths} paths; flatten_records takes any number")
+        tree, self._place = _Tree(paths), _place_among(columns)
+        self._types = {(row.path, row.data_type) for row in paths}
+        self._as_written, self._renamed = tree.struct("$"), tree.struct("$", taken=self._place)
+        # The number of paths was checked above, so tables of them can be broadcast.
+        fitting = counts.sparkSession.createDataFrame(tree.fitting_paths(), "string").toDF("path")
+        self._fitting = chosen.join(F.broadcast(fitting), "path")
+
+    def schema(self) -> DataFrame:
+        """List each path with its type and counts."""
+        return self._fitting.select("path", "data_type", "n_typed", "n_rescued", "n_null")
+
+    def records(self, checked: DataFrame) -> DataFrame:
+        """Give each object a typed row."""
+        loose = F.try_variant_get("record", "$", loose_type(self._as_written)).cast(loose_type(self._renamed))
+        objects = checked.where("reason IS NULL").withColumn("record", loose)
+        return objects.select(*map(quoted, self._place), *loose_fields("record", self._renamed))
+
+    def rescued(self, values: DataFrame) -> DataFrame:
+        """Pick from the result of ``list_values`` what its column cannot hold."""
+        kinds = F.broadcast(self._fitting.select("path", "kind"))
+        mistyped = values.join(kinds, "path").where("json_type NOT IN (kind, 'null')")
+        return mistyped.select("_place.*", "path", F.to_json("_node").alias("value"))
+
+    def widens(self, earlier: Layout) -> bool:
+        """Tell whether rows written under the ``earlier`` layout are still right under this one."""
+        old, new = (set(_leaves(layout._as_written, layout._renamed)) for layout in (earlier, self))
+        return earlier._types <= self._types and old <= new
+
+
+def list_values(checked: DataFrame) -> DataFrame:
     """List every value inside the records, a level per pass, with its ``path``, ``parent`` and ``name``."""
+    objects, place = checked.where("reason IS NULL"), _place_among(checked.columns)
     escaped = F.regexp_replace("_name", r"[.\[\\]", r"\\$0")
     step = F.coalesce(F.concat(F.lit("."), escaped), F.lit("[]"))
     level = objects.select(F.struct(*map(quoted, place)), "record", F.lit("$")).toDF("_place", "_node", "path")
@@ -97,22 +120,50 @@ def _values(objects: DataFrame, place: list[str]) -> DataFrame:
             return found.read()
 
 
-def _count_kinds(values: DataFrame) -> DataFrame:
-    counts = [F.count_if(F.col("json_type") == kind) for kind in _KINDS]
-    n_typed, n_null = F.greatest(*counts), F.count_if(F.col("json_type") == "null")
+def count_kinds(values: DataFrame) -> DataFrame:
+    """Count the values at each path by JSON type, and the integers among the numbers."""
+    counts = (F.count_if(F.col("json_type") == kind).alias(f"n_{kind}") for kind in (*_KINDS, "null"))
+    return values.groupBy(*_PATH).agg(*counts, F.count_if("is_integer").alias("n_integer"))
+
+
+def add_counts(first: DataFrame, second: DataFrame) -> DataFrame:
+    """Add up two results of ``count_kinds``."""
+    totals = (F.sum(name).alias(name) for name in first.columns if name not in _PATH)
+    return first.unionByName(second).groupBy(*_PATH).agg(*totals)
+
+
+def _choose_kinds(counted: DataFrame) -> DataFrame:
+    counts = [F.col(f"n_{kind}") for kind in _KINDS]
+    n_typed = F.greatest(*counts)
     commonest = F.array_position(F.array(*counts), n_typed).cast("int")
     winner = F.when(n_typed > 0, commonest).otherwise(list(_KINDS).index("string") + 1)
     kind = F.element_at(F.lit(list(_KINDS)), winner)
-    is_integer = (kind == "number") & (F.count_if("is_integer") == n_typed)
-    return values.groupBy("path", "parent", "name").agg(
+    is_integer = (kind == "number") & (F.col("n_integer") == n_typed)
+    return counted.select(
+        *_PATH,
         kind.alias("kind"),
         F.when(is_integer, "bigint").otherwise(F.element_at(F.lit(list(_KINDS.values())), winner)).alias("data_type"),
         n_typed.alias("n_typed"),
-        (F.count("*") - n_typed - n_null).alias("n_rescued"),
-        n_null.alias("n_null"),
+        (sum(counts) - n_typed).alias("n_rescued"),
+        "n_null",
     )
 
 
+def _place_among(columns: Sequence[str]) -> list[str]:
+    return [name for name in columns if name not in ("record", "reason", "content")]
+
+
+def _leaves(as_written: T.DataType, renamed: T.DataType, way: tuple = ()) -> Iterator[tuple]:
+    """Give the type of every innermost column, with the members and the columns that lead to it."""
+    if isinstance(renamed, T.StructType):
+        for member, column in zip(as_written, renamed):
+            yield from _leaves(member.dataType, column.dataType, (*way, (member.name, column.name)))
+    elif isinstance(renamed, T.ArrayType):
+        yield from _leaves(as_written.elementType, renamed.elementType, (*way, None))
+    else:
+        yield way, renamed
+
+
 class _Tree:
     """The counted paths by their parents. A struct has only members below it, and an array only elements."""
 

@@ -18,6 +18,7 @@ from restframe.storage import output_path
 from restframe.streaming import feeds
 from restframe.streaming.announced import AnnouncedPages
 from restframe.streaming.chains import ChainIngestion
+from restframe.streaming.inferred import inferring
 from restframe.streaming.repeats import drop_repeats
 from restframe.streaming.sinks import appending, catch_up
 from restframe.table import Table
@@ -99,6 +100,12 @@ def looked_up_watchlist(
     return answers.selectExpr("entry_id", "code", "added_at", "attempts", status, "value")
 
 
+def growing_inferred_table(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Keep a typed table of the landed records current, widening it when a field appears; return its schema."""
+    pages = drop_repeats(load_stream(spark, data_dir, "landed_pages").select("landing_id", "value"), ["landing_id"])
+    return catch_up(inferring(pages, out or output_path(spark, "inferred-stream")))
+
+
 def resumed_keyset_titles(
     spark: SparkSession, data_dir: str, out: str | None = None, api: Api | None = None
 ) -> DataFrame:

@@ -36,8 +36,13 @@ def appending(stream: DataFrame, folder: str) -> Sink:
     )
 
 
-def appending_batches(stream: DataFrame, folder: str, transform: Transform) -> Sink:
-    """Append what ``transform`` makes of each micro-batch. A committed batch isn't computed again."""
+def appending_batches(
+    stream: DataFrame, folder: str, transform: Transform, then: Callable[[Table, int], None] | None = None
+) -> Sink:
+    """Append what ``transform`` makes of each micro-batch. A committed batch isn't computed again.
+
+    ``then`` gets the table and the batch's number after each commit, and again if that batch is replayed.
+    """
     table = Table(stream.sparkSession, f"{folder}/table")
 
     def append(batch: DataFrame, batch_id: int) -> None:
@@ -46,6 +51,9 @@ def appending_batches(stream: DataFrame, folder: str, transform: Transform) -> S
                 table.append(transform(_staged_in(stream.sparkSession, batch)), batch_label(batch_id))
         else:
             _evaluate(batch)
+        if then:
+            with releasing_intermediates(stream.sparkSession):
+                then(table, batch_id)
 
     return Sink(
         checkpointed(stream.writeStream.foreachBatch(append), folder),

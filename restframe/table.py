@@ -26,6 +26,7 @@ class Table:
     Each commit is a new folder, visible once Spark has put ``_SUCCESS`` in it. Nothing is renamed
     or deleted, so a job that stops midway leaves the previous content. A commit whose ``label``
     has been committed before is skipped, which makes replayed micro-batches and reruns harmless.
+    The columns are those of the latest commit, and null in the rows of one that lacks them.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -98,7 +99,7 @@ class Table:
     def _commits(self) -> list[_Commit]:
         # Commits never change, so a long stream looks for a further one instead of reading them all again.
         if not self._known or self._find(f"{self._known[-1].number + 1:08d}"):
-            self._known = sorted(self._find("*"))
+            self._schema, self._known = None, sorted(self._find("*"))
         return self._known
 
     def _find(self, numbers: str) -> list[_Commit]:
@@ -114,4 +115,4 @@ class Table:
         return [commit for commit in commits if commit.number >= start]
 
     def _reader(self) -> DataFrameReader:
-        return self.spark.read.schema(self._schema) if self._schema else self.spark.read
+        return self.spark.read.schema(self._schema or self.spark.read.parquet(self._commits()[-1].folder).schema)

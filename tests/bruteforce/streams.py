@@ -23,6 +23,7 @@ from tests.bruteforce.basics import (
     token,
     whole,
 )
+from tests.bruteforce.landing import inferred_table
 from tests.bruteforce.lookups import entries, look_up
 
 
@@ -110,3 +111,7 @@ def announced_pages(data):
                 if (text := fetch(page)) is not None:
                     appended.setdefault((row["chain_id"], page), (run_no, announced, text))
     return [(*key, *found) for key, found in appended.items()]
+
+
+def growing_inferred_table(data):
+    return inferred_table(data)

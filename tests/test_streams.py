@@ -1,5 +1,6 @@
 """Streaming jobs give the same tables however their input arrives and wherever they stop."""
 
+import json
 import random
 from dataclasses import replace
 from functools import partial
@@ -110,6 +111,27 @@ def test_a_chain_whose_request_is_gone_is_an_error(spark, odd, tmp_path):
         catch_up(ingestion.sink(load_stream(spark, odd.folder, "start_requests")))
 
 
+def test_an_inferred_table_widens_in_place_and_is_rewritten_only_for_a_new_type(spark, tmp_path):
+    out = tmp_path / "out"
+
+    def arrive(landing_id, *objects):
+        page = {"landing_id": landing_id, "value": json.dumps({"data": objects})}
+        write_table(tmp_path, "landed_pages", [page, page])
+        streams.growing_inferred_table(spark, str(tmp_path), str(out))
+        return (Table(spark, f"{out}/{name}").read().drop("position") for name in ("records", "rescued"))
+
+    arrive(1, {"n": 1, "s": {"x": True}})
+    forget_last_commits(out)
+    typed, rescued = arrive(2, {"n": "two", "s": {"x": False, "y": [2.5]}, "t": "new"}, {"n": 3})
+    assert_rows(typed, [(1, 1, (True, None), None), (2, None, (False, [2.5]), "new"), (2, 3, None, None)])
+    assert_rows(rescued, [(2, "$.n", '"two"')])
+    assert not list(out.glob("records/*.whole.*"))
+
+    typed, rescued = arrive(3, {"n": "four"})
+    assert_rows(typed.select("landing_id", "n"), [(1, None), (2, "two"), (2, None), (3, "four")])
+    assert_rows(rescued, [(1, "$.n", "1"), (2, "$.n", "3")])
+
+
 def test_announced_pages_come_once_after_a_stop_and_from_a_live_api(spark, odd, tmp_path):
     def run(run_no):
         answers = [row for row in odd["growing_responses"] if row["run_no"] == run_no]
