@@ -28,11 +28,11 @@ _SIGNATURE_BITS = 4096
 
 
 def near_duplicate_classes(
-    documents: DataFrame, similarity: float = 0.8, sketcher: OrderMinHash = OrderMinHash(), agreeing: int = 3
+    documents: DataFrame, similarity: float = 0.8, sketcher: OrderMinHash = OrderMinHash()
 ) -> DataFrame:
     """Return ``doc_id`` and ``class_id``, the smallest id of its class, for every row of ``documents``.
 
-    Two texts are candidates if they share ``agreeing`` sketches, or one sketch that no smaller id has.
+    Two texts are candidates if they share any sketch.
     Candidates are linked if 1 - edit distance / longer length, counted in words between ASCII white space,
     reaches ``similarity``. Classes are the components of those links; none is lost, however full a bucket is.
 
@@ -58,7 +58,7 @@ def near_duplicate_classes(
     words = stage(texts.join(involved, "id", "semi").distinct().select("id", _word_codes("text").alias("words")))
 
     roots = connected_components(_links_to_leaders(followers, words, similarity))
-    further = _links_within_buckets(_with_class(followers, "id", roots), words, similarity, agreeing)
+    further = _links_within_buckets(_with_class(followers, "id", roots), words, similarity)
     roots = connected_components(roots.union(further))
 
     originals = first_copies.select("digest", F.col("id").alias("original"))
@@ -114,12 +114,9 @@ def _links_to_leaders(followers: DataFrame, words: DataFrame, similarity: float)
     return aligned.where("is_link").select("id", "leader")
 
 
-def _links_within_buckets(followers: DataFrame, words: DataFrame, similarity: float, agreeing: int) -> DataFrame:
+def _links_within_buckets(followers: DataFrame, words: DataFrame, similarity: float) -> DataFrame:
     """Find the links between followers of one bucket that are not yet in one class.
 
-    Texts that agree in so many buckets still meet in the smallest of them if each leaves its fullest
-    ``agreeing - 1``. That empties the buckets which a common passage fills with texts that are unlike.
-
     Buckets with the same largest class are settled together, as one arena, so a text travels there once.
     An arena's outsiders and its own class are dealt into blocks, and every block of outsiders meets every
     block in a tile. So the largest class is never compared with itself, however large it is.
@@ -129,11 +126,8 @@ def _links_within_buckets(followers: DataFrame, words: DataFrame, similarity: fl
     arenas = classes.groupBy("bucket").agg(
         F.min_by("class", F.struct(-F.col("count"), "class")).alias("arena"),
         F.count("*").alias("classes"),
-        F.sum("count").alias("size"),
     )
-    fullest_first = F.dense_rank().over(Window.partitionBy("id").orderBy(F.desc("size"), "bucket"))
-    ranked = skew_join(followers, arenas.where("classes > 1"), "bucket").withColumn("rank", fullest_first)
-    entered = ranked.where(F.col("rank") >= agreeing)
+    entered = skew_join(followers, arenas.where("classes > 1"), "bucket")
     members = stage(entered.select("arena", "id", "class", weight.alias("weight")).distinct())
 
     is_outsider = F.col("class") != F.col("arena")
