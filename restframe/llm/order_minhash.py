@@ -17,13 +17,16 @@ class OrderMinHash:
     """A number of ``sketches``, each the ``picks`` smallest k-mers of ``words`` words, in text order.
 
     Texts whose k-mers have the weighted Jaccard similarity J, in the same order, share a sketch with a
-    probability of about 1 - (1 - J ** picks) ** sketches: by default all but certainly at J = 0.8, 0.99
-    at J = 0.5, and 0.03 at J = 0.1.
+    probability of about 1 - (1 - J ** picks) ** sketches: by default all but certainly from J = 0.5.
+
+    The defaults are sized for an edit similarity of 0.8. In a long text, that leaves J = 0.34 if the edits
+    fall at random and J = 0.25 if they hit every fifth word, for probabilities of 0.999 and 0.98. With k-mers
+    of five words, the second kind would share none.
     """
 
-    words: int = 5
-    picks: int = 3
-    sketches: int = 32
+    words: int = 3
+    picks: int = 2
+    sketches: int = 64
 
     def sketch(self, words: Words) -> np.ndarray:
         """Return a row of 64-bit sketches for each text. A text too short for a k-mer is one as a whole."""
