@@ -1,4 +1,4 @@
-"""The options of the ``rest`` source and of the SQL function ``rest_pages``."""
+"""The options of the ``rest`` source."""
 
 from __future__ import annotations
 

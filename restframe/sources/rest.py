@@ -4,9 +4,8 @@ from __future__ import annotations
 
 import json
 import weakref
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import replace
-from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,19 +20,12 @@ from restframe.operators.skew import explode_range
 from restframe.session import prepare
 from restframe.sources.live import LiveApi
 from restframe.sources.options import EARLY_ENDS, ReadOptions, option_texts
-from restframe.sources.readers import (
-    METADATA_SCHEMA,
-    BatchReader,
-    default_schema,
-    metadata_row,
-    page_parts,
-)
+from restframe.sources.readers import BatchReader, default_schema, page_parts
 from restframe.sources.recorded import RecordedApi
 from restframe.sources.replay import ReplayReader, write_replay
 from restframe.streaming.readers import ChainStreamReader, PageRangeStreamReader, ReplayStreamReader
 
 FORMAT = "rest"
-SQL_FUNCTION = "rest_pages"
 
 _registered_with = weakref.WeakSet()
 
@@ -70,31 +62,11 @@ class RestDataSource(DataSource):
         return ChainStreamReader(self._settings, schema, self._urls[0])
 
 
-class RestPages:
-    """``rest_pages(url, options)``: follows one live chain per row of a ``LATERAL`` join."""
-
-    def __init__(self) -> None:
-        self._transports = {}
-        self._parse = lru_cache(maxsize=256)(lambda options: ReadOptions.parse(dict(options)))
-
-    def eval(self, url: str | None, options: dict[str, str] | None = None) -> Iterator[tuple]:
-        settings = self._parse(tuple((options or {}).items()))
-        if settings.transport not in self._transports:
-            self._transports[settings.transport] = settings.open_transport()
-        exchanges = settings.scan_of(url).run(self._transports[settings.transport])
-        yield from map(metadata_row, settings.reported(exchanges))
-
-    def cleanup(self) -> None:
-        for transport in self._transports.values():
-            transport.close()
-
-
 def register(spark: SparkSession) -> SparkSession:
-    """Make the format ``rest`` and the table function ``rest_pages`` known to a session."""
+    """Make the format ``rest`` known to a session."""
     if spark not in _registered_with:
         prepare(spark)
         spark.dataSource.register(RestDataSource)
-        spark.udtf.register(SQL_FUNCTION, F.udtf(RestPages, returnType=METADATA_SCHEMA))
         _registered_with.add(spark)
     return spark
 

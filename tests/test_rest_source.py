@@ -136,13 +136,14 @@ def test_a_view_takes_any_text_as_an_option(spark, recording):
     assert_rows(spark.sql("SELECT value FROM `odd view`"), [("quoted",)])
 
 
-def test_a_lateral_join_follows_each_rows_live_chain(spark):
-    options = option_texts(NUMBERED | LIVE | {"onError": "drop"})
-    counted = register(spark).sql(
-        """SELECT name, count(*) FROM VALUES ('a'), ('b') AS apis(name),
-           LATERAL rest_pages(:base || name, map_from_arrays(:names, :texts)) GROUP BY name""",
-        {"base": f"{BASE}/", "names": list(options), "texts": list(options.values())},
-    )
+def test_registering_installs_no_table_function(spark):
+    assert not register(spark).catalog.functionExists("rest_pages")
+
+
+def test_a_view_follows_each_rows_live_chain(spark):
+    apis = spark.sql("SELECT name, :base || name AS url FROM VALUES ('a'), ('b') AS apis(name)", {"base": f"{BASE}/"})
+    create_view(spark, "live_pages", apis, **NUMBERED | LIVE | {"onError": "drop"})
+    counted = spark.sql("SELECT name, count(*) FROM live_pages GROUP BY name")
     assert_rows(counted, [("a", 5), ("b", 1)])
 
 
