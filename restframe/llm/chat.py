@@ -38,12 +38,15 @@ class Budget:
     """The ``tokens`` of a window, and how many earlier turns and tokens it may repeat as history.
 
     For the exact counts of a vocabulary, pass ``lambda text: count_ids(encoding.encode(text))`` as ``count``.
+    With ``by_word``, it is applied once to each distinct match of ``SPLIT_PATTERN`` in the table and summed per
+    turn. For such a vocabulary that gives the same counts, without merging a word again wherever it occurs.
     """
 
     tokens: int = 1024
     history_turns: int = 2
     history_tokens: int = 384
     count: Callable[[Column], Column] = count_words
+    by_word: bool = False
 
     def __post_init__(self) -> None:
         if not 0 <= self.history_turns < SECTION_TURNS:
@@ -77,15 +80,16 @@ def format_conversations(turns: DataFrame, budget: Budget = Budget()) -> DataFra
     are repeated turns. Null ids make one conversation, and other columns are ignored.
     """
     filled = turns.select("conv_id", "turn", *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")))
-    in_order = F.sort_array(F.collect_list(F.struct("position", "turn", "role", "text", "carried")))
-    sections = _in_sections(filled, budget.history_turns).groupBy("conv_id", "section").agg(in_order.alias("turns"))
+    in_order = F.sort_array(F.collect_list(F.struct("position", "turn", "role", "text", "carried", "tokens")))
+    counted = _with_tokens(filled, budget)
+    sections = _in_sections(counted, budget.history_turns).groupBy("conv_id", "section").agg(in_order.alias("turns"))
 
     def render(turn: Column) -> Column:
         role, text = escape(turn["role"]), escape(turn["text"])
         return F.struct(
             F.concat(F.lit(START), role, F.lit(MESSAGE)).alias("head"),
             text.alias("body"),
-            (budget.count(role) + budget.count(text) + _MARKS_PER_TURN).alias("tokens"),
+            (turn["tokens"] + _MARKS_PER_TURN).alias("tokens"),
             (turn["role"] == "assistant").alias("is_target"),
         )
 
@@ -118,6 +122,22 @@ def read_targets(text: ColumnOrName, spans: ColumnOrName) -> Column:
     )
 
 
+def _with_tokens(turns: DataFrame, budget: Budget) -> DataFrame:
+    """Add the ``tokens`` of each turn's escaped role and text."""
+    role, text = escape("role"), escape("text")
+    if not budget.by_word:
+        return turns.withColumn("tokens", budget.count(role) + budget.count(text))
+    keyed = turns.withColumn("digest", F.unhex(F.sha2(F.concat(role, F.lit(MESSAGE), text), 256)))
+    words = F.concat(*(F.regexp_extract_all(part, F.lit(SPLIT_PATTERN), 0) for part in (role, text)))
+    uses = keyed.select("digest", F.posexplode(words).alias("place", "word"))
+    distinct = uses.select("word").distinct().repartition(turns.sparkSession.sparkContext.defaultParallelism)
+    counts = stage(distinct.withColumn("tokens", budget.count(F.col("word"))))
+    # Equal turns have one digest, and each of them has one first word.
+    per_copy = F.expr("sum(tokens) DIV count_if(place = 0)").alias("tokens")
+    totals = stage(skew_join(uses, counts, "word").groupBy("digest").agg(per_copy))
+    return skew_join(keyed, totals, "digest", "left").drop("digest").fillna({"tokens": 0})
+
+
 def _in_sections(turns: DataFrame, history_turns: int) -> DataFrame:
     """Add ``section`` and ``position``, and give later sections ``carried`` copies of the turns they repeat.
 
