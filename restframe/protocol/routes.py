@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
 import re
 import ssl
+import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import replace
 from functools import lru_cache
 
 import certifi
@@ -22,6 +25,7 @@ _OPENSSL_SPELLING = (
     ("_", "-"),
 )
 _VERSIONS = ("TLSv1", "TLSv1.1", "TLSv1.2", "TLSv1.3")
+_CONTEXTS_LOCK = threading.Lock()
 
 
 class UnusableRoute(ValueError):
@@ -54,7 +58,7 @@ class _Context(ssl.SSLContext):
 def open_pool(connection: Connection) -> urllib3.PoolManager:
     """Create the connection pool for one route. Nothing is connected yet."""
     options = {
-        "ssl_context": tls_context(connection),
+        "ssl_context": _shared_context(connection),
         "cert_reqs": ssl.CERT_REQUIRED if connection.verify_tls else ssl.CERT_NONE,
     }
     if not connection.proxy:
@@ -106,6 +110,25 @@ def tls_context(connection: Connection) -> ssl.SSLContext:
     return context
 
 
+def _shared_context(connection: Connection) -> ssl.SSLContext:
+    """Loading certificates is slow, so all threads and proxies share a context until one of its files changes."""
+    files = filter(None, (connection.ca_bundle, connection.client_cert, connection.client_key))
+    with _CONTEXTS_LOCK:
+        return _context_as_of(replace(connection, proxy=None), tuple(map(_modified_at, files)))
+
+
+@lru_cache(maxsize=64)
+def _context_as_of(connection: Connection, file_times: tuple[int | None, ...]) -> ssl.SSLContext:
+    return tls_context(connection)
+
+
+def _modified_at(path: str) -> int | None:
+    try:
+        return os.stat(path).st_mtime_ns
+    except (OSError, ValueError):
+        return None
+
+
 def _choose_ciphers(context: ssl.SSLContext, names: tuple[str, ...]) -> tuple[str, ...]:
     """Allow only these ciphers, and return the versions for which there is one."""
     newest = {cipher["name"] for cipher in context.get_ciphers() if cipher["protocol"] == _VERSIONS[-1]}

@@ -49,7 +49,9 @@ class LiveApi(Api):
     """An API reached over HTTP by ``partitions`` tasks, by default one per core of the cluster.
 
     Each task follows ``concurrency`` chains at a time, so that a core isn't idle while a request is
-    under way. Those two numbers and the policy's ``pause_ms`` together bound the request rate.
+    under way. Under one policy for all rows, those two numbers and its ``pause_ms`` together bound the
+    request rate. A column of policies with plain paging paces each chain on its own: a pause lies
+    between that chain's requests and delays no other chain, even on the same host.
 
     Nothing is repeated or awaited for ever: ``max_tries`` and ``timeout_ms`` apply wherever a policy
     sets no limit. ``connection`` fills in what a row's own route leaves open.
@@ -86,14 +88,14 @@ class LiveApi(Api):
         if by_expression:
             log = self._follow_page_by_page(chains, paging, {*keep.reading, "value"})
         else:
-            log = self._send(chains, set(keep.reading))
+            log = self._send(chains, set(keep.reading), paced_alone=isinstance(policy, Column))
         return log.select("_row.*", *ATTEMPT_SCHEMA.names, *keep.aliased())
 
-    def _send(self, chains: DataFrame, content: set[str]) -> DataFrame:
+    def _send(self, chains: DataFrame, content: set[str], paced_alone: bool = False) -> DataFrame:
         spark = prepare(chains.sparkSession)
         added = T.StructType([*ATTEMPT_SCHEMA, *(f for f in CONTENT_SCHEMA if f.name in content)])
         spread = chains.repartition(self.partitions or spark.sparkContext.defaultParallelism)
-        send = partial(_send_partition, self, added)
+        send = partial(_send_partition, self, added, paced_alone)
         return spread.mapInArrow(send, T.StructType([*chains.schema, *added]))
 
     def _follow_page_by_page(
@@ -129,7 +131,7 @@ class LiveApi(Api):
 
 
 def _send_partition(
-    api: LiveApi, added: T.StructType, batches: Iterable[pa.RecordBatch]
+    api: LiveApi, added: T.StructType, paced_alone: bool, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     schema = T.StructType([T.StructField("source", T.LongType()), *added])
     content = added.names[len(ATTEMPT_SCHEMA) :]
@@ -137,8 +139,8 @@ def _send_partition(
         transports = [stack.enter_context(closing(api.transport())) for _ in range(api.concurrency)]
         for batch in batches:
             chains = iter(list(enumerate(rows_of([batch.select(_CHAIN)]))))
-            attempts = _interleave([_attempts(api, chains, transport, content) for transport in transports])
-            for made in batches_of(attempts, schema, text_size):
+            streams = [_attempts(api, chains, transport, content, paced_alone) for transport in transports]
+            for made in batches_of(_interleave(streams), schema, text_size):
                 columns = [*batch.take(made["source"]).columns, *made.columns[1:]]
                 yield pa.record_batch(columns, names=[*batch.schema.names, *added.names])
 
@@ -155,7 +157,9 @@ def _interleave(streams: list[Iterator[tuple]]) -> Iterator[tuple]:
                     yield row
 
 
-def _attempts(api: LiveApi, chains: Iterator[tuple], transport: Transport, content: list[str]) -> Iterator[tuple]:
+def _attempts(
+    api: LiveApi, chains: Iterator[tuple], transport: Transport, content: list[str], paced_alone: bool
+) -> Iterator[tuple]:
     """Take chains from an iterator that other threads share, and follow each to its end."""
     for source, row in chains:
         url, endpoint, method, *maps, paging, policy, connection, position = row
@@ -165,7 +169,7 @@ def _attempts(api: LiveApi, chains: Iterator[tuple], transport: Transport, conte
             _bounded(parse_settings(Policy, policy), api),
             parse_settings(Connection, connection).filled_from(api.connection),
         )
-        for exchange in scan.run(transport, position and Position(**json.loads(position))):
+        for exchange in scan.run(transport, position and Position(**json.loads(position)), paced_alone=paced_alone):
             yield source, *exchange.attempt, *(getattr(exchange, name) for name in content)
 
 

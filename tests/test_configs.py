@@ -1,8 +1,11 @@
 """A configuration means the same in a file as in a table, and live as on a recording."""
 
+import json
+import time
 from dataclasses import asdict
 
 import pytest
+from urllib3 import HTTPResponse
 from urllib3.exceptions import NewConnectionError
 
 from restframe import LiveApi
@@ -81,3 +84,34 @@ def test_a_live_ingestion_reports_every_scan_when_no_host_answers(spark, sample)
     assert sorted(row.scan_id for row in report) == sorted(row["scan_id"] for row in sample["scan_configs"])
     assert {row[1:] for row in report if row.attempts} == {("unanswered", "no_answer", 1, 0)}
     assert "bad_trust_store" in {row.problem for row in report}
+
+
+class Clock(Unreachable):
+    """The real transport, on listings of two pages that tell when they were asked for."""
+
+    def urlopen(self, method, url, **options):
+        page = {"at": time.monotonic(), "next": None if "cursor" in url else "second"}
+        return HTTPResponse(json.dumps(page).encode(), status=200)
+
+
+def sending_times(log):
+    return sorted(json.loads(row.value)["at"] for row in log.collect())
+
+
+def test_a_live_scan_waits_for_its_own_pauses_only(spark):
+    conf = {
+        "waitMili": 1000,
+        "paginator": {"key": "$.next", "validationFilter": '!= "null"'},
+        "paginatorAttr": {"type": "value", "reqLocation": "params", "attrName": "cursor"},
+    }
+    configs = spark.createDataFrame([(key, BASE, json.dumps(conf)) for key in (1, 2)], ["scan_id", "url", "conf"])
+    log = run_scans(LiveApi(partitions=1, transport=Clock), parse_configs(configs), "scan_id")
+    first_start, first_end, second_start, second_end = sending_times(log)
+    assert first_end - first_start >= 1 and second_end - second_start >= 1
+    assert second_start - first_end < 1
+
+
+def test_rows_under_one_policy_are_paced_together(spark):
+    requests = spark.createDataFrame([(BASE,), (BASE,)], ["url"])
+    first, second = sending_times(LiveApi(partitions=1, transport=Clock).fetch(requests, Policy(pause_ms=200)))
+    assert second - first >= 0.2

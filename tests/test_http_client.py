@@ -5,11 +5,13 @@ All credentials, keys and certificates are made up for the tests.
 
 import gzip
 import io
+import os
 import shutil
 import ssl
 import subprocess
 import time
 import zlib
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 
 import pytest
@@ -203,6 +205,27 @@ def test_an_unusable_route_is_named(connection, problem):
     assert route_problem(connection) == problem
 
 
+def context_of(connection):
+    return HttpTransport().open_pool(connection).connection_pool_kw["ssl_context"]
+
+
+def test_threads_and_proxies_share_a_context_only_if_their_tls_settings_agree():
+    routes = [Connection(proxy=f"http://proxy.example:{port}") for port in range(3128, 3136)]
+    with ThreadPoolExecutor(len(routes)) as threads:
+        (shared,) = set(threads.map(context_of, routes))
+    assert context_of(Connection(verify_tls=False)).verify_mode == ssl.CERT_NONE
+    assert shared.verify_mode == ssl.CERT_REQUIRED
+
+
+def test_a_renewed_trust_file_is_read_again(keys, tmp_path):
+    trust = tmp_path / "trust.pem"
+    for second, name in enumerate(("api", "client")):
+        shutil.copy(keys / f"{name}.pem", trust)
+        os.utime(trust, (second, second))
+        (trusted,) = context_of(Connection(ca_bundle=str(trust))).get_ca_certs()
+        assert trusted["subject"] == ((("commonName", name),),)
+
+
 def test_a_client_certificate_is_presented(keys):
     anonymous = Connection(verify_tls=False)
     with pytest.raises(ssl.SSLError):
